@@ -1,0 +1 @@
+SELECT bucket, idf, democrat_weight, republican_weight FROM saved_model

@@ -1,0 +1,26 @@
+"""Questions about paths, on any file system that Spark can reach."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+COMMIT_MARKER = "_SUCCESS"
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to this folder ran to its end. Spark places the marker last."""
+    file_system, marker = locate(spark, f"{path}/{COMMIT_MARKER}")
+    return file_system.exists(marker)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder; none if it doesn't exist."""
+    file_system, folder = locate(spark, path)
+    if not file_system.exists(folder):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(folder))

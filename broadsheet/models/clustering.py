@@ -5,11 +5,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.vectors import sparse_layout, vector_indices
+from broadsheet.functions.vectors import sparse_layout, vector_indices, vector_values
 from broadsheet.models.packing import store_vectors, task_count
 from broadsheet.operators.features import vector_entries
 from broadsheet.operators.profiles import summed_vectors, vector_length
-from broadsheet.operators.summaries import total
 from broadsheet.scratch import checkpoint
 
 
@@ -22,9 +21,16 @@ def cluster_series(
     A series whose vector is all zero has no direction and is left out.
     """
     vectors = _unit_vectors(counted, frequencies)
-    n_entries = vectors.agg(total(F.size(vector_indices(F.col("features"))))).first()[0]
-    if n_entries == 0:
-        return _with_distance(vectors.withColumn("cluster_no", F.lit(0)))
+    features = F.col("features")
+    values = F.transform(vector_values(features), lambda value: value.cast("float"))
+    fingerprint = F.xxhash64(vector_indices(features), values)
+    few = sorted(row[0] for row in vectors.select(fingerprint).distinct().take(k + 1))
+    if len(few) <= k:
+        # Each distinct vector is then a cluster. MLlib fails when it can't find k distinct centres.
+        position = F.array_position(F.lit(few).cast("array<long>"), fingerprint)
+        return _with_distance(vectors.withColumn("cluster_no", (position - 1).cast("int")))
+
+    n_entries = vectors.agg(F.sum(F.size(vector_indices(features)))).first()[0]
     estimator = KMeans(k=k, maxIter=max_iterations, seed=seed, predictionCol="cluster_no")
     model = estimator.fit(vectors.coalesce(task_count(n_entries)))
     return _with_distance(checkpoint(model.transform(vectors)))

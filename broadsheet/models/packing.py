@@ -18,7 +18,7 @@ from broadsheet.functions.vectors import sparse_layout, vector_indices, vector_v
 from broadsheet.operators.features import BUCKETS, scale_vectors, with_features
 from broadsheet.scratch import scratch_path
 
-_MIN_ENTRIES_PER_TASK = 2_000_000
+_MIN_ENTRIES_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True, eq=False)

@@ -3,12 +3,13 @@
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.vectors import vector_indices
-from broadsheet.labels import LABEL_NAMES, PARTIES
+from broadsheet.functions.vectors import vector_sum
+from broadsheet.labels import DEMOCRATIC, REPUBLICAN
 from broadsheet.operators.features import with_words
+from broadsheet.operators.summaries import summary_rows
 from broadsheet.scratch import checkpoint
 
 TOPICS_SCHEMA = (
@@ -16,22 +17,76 @@ TOPICS_SCHEMA = (
     " republican_share double, share_gap double"
 )
 
+# A word in more paragraphs than this belongs to no subject.
+_MAX_PARAGRAPH_SHARE = 0.05
+_MIN_PARAGRAPHS = 2
+# Online LDA learns from mini-batches: twenty tenths make two passes, small corpora get more.
+_ITERATIONS = 20
+_BATCH_SHARE = 0.1
+_MIN_BATCH_SIZE = 2000
+
 
 def party_topics(
     paragraphs: DataFrame,
-    k: int = 10,
+    k: int = 12,
     words_per_topic: int = 10,
-    vocabulary_size: int = 1 << 15,
-    iterations: int = 20,
+    vocabulary_size: int = 1 << 14,
     seed: int = 0,
 ) -> DataFrame:
-    """Learn `k` topics by latent Dirichlet allocation, without looking at labels."""
+    """Learn `k` topics by latent Dirichlet allocation, without looking at the labels.
+
+    Returns each topic's likeliest words and its share of all text and of each party's text. Each
+    share column sums to 1, and `share_gap` is democratic minus republican. Paragraphs that have no
+    word in common give no topics.
+    """
     tokenized = checkpoint(with_words(paragraphs).select("issue_label", "words"))
+    n_paragraphs = tokenized.count()
     vectorizer = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=vocabulary_size, minDF=2
+        inputCol="words",
+        outputCol="features",
+        vocabSize=vocabulary_size,
+        minDF=_MIN_PARAGRAPHS,
+        maxDF=max(_MAX_PARAGRAPH_SHARE * n_paragraphs, 10 * _MIN_PARAGRAPHS),
     ).fit(tokenized)
-    documents = checkpoint(
-        vectorizer.transform(tokenized).drop("words").where(F.size(vector_indices(F.col("features"))) > 0)
+    vocabulary = vectorizer.vocabulary
+    if not vocabulary:
+        return paragraphs.sparkSession.createDataFrame([], TOPICS_SCHEMA)
+
+    documents = checkpoint(vectorizer.transform(tokenized).drop("words"))
+    model = LDA(
+        k=k,
+        maxIter=_ITERATIONS,
+        subsamplingRate=min(max(_BATCH_SHARE, _MIN_BATCH_SIZE / n_paragraphs), 1.0),
+        learningOffset=1.0,
+        seed=seed,
+    ).fit(documents)
+    top_words = {
+        topic.topic: " ".join(vocabulary[index] for index in topic.termIndices)
+        for topic in model.describeTopics(words_per_topic).collect()
+    }
+    return _topic_shares(model, documents, top_words)
+
+
+def _topic_shares(model: LDAModel, documents: DataFrame, top_words: dict[int, str]) -> DataFrame:
+    """Average the topic mixtures of all paragraphs, each weighted by its number of known words."""
+    mixtures = model.transform(documents).select(
+        "issue_label",
+        vector_sum(F.col("features")).alias("n_words"),
+        vector_to_array("topicDistribution").alias("mixture"),
     )
-    model = LDA(k=k, maxIter=iterations, seed=seed).fit(documents)
-    return model
+
+    def share(topic: int, rows: Column) -> Column:
+        n_words = F.when(rows, F.col("n_words"))
+        return F.try_divide(F.sum(n_words * F.col("mixture")[topic]), F.sum(n_words))
+
+    lines = {
+        topic: {
+            "top_words": F.lit(words),
+            "overall_share": share(topic, F.lit(True)),
+            "democratic_share": share(topic, F.col("issue_label") == DEMOCRATIC),
+            "republican_share": share(topic, F.col("issue_label") == REPUBLICAN),
+        }
+        for topic, words in top_words.items()
+    }
+    gap = F.col("democratic_share") - F.col("republican_share")
+    return summary_rows(mixtures, "topic_no", lines).withColumn("share_gap", gap)

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.labels import DEMOCRATIC, INDEPENDENT, LABEL_NAMES, OTHER, REPUBLICAN
 from broadsheet import schemas
+from broadsheet.functions.csv_lines import is_well_formed, split_fields
+from broadsheet.labels import DEMOCRATIC, INDEPENDENT, LABEL_NAMES, OTHER, REPUBLICAN
 
 # How the directory is written: its tag separator, and the entries that describe no publication.
 TAG_SEPARATOR = "; "
@@ -14,8 +15,6 @@ PLACEHOLDERS = ("xref", "(no report.)")
 
 TAG_PRIORITY = (DEMOCRATIC, REPUBLICAN, INDEPENDENT)
 
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-
 
 def has_report() -> Column:
     """Whether a catalog row's `contents` describes a publication."""
@@ -64,16 +63,15 @@ def resolve_labels(labels: DataFrame) -> DataFrame:
 def parse_catalog_lines(lines: DataFrame) -> DataFrame:
     """Add `status` and the directory's columns to raw CSV lines; skip headers and empty lines.
 
-    Spark's parser forgives stray and unclosed quotes, so each line is first held against the strict
-    form. A malformed line gets null fields.
+    A malformed line gets null fields.
     """
     line = F.col("raw_line")
     columns = schemas.DIRECTORY.names
-    well_formed = line.rlike(rf"^{','.join([_CSV_FIELD] * len(columns))}\z")
-    fields = F.from_csv(line, schemas.DIRECTORY.simpleString(), {"escape": '"', "lineSep": "\n"})
+    fields = F.col("fields")
     return (
         lines.where(~line.isin("", ",".join(columns)))
-        .withColumn("status", F.when(well_formed, "ok").otherwise("malformed"))
-        .withColumn("fields", F.when(well_formed, fields))
-        .select(*lines.columns, "status", "fields.*")
+        .withColumn("fields", F.when(is_well_formed(line, len(columns)), split_fields(line)))
+        .withColumn("status", F.when(fields.isNull(), "malformed").otherwise("ok"))
+        .withColumns({name: fields[position] for position, name in enumerate(columns)})
+        .drop("fields")
     )

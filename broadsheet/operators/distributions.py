@@ -105,10 +105,14 @@ def _cell_moments(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
         "n": F.count("*"),
         "bandwidth": F.stddev_samp(value) * F.pow(F.count("*"), -1 / 5),
     }
-    moments, term = [], F.col("kernel")
-    for k in range(_TAYLOR_DEGREE + 1):
-        moments.append((F.sum(term) / float(math.factorial(k))).alias(f"moment_{k}"))
-        term = term * offset
+    # Multiplying halves keeps the expressions shallow. Spark takes seconds to plan a long chain.
+    powers = [F.lit(1.0), offset]
+    for k in range(2, _TAYLOR_DEGREE + 1):
+        powers.append(powers[k // 2] * powers[k - k // 2])
+    moments = [
+        (F.sum(F.col("kernel") * power) / float(math.factorial(k))).alias(f"moment_{k}")
+        for k, power in enumerate(powers)
+    ]
     return (
         _values_with(rows, by, column, **figures)
         .where((F.col("high") > low) & (bandwidth > 0))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from broadsheet.scratch import checkpoint
+from broadsheet.session import shuffle_partitions
 
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
@@ -60,7 +61,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Hashes of the keys with more rows than one slice holds: fewer than there are slices."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(F.xxhash64(*on).alias("_hash")).count()
     slice_size = counts.agg(F.sum("count")).scalar() / (partitions * _SLICES_PER_PARTITION)
     slices = F.ceil(F.col("count") / slice_size).cast("int")

@@ -41,7 +41,12 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     totals = [(F.col(name) + F.sum(x).over(so_far)).alias(name) for name, x in amounts.items()]
-    return _with_carried(sliced, amounts).select(*rows.columns, *totals)
+    return (
+        _with_carried(sliced, amounts)
+        # Left to the window, the slices would be hashed, and some tasks would get several.
+        .repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+        .select(*rows.columns, *totals)
+    )
 
 
 def top_rows(rows: DataFrame, k: int, score: str, *ties: str) -> DataFrame:

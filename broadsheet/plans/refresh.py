@@ -1,46 +1,70 @@
-"""Bringing derived tables up to date by cleaning only the issues that have changed."""
+"""Keeping derived tables up to date by cleaning only the issues that have changed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet import schemas
+from broadsheet.operators.catalog import label_catalog
 from broadsheet.operators.features import count_terms, document_frequencies, idf_table
-from broadsheet.operators.feeds import DELIVERIES, puts
+from broadsheet.operators.feeds import CATALOG_EDITS, DELIVERIES, puts
 from broadsheet.operators.joins import lookup_join
-from broadsheet.operators.paragraphs import Cleaning, clean_paragraphs
+from broadsheet.operators.paragraphs import Cleaning, clean_paragraphs, select_year
 from broadsheet.operators.summaries import total
 from broadsheet.scratch import checkpoint
+from broadsheet.session import run_together, shuffle_partitions
+from broadsheet.sources.fed_table import FedTable
+from broadsheet.sources.inputs import RawArchive
 from broadsheet.sources.keyed_table import KeyedTable
 from broadsheet.sources.parquet import read_table, write_table
 
 _ISSUE_KEY = DELIVERIES.keys
 
 
-def paragraph_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Stored master paragraphs that can be replaced issue by issue."""
-    return KeyedTable(spark, path, schemas.PARAGRAPHS, _ISSUE_KEY)
+class ArchiveStore:
+    """A folder with the tables `issues`, `catalog` and `master`, kept in step with both feeds.
 
+    `cleaning` must be the same for the whole life of a store.
+    """
 
-def refresh_master(
-    master: KeyedTable,
-    issues: DataFrame,
-    labels: DataFrame,
-    deliveries: DataFrame,
-    edits: DataFrame,
-    cleaning: Cleaning,
-) -> None:
-    """Replace the paragraphs of every issue that an accepted delivery or catalog edit touches.
+    def __init__(self, spark: SparkSession, folder: str, cleaning: Cleaning) -> None:
+        self._spark = spark
+        self._cleaning = cleaning
+        self.issues = FedTable(spark, f"{folder}/issues", DELIVERIES)
+        self.catalog = FedTable(spark, f"{folder}/catalog", CATALOG_EDITS)
+        self.master = KeyedTable(spark, f"{folder}/master", schemas.PARAGRAPHS, _ISSUE_KEY)
 
-    `issues` and `labels` already reflect those messages. Running this again changes nothing.
-    """
-    relabelled = lookup_join(
-        issues.select(*_ISSUE_KEY), edits.select("series").distinct(), ["series"], "semi"
-    )
-    touched = checkpoint(relabelled.unionByName(deliveries.select(*_ISSUE_KEY)).distinct())
-    changed = lookup_join(issues, touched, _ISSUE_KEY, "semi", match_nulls=True)
-    # The changed issues may all lie in a few of the archive's files.
-    balanced = checkpoint(changed.select(*schemas.ISSUES.names).hint("rebalance"))
-    master.upsert(clean_paragraphs(balanced, labels, cleaning), stale_keys=touched)
+    def create(self, archive: RawArchive) -> None:
+        """Store the raw tables and their cleaned paragraphs."""
+        issues, catalog = archive.read_issues(self._spark), archive.read_catalog(self._spark)
+        paragraphs = clean_paragraphs(issues, label_catalog(catalog), self._cleaning)
+        writes = [
+            lambda: self.catalog.store(catalog),
+            lambda: self.issues.store(issues),
+            lambda: self.master.replace(paragraphs),
+        ]
+        run_together(self._spark, writes)
+
+    def update(self, deliveries: DataFrame, edits: DataFrame) -> None:
+        """Apply accepted messages, and replace the paragraphs of every issue that they touch.
+
+        After a stop, call this again with the same messages. Once done, that changes nothing.
+        """
+        merges = [lambda: self.issues.merge(deliveries), lambda: self.catalog.merge(edits)]
+        run_together(self._spark, merges)
+
+        issues = self.issues.read().select(*schemas.ISSUES.names)
+        edited_series = edits.select("series").distinct()
+        relabelled = lookup_join(issues.select(*_ISSUE_KEY), edited_series, ["series"], "semi")
+        touched = checkpoint(relabelled.unionByName(deliveries.select(*_ISSUE_KEY)).distinct())
+        self.master.upsert(self._clean_again(issues, touched), stale_keys=touched)
+
+    def _clean_again(self, issues: DataFrame, keys: DataFrame) -> DataFrame:
+        in_scope = select_year(issues, self._cleaning.year)
+        changed = lookup_join(in_scope, keys, _ISSUE_KEY, "semi", match_nulls=True)
+        # The changed issues may all lie in a few of the archive's files.
+        balanced = checkpoint(changed.repartition(shuffle_partitions(self._spark)))
+        labels = checkpoint(label_catalog(self.catalog.read()).select(*schemas.LABELS.names))
+        return clean_paragraphs(balanced, labels, self._cleaning)
 
 
 def refresh_idf(

@@ -11,7 +11,7 @@ from broadsheet.errors import ConfigurationError
 from broadsheet.operators.catalog import label_catalog
 from broadsheet.operators.paragraphs import Cleaning, clean_paragraphs
 from broadsheet.operators.votes import issue_votes
-from broadsheet.sources.files import is_complete
+from broadsheet.files import is_complete
 from broadsheet.sources.inputs import RawArchive
 from broadsheet.sources.model_table import load_model
 from broadsheet.sources.parquet import read_table, write_table

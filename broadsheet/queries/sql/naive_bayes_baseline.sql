@@ -15,12 +15,12 @@ WITH counts AS (
            )) AS evidence
     FROM {{paragraph_terms}} LEFT JOIN counts USING (bucket)
     GROUP BY row_id
+), priors AS (
+    SELECT (count(*) FILTER (issue_label = 1) + 1) / (count(*) FILTER (issue_label = 0) + 1) AS odds
+    FROM {{train_paragraphs}}
 )
 SELECT series, issue, para_pos, issue_label,
-       coalesce(evidence.evidence, 0) + (
-           SELECT ln((count(*) FILTER (issue_label = 1) + 1) / (count(*) FILTER (issue_label = 0) + 1))
-           FROM {{train_paragraphs}}
-       ) AS log_odds,
+       coalesce(evidence.evidence, 0) + ln(odds) AS log_odds,
        (log_odds > 0)::DOUBLE AS prediction
-FROM {{master_rows}} LEFT JOIN evidence USING (row_id)
+FROM {{master_rows}} LEFT JOIN evidence USING (row_id), priors
 WHERE side = 'test'

@@ -55,16 +55,10 @@ def merge_catalog_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master paragraphs after both feeds, for which only touched issues are cleaned again."""
     tables = Tables(spark, data_dir)
-    cleaning, deliveries, edits = tables.cleaning(), tables.deliveries(), tables.edits()
-    master = refresh.paragraph_table(spark, scratch_path(spark, "master"))
-    stores = [
-        lambda: _merged(tables.issues(), deliveries, DELIVERIES),
-        lambda: _merged(tables.catalog(), edits, CATALOG_EDITS),
-        lambda: master.replace(tables.paragraphs(cleaning)),
-    ]
-    issues, catalog, _ = run_together(spark, stores)
-    refresh.refresh_master(master, issues, label_catalog(catalog), deliveries, edits, cleaning)
-    return master.read()
+    store = refresh.ArchiveStore(spark, scratch_path(spark, "store"), tables.cleaning())
+    store.create(tables.archive())
+    store.update(tables.deliveries(), tables.edits())
+    return store.master.read()
 
 
 def refresh_idf(spark: SparkSession, data_dir: str) -> DataFrame:

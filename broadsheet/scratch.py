@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.errors import ConfigurationError
+from broadsheet.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -36,8 +37,12 @@ def _local_folder(master: str) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder that no other call or run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the shared folder. What is written there lasts until the application ends."""
+    file_system, folder = locate(spark, f"{shared_folder(spark)}/broadsheet-{uuid.uuid4().hex}")
+    # Only this folder, made here under a new name, is ever removed.
+    if file_system.mkdirs(folder):
+        file_system.deleteOnExit(folder)
+    return f"{folder.toString()}/{purpose}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """A Spark session with the settings that the jobs run best under, and concurrent use of it."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -26,10 +27,18 @@ def create_session(
     name: str = "broadsheet", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. `settings` and those of spark-submit win over the recommended ones."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in RECOMMENDED_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    unset = {key: value for key, value in RECOMMENDED_SETTINGS.items() if not _was_submitted(key)}
+    return SparkSession.builder.appName(name).config(map={**unset, **(settings or {})}).getOrCreate()
+
+
+def _was_submitted(key: str) -> bool:
+    under_spark_submit = "PYSPARK_GATEWAY_PORT" in os.environ
+    return under_spark_submit and SparkContext.getSystemProperty(key) is not None
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 from broadsheet.sources.parquet import require_columns
 
-_DIALECT = {"header": True, "escape": '"'}
+# Without the last option, a NUL character next to a quote gets lost.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _LINE_END = "\n"
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from broadsheet.operators.joins import lookup_join
-from broadsheet.sources.files import is_complete, list_names
+from broadsheet.files import is_complete, list_names
 from broadsheet.sources.parquet import write_table
 
 _SNAPSHOT = "snapshot"

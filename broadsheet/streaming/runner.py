@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from broadsheet.files import list_names
 from broadsheet.sources.parquet import write_table
 
 
@@ -53,5 +54,6 @@ def read_arrivals(
 
 
 def read_appended(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """All batches that a job has appended to a table."""
-    return spark.read.schema(schema).parquet(table).select(*schema.names)
+    """All batches that a job has appended to a table; no rows before its first batch."""
+    folders = [table] if list_names(spark, table) else []
+    return spark.read.schema(schema).parquet(*folders).select(*schema.names)

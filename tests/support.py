@@ -1,28 +1,23 @@
 """Helpers that several test modules share."""
 
+import csv
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from broadsheet.queries import sql
+from tests import made_up_tables
 
-TABLE_NAMES = (
-    "issues",
-    "series_catalog",
-    "stop_words",
-    "scored_paragraphs",
-    "saved_model",
-    "issue_deliveries",
-    "catalog_edits",
-    "catalog_lines",
-)
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -53,10 +48,37 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def file_stamps(folder: Path) -> dict[Path, int]:
+    """When each file below a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The rows of a folder of CSV files, as a tool other than Spark sees them."""
+    rows = []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
 def open_folder(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view on each table of a folder."""
     connection = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in made_up_tables.COLUMNS:
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection
 

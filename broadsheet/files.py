@@ -1,9 +1,15 @@
-"""Questions about paths, on any file system that Spark can reach."""
+"""Folders and their markers, on any file system that Spark can reach."""
+
+import hashlib
+import json
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-COMMIT_MARKER = "_SUCCESS"
+from broadsheet.errors import ConfigurationError
+
+_COMMIT_MARKER = "_SUCCESS"
+_SETTINGS_MARKER = "_SETTINGS-"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -14,7 +20,7 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to this folder ran to its end. Spark places the marker last."""
-    file_system, marker = locate(spark, f"{path}/{COMMIT_MARKER}")
+    file_system, marker = locate(spark, f"{path}/{_COMMIT_MARKER}")
     return file_system.exists(marker)
 
 
@@ -24,3 +30,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(folder):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(folder))
+
+
+def claim_folder(spark: SparkSession, path: str, settings: object) -> None:
+    """Tie a folder to the settings of its first use, so that no later run mixes in other ones."""
+    described = json.dumps(settings, sort_keys=True, default=sorted)
+    own = _SETTINGS_MARKER + hashlib.sha256(described.encode()).hexdigest()[:16]
+    if any(name.startswith(_SETTINGS_MARKER) and name != own for name in list_names(spark, path)):
+        raise ConfigurationError(f"{path} was made with other inputs or settings; use a new path.")
+    file_system, marker = locate(spark, f"{path}/{own}")
+    file_system.createNewFile(marker)

@@ -15,7 +15,7 @@ MIN_WORD_LENGTH = 4
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 
 # The patterns match long stretches to keep rather than each thing to remove, and try ASCII before
-# the Unicode classes. Both make them about twice as fast as the matching regexp_replace.
+# the Unicode classes. That makes them markedly faster than the matching regexp_replace.
 _UNPUNCTUATED_RUN = r"(?:[\w ,]+|[\p{L}\p{N}]+)++"
 _RUN_BEFORE_SHORT_WORD = rf"((?:[ ,]+|[^ ,]{{{MIN_WORD_LENGTH},}})*+)[^ ,]*"
 

@@ -12,7 +12,7 @@ _TOLERANCE = 1e-9
 
 
 def fit_calibration(predictions: DataFrame) -> DataFrame:
-    """One row with the correction that minimizes the log loss of party-labelled rows, and that loss.
+    """One row: the correction that minimizes the log loss of party-labelled rows, and that loss.
 
     The corrected republican log odds are `slope` * margin + `intercept`. If a party is missing or
     the margins separate the parties, no finite optimum exists and all three figures are null.

@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.vectors import sparse_layout, vector_indices, vector_values
@@ -13,7 +13,7 @@ from broadsheet.scratch import checkpoint
 
 
 def cluster_series(
-    counted: DataFrame, frequencies: DataFrame, k: int = 8, max_iterations: int = 20, seed: int = 0
+    counted: DataFrame, frequencies: DataFrame, k: int = 8, max_iterations: int = 30, seed: int = 0
 ) -> DataFrame:
     """Cluster the series' TF-IDF vectors, scaled to length 1, by k-means.
 
@@ -21,21 +21,39 @@ def cluster_series(
     A series whose vector is all zero has no direction and is left out.
     """
     vectors = _unit_vectors(counted, frequencies)
-    features = F.col("features")
-    values = F.transform(vector_values(features), lambda value: value.cast("float"))
-    fingerprint = F.xxhash64(vector_indices(features), values)
-    few = sorted(row[0] for row in vectors.select(fingerprint).distinct().take(k + 1))
-    if len(few) <= k:
-        # Each distinct vector is then a cluster. MLlib fails when it can't find k distinct centres.
-        position = F.array_position(F.lit(few).cast("array<long>"), fingerprint)
-        return _with_distance(vectors.withColumn("cluster_no", (position - 1).cast("int")))
+    # MLlib fails unless it draws k distinct centres, so equal vectors become one weighted row.
+    distinct = checkpoint(
+        vectors.groupBy(_fingerprint().alias("fingerprint")).agg(
+            F.first("features").alias("features"), F.count("*").alias("copies")
+        )
+    )
+    n_distinct, n_entries = distinct.agg(
+        F.count("*"), F.sum(F.size(vector_indices(F.col("features"))))
+    ).first()
+    if n_distinct <= k:
+        known = sorted(row.fingerprint for row in distinct.select("fingerprint").collect())
+        own_cluster = F.array_position(F.lit(known).cast("array<long>"), _fingerprint()) - 1
+        return _with_distance(vectors.withColumn("cluster_no", own_cluster.cast("int")))
 
-    n_entries = vectors.agg(F.sum(F.size(vector_indices(features)))).first()[0]
-    estimator = KMeans(k=k, maxIter=max_iterations, seed=seed, predictionCol="cluster_no")
-    model = estimator.fit(vectors.coalesce(task_count(n_entries)))
+    # On sparse text, k-means|| seeds at outliers and leaves nearly all series in one cluster.
+    estimator = KMeans(
+        k=k,
+        initMode="random",
+        maxIter=max_iterations,
+        seed=seed,
+        weightCol="copies",
+        predictionCol="cluster_no",
+    )
+    model = estimator.fit(distinct.coalesce(task_count(n_entries)))
     return _with_distance(checkpoint(model.transform(vectors)))
 
 
+def _fingerprint() -> Column:
+    """A hash that is the same for vectors that differ only by floating-point noise."""
+    features = F.col("features")
+    return F.xxhash64(vector_indices(features), vector_values(features).cast("array<float>"))
+
+
 def _unit_vectors(counted: DataFrame, frequencies: DataFrame) -> DataFrame:
     """One stored vector per series, over the buckets that are in use."""
     buckets = frequencies.select("bucket").toArrow().sort_by("bucket")

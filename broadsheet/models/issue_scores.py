@@ -27,13 +27,14 @@ def score_issues(
         "cleaned_paragraph", F.coalesce(format_phrases(F.col("normalized")), F.lit(""))
     )
     is_real = F.col("normalized").isNotNull()
+    probability = F.when(is_real, F.col("democrat_probability"))
     return (
         model.score(paragraphs)
         .withColumn("prediction", F.when(is_real, F.col("prediction")))
         .groupBy(*key)
         .agg(
             F.count_if(is_real).alias("n_paragraphs"),
-            F.avg(F.when(is_real, F.col("democrat_probability"))).alias("mean_democrat_probability"),
+            F.avg(probability).alias("mean_democrat_probability"),
             *vote_counts(min_confidence),
         )
         .withColumn("majority_vote", majority_vote())

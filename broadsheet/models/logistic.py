@@ -17,7 +17,6 @@ MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
 
 _PENALIZED_MAX_ITERATIONS = 1000
-_PENALIZED_TOLERANCE = 1e-8
 _BALLAST_VALUE = 1e9
 
 
@@ -61,7 +60,7 @@ def fit_penalized(packed: PackedFeatures, penalty: float) -> LinearModel:
         regParam=penalty,
         standardization=False,
         maxIter=_PENALIZED_MAX_ITERATIONS,
-        tol=_PENALIZED_TOLERANCE,
+        tol=TOLERANCE,
     )
     rows = packed.rows.withColumn("row_weight", F.lit(1.0)).unionByName(_ballast(packed, penalty))
     return _linear_model(estimator.fit(rows.coalesce(packed.tasks)), packed, PARTIES)

@@ -40,8 +40,8 @@ class PackedFeatures:
 def pack_features(counted: DataFrame, idf: np.ndarray) -> PackedFeatures:
     """Store each row's `issue_label` with its TF-IDF vector over the buckets that are in use."""
     counts = F.col("term_counts")
-    usage = counted.select(F.explode(vector_indices(counts)).alias("bucket")).groupBy("bucket").count()
-    usage = usage.toArrow()
+    entries = counted.select(F.explode(vector_indices(counts)).alias("bucket"))
+    usage = entries.groupBy("bucket").count().toArrow()
     # MLlib needs at least one feature, even if no row has a word.
     buckets = np.sort(usage["bucket"].to_numpy()) if len(usage) else np.zeros(1, dtype=int)
 

@@ -97,7 +97,8 @@ def tune_penalty(
         losses = run_together(spark, [partial(trial, penalty) for penalty in penalties])
         chosen = max(penalty for penalty, loss in zip(penalties, losses) if loss == min(losses))
 
-    trials = pa.table({"penalty": pa.array(penalties, "double"), "log_loss": pa.array(losses, "double")})
+    columns = pa.schema({"penalty": "double", "log_loss": "double"})
+    trials = pa.table([list(penalties), losses], schema=columns)
     return spark.createDataFrame(trials).select(
         "penalty",
         F.lit(sum(fitting_rows.values())).cast("long").alias("n_fit"),

@@ -30,7 +30,8 @@ def accuracy_interval(
     accuracy = (F.sum("n_correct") / F.sum("n")).alias("accuracy")
     resampled = _draw_blocks(_blocks(series, max_blocks, seed), resamples, seed)
     tail = (1 - level) / 2
-    bounds = resampled.groupBy("resample").agg(accuracy).agg(F.percentile("accuracy", [tail, 1 - tail]))
+    accuracies = resampled.groupBy("resample").agg(accuracy)
+    bounds = accuracies.agg(F.percentile("accuracy", [tail, 1 - tail]))
     return (
         series.agg(F.count("*").alias("n_series"), accuracy)
         .withColumn("bounds", bounds.scalar())

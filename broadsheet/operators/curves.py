@@ -15,7 +15,7 @@ _CLASS_SCORES = {DEMOCRATIC: "democrat_probability", REPUBLICAN: "republican_pro
 
 
 def class_scores(predictions: DataFrame) -> DataFrame:
-    """Repeat each row once per party, as `class_label`, with that party's probability as `score`."""
+    """Repeat each row for both parties (`class_label`), each with its probability as `score`."""
     per_class = [
         F.struct(F.lit(label).alias("class_label"), F.col(score).alias("score"))
         for label, score in _CLASS_SCORES.items()
@@ -119,18 +119,21 @@ def estimate_curve_areas(predictions: DataFrame, ranges: int = 1000) -> DataFram
     rows = evaluable(predictions).select("issue_label", "prediction", "margin")
     steps = max(ranges // 2, 1)
     levels = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
-    quantiles = rows.groupBy(_is_positive()).agg(F.percentile_approx("margin", levels).alias("at"))
-    borders = np.array([border for side in quantiles.collect() for border in side.at] + [0.0])
+    quantiles = F.percentile_approx("margin", levels, accuracy=5 * steps).alias("quantiles")
+    sides = rows.groupBy(_is_positive()).agg(quantiles).collect()
+    borders = np.array([0.0, *(border for side in sides for border in side.quantiles)])
     splits = np.unique([-np.inf, *borders, *np.nextafter(borders, np.inf), np.inf])
-    ranged = Bucketizer(splits=splits.tolist(), inputCol="margin", outputCol="range").transform(rows)
-    return curve_areas(ranged.withColumn("margin", F.col("range")))
+    ranging = Bucketizer(splits=splits.tolist(), inputCol="margin", outputCol="range")
+    return curve_areas(ranging.transform(rows).withColumn("margin", F.col("range")))
 
 
 def _is_positive() -> Column:
     return F.col("issue_label") != DEMOCRATIC
 
 
-def _threshold_counts(rows: DataFrame, by: Sequence[str], score: str, positive: Column) -> DataFrame:
+def _threshold_counts(
+    rows: DataFrame, by: Sequence[str], score: str, positive: Column
+) -> DataFrame:
     """Per distinct score: the rows that have it, and the running `tp` and `fp` from the top."""
     counts = rows.groupBy(*by, F.col(score).alias("threshold")).agg(
         F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")

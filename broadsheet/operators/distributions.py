@@ -147,7 +147,7 @@ def estimate_quantiles(
     column: str = SCORE,
     percents: Sequence[int] = (5, 25, 50, 75, 95),
 ) -> DataFrame:
-    """Estimate each group's quantiles from mergeable sketches. Each estimate is one of its values."""
+    """Estimate each group's quantiles from mergeable sketches. An estimate is one of its values."""
     estimates = F.percentile_approx(column, [pct / 100 for pct in percents], _QUANTILE_ACCURACY)
     pairs = F.arrays_zip(F.lit(list(percents)), "estimates")
     return (

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from broadsheet.scratch import checkpoint
 from broadsheet.session import shuffle_partitions
 
 _ROW_OVERHEAD_BYTES = 16
@@ -39,35 +38,54 @@ def lookup_join(
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Shuffle join that cuts each hot key of `rows` into slices and copies its lookup rows to all.
+    """Shuffle join in which no task gets a whole hot key of `rows`, or if inner, of either side."""
+    hot_rows = _hot_keys(rows, on)
+    hot_lookup = _hot_keys(lookup, on) if how == "inner" else None
+    salts = []
+    if hot_rows is not None:
+        salts.append("_row_slice")
+        rows, lookup = _slice_and_copy(rows, lookup, on, hot_rows, salts[-1])
+    if hot_lookup is not None:
+        salts.append("_lookup_slice")
+        lookup, rows = _slice_and_copy(lookup, rows, on, hot_lookup, salts[-1])
+    return rows.join(lookup, [*on, *salts], how).drop(*salts)
+
+
+def _hot_keys(side: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """The `_hash` of each key with more rows than one slice holds, and its number of `_slices`.
+
+    There are fewer such keys than slices, whatever the size of the table.
+    """
+    spark = side.sparkSession
+    counts = side.groupBy(F.xxhash64(*on).alias("_hash")).count()
+    n_slices = shuffle_partitions(spark) * _SLICES_PER_PARTITION
+    slice_size = F.ceil(counts.agg(F.sum("count")).scalar() / n_slices)
+    slices = F.ceil(F.col("count") / slice_size).cast("int")
+    hot = counts.where(slices > 1).select("_hash", slices.alias("_slices")).toArrow()
+    return spark.createDataFrame(hot) if len(hot) else None
+
+
+def _slice_and_copy(
+    sliced: DataFrame, copied: DataFrame, on: Sequence[str], hot_keys: DataFrame, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal one side's hot rows to slices, and copy the other side's matching rows to all of them.
 
     A row's slice follows from the partition that it came from. Unlike a random number, that is the
     same when a lost task runs again; unlike a hash of the row, it also divides identical rows.
     """
-    hot_keys = F.broadcast(_hot_keys(rows, on))
 
-    def with_slices(side: DataFrame) -> DataFrame:
-        return side.withColumn("_hash", F.xxhash64(*on)).join(hot_keys, "_hash", "left")
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        hashed = side.withColumn("_hash", F.xxhash64(*on))
+        counted = hashed.join(F.broadcast(hot_keys), "_hash", "left")
+        return counted.select(*side.columns, value.alias(salt))
 
     slices = F.coalesce("_slices", F.lit(1))
-    salted = with_slices(rows).withColumn("_salt", F.spark_partition_id() % slices)
-    copied = with_slices(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return (
-        salted.drop("_hash", "_slices")
-        .join(copied.drop("_hash", "_slices"), [*on, "_salt"], how)
-        .drop("_salt")
+        with_salt(sliced, F.spark_partition_id() % slices),
+        with_salt(copied, F.explode(F.sequence(F.lit(0), slices - 1))),
     )
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Hashes of the keys with more rows than one slice holds: fewer than there are slices."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(F.xxhash64(*on).alias("_hash")).count()
-    slice_size = counts.agg(F.sum("count")).scalar() / (partitions * _SLICES_PER_PARTITION)
-    slices = F.ceil(F.col("count") / slice_size).cast("int")
-    return checkpoint(counts.select("_hash", slices.alias("_slices")).where(F.col("_slices") > 1))
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's measured size in memory is within the session's broadcast limit.
 

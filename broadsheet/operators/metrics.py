@@ -58,6 +58,7 @@ def confusion_matrix(predictions: DataFrame) -> DataFrame:
 
 def class_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall and F1 of each label. A zero denominator gives 0."""
+    classes_of_cell = F.array_distinct(F.array("issue_label", "prediction"))
     is_true = F.col("issue_label") == F.col("class_label")
     is_predicted = F.col("prediction") == F.col("class_label")
     n, n_true, n_predicted, n_correct = map(F.col, ["n", "n_true", "n_predicted", "n_correct"])
@@ -68,7 +69,7 @@ def class_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     }
     return (
         _confusion_counts(predictions, by)
-        .withColumn("class_label", F.explode(F.array_distinct(F.array("issue_label", "prediction"))))
+        .withColumn("class_label", F.explode(classes_of_cell))
         .groupBy(*by, "class_label")
         .agg(
             total(F.when(is_true, n)).alias("n_true"),

@@ -46,7 +46,9 @@ class Cleaning:
 
     def labels_to_attach(self, labels: DataFrame) -> DataFrame:
         """The label rows that issues are joined with."""
-        return resolve_labels(labels).select(*labels.columns) if self.one_label_per_series else labels
+        if self.one_label_per_series:
+            return resolve_labels(labels).select(*labels.columns)
+        return labels
 
 
 def select_year(issues: DataFrame, year: int | None = DEFAULT_YEAR) -> DataFrame:

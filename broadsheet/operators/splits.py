@@ -33,7 +33,8 @@ class Split:
 
     def row_side(self) -> Column:
         """The set that a labelled row goes to. Train takes the two parties only; test takes all."""
-        return F.when(self.series_side() == TEST, TEST).when(has_party_label(), TRAIN).otherwise(UNUSED)
+        if_train_side = F.when(has_party_label(), TRAIN).otherwise(UNUSED)
+        return F.when(self.series_side() == TEST, TEST).otherwise(if_train_side)
 
     def fold(self, folds: int) -> Column:
         """The series' fold, from 0, for cross-validation."""

@@ -19,6 +19,8 @@ from broadsheet.scratch import checkpoint
 _DISTINCT_SKETCH_BITS = 14
 # A frequent-items sketch errs by at most 3.5 / capacity of the total.
 _FREQUENT_SKETCH_HEADROOM = 16
+# Those sketches are large, so they are merged in two steps rather than all by one task.
+_MERGE_GROUPS = 512
 
 
 def word_occurrences(paragraphs: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -29,7 +31,8 @@ def word_occurrences(paragraphs: DataFrame, keep_empty: bool = False) -> DataFra
 
 def word_counts(paragraphs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The `n_occurrences` of each word in each group."""
-    return word_occurrences(paragraphs).groupBy(*by, "word").agg(F.count("*").alias("n_occurrences"))
+    occurrences = word_occurrences(paragraphs)
+    return occurrences.groupBy(*by, "word").agg(F.count("*").alias("n_occurrences"))
 
 
 def bucket_contents(paragraphs: DataFrame) -> DataFrame:
@@ -99,7 +102,7 @@ def series_keywords(paragraphs: DataFrame, k: int = 10) -> DataFrame:
 def influential_words(paragraphs: DataFrame, model_table: DataFrame, k: int = 5) -> DataFrame:
     """The `k` words that move a stored model's scores most for each series.
 
-    A positive `contribution` pulls towards democratic. `model_table` has one row per bucket at most.
+    A positive `contribution` pulls towards democratic. The model has one row per bucket at most.
     """
     pull = F.col("democrat_weight") - F.col("republican_weight")
     contributions = (
@@ -142,14 +145,20 @@ def estimate_frequent_words(paragraphs: DataFrame, min_share: float = 0.002) ->
     Every word with `min_share` of the label's occurrences is reported, and none with less than half
     of that. An `estimate` is off by less than a quarter of `min_share` of the occurrences.
     """
-    candidates = int(2 / min_share) + 1
-    capacity = int(_FREQUENT_SKETCH_HEADROOM / min_share)
-    sketch = F.call_function("approx_top_k", F.col("word"), F.lit(candidates), F.lit(capacity))
+    capacity = F.lit(int(_FREQUENT_SKETCH_HEADROOM / min_share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("word"), capacity)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), capacity)
+    most_frequent = F.call_function(
+        "approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / min_share) + 1)
+    )
     return (
         word_occurrences(paragraphs)
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("issue_label", "merge_group")
+        .agg(F.count("*").alias("n_occurrences"), sketch.alias("sketch"))
         .groupBy("issue_label")
-        .agg(F.count("*").alias("n_occurrences"), sketch.alias("candidates"))
-        .select("issue_label", "n_occurrences", F.inline("candidates").alias("word", "estimate"))
+        .agg(F.sum("n_occurrences").alias("n_occurrences"), merged.alias("sketch"))
+        .select("issue_label", "n_occurrences", F.inline(most_frequent).alias("word", "estimate"))
         .where(F.col("estimate") >= 0.75 * min_share * F.col("n_occurrences"))
         .drop("n_occurrences")
     )

@@ -84,10 +84,12 @@ def vote_totals(votes: DataFrame) -> DataFrame:
 def issue_overview(votes: DataFrame, mistakes: DataFrame, top: DataFrame) -> DataFrame:
     """Each issue's vote beside its numbers of mistakes and of top paragraphs."""
     counts = ["dem_count", "rep_count", "n_mistakes", "n_top"]
+    one_per_mistake = mistakes.select("issue", F.lit(1).alias("n_mistakes"))
+    one_per_top = top.select("issue", F.lit(1).alias("n_top"))
     return (
         votes.select("issue", "dem_count", "rep_count")
-        .unionByName(mistakes.select("issue", F.lit(1).alias("n_mistakes")), allowMissingColumns=True)
-        .unionByName(top.select("issue", F.lit(1).alias("n_top")), allowMissingColumns=True)
+        .unionByName(one_per_mistake, allowMissingColumns=True)
+        .unionByName(one_per_top, allowMissingColumns=True)
         .fillna(0, counts)
         .groupBy("issue")
         .agg(*[F.sum(name).alias(name) for name in counts])
@@ -97,7 +99,7 @@ def issue_overview(votes: DataFrame, mistakes: DataFrame, top: DataFrame) -> Dat
 
 
 def vote_runs(predictions: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """The stretches of days in which a series kept voting for one party. Tied days break nothing."""
+    """The stretches of days in which a series kept voting for one party. Tied days are left out."""
     winner = F.col("winner_label")
     # The window sees one row per day, so the calendar bounds it however large the series is.
     by_date = Window.partitionBy("series").orderBy("issue_date")

@@ -1,14 +1,17 @@
 """Keeping derived tables up to date by cleaning only the issues that have changed."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet import schemas
+from broadsheet.files import claim_folder
 from broadsheet.operators.catalog import label_catalog
 from broadsheet.operators.features import count_terms, document_frequencies, idf_table
 from broadsheet.operators.feeds import CATALOG_EDITS, DELIVERIES, puts
 from broadsheet.operators.joins import lookup_join
-from broadsheet.operators.paragraphs import Cleaning, clean_paragraphs, select_year
+from broadsheet.operators.paragraphs import Cleaning, clean_paragraphs
 from broadsheet.operators.summaries import total
 from broadsheet.scratch import checkpoint
 from broadsheet.session import run_together, shuffle_partitions
@@ -23,10 +26,11 @@ _ISSUE_KEY = DELIVERIES.keys
 class ArchiveStore:
     """A folder with the tables `issues`, `catalog` and `master`, kept in step with both feeds.
 
-    `cleaning` must be the same for the whole life of a store.
+    A store keeps its `cleaning` rules for life, and refuses to be opened with others.
     """
 
     def __init__(self, spark: SparkSession, folder: str, cleaning: Cleaning) -> None:
+        claim_folder(spark, folder, asdict(cleaning))
         self._spark = spark
         self._cleaning = cleaning
         self.issues = FedTable(spark, f"{folder}/issues", DELIVERIES)
@@ -52,15 +56,13 @@ class ArchiveStore:
         merges = [lambda: self.issues.merge(deliveries), lambda: self.catalog.merge(edits)]
         run_together(self._spark, merges)
 
-        issues = self.issues.read().select(*schemas.ISSUES.names)
-        edited_series = edits.select("series").distinct()
-        relabelled = lookup_join(issues.select(*_ISSUE_KEY), edited_series, ["series"], "semi")
+        archived = self.issues.read().select(*_ISSUE_KEY)
+        relabelled = lookup_join(archived, edits.select("series").distinct(), ["series"], "semi")
         touched = checkpoint(relabelled.unionByName(deliveries.select(*_ISSUE_KEY)).distinct())
-        self.master.upsert(self._clean_again(issues, touched), stale_keys=touched)
+        self.master.upsert(self._clean_again(touched), stale_keys=touched)
 
-    def _clean_again(self, issues: DataFrame, keys: DataFrame) -> DataFrame:
-        in_scope = select_year(issues, self._cleaning.year)
-        changed = lookup_join(in_scope, keys, _ISSUE_KEY, "semi", match_nulls=True)
+    def _clean_again(self, keys: DataFrame) -> DataFrame:
+        changed = self.issues.read(keys).select(*schemas.ISSUES.names)
         # The changed issues may all lie in a few of the archive's files.
         balanced = checkpoint(changed.repartition(shuffle_partitions(self._spark)))
         labels = checkpoint(label_catalog(self.catalog.read()).select(*schemas.LABELS.names))
@@ -81,7 +83,8 @@ def refresh_idf(
     added. Writes the tables `frequencies` and `idf` to `output` and returns the latter.
     """
     stored = read_table(old_issues.sparkSession, frequencies_path, schemas.FREQUENCIES)
-    outgoing = lookup_join(old_issues, deliveries.select(*_ISSUE_KEY).distinct(), _ISSUE_KEY, "semi")
+    delivered = deliveries.select(*_ISSUE_KEY).distinct()
+    outgoing = lookup_join(old_issues, delivered, _ISSUE_KEY, "semi")
     incoming = puts(DELIVERIES.latest(deliveries))
     signed = checkpoint(_with_sign(outgoing, -1).unionByName(_with_sign(incoming, 1)))
     counted = count_terms(clean_paragraphs(signed, labels, cleaning), "sign")

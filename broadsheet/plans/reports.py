@@ -65,8 +65,10 @@ def series_report(spark: SparkSession, predictions_path: str, output: str) -> Da
             write_csv(of_party, f"{output}/{leaning}_exemplars")
         return exemplars
 
-    writes = [write_exemplars, lambda: write_distribution(predictions, f"{output}/series", "series")]
-    exemplars, _ = run_together(spark, writes)
+    def write_scores() -> DataFrame:
+        return write_distribution(predictions, f"{output}/series", "series")
+
+    exemplars, _ = run_together(spark, [write_exemplars, write_scores])
     return exemplars
 
 

@@ -2,16 +2,17 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from broadsheet import schemas
 from broadsheet.errors import ConfigurationError
+from broadsheet.files import claim_folder, is_complete
 from broadsheet.operators.catalog import label_catalog
 from broadsheet.operators.paragraphs import Cleaning, clean_paragraphs
 from broadsheet.operators.votes import issue_votes
-from broadsheet.files import is_complete
 from broadsheet.sources.inputs import RawArchive
 from broadsheet.sources.model_table import load_model
 from broadsheet.sources.parquet import read_table, write_table
@@ -37,14 +38,18 @@ def score_archive(
     """Run the stages up to `until` that `run_folder` doesn't hold yet, and return the last table.
 
     A stage counts as finished only once its write has been committed, so partial output is always
-    redone, and so is everything after it. A run folder belongs to one set of inputs and settings.
+    redone, and so is everything after it. A restart with other paths or settings is refused.
     """
     if until not in STAGES:
         raise ConfigurationError(f"Unknown stage '{until}'; the stages are {', '.join(STAGES)}.")
+    claim_folder(spark, run_folder, [asdict(archive), model_path, asdict(cleaning)])
+
     tables: dict[str, DataFrame] = {}
     builders: dict[str, Callable[[], DataFrame]] = {
         "labels": lambda: label_catalog(archive.read_catalog(spark)),
-        "paragraphs": lambda: clean_paragraphs(archive.read_issues(spark), tables["labels"], cleaning),
+        "paragraphs": lambda: clean_paragraphs(
+            archive.read_issues(spark), tables["labels"], cleaning
+        ),
         "predictions": lambda: load_model(spark, model_path).score(tables["paragraphs"]),
         "votes": lambda: issue_votes(tables["predictions"]),
     }

@@ -51,7 +51,8 @@ def drop_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paragraph in lower case, without punctuation, short words and stop words."""
     tables = Tables(spark, data_dir)
-    return paragraphs.normalize_paragraphs(tables.issue_texts(), tables.cleaning()).drop("issue_date")
+    normalized = paragraphs.normalize_paragraphs(tables.issue_texts(), tables.cleaning())
+    return normalized.drop("issue_date")
 
 
 def filter_short_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confidence_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coverage and accuracy at ten confidence cut-offs, to see what the 0.7 rule costs and gains."""
+    """Coverage and accuracy at ten confidence cut-offs, to weigh up the 0.7 rule."""
     return metrics.confidence_sweep(Tables(spark, data_dir).predictions())
 
 

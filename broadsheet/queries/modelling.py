@@ -53,7 +53,8 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every master paragraph's scores under a newly trained and saved model."""
     columns = [*PARAGRAPH_KEY, "issue_label", "side"]
     counted = checkpoint(Tables(spark, data_dir).term_counts(*columns))
-    return load_model(spark, _train_and_save(counted)).score(counted).select(*columns, *SCORE_COLUMNS)
+    model = load_model(spark, _train_and_save(counted))
+    return model.score(counted).select(*columns, *SCORE_COLUMNS)
 
 
 def trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +63,6 @@ def trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_model_table(spark, _train_and_save(counted))
 
 
-def stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of the stored model, checked against its declared schema and size."""
-    return read_model_table(spark, Tables(spark, data_dir).path("saved_model"))
-
-
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every master paragraph's margin, probabilities and party under the stored model."""
     tables = Tables(spark, data_dir)
@@ -82,9 +78,9 @@ def score_new_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaning = tables.cleaning()
     counted = checkpoint(count_terms(tables.paragraphs(cleaning), "issue_label", "side"))
     model = load_model(spark, _train_and_save(counted))
-    return model.score(clean_text(once_each(puts(tables.deliveries())), cleaning)).select(
-        "delivery_id", "para_pos", "series", "cleaned_paragraph", "democrat_probability", "prediction"
-    )
+    scored = model.score(clean_text(once_each(puts(tables.deliveries())), cleaning))
+    columns = ["delivery_id", "para_pos", "series", "cleaned_paragraph"]
+    return scored.select(*columns, "democrat_probability", "prediction")
 
 
 def cross_validate_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +96,8 @@ def tune_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words behind a penalized model's 25 strongest weights for each party."""
-    counted = checkpoint(Tables(spark, data_dir).term_counts("issue_label", "side", "cleaned_paragraph"))
+    columns = ["issue_label", "side", "cleaned_paragraph"]
+    counted = checkpoint(Tables(spark, data_dir).term_counts(*columns))
     train = select_side(counted, TRAIN)
     if len(rows_per_label(train)) < len(PARTIES):
         return spark.createDataFrame([], inspection.TOP_WORDS_SCHEMA)
@@ -128,7 +125,7 @@ def naive_bayes_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight groups of publications by vocabulary, to see whether parties or subjects divide them."""
+    """Eight groups of publications by vocabulary, to see if parties or subjects divide them."""
     counted = checkpoint(Tables(spark, data_dir).term_counts("series", "issue_label"))
     clusters = clustering.cluster_series(counted, checkpoint(document_frequencies(counted)))
     return catalog_labels(counted).join(clusters, "series")

@@ -6,7 +6,8 @@ WITH taken AS (
 ), units AS (
     SELECT 'paragraph' AS unit, issue_label, prediction AS decision FROM taken
     UNION ALL
-    SELECT 'issue', issue_label, (nullif(avg(prediction) FILTER (max_prob >= 0.7), 0.5) > 0.5)::DOUBLE
+    SELECT 'issue', issue_label,
+           (nullif(avg(prediction) FILTER (max_prob >= 0.7), 0.5) > 0.5)::DOUBLE
     FROM taken GROUP BY series, issue, issue_label
     UNION ALL
     SELECT 'series', issue_label, (avg(democrat_probability) <= 0.5)::DOUBLE

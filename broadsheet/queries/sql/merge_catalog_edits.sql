@@ -4,7 +4,8 @@ WITH deciding AS (
     WHERE series IS NOT NULL AND kind IN ('put', 'withdraw')
     QUALIFY row_number() OVER (PARTITION BY series ORDER BY edited_at DESC, edit_id DESC) = 1
 ), merged AS (
-    SELECT series, contents, 'catalog' AS origin FROM series_catalog ANTI JOIN deciding USING (series)
+    SELECT series, contents, 'catalog' AS origin
+    FROM series_catalog ANTI JOIN deciding USING (series)
     UNION ALL
     SELECT series, contents, 'edit' FROM deciding WHERE kind = 'put'
 )

@@ -11,6 +11,7 @@ WITH dated AS (
 SELECT *,
        (SELECT avg(democrat_probability)
         FROM dated d
-        WHERE d.series = m.series AND date_diff('month', d.month_start, m.month_start) BETWEEN 0 AND 2
+        WHERE d.series = m.series
+          AND date_diff('month', d.month_start, m.month_start) BETWEEN 0 AND 2
        ) AS trailing_mean
 FROM months m

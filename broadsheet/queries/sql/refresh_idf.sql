@@ -6,7 +6,9 @@ WITH paragraphs AS MATERIALIZED (
     WHERE year(issue_date) = 1869
 ), recount AS (
     SELECT bucket, count(DISTINCT row_id) AS n
-    FROM paragraphs JOIN {{piece_words}} USING (text_id, para_pos) JOIN {{word_buckets}} USING (word)
+    FROM paragraphs
+    JOIN {{piece_words}} USING (text_id, para_pos)
+    JOIN {{word_buckets}} USING (word)
     GROUP BY bucket
 )
 SELECT bucket, coalesce(stored.doc_freq, 0) AS old_doc_freq, coalesce(n, 0) AS doc_freq,

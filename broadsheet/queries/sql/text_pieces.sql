@@ -12,5 +12,6 @@ WITH pieces AS (
            ), ' ') AS spaced
     FROM pieces
 )
-SELECT *, coalesce(array_to_string(regexp_extract_all(spaced, '[^ ,]{4,}|[ ,]'), ''), '') AS long_words
+SELECT *,
+       coalesce(array_to_string(regexp_extract_all(spaced, '[^ ,]{4,}|[ ,]'), ''), '') AS long_words
 FROM spaced

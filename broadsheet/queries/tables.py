@@ -10,6 +10,7 @@ from broadsheet.operators.features import count_terms
 from broadsheet.operators.feeds import accepted_deliveries, accepted_edits
 from broadsheet.operators.paragraphs import Cleaning, clean_paragraphs
 from broadsheet.operators.splits import with_side
+from broadsheet.session import run_together
 from broadsheet.sources.inputs import RawArchive, read_issues, read_stop_words
 from broadsheet.sources.parquet import read_table
 
@@ -69,9 +70,9 @@ class Tables:
 
     def paragraphs(self, cleaning: Cleaning | None = None) -> DataFrame:
         """The labelled, cleaned paragraphs, each with its `side` of the split."""
-        labels = self.labels()
-        rules = cleaning or self.cleaning()
-        return with_side(clean_paragraphs(self.issue_texts(), labels, rules).drop("metadata"))
+        reads = [self.issue_texts, self.labels, lambda: cleaning or self.cleaning()]
+        issues, labels, rules = run_together(self.spark, reads)
+        return with_side(clean_paragraphs(issues, labels, rules).drop("metadata"))
 
     def term_counts(self, *keep: str) -> DataFrame:
         """The hashed word counts of those paragraphs, beside the columns to `keep`."""

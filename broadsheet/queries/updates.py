@@ -11,7 +11,6 @@ from broadsheet.plans import refresh
 from broadsheet.plans.intake import take_deliveries
 from broadsheet.queries.tables import Tables
 from broadsheet.scratch import scratch_path
-from broadsheet.session import run_together
 from broadsheet.sources.csv import write_csv
 from broadsheet.sources.fed_table import FedTable
 from broadsheet.sources.parquet import write_table

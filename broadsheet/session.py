@@ -28,7 +28,8 @@ def create_session(
 ) -> SparkSession:
     """Start a session. `settings` and those of spark-submit win over the recommended ones."""
     unset = {key: value for key, value in RECOMMENDED_SETTINGS.items() if not _was_submitted(key)}
-    return SparkSession.builder.appName(name).config(map={**unset, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**unset, **(settings or {})}).getOrCreate()
 
 
 def _was_submitted(key: str) -> bool:

@@ -57,7 +57,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         nullValue=uuid.uuid4().hex,
         **_DIALECT,
     )
-    return flat.withColumns({f.name: F.from_json(f.name, T.StructType([f]))[f.name] for f in nested})
+    restored = {f.name: F.from_json(f.name, T.StructType([f]))[f.name] for f in nested}
+    return flat.withColumns(restored)
 
 
 def read_text_columns(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -32,6 +32,6 @@ class FedTable:
         applied = self._table.read().where(F.col(self._feed.message_id).isNotNull())
         self._table.upsert(self._feed.newer(messages, applied))
 
-    def read(self) -> DataFrame:
-        """The current rows. The feed's own columns are null where no message has touched a row."""
-        return self._table.read().where(~F.col("kind").eqNullSafe(WITHDRAW))
+    def read(self, only_keys: DataFrame | None = None) -> DataFrame:
+        """The current rows. The feed's own columns are null in those that no message touched."""
+        return self._table.read(only_keys).where(~F.col("kind").eqNullSafe(WITHDRAW))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from broadsheet.operators.joins import lookup_join
 from broadsheet.files import is_complete, list_names
+from broadsheet.operators.joins import lookup_join
 from broadsheet.sources.parquet import write_table
 
 _SNAPSHOT = "snapshot"
@@ -45,27 +45,39 @@ class KeyedTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._add_folder(_CHANGES, changes)
         if len(self._live_folders()) > self.max_changes:
-            self.replace(self.read())
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the changes into a new snapshot, so that reading takes no join."""
+        self.replace(self.read())
 
-    def read(self) -> DataFrame:
-        """The current rows: for each key, those of the last folder that mentions it."""
+    def read(self, only_keys: DataFrame | None = None) -> DataFrame:
+        """The current rows of all keys, or of the distinct `only_keys`.
+
+        A key's rows are those of the last folder that mentions it.
+        """
         folders = self._live_folders()
         snapshot = [f"{self.path}/{name}" for name in folders if name.endswith(_SNAPSHOT)]
         changes = [f"{self.path}/{name}" for name in folders if name.endswith(_CHANGES)]
         stored = self.spark.read.schema(self.schema).parquet(*snapshot)
         if not changes:
-            return stored
+            return self._restrict(stored, only_keys)
 
         changed = self._read_changes(changes)
         last_change = changed.groupBy(*self.keys).agg(F.max("_change").alias("_last_change"))
-        every_version = stored.unionByName(changed, allowMissingColumns=True)
+        versions = self._restrict(stored.unionByName(changed, allowMissingColumns=True), only_keys)
         return (
-            lookup_join(every_version, last_change, self.keys, "left", match_nulls=True)
+            lookup_join(versions, last_change, self.keys, "left", match_nulls=True)
             .where(F.col("_change").eqNullSafe(F.col("_last_change")))
             .where(~F.col("_removal").eqNullSafe(True))
             .select(*self.schema.names)
         )
 
+    def _restrict(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+        if keys is None:
+            return rows
+        return lookup_join(rows, keys, self.keys, "semi", match_nulls=True)
+
     def _read_changes(self, paths: list[str]) -> DataFrame:
         schema = T.StructType([*self.schema, T.StructField("_removal", T.BooleanType())])
         numbered = [

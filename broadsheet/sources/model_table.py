@@ -65,5 +65,5 @@ def load_model(spark: SparkSession, path: str) -> LinearModel:
     labels = tuple(label for label, name in WEIGHT_COLUMNS.items() if name in table.column_names)
     # The extra last column receives bucket -1.
     dense = np.zeros((1 + len(labels), BUCKETS + 1))
-    dense[:, buckets] = [table[name].to_numpy() for name in ["idf", *map(WEIGHT_COLUMNS.get, labels)]]
+    dense[:, buckets] = [column.to_numpy() for column in table.drop_columns("bucket").columns]
     return LinearModel(labels, dense[0, :BUCKETS], dense[1:, :BUCKETS], dense[1:, INTERCEPT_BUCKET])

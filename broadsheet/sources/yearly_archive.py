@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from broadsheet.functions.dates import in_year
 from broadsheet import schemas
+from broadsheet.functions.dates import in_year
 from broadsheet.sources.parquet import write_table
 
 _YEAR = "issue_year"
@@ -33,7 +33,8 @@ class YearlyArchive:
         of_year = issues.where(in_year(F.col("issue_date"), year))
         if of_year.isEmpty():
             # A dynamic overwrite only replaces the folders that it has rows for.
-            write_table(of_year.select(*schemas.ISSUES.names).limit(0), f"{self.path}/{_YEAR}={year}")
+            no_rows = of_year.select(*schemas.ISSUES.names).limit(0)
+            write_table(no_rows, f"{self.path}/{_YEAR}={year}")
         else:
             self._write(of_year, "dynamic")
 

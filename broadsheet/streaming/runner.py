@@ -1,6 +1,7 @@
 """Reading a landing folder as a stream, and running a function on each of its batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from broadsheet.files import list_names
 from broadsheet.sources.parquet import write_table
 
+# State grows with the archive, so it is kept on disk rather than on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -32,13 +41,9 @@ class StreamTarget:
         After a stop, the last batch may be given again, so writing it twice must be harmless.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", self.progress)
-            .trigger(**trigger)
-            .foreachBatch(write)
-            .start()
-        )
+        writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(write)
+        with _defaults(stream.sparkSession, _STATE_ON_DISK):
+            return writer.start(checkpointLocation=self.progress)
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Add a batch's rows to the table. A batch that is given again replaces its own folder."""
@@ -57,3 +62,16 @@ def read_appended(spark: SparkSession, table: str, schema: T.StructType) -> Data
     """All batches that a job has appended to a table; no rows before its first batch."""
     folders = [table] if list_names(spark, table) else []
     return spark.read.schema(schema).parquet(*folders).select(*schema.names)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for a moment. A stream copies its settings when it starts."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

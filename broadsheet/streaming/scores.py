@@ -1,9 +1,10 @@
 """Reports that are kept current from a stream of scored paragraphs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -42,11 +43,24 @@ class LiveReport:
 
 
 def _votes_of_distinct_rows(predictions: DataFrame) -> DataFrame:
-    """A copy may come at any time, so each confident row is remembered, its text as a digest."""
-    # State is compared byte for byte, and adding zero turns -0.0 into 0.0.
-    numbers = {name: F.col(name) + 0.0 for name, kind in predictions.dtypes if kind == "double"}
-    digest = {"cleaned_paragraph": text_digest(F.col("cleaned_paragraph"))}
-    return issue_votes(confident(predictions).withColumns(numbers | digest).dropDuplicates())
+    """A copy may come at any time, so a digest of each confident row is remembered for good."""
+    ballots = confident(predictions).select(
+        "issue", "prediction", "max_prob", _row_digest(predictions).alias("digest")
+    )
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+    # On a stream, dropDuplicates sends every copy of a row to one task, so thin them out first.
+    return issue_votes(ballots.mapInArrow(distinct_per_batch, ballots.schema).dropDuplicates())
+
+
+def _row_digest(rows: DataFrame) -> Column:
+    # Adding zero turns -0.0 into 0.0, and JSON would otherwise drop the microseconds.
+    values = [F.col(name) + 0.0 if kind == "double" else F.col(name) for name, kind in rows.dtypes]
+    exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    return text_digest(F.to_json(F.struct(*values), exact_times))
 
 
 def _series_standings(predictions: DataFrame) -> DataFrame:

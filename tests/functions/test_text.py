@@ -44,12 +44,16 @@ def evaluate(spark, values, expression):
     return [row[0] for row in rows.select(expression(F.col("value"))).collect()]
 
 
+def is_word_character(char):
+    return char == "_" or unicodedata.category(char)[0] in "LN"
+
+
 def normalize_by_hand(paragraph, any_case=False):
     """Walks over words and gaps: a gap shrinks to its commas, or without any ends the piece."""
     if all(char.isspace() for char in paragraph):
         return paragraph
     pieces = [""]
-    for is_word, chars in groupby(paragraph, lambda c: c == "_" or unicodedata.category(c)[0] in "LN"):
+    for is_word, chars in groupby(paragraph, is_word_character):
         run = "".join(chars)
         if is_word:
             pieces[-1] += run if len(run) > 3 else ""

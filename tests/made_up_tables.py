@@ -127,7 +127,8 @@ def write(folder: Path, rows: Mapping[str, Sequence[tuple]]) -> str:
     """Write every table to the folder; those that `rows` lacks are empty."""
     for name, columns in COLUMNS.items():
         records = [dict(zip(columns, row, strict=True)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        contents = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(contents, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -147,12 +148,14 @@ def odd_rows() -> dict[str, list[tuple]]:
         (series, _CONTENTS[n % len(_CONTENTS)], "Bugle", "Ash", draw.pick(["North", "South", ""]))
         for n, series in enumerate(listed)
     ]
+    incomplete_entries = [(None, "democratic", None, None, None), ("s11", None, None, None, None)]
     return {
         "issues": draw.with_copies([draw.issue() for _ in range(150)])
         + [(HOT_SERIES, "odd", _DAYS[1], "\n\n".join(ODD_PARAGRAPHS)), (None,) * 4],
-        "series_catalog": [*catalog, *catalog[3:5], (None, "democratic", *[None] * 3), ("s11", *[None] * 4)],
+        "series_catalog": [*catalog, *catalog[3:5], *incomplete_entries],
         "stop_words": [("which",), ("which",), ("GOLD",), ("of",), ("a.b|(",), (None,)],
-        "scored_paragraphs": draw.with_copies([draw.score() for _ in range(400)]) + _edge_scores(draw),
+        "scored_paragraphs": draw.with_copies([draw.score() for _ in range(400)])
+        + _edge_scores(draw),
         "saved_model": model,
         "issue_deliveries": draw.with_copies([draw.delivery(n) for n in range(120)]),
         "catalog_edits": draw.with_copies([draw.edit(n) for n in range(14)]),
@@ -217,7 +220,8 @@ class _Draw:
         return *self.key(), *place, text, *map(self.maybe, scores)
 
     def delivery(self, number: int) -> tuple:
-        return number, *self.key(), self.pick(_KINDS), self.pick(_DATE_TEXTS), self.text(), self.moment()
+        message = (*self.key(), self.pick(_KINDS), self.pick(_DATE_TEXTS), self.text())
+        return number, *message, self.moment()
 
     def edit(self, number: int) -> tuple:
         series = self.pick([HOT_SERIES, *_SERIES[-6:]])

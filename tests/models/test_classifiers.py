@@ -45,20 +45,22 @@ def test_packing_keeps_every_weight(counted, idf):
     buckets = brute_force.used_buckets(counted)
     np.testing.assert_array_equal(packed.buckets, buckets)
     expected = brute_force.dense_features(counted.collect(), idf, buckets).tolist()
-    assert sorted(row.features.toArray().tolist() for row in packed.rows.collect()) == sorted(expected)
+    stored = [row.features.toArray().tolist() for row in packed.rows.collect()]
+    assert sorted(stored) == sorted(expected)
 
 
 def test_the_classifier_reaches_the_unpenalized_optimum(spark):
     random = np.random.default_rng(5)
     counts = random.poisson(1.5, (400, 2))
     labels = (random.logistic(counts @ [0.8, -0.5] - 0.3) > 0).astype(float)
-    rows = [(label, "vote " * votes + "party " * parties) for label, (votes, parties) in zip(labels, counts)]
+    rows = zip(labels, ["vote " * votes + "party " * parties for votes, parties in counts])
     paragraphs = table(spark, "issue_label double, cleaned_paragraph string", rows)
 
     model = fit_classifier(count_terms(paragraphs, "issue_label"), np.full(BUCKETS, 2.0))
 
     weights, intercept = brute_force.newton(2.0 * counts, labels, penalty=0.0)
-    np.testing.assert_allclose(model.weights[:, [VOTE, PARTY]], [-weights / 2, weights / 2], atol=1e-3)
+    fitted = model.weights[:, [VOTE, PARTY]]
+    np.testing.assert_allclose(fitted, [-weights / 2, weights / 2], atol=1e-3)
     np.testing.assert_allclose(model.intercepts, [-intercept / 2, intercept / 2], atol=1e-3)
 
 
@@ -86,7 +88,8 @@ def test_training_without_both_parties_fails_clearly(counted, idf):
 
 
 def test_without_any_word_the_classifier_learns_the_class_balance(spark):
-    rows = table(spark, "issue_label double, cleaned_paragraph string", [(0.0, "")] * 3 + [(1.0, "")])
+    wordless = [(0.0, "")] * 3 + [(1.0, "")]
+    rows = table(spark, "issue_label double, cleaned_paragraph string", wordless)
     model = fit_classifier(count_terms(rows, "issue_label"), np.ones(BUCKETS))
     assert model.score(rows).first().democrat_probability == pytest.approx(0.75, abs=1e-4)
 

@@ -17,7 +17,8 @@ FRACTION = Split().fraction
 
 
 def test_folds_divide_the_series_and_each_is_predicted_well(counted):
-    rows = counted.where(has_party_label()).select("series", Split().fold(3).alias("fold")).collect()
+    parties = counted.where(has_party_label())
+    rows = parties.select("series", Split().fold(3).alias("fold")).collect()
     sizes, series = Counter(row.fold for row in rows), Counter(row.fold for row in set(rows))
     folds = selection.cross_validate(counted, folds=3).orderBy("fold").collect()
     assert [fold[:4] for fold in folds] == [
@@ -35,7 +36,7 @@ def test_a_fold_never_learns_from_its_own_labels(counted):
 def test_folds_that_cannot_be_assessed_get_nulls(counted):
     fold, label = Split().fold(3), F.col("issue_label")
     rows = counted.where((fold == 0) | ((fold == 1) & (label == 0)))
-    lacks_a_party, one_label, empty = selection.cross_validate(rows, folds=3).orderBy("fold").collect()
+    lacks_a_party, one_label, empty = sorted(selection.cross_validate(rows, folds=3).collect())
     assert (lacks_a_party.accuracy, lacks_a_party.auc_roc) == (None, None)
     assert one_label.accuracy > 0.5 and one_label.auc_roc is None
     assert (empty.n_test, empty.accuracy, empty.auc_roc) == (0, None, None)
@@ -75,7 +76,8 @@ def test_calibration_reaches_the_exact_optimum(spark):
     rows = table(spark, "margin double, issue_label double", [*zip(margins, labels), *ignored])
     (slope,), intercept = brute_force.newton(margins[:, None], labels, penalty=0.0)
     loss = brute_force.mean_log_loss(slope * margins + intercept, labels)
-    assert list(fit_calibration(rows).first()) == pytest.approx([2003, slope, intercept, loss], abs=1e-5)
+    expected = [2003, slope, intercept, loss]
+    assert list(fit_calibration(rows).first()) == pytest.approx(expected, abs=1e-5)
 
 
 @pytest.mark.parametrize(

@@ -30,7 +30,9 @@ def test_each_series_is_nearest_to_the_mean_of_its_own_cluster(counted, idf):
 
 @pytest.mark.parametrize("n_distinct", [1, 3, 8, 9])
 def test_few_distinct_vectors_and_series_without_words(spark, n_distinct):
-    rows = [(f"s{n}x{times}", f"vote word{n}, " * times) for n in range(n_distinct) for times in (1, 3)]
+    rows = [
+        (f"s{n}x{times}", f"vote word{n}, " * times) for n in range(n_distinct) for times in (1, 3)
+    ]
     paragraphs = table(spark, "series string, cleaned_paragraph string", [*rows, ("silent", "")])
     counted = count_terms(paragraphs, "series")
     members = cluster_series(counted, document_frequencies(counted)).collect()

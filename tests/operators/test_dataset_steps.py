@@ -53,7 +53,7 @@ def test_repeated_catalog_entries_multiply_paragraphs_unless_resolved(spark, ent
 
     plain = clean_paragraphs(issues, labels, Cleaning(frozenset({"which"})))
     kept = [(1, "which party wins, "), (2, "")]
-    expected = [("i", position, label, cleaned) for position, cleaned in kept for label in (1.0, 3.0)]
+    expected = [("i", place, label, cleaned) for place, cleaned in kept for label in (1.0, 3.0)]
     assert_same_rows(plain.select(columns), expected)
 
     strict = Cleaning(
@@ -101,7 +101,8 @@ def test_words_and_vectors_equal_those_of_mllib(spark, odd_folder):
     np.testing.assert_allclose(idf, mllib_idf.idf.toArray(), rtol=1e-12)
 
     tokenizer = RegexTokenizer(pattern=r"\W", inputCol="cleaned_paragraph", outputCol="mllib_words")
-    for row in tokenizer.transform(mllib_idf.transform(features.with_features(counted, idf))).collect():
+    both = tokenizer.transform(mllib_idf.transform(features.with_features(counted, idf)))
+    for row in both.collect():
         assert row.words == row.mllib_words
         np.testing.assert_array_equal(row.features.indices, row.mllib_features.indices)
         np.testing.assert_allclose(row.features.values, row.mllib_features.values, rtol=1e-12)

@@ -30,7 +30,7 @@ def test_histograms_equal_numpy(spark, scores, bins):
     expected = []
     for name, values in SAMPLES.items():
         counts, edges = np.histogram(values, bins)
-        expected += zip([name] * bins, range(bins), edges.tolist(), edges[1:].tolist(), counts.tolist())
+        expected += [(name, n, edges[n], edges[n + 1], int(counts[n])) for n in range(bins)]
     with settings(spark, NO_BROADCAST):
         assert_same_rows(distributions.histogram(scores, ["series"], bins=bins), expected)
 
@@ -51,7 +51,8 @@ def test_densities_equal_the_plain_sum_of_kernels(scores):
                 x = values.min() + point_no * np.ptp(values) / 199
                 kernels = np.exp(-(((x - values) / bandwidth) ** 2) / 2)
                 density = kernels.mean() / (bandwidth * np.sqrt(2 * np.pi))
-                expected.append((name, point_no, x, density, density * len(values) * np.ptp(values) / 20))
+                scaled = density * len(values) * np.ptp(values) / 20
+                expected.append((name, point_no, x, density, scaled))
     assert_same_rows(distributions.density(scores, ["series"]), expected)
 
 

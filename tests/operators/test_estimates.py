@@ -46,7 +46,8 @@ def corpus(spark):
 
 def test_vocabulary_size_is_within_three_percent(corpus):
     paragraphs, counts = corpus
-    estimates = {row.subset: row[1:] for row in vocabulary.estimate_vocabulary_size(paragraphs).collect()}
+    rows = vocabulary.estimate_vocabulary_size(paragraphs).collect()
+    estimates = {row.subset: row[1:] for row in rows}
     assert estimates == {
         "democratic": (100_000, pytest.approx(len(counts[0.0]), rel=0.03)),
         "republican": (100_000, pytest.approx(len(counts[1.0]), rel=0.03)),
@@ -65,7 +66,9 @@ def test_frequent_words_are_all_found_and_rare_ones_never(corpus):
         assert all(true[word] >= 100 and abs(true[word] - n) < 50 for word, n in estimates.items())
 
 
-@pytest.mark.parametrize(("n_series", "max_blocks"), [(1, 4096), (4, 4096), (60, 4096), (3000, 512)])
+@pytest.mark.parametrize(
+    ("n_series", "max_blocks"), [(1, 4096), (4, 4096), (60, 4096), (3000, 512)]
+)
 def test_the_accuracy_interval_agrees_with_brute_force_resampling(spark, n_series, max_blocks):
     random = np.random.default_rng(3)
     sizes = random.integers(1, 12, n_series)
@@ -77,7 +80,8 @@ def test_the_accuracy_interval_agrees_with_brute_force_resampling(spark, n_serie
         for row in range(sizes[series])
     ]
     ignored = [(None, 1.0, 0.0), ("s0", 2.0, 0.0), ("other", 0.0, None)]
-    predictions = table(spark, "series string, issue_label double, prediction double", rows + ignored)
+    schema = "series string, issue_label double, prediction double"
+    predictions = table(spark, schema, rows + ignored)
 
     result = accuracy_interval(predictions, max_blocks=max_blocks).first()
 

@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from broadsheet.operators.joins import fits_broadcast, lookup_join
-from tests.support import NO_BROADCAST, assert_same_rows, largest_share, settings, table
+from tests.support import (
+    FIXED_PARTITIONS,
+    NO_BROADCAST,
+    assert_same_rows,
+    largest_share,
+    settings,
+    table,
+)
 
 ROWS = [("hot", 0)] * 40 + [(None, n) for n in range(20)] + [(f"k{n % 9}", n) for n in range(30)]
 LOOKUP = [("hot", "x"), ("hot", "x"), ("hot", "y"), (None, "n"), ("k1", "z"), ("unused", "u")]
@@ -27,12 +34,19 @@ def test_identical_rows_of_a_hot_key_are_spread_over_many_tasks(spark, hot_key):
     key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id"))
     rows = spark.range(30_000, numPartitions=32).select(key.alias("key"))
     lookup = spark.range(-1, 30_000).select(F.col("id").alias("key"), F.lit("x").alias("tag"))
-    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
-    with settings(spark, NO_BROADCAST | fixed):
+    with settings(spark, NO_BROADCAST | FIXED_PARTITIONS):
         assert largest_share(rows.join(lookup, "key", "left")) > 1 / 3
         assert largest_share(lookup_join(rows, lookup, ["key"], "left")) < 0.1
 
 
+def test_a_hot_key_of_the_lookup_is_spread_too(spark):
+    rows = spark.range(-1, 30_000).select(F.col("id").alias("key"))
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    lookup = spark.range(30_000, numPartitions=32).select(key.alias("key"))
+    with settings(spark, NO_BROADCAST | FIXED_PARTITIONS):
+        assert largest_share(lookup_join(rows, lookup, ["key"])) < 0.1
+
+
 def test_broadcast_goes_by_real_size_and_not_by_file_size(spark, tmp_path):
     spark.range(2000).select(F.lit("x" * 1000).alias("tags")).write.parquet(f"{tmp_path}/lookup")
     compressible = spark.read.parquet(f"{tmp_path}/lookup")

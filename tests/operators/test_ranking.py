@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.ordering import best_first
 from broadsheet.operators import ranking
-from tests.support import assert_same_rows, largest_share, settings, table
+from tests.support import FIXED_PARTITIONS, assert_same_rows, largest_share, settings, table
 
 
 @pytest.fixture
@@ -36,8 +36,7 @@ def test_number_rows_equals_a_plain_window(spark, skewed):
 
 def test_no_task_gets_a_whole_hot_group_or_set_of_copies(spark, skewed):
     order = best_first("score", "group")
-    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
-    with settings(spark, fixed):
+    with settings(spark, FIXED_PARTITIONS):
         grouped = ranking.running_totals(skewed, ["group"], order, {"place": F.lit(1)})
         assert largest_share(grouped.where(F.col("place") > 0)) < 0.1
         assert largest_share(ranking.number_rows(skewed, order)) < 0.1
@@ -51,7 +50,8 @@ def test_row_index_has_no_gaps_whatever_the_partitions(spark, n_rows):
 
 
 def test_ties_go_by_code_point_with_nulls_last(spark):
-    ordered = [(2.0, "z"), (1.0, ""), (1.0, "Z"), (1.0, "\ufffd"), (1.0, "𝔞"), (1.0, None), (None, "a")]
+    tied = [(1.0, name) for name in ["", "Z", "\ufffd", "𝔞", None]]
+    ordered = [(2.0, "z"), *tied, (None, "a")]
     rows = table(spark, "score double, name string", reversed(ordered))
     expected = [(place, *row) for place, row in enumerate(ordered, start=1)]
     assert ranking.top_rows(rows, 10, "score", "name").collect() == expected

@@ -38,7 +38,8 @@ def test_master_train_and_test_read_back_with_their_vectors(spark, output):
         read_table(spark, f"{output}/dataset/{name}", schemas.MASTER)
         for name in ("master", "train", "test")
     )
-    assert_matches_sql(describe_master(master), sql.statement("master_summary"), sample_folder("sf0.01"))
+    summary = sql.statement("master_summary")
+    assert_matches_sql(describe_master(master), summary, sample_folder("sf0.01"))
     assert_same_rows(train, master.where("side = 'train'").collect())
     assert_same_rows(test, master.where("side = 'test'").collect())
     assert train.join(test, "series", "semi").isEmpty()
@@ -55,7 +56,8 @@ def test_the_model_fits_its_train_set_and_generalizes(output, predictions):
         accuracy = fmean(row.prediction == row.issue_label for row in rows)
         assert float(metrics[subset]["accuracy"]) == pytest.approx(accuracy)
     assert float(metrics["heldout"]["auc_roc"]) >= 0.7
-    assert fmean(row.prediction == row.issue_label for row in predictions if row.side == "train") > 0.85
+    train = [row for row in predictions if row.side == "train"]
+    assert fmean(row.prediction == row.issue_label for row in train) > 0.85
 
 
 def test_curves_and_confusion_counts_cover_all_predictions(output, predictions):
@@ -76,7 +78,7 @@ def test_the_issue_report_has_indexed_files_and_their_summaries(output, predicti
     totals = csv_rows(report / "vote_totals")
     n_votes = sum(int(row["total_dem_count"]) + int(row["total_rep_count"]) for row in totals)
     assert n_votes == sum(row.max_prob >= 0.7 for row in predictions)
-    assert [row["place"] for row in csv_rows(report / "top_paragraphs")] == [*map(str, range(1, 11))]
+    assert [int(row["place"]) for row in csv_rows(report / "top_paragraphs")] == [*range(1, 11)]
     assert sum(int(row["n"]) for row in csv_rows(report / "top_paragraphs_histogram")) == 10
     assert sum(int(row["n"]) for row in csv_rows(report / "mistakes_histogram")) == len(mistakes)
     assert len(csv_rows(report / "mistakes_density")) == 200

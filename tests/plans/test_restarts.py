@@ -2,6 +2,7 @@
 
 import pytest
 
+from broadsheet.errors import ConfigurationError
 from broadsheet.plans.refresh import ArchiveStore
 from broadsheet.plans.resumable import STAGES, score_archive
 from broadsheet.queries import sql
@@ -29,15 +30,23 @@ def test_a_restart_redoes_only_the_unfinished_stages(spark, tables, tmp_path, st
     assert [file_stamps(tmp_path / stage) for stage in finished] == before
 
 
-def test_a_finished_run_reads_no_input_and_changes_nothing(spark, tables, tmp_path):
-    cleaning = tables.cleaning()
-    score_archive(spark, tables.archive(), tables.path("saved_model"), str(tmp_path), cleaning)
+def test_a_finished_run_reads_no_input_and_changes_nothing(spark, tables, tmp_path, monkeypatch):
+    run = (spark, tables.archive(), tables.path("saved_model"), str(tmp_path), tables.cleaning())
+    score_archive(*run)
     before = file_stamps(tmp_path)
-    votes = score_archive(spark, RawArchive("gone", "gone"), "gone", str(tmp_path), cleaning)
-    assert_matches_sql(votes, sql.statement("archive_votes"), tables.data_dir)
+    monkeypatch.delattr(RawArchive, "read_issues")
+    monkeypatch.delattr(RawArchive, "read_catalog")
+    assert_matches_sql(score_archive(*run), sql.statement("archive_votes"), tables.data_dir)
     assert file_stamps(tmp_path) == before
 
 
+def test_a_restart_with_other_settings_is_refused(spark, tables, tmp_path):
+    run = (spark, tables.archive(), tables.path("saved_model"), str(tmp_path))
+    score_archive(*run, tables.cleaning(), until="labels")
+    with pytest.raises(ConfigurationError, match="other inputs or settings"):
+        score_archive(*run, tables.cleaning(year=1870))
+
+
 def test_a_store_recovers_from_a_stop_between_its_tables(spark, tables, tmp_path):
     store = ArchiveStore(spark, str(tmp_path), tables.cleaning())
     store.create(tables.archive())

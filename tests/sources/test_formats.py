@@ -1,6 +1,7 @@
 """Readers and writers: exact round trips, and clear errors for wrong inputs."""
 
 import csv
+import sys
 from datetime import date, datetime
 from itertools import cycle, product
 
@@ -28,7 +29,7 @@ def all_texts(characters, longest=3):
 
 def test_csv_gives_back_every_value(spark, tmp_path):
     texts = [None, "\\N", "null", "0012", "gold, ", *all_texts(AWKWARD_CHARACTERS + "\r\n")]
-    numbers = cycle([None, 0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308, 2e23, 7.667648073722e-53])
+    numbers = cycle([None, 0.1 + 0.2, -0.0, 5e-324, sys.float_info.max, 2e23, 7.667648073722e-53])
     days = cycle([None, date(1869, 1, 1), date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)])
     rows = list(zip(texts, numbers, days, texts))
     written = table(spark, "first string, number double, day date, last string", rows)
@@ -56,7 +57,11 @@ def test_csv_keeps_words_and_vectors(spark, tmp_path):
 
 
 def test_a_catalog_from_another_tool_is_read_by_column_name(spark, tmp_path):
-    rows = [("weekly; democratic", 'The "Bugle",\nAsh', "0012"), ("republican ", "", "12"), ("", "", "7")]
+    rows = [
+        ("weekly; democratic", 'The "Bugle",\nAsh', "0012"),
+        ("republican ", "", "12"),
+        ("", "", "7"),
+    ]
     with open(tmp_path / "catalog.csv", "w", newline="") as file:
         csv.writer(file).writerows([("contents", "title", "series"), *rows])
     assert_same_rows(
@@ -73,13 +78,18 @@ def test_a_catalog_without_tags_is_refused(spark, tmp_path):
 
 def test_missing_and_mistyped_columns_are_all_named(spark, tmp_path):
     table(spark, "series int, issue string, issue_date date", []).write.parquet(f"{tmp_path}/t")
-    with pytest.raises(InputError, match="'series' has type int instead of string.*'text' is missing"):
+    both_faults = "'series' has type int instead of string.*'text' is missing"
+    with pytest.raises(InputError, match=both_faults):
         inputs.read_issues(spark, f"{tmp_path}/t")
 
 
 @pytest.mark.parametrize(
     ("kind", "value"),
-    [("string", "1869-05-06T23:00"), ("timestamp_ntz", datetime(1869, 5, 6, 23)), ("date", date(1869, 5, 6))],
+    [
+        ("string", "1869-05-06T23:00"),
+        ("timestamp_ntz", datetime(1869, 5, 6, 23)),
+        ("date", date(1869, 5, 6)),
+    ],
 )
 def test_the_day_of_print_may_come_from_another_column(spark, tmp_path, kind, value):
     schema = f"series string, issue string, date {kind}, text string"
@@ -101,7 +111,8 @@ def test_a_saved_model_loads_unchanged(spark, tmp_path, labels):
     random = np.random.default_rng(8)
     used = np.isin(np.arange(BUCKETS), [0, 49918, BUCKETS - 1])
     weights = random.normal(size=(len(labels), BUCKETS)) * used
-    model = LinearModel(labels, random.random(BUCKETS) * used, weights, random.normal(size=len(labels)))
+    idf, intercepts = random.random(BUCKETS) * used, random.normal(size=len(labels))
+    model = LinearModel(labels, idf, weights, intercepts)
     save_model(spark, model, str(tmp_path))
     np.testing.assert_equal(vars(load_model(spark, str(tmp_path))), vars(model))
 
@@ -109,7 +120,8 @@ def test_a_saved_model_loads_unchanged(spark, tmp_path, labels):
 @pytest.mark.parametrize("buckets", [[5, 5], [BUCKETS], [-2], [None]])
 def test_a_damaged_model_is_refused(spark, tmp_path, buckets):
     schema = "bucket long, idf double, democrat_weight double, republican_weight double"
-    table(spark, schema, [(bucket, 1.0, 0.0, 0.0) for bucket in buckets]).write.parquet(f"{tmp_path}/m")
+    rows = [(bucket, 1.0, 0.0, 0.0) for bucket in buckets]
+    table(spark, schema, rows).write.parquet(f"{tmp_path}/m")
     with pytest.raises(InputError):
         load_model(spark, f"{tmp_path}/m")
 

@@ -19,6 +19,7 @@ from broadsheet.queries import sql
 from tests import made_up_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
 
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
 

@@ -32,7 +32,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 def test_a_local_session_gets_one_folder_of_its_own():
     session = stand_in_session("local[2]", {})
-    assert shared_folder(session) == shared_folder(session) == session.sparkContext.getCheckpointDir()
+    folder = shared_folder(session)
+    assert shared_folder(session) == folder == session.sparkContext.getCheckpointDir()
 
 
 def test_scratch_paths_are_distinct_and_shared(spark):

@@ -27,28 +27,29 @@ def rows_per_label(rows: DataFrame) -> dict[float, int]:
 
 
 def fit_classifier(
-    counted: DataFrame, idf: np.ndarray, required: Collection[float] = PARTIES
+    train: DataFrame, idf: np.ndarray, required: Collection[float] = PARTIES
 ) -> LinearModel:
     """Fit an unpenalized softmax regression, with standardized features, for the labels that occur.
 
-    Raises TrainingError if a `required` label has no row, or if fewer than two labels have one.
+    `idf` holds the weights that the rows' `features` were made with. Raises TrainingError if a
+    `required` label has no row, or if fewer than two labels have one.
     """
-    labels = tuple(sorted(rows_per_label(counted)))
+    labels = tuple(sorted(rows_per_label(train)))
     missing = [f"{label:.0f} ({LABEL_NAMES[label]})" for label in required if label not in labels]
     if missing:
         raise TrainingError(f"The training rows lack label {' and '.join(missing)}.")
     if len(labels) < 2:
         raise TrainingError("The training rows have fewer than two labels.")
 
-    packed = pack_features(counted, idf)
+    packed = pack_features(train)
     position = F.array_position(F.lit(list(labels)), F.col("issue_label")) - 1
     # For two labels "auto" fits one vector of log odds: the same model at half the cost.
     estimator = LogisticRegression(family="auto", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
     fitted = estimator.fit(packed.rows.withColumn("label", position).coalesce(packed.tasks))
-    return _linear_model(fitted, packed, labels)
+    return _linear_model(fitted, packed, idf, labels)
 
 
-def fit_penalized(packed: PackedFeatures, penalty: float) -> LinearModel:
+def fit_penalized(packed: PackedFeatures, idf: np.ndarray, penalty: float) -> LinearModel:
     """Minimize the mean log loss of party-labelled rows plus `penalty` / 2 * Σ weight².
 
     The features are not standardized and the intercept is not penalized.
@@ -63,7 +64,7 @@ def fit_penalized(packed: PackedFeatures, penalty: float) -> LinearModel:
         tol=TOLERANCE,
     )
     rows = packed.rows.withColumn("row_weight", F.lit(1.0)).unionByName(_ballast(packed, penalty))
-    return _linear_model(estimator.fit(rows.coalesce(packed.tasks)), packed, PARTIES)
+    return _linear_model(estimator.fit(rows.coalesce(packed.tasks)), packed, idf, PARTIES)
 
 
 def _ballast(packed: PackedFeatures, penalty: float) -> DataFrame:
@@ -84,10 +85,13 @@ def _ballast(packed: PackedFeatures, penalty: float) -> DataFrame:
 
 
 def _linear_model(
-    fitted: LogisticRegressionModel, packed: PackedFeatures, labels: tuple[float, ...]
+    fitted: LogisticRegressionModel,
+    packed: PackedFeatures,
+    idf: np.ndarray,
+    labels: tuple[float, ...],
 ) -> LinearModel:
     weights = packed.unpack(fitted.coefficientMatrix.toArray())
     intercepts = fitted.interceptVector.toArray()
     if len(labels) == 2:
-        return LinearModel.from_log_odds(packed.idf, weights[0], intercepts[0], labels)
-    return LinearModel(labels, packed.idf, weights, intercepts)
+        return LinearModel.from_log_odds(idf, weights[0], intercepts[0], labels)
+    return LinearModel(labels, idf, weights, intercepts)

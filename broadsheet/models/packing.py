@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from broadsheet.functions.vectors import sparse_layout, vector_indices, vector_values
-from broadsheet.operators.features import BUCKETS, scale_vectors, with_features
+from broadsheet.operators.features import BUCKETS, scale_vectors
 from broadsheet.scratch import scratch_path
 
 _MIN_ENTRIES_PER_TASK = 1_000_000
@@ -27,7 +27,6 @@ class PackedFeatures:
 
     rows: DataFrame
     buckets: np.ndarray
-    idf: np.ndarray
     tasks: int
 
     def unpack(self, coefficients: np.ndarray) -> np.ndarray:
@@ -37,26 +36,27 @@ class PackedFeatures:
         return weights
 
 
-def pack_features(counted: DataFrame, idf: np.ndarray) -> PackedFeatures:
-    """Store each row's `issue_label` with its TF-IDF vector over the buckets that are in use."""
-    counts = F.col("term_counts")
-    entries = counted.select(F.explode(vector_indices(counts)).alias("bucket"))
+def pack_features(vectorized: DataFrame) -> PackedFeatures:
+    """Store each row's `issue_label` with its `features` over the buckets that are in use."""
+    features = F.col("features")
+    entries = vectorized.select(F.explode(vector_indices(features)).alias("bucket"))
     usage = entries.groupBy("bucket").count().toArrow()
     # MLlib needs at least one feature, even if no row has a word.
     buckets = np.sort(usage["bucket"].to_numpy()) if len(usage) else np.zeros(1, dtype=int)
 
-    # Scaling by the positions and dividing by the counts looks each position up without a join.
+    # Scaling by the positions and dividing by the weights looks each position up without a join.
     position_of = np.zeros(BUCKETS)
     position_of[buckets] = np.arange(len(buckets))
-    rows = scale_vectors(with_features(counted, idf), "term_counts", position_of, "scaled")
+    rows = scale_vectors(vectorized, "features", position_of, "scaled")
+    weights = vector_values(features)
     positions = F.zip_with(
         vector_values(F.col("scaled")),
-        vector_values(counts),
-        lambda scaled, count: (scaled / count).cast("int"),
+        weights,
+        lambda scaled, weight: F.rint(F.try_divide(scaled, weight)).cast("int"),
     )
-    layout = sparse_layout(len(buckets), positions, vector_values(F.col("features")))
-    stored = store_vectors(rows, "issue_label", layout)
-    return PackedFeatures(stored, buckets, idf, task_count(usage["count"].to_numpy().sum()))
+    nonzero = sparse_layout(len(buckets), F.array_compact(positions), F.array_remove(weights, 0.0))
+    stored = store_vectors(rows, "issue_label", nonzero)
+    return PackedFeatures(stored, buckets, task_count(usage["count"].to_numpy().sum()))
 
 
 def store_vectors(rows: DataFrame, keep: str, layout: Column) -> DataFrame:

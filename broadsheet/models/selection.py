@@ -14,7 +14,7 @@ from broadsheet.labels import PARTIES
 from broadsheet.models.linear import log_odds
 from broadsheet.models.logistic import fit_classifier, fit_penalized, rows_per_label
 from broadsheet.models.packing import PackedFeatures, pack_features
-from broadsheet.operators.features import document_frequencies, idf_weights
+from broadsheet.operators.features import document_frequencies, idf_weights, with_features
 from broadsheet.operators.metrics import evaluation_report
 from broadsheet.operators.splits import Split
 from broadsheet.operators.summaries import summary_rows, total
@@ -34,7 +34,8 @@ def cross_validate(counted: DataFrame, folds: int = 5, split: Split = Split()) -
 
     def score_fold(number: int) -> DataFrame:
         train = rows.where(fold != number)
-        model = fit_classifier(train, idf_weights(document_frequencies(train)))
+        idf = idf_weights(document_frequencies(train))
+        model = fit_classifier(with_features(train, idf), idf)
         scored = model.score(rows.where(fold == number))
         return checkpoint(scored.select("fold", "issue_label", "prediction", "margin"))
 
@@ -93,7 +94,8 @@ def tune_penalty(
 
     losses, chosen = [None] * len(penalties), None
     if n_validation and len(fitting_rows) == len(PARTIES):
-        trial = partial(_validation_loss, pack_features(fitting, idf), validation)
+        packed = pack_features(with_features(fitting, idf))
+        trial = partial(_validation_loss, packed, idf, validation)
         losses = run_together(spark, [partial(trial, penalty) for penalty in penalties])
         chosen = max(penalty for penalty, loss in zip(penalties, losses) if loss == min(losses))
 
@@ -108,6 +110,8 @@ def tune_penalty(
     )
 
 
-def _validation_loss(packed: PackedFeatures, validation: DataFrame, penalty: float) -> float:
-    scored = fit_penalized(packed, penalty).with_margins(validation)
+def _validation_loss(
+    packed: PackedFeatures, idf: np.ndarray, validation: DataFrame, penalty: float
+) -> float:
+    scored = fit_penalized(packed, idf, penalty).with_margins(validation)
     return scored.agg(F.avg(log_loss(log_odds(F.col("margins")), F.col("issue_label")))).first()[0]

@@ -48,11 +48,15 @@ def label_catalog(catalog: DataFrame, priority: Sequence[float] = TAG_PRIORITY)
 
 
 def resolve_labels(labels: DataFrame) -> DataFrame:
-    """One row per series with its smallest label, and whether its entries conflict."""
+    """One row per series with its smallest label, and whether its entries conflict.
+
+    Any further columns, such as `metadata`, are the smallest among the entries with that label.
+    """
+    further = labels.drop("series", "issue_label").columns
     return (
         labels.groupBy("series")
         .agg(
-            F.min(F.struct("issue_label", "metadata")).alias("best"),
+            F.min(F.struct("issue_label", *further)).alias("best"),
             F.count("*").alias("n_entries"),
             (F.min("issue_label") != F.max("issue_label")).alias("conflicting"),
         )

@@ -40,7 +40,7 @@ class ArchiveStore:
     def create(self, archive: RawArchive) -> None:
         """Store the raw tables and their cleaned paragraphs."""
         issues, catalog = archive.read_issues(self._spark), archive.read_catalog(self._spark)
-        paragraphs = clean_paragraphs(issues, label_catalog(catalog), self._cleaning)
+        paragraphs = clean_paragraphs(issues, _bare_labels(catalog), self._cleaning)
         writes = [
             lambda: self.catalog.store(catalog),
             lambda: self.issues.store(issues),
@@ -65,7 +65,7 @@ class ArchiveStore:
         changed = self.issues.read(keys).select(*schemas.ISSUES.names)
         # The changed issues may all lie in a few of the archive's files.
         balanced = checkpoint(changed.repartition(shuffle_partitions(self._spark)))
-        labels = checkpoint(label_catalog(self.catalog.read()).select(*schemas.LABELS.names))
+        labels = checkpoint(_bare_labels(self.catalog.read()))
         return clean_paragraphs(balanced, labels, self._cleaning)
 
 
@@ -99,5 +99,9 @@ def refresh_idf(
     return write_table(idf_table(frequencies), f"{output}/idf")
 
 
+def _bare_labels(catalog: DataFrame) -> DataFrame:
+    return label_catalog(catalog).select("series", "issue_label")
+
+
 def _with_sign(issues: DataFrame, sign: int) -> DataFrame:
     return issues.select(*schemas.ISSUES.names, F.lit(sign).alias("sign"))

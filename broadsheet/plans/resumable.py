@@ -48,7 +48,7 @@ def score_archive(
     builders: dict[str, Callable[[], DataFrame]] = {
         "labels": lambda: label_catalog(archive.read_catalog(spark)),
         "paragraphs": lambda: clean_paragraphs(
-            archive.read_issues(spark), tables["labels"], cleaning
+            archive.read_issues(spark), tables["labels"].drop("metadata"), cleaning
         ),
         "predictions": lambda: load_model(spark, model_path).score(tables["paragraphs"]),
         "votes": lambda: issue_votes(tables["predictions"]),

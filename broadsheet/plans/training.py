@@ -9,11 +9,10 @@ from broadsheet import schemas
 from broadsheet.functions.scores import has_party_label
 from broadsheet.models.logistic import fit_classifier
 from broadsheet.operators.curves import curve_points, pr_curve, roc_curve
-from broadsheet.operators.features import count_terms, idf_weights
+from broadsheet.operators.features import idf_weights
 from broadsheet.operators.metrics import confusion_matrix, evaluation_report
 from broadsheet.operators.splits import TEST, select_side
 from broadsheet.plans.dataset import DatasetPaths
-from broadsheet.scratch import checkpoint
 from broadsheet.session import run_together
 from broadsheet.sources.csv import write_csv
 from broadsheet.sources.model_table import load_model, save_model
@@ -25,19 +24,14 @@ def train_and_evaluate(
 ) -> DataFrame:
     """Run the whole stage on a stored dataset. Returns the metrics that it wrote to `output`."""
     train = read_table(spark, dataset.train, schemas.MASTER)
-    frequencies = read_table(spark, dataset.frequencies, schemas.FREQUENCIES)
-    train_model(checkpoint(count_terms(train, "issue_label")), frequencies, model_path)
+    idf = idf_weights(read_table(spark, dataset.frequencies, schemas.FREQUENCIES))
+    save_model(spark, fit_classifier(train, idf), model_path)
 
     master = read_table(spark, dataset.master, schemas.MASTER)
     paragraphs = master.select(*schemas.PARAGRAPHS.names, "side")
     return evaluate(write_predictions(paragraphs, model_path, predictions_path), output)
 
 
-def train_model(train: DataFrame, frequencies: DataFrame, model_path: str) -> None:
-    """Fit the classifier on counted paragraphs, and save it together with its IDF weights."""
-    save_model(train.sparkSession, fit_classifier(train, idf_weights(frequencies)), model_path)
-
-
 def write_predictions(paragraphs: DataFrame, model_path: str, predictions_path: str) -> DataFrame:
     """Score paragraphs with a stored model, refitting nothing. Returns the stored predictions."""
     model = load_model(paragraphs.sparkSession, model_path)

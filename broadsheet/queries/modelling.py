@@ -9,7 +9,12 @@ from broadsheet.models.bayes import fit_naive_bayes
 from broadsheet.models.linear import log_odds
 from broadsheet.models.logistic import fit_classifier, fit_penalized, rows_per_label
 from broadsheet.models.packing import pack_features
-from broadsheet.operators.features import count_terms, document_frequencies, idf_weights
+from broadsheet.operators.features import (
+    count_terms,
+    document_frequencies,
+    idf_weights,
+    with_features,
+)
 from broadsheet.operators.feeds import once_each, puts
 from broadsheet.operators.leanings import catalog_labels
 from broadsheet.operators.paragraphs import clean_text
@@ -19,15 +24,16 @@ from broadsheet.plans.dataset import DatasetPaths, build_dataset
 from broadsheet.queries.tables import Tables
 from broadsheet.schemas import PARAGRAPH_KEY, SCORE_COLUMNS
 from broadsheet.scratch import checkpoint, scratch_path
-from broadsheet.sources.model_table import load_model, read_model_table
+from broadsheet.sources.model_table import load_model, read_model_table, save_model
 
 _TOP_WORDS_PENALTY = 0.1
 
 
 def _train_and_save(counted: DataFrame) -> str:
     """Train on the train side of checkpointed term counts. Returns the saved model's path."""
-    path = scratch_path(counted.sparkSession, "model")
-    training.train_model(select_side(counted, TRAIN), document_frequencies(counted), path)
+    spark, idf = counted.sparkSession, idf_weights(document_frequencies(counted))
+    path = scratch_path(spark, "model")
+    save_model(spark, fit_classifier(with_features(select_side(counted, TRAIN), idf), idf), path)
     return path
 
 
@@ -101,15 +107,17 @@ def model_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     train = select_side(counted, TRAIN)
     if len(rows_per_label(train)) < len(PARTIES):
         return spark.createDataFrame([], inspection.TOP_WORDS_SCHEMA)
-    packed = pack_features(train, idf_weights(document_frequencies(counted)))
-    return inspection.top_words(fit_penalized(packed, _TOP_WORDS_PENALTY), train)
+    idf = idf_weights(document_frequencies(counted))
+    model = fit_penalized(pack_features(with_features(train, idf)), idf, _TOP_WORDS_PENALTY)
+    return inspection.top_words(model, train)
 
 
 def four_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test publication's mean probabilities under a model of all four labels."""
     counted = checkpoint(Tables(spark, data_dir).term_counts("series", "issue_label", "side"))
     idf = idf_weights(document_frequencies(counted))
-    model = fit_classifier(counted.where(F.col("side") != TEST), idf, required=())
+    train_side = with_features(counted.where(F.col("side") != TEST), idf)
+    model = fit_classifier(train_side, idf, required=())
     return inspection.series_probabilities(model, select_side(counted, TEST))
 
 

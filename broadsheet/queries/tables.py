@@ -72,7 +72,7 @@ class Tables:
         """The labelled, cleaned paragraphs, each with its `side` of the split."""
         reads = [self.issue_texts, self.labels, lambda: cleaning or self.cleaning()]
         issues, labels, rules = run_together(self.spark, reads)
-        return with_side(clean_paragraphs(issues, labels, rules).drop("metadata"))
+        return with_side(clean_paragraphs(issues, labels.drop("metadata"), rules))
 
     def term_counts(self, *keep: str) -> DataFrame:
         """The hashed word counts of those paragraphs, beside the columns to `keep`."""

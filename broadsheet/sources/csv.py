@@ -64,7 +64,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def read_text_columns(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Pick the declared text columns by name from CSV files that may hold others as well.
 
-    No type is inferred, so a key such as 0012 keeps its zeros.
+    No type is inferred, so a key such as 0012 keeps its zeros. Fields may span lines, so each file
+    is read by one task; a very large table should come in several files.
     """
     rows = spark.read.csv(
         path, enforceSchema=False, multiLine=True, nullValue=uuid.uuid4().hex, **_DIALECT

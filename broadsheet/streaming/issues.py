@@ -20,7 +20,7 @@ def append_paragraphs(
     """Label and clean issues as they arrive, and append their paragraphs to the table."""
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        paragraphs = clean_paragraphs(spread(batch), labels, cleaning)
+        paragraphs = clean_paragraphs(spread(batch), labels.drop("metadata"), cleaning)
         target.append(paragraphs.select(*schemas.PARAGRAPHS.names), batch_no)
 
     return target.start(issues, write)

@@ -13,7 +13,7 @@ from broadsheet.models.bayes import fit_naive_bayes
 from broadsheet.models.linear import LinearModel, log_odds
 from broadsheet.models.logistic import fit_classifier, fit_penalized
 from broadsheet.models.packing import pack_features
-from broadsheet.operators.features import BUCKETS, count_terms
+from broadsheet.operators.features import BUCKETS, count_terms, with_features
 from broadsheet.operators.metrics import evaluation_report
 from broadsheet.operators.splits import TEST, TRAIN, select_side
 from tests.models import brute_force
@@ -22,6 +22,10 @@ from tests.support import assert_same_rows, table
 VOTE, PARTY = 49918, 184195
 
 
+def fit(counted, idf, **options):
+    return fit_classifier(with_features(counted, idf), idf, **options)
+
+
 def test_scores_are_the_softmax_of_the_two_margins(spark):
     weights = np.zeros((2, BUCKETS))
     weights[:, [VOTE, PARTY]] = [[0.25, -1.0], [-0.25, 0.5]]
@@ -41,8 +45,10 @@ def test_scores_are_the_softmax_of_the_two_margins(spark):
 
 
 def test_packing_keeps_every_weight(counted, idf):
-    packed = pack_features(counted, idf)
     buckets = brute_force.used_buckets(counted)
+    # A word that is in every paragraph has a weight of zero.
+    idf = np.where(np.isin(np.arange(BUCKETS), buckets[::7]), 0.0, idf)
+    packed = pack_features(with_features(counted, idf))
     np.testing.assert_array_equal(packed.buckets, buckets)
     expected = brute_force.dense_features(counted.collect(), idf, buckets).tolist()
     stored = [row.features.toArray().tolist() for row in packed.rows.collect()]
@@ -56,7 +62,7 @@ def test_the_classifier_reaches_the_unpenalized_optimum(spark):
     rows = zip(labels, ["vote " * votes + "party " * parties for votes, parties in counts])
     paragraphs = table(spark, "issue_label double, cleaned_paragraph string", rows)
 
-    model = fit_classifier(count_terms(paragraphs, "issue_label"), np.full(BUCKETS, 2.0))
+    model = fit(count_terms(paragraphs, "issue_label"), np.full(BUCKETS, 2.0))
 
     weights, intercept = brute_force.newton(2.0 * counts, labels, penalty=0.0)
     fitted = model.weights[:, [VOTE, PARTY]]
@@ -65,13 +71,13 @@ def test_the_classifier_reaches_the_unpenalized_optimum(spark):
 
 
 def test_the_classifier_generalizes_to_unseen_publications(counted, idf):
-    model = fit_classifier(select_side(counted, TRAIN), idf)
+    model = fit(select_side(counted, TRAIN), idf)
     heldout = evaluation_report(model.score(select_side(counted, TEST).where(has_party_label())))
     assert heldout.first().auc_roc > 0.85
 
 
 def test_a_label_that_training_lacks_gets_probability_zero(counted, idf):
-    model = fit_classifier(counted.where(F.col("side") != TEST), idf, required=())
+    model = fit(counted.where(F.col("side") != TEST), idf, required=())
     series = inspection.series_probabilities(model, select_side(counted, TEST)).collect()
     assert {row.catalog_label for row in series} == {0.0, 1.0, 3.0}
     for row in series:
@@ -82,15 +88,15 @@ def test_a_label_that_training_lacks_gets_probability_zero(counted, idf):
 
 def test_training_without_both_parties_fails_clearly(counted, idf):
     with pytest.raises(TrainingError, match=r"lack label 1 \(republican\)"):
-        fit_classifier(counted.where("issue_label != 1"), idf)
+        fit(counted.where("issue_label != 1"), idf)
     with pytest.raises(TrainingError, match="fewer than two labels"):
-        fit_classifier(counted.where("issue_label = 3"), idf, required=())
+        fit(counted.where("issue_label = 3"), idf, required=())
 
 
 def test_without_any_word_the_classifier_learns_the_class_balance(spark):
     wordless = [(0.0, "")] * 3 + [(1.0, "")]
     rows = table(spark, "issue_label double, cleaned_paragraph string", wordless)
-    model = fit_classifier(count_terms(rows, "issue_label"), np.ones(BUCKETS))
+    model = fit(count_terms(rows, "issue_label"), np.ones(BUCKETS))
     assert model.score(rows).first().democrat_probability == pytest.approx(0.75, abs=1e-4)
 
 
@@ -101,7 +107,7 @@ def test_a_penalized_fit_reaches_the_exact_minimizer(counted, idf, penalty):
     features = brute_force.dense_features(rows, idf, buckets)
     weights, intercept = brute_force.newton(features, brute_force.labels_of(rows), penalty)
 
-    model = fit_penalized(pack_features(train, idf), penalty)
+    model = fit_penalized(pack_features(with_features(train, idf)), idf, penalty)
 
     np.testing.assert_allclose(2 * model.weights[1, buckets], weights, atol=1e-3 * weights.max())
     assert 2 * model.intercepts[1] == pytest.approx(intercept, abs=1e-3)

@@ -3,7 +3,7 @@
 import argparse
 import sys
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -18,7 +18,9 @@ from broadsheet.operators.splits import Split
 from broadsheet.plans import full_run, intake, reports, resumable, training
 from broadsheet.plans.dataset import DatasetPaths, build_dataset
 from broadsheet.plans.refresh import ArchiveStore
+from broadsheet.queries import all_queries
 from broadsheet.session import create_session
+from broadsheet.sources.csv import write_csv
 from broadsheet.sources.inputs import RawArchive, read_catalog, read_stop_words
 from broadsheet.sources.model_table import load_model
 from broadsheet.sources.parquet import read_table
@@ -40,6 +42,10 @@ def _path(description: str) -> dict:
     return {"required": True, "metavar": "PATH", "help": description}
 
 
+def _one_of(names: Iterable[str]) -> dict:
+    return {"required": True, "choices": sorted(names), "metavar": "NAME", "help": "%(choices)s"}
+
+
 def _switch(description: str) -> dict:
     return {"action": "store_true", "help": description}
 
@@ -56,6 +62,7 @@ _OPTIONS = {
     "train-share": {"type": float, "default": Split.train_share, "help": "share of the series"},
     "seed": {"type": int, "default": Split.seed, "help": "seed of the split"},
     "idf-from-train": _switch("count document frequencies in the train set only"),
+    "penalty": {"type": float, "default": 0.0, "help": "strength of the L2 penalty"},
     "dataset": _path("folder of the dataset"),
     "paragraphs": _path("Parquet table of cleaned paragraphs"),
     "model": _path("stored model"),
@@ -65,12 +72,14 @@ _OPTIONS = {
     "top-k": {"type": int, "default": 10, "help": "number of most partisan paragraphs"},
     "min-confidence": {"type": float, "default": MIN_CONFIDENCE, "help": "least probability"},
     "until": {"choices": list(resumable.STAGES), "default": "votes", "help": "last stage to run"},
+    "name": _one_of(all_queries()),
+    "data-dir": _path("folder that holds each table as <name>.parquet"),
     "lines": _path("Parquet table of raw catalog lines"),
     "deliveries": _path("Parquet feed of delivered issues"),
     "edits": _path("Parquet feed of catalog corrections"),
     "quarantine": _path("folder for the rows that can't be used"),
     "store": _path("folder of the updatable store"),
-    "report": {"required": True, "choices": list(_LIVE_REPORTS), "help": "report to keep current"},
+    "report": _one_of(_LIVE_REPORTS),
     "arrivals": _path("folder in which Parquet files land"),
     "progress": _path("folder for the stream's offsets and state"),
     "interval": {"help": "time between batches; without it, the job ends once it has caught up"},
@@ -106,8 +115,8 @@ def _stream(
 
 def _run_all(spark: SparkSession, args: Namespace) -> None:
     """Run dataset, train, issue-report and series-report in order."""
-    split = Split(args.train_share, args.seed)
-    full_run.archive_to_leanings(spark, _archive(args), args.output, _cleaning(spark, args), split)
+    cleaning, split = _cleaning(spark, args), Split(args.train_share, args.seed)
+    full_run.archive_to_leanings(spark, _archive(args), args.output, cleaning, split, args.penalty)
 
 
 def _dataset(spark: SparkSession, args: Namespace) -> None:
@@ -119,7 +128,9 @@ def _dataset(spark: SparkSession, args: Namespace) -> None:
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train and save the classifier, score the master table and evaluate the scores."""
     dataset = DatasetPaths.under(args.dataset)
-    training.train_and_evaluate(spark, dataset, args.model, args.predictions, args.output)
+    training.train_and_evaluate(
+        spark, dataset, args.model, args.predictions, args.output, args.penalty
+    )
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -146,6 +157,11 @@ def _score_archive(spark: SparkSession, args: Namespace) -> None:
     resumable.score_archive(spark, _archive(args), args.model, args.output, cleaning, args.until)
 
 
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the ready-made analyses and write its result as CSV."""
+    write_csv(all_queries()[args.name](spark, args.data_dir), args.output)
+
+
 def _take_catalog_lines(spark: SparkSession, args: Namespace) -> None:
     """Parse raw catalog lines and quarantine the malformed ones."""
     intake.take_catalog_lines(spark, args.lines, args.output, args.quarantine)
@@ -194,13 +210,14 @@ def _stream_report(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[str]]] = {
-    "run-all": (_run_all, [*_ARCHIVE, "output", *_CLEANING, *_SPLIT]),
+    "run-all": (_run_all, [*_ARCHIVE, "output", *_CLEANING, *_SPLIT, "penalty"]),
     "dataset": (_dataset, [*_ARCHIVE, "output", *_CLEANING, *_SPLIT, "idf-from-train"]),
-    "train": (_train, ["dataset", "model", "predictions", "output"]),
+    "train": (_train, ["dataset", "model", "predictions", "output", "penalty"]),
     "score": (_score, ["paragraphs", "model", "predictions"]),
     "issue-report": (_issue_report, ["predictions", "labels", "output", "top-k", "min-confidence"]),
     "series-report": (_series_report, ["predictions", "output"]),
     "score-archive": (_score_archive, [*_ARCHIVE, "model", "output", *_CLEANING, "until"]),
+    "query": (_query, ["name", "data-dir", "output"]),
     "take-catalog-lines": (_take_catalog_lines, ["lines", "output", "quarantine"]),
     "take-deliveries": (_take_deliveries, ["deliveries", "output", "quarantine"]),
     "create-store": (_create_store, [*_ARCHIVE, "store", *_CLEANING]),

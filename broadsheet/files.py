@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import re
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -10,6 +11,8 @@ from broadsheet.errors import ConfigurationError
 
 _COMMIT_MARKER = "_SUCCESS"
 _SETTINGS_MARKER = "_SETTINGS-"
+# Markers, checksums, part files and partition folders.
+_SPARK_OUTPUT = re.compile(r"_|\..*\.crc$|\.spark-staging-|part-|\w+=")
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -32,6 +35,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(folder))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but an earlier Spark write, finished or not."""
+    if is_complete(spark, path):
+        return
+    foreign = [name for name in list_names(spark, path) if not _SPARK_OUTPUT.match(name)]
+    if foreign:
+        raise ConfigurationError(f"{path} holds {foreign[0]}, which is no earlier output.")
+
+
 def claim_folder(spark: SparkSession, path: str, settings: object) -> None:
     """Tie a folder to the settings of its first use, so that no later run mixes in other ones."""
     described = json.dumps(settings, sort_keys=True, default=sorted)

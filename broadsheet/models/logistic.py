@@ -1,7 +1,5 @@
 """Logistic regression on hashed TF-IDF features."""
 
-from collections.abc import Collection
-
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
@@ -9,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.errors import TrainingError
+from broadsheet.functions.scores import has_party_label
 from broadsheet.labels import LABEL_NAMES, PARTIES
 from broadsheet.models.linear import LinearModel
 from broadsheet.models.packing import PackedFeatures, pack_features
@@ -26,22 +25,30 @@ def rows_per_label(rows: DataFrame) -> dict[float, int]:
     return dict(counts.collect())
 
 
-def fit_classifier(
-    train: DataFrame, idf: np.ndarray, required: Collection[float] = PARTIES
-) -> LinearModel:
-    """Fit an unpenalized softmax regression, with standardized features, for the labels that occur.
+def fit_classifier(train: DataFrame, idf: np.ndarray, penalty: float = 0.0) -> LinearModel:
+    """Fit the two-party classifier on rows whose `features` were made with the weights `idf`.
 
-    `idf` holds the weights that the rows' `features` were made with. Raises TrainingError if a
-    `required` label has no row, or if fewer than two labels have one.
+    Rows with other labels are ignored. Raises TrainingError if a party has no rows.
     """
-    labels = tuple(sorted(rows_per_label(train)))
-    missing = [f"{label:.0f} ({LABEL_NAMES[label]})" for label in required if label not in labels]
+    parties = train.where(has_party_label())
+    present = rows_per_label(parties)
+    missing = [f"{label:.0f} ({LABEL_NAMES[label]})" for label in PARTIES if label not in present]
     if missing:
         raise TrainingError(f"The training rows lack label {' and '.join(missing)}.")
+    packed = pack_features(parties)
+    return fit_penalized(packed, idf, penalty) if penalty else _fit_softmax(packed, idf, PARTIES)
+
+
+def fit_all_labels(train: DataFrame, idf: np.ndarray) -> LinearModel:
+    """Fit a classifier of every label that occurs. Raises TrainingError for fewer than two."""
+    labels = tuple(sorted(rows_per_label(train)))
     if len(labels) < 2:
         raise TrainingError("The training rows have fewer than two labels.")
+    return _fit_softmax(pack_features(train), idf, labels)
+
 
-    packed = pack_features(train)
+def _fit_softmax(packed: PackedFeatures, idf: np.ndarray, labels: tuple[float, ...]) -> LinearModel:
+    """Softmax regression with an intercept, standardized features and no penalty."""
     position = F.array_position(F.lit(list(labels)), F.col("issue_label")) - 1
     # For two labels "auto" fits one vector of log odds: the same model at half the cost.
     estimator = LogisticRegression(family="auto", maxIter=MAX_ITERATIONS, tol=TOLERANCE)

@@ -1,11 +1,12 @@
 """The subjects of the cleaned paragraphs, and how much each party writes about them."""
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.functions.ordering import best_first
 from broadsheet.functions.vectors import vector_sum
 from broadsheet.labels import DEMOCRATIC, REPUBLICAN
 from broadsheet.operators.features import with_words
@@ -41,17 +42,11 @@ def party_topics(
     """
     tokenized = checkpoint(with_words(paragraphs).select("issue_label", "words"))
     n_paragraphs = tokenized.count()
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=vocabulary_size,
-        minDF=_MIN_PARAGRAPHS,
-        maxDF=max(_MAX_PARAGRAPH_SHARE * n_paragraphs, 10 * _MIN_PARAGRAPHS),
-    ).fit(tokenized)
-    vocabulary = vectorizer.vocabulary
+    vocabulary = _vocabulary(tokenized, n_paragraphs, vocabulary_size)
     if not vocabulary:
         return paragraphs.sparkSession.createDataFrame([], TOPICS_SCHEMA)
 
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     documents = checkpoint(vectorizer.transform(tokenized).drop("words"))
     model = LDA(
         k=k,
@@ -67,6 +62,22 @@ def party_topics(
     return _topic_shares(model, documents, top_words)
 
 
+def _vocabulary(tokenized: DataFrame, n_paragraphs: int, size: int) -> list[str]:
+    """The most widespread words that can mark a subject.
+
+    CountVectorizer orders tied words differently on each run, and the topics would change with it.
+    """
+    most = max(_MAX_PARAGRAPH_SHARE * n_paragraphs, 10 * _MIN_PARAGRAPHS)
+    words = (
+        tokenized.select(F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .count()
+        .where(F.col("count").between(_MIN_PARAGRAPHS, most))
+        .orderBy(*best_first("count", "word"))
+    )
+    return [row.word for row in words.take(size)]
+
+
 def _topic_shares(model: LDAModel, documents: DataFrame, top_words: dict[int, str]) -> DataFrame:
     """Average the topic mixtures of all paragraphs, each weighted by its number of known words."""
     mixtures = model.transform(documents).select(

@@ -46,13 +46,13 @@ def build_dataset(
     Document frequencies count the whole master table, or with `idf_from_train` only the train set.
     """
     labels = write_csv(label_catalog(archive.read_catalog(spark)), output.labels)
-    cleaned = clean_paragraphs(archive.read_issues(spark), labels, cleaning)
-    paragraphs = checkpoint(with_side(cleaned, split))
+    paragraphs = with_side(clean_paragraphs(archive.read_issues(spark), labels, cleaning), split)
+    counted = checkpoint(features.count_terms(paragraphs, *paragraphs.columns))
 
-    counted = features.with_term_counts(features.with_words(paragraphs))
     documents = select_side(counted, TRAIN) if idf_from_train else counted
     frequencies = write_table(features.document_frequencies(documents), output.frequencies)
-    vectorized = features.with_features(counted, features.idf_weights(frequencies))
+    idf = features.idf_weights(frequencies)
+    vectorized = features.with_features(features.with_words(counted), idf)
     master = write_table(vectorized.select(*schemas.MASTER.names), output.master)
 
     write_sets(master, output.train, output.test)

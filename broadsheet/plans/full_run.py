@@ -21,16 +21,17 @@ def archive_to_leanings(
     output: str,
     cleaning: Cleaning,
     split: Split = Split(),
+    penalty: float = 0.0,
 ) -> DataFrame:
     """Go from raw issues to each publication's leaning. The first stage that fails ends the run.
 
     Returns the table `leanings`: each series' catalog label, mean score, leaning and exemplar.
     """
     dataset = DatasetPaths.under(f"{output}/dataset")
-    predictions = f"{output}/predictions"
+    model, predictions = f"{output}/model", f"{output}/predictions"
 
     build_dataset(spark, archive, dataset, cleaning, split)
-    train_and_evaluate(spark, dataset, f"{output}/model", predictions, f"{output}/evaluation")
+    train_and_evaluate(spark, dataset, model, predictions, f"{output}/evaluation", penalty)
     issue_report(spark, predictions, dataset.labels, f"{output}/issue_report")
     exemplars = series_report(spark, predictions, f"{output}/series_report")
 

@@ -74,9 +74,13 @@ def series_report(spark: SparkSession, predictions_path: str, output: str) -> Da
 
 def write_distribution(rows: DataFrame, prefix: str, *by: str) -> DataFrame:
     """Write `<prefix>_histogram` and `<prefix>_density` of the scores. Returns the histogram."""
-    writes = [
-        lambda: write_csv(histogram(rows, by), f"{prefix}_histogram"),
-        lambda: write_csv(density(rows, by), f"{prefix}_density"),
-    ]
-    counts, _ = run_together(rows.sparkSession, writes)
+
+    def write_histogram() -> DataFrame:
+        return write_csv(histogram(rows, by), f"{prefix}_histogram")
+
+    def write_density() -> DataFrame:
+        points = density(rows, by).sortWithinPartitions(*by, "point_no")
+        return write_csv(points, f"{prefix}_density")
+
+    counts, _ = run_together(rows.sparkSession, [write_histogram, write_density])
     return counts

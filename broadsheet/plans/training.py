@@ -20,12 +20,17 @@ from broadsheet.sources.parquet import read_table, write_table
 
 
 def train_and_evaluate(
-    spark: SparkSession, dataset: DatasetPaths, model_path: str, predictions_path: str, output: str
+    spark: SparkSession,
+    dataset: DatasetPaths,
+    model_path: str,
+    predictions_path: str,
+    output: str,
+    penalty: float = 0.0,
 ) -> DataFrame:
     """Run the whole stage on a stored dataset. Returns the metrics that it wrote to `output`."""
     train = read_table(spark, dataset.train, schemas.MASTER)
     idf = idf_weights(read_table(spark, dataset.frequencies, schemas.FREQUENCIES))
-    save_model(spark, fit_classifier(train, idf), model_path)
+    save_model(spark, fit_classifier(train, idf, penalty), model_path)
 
     master = read_table(spark, dataset.master, schemas.MASTER)
     paragraphs = master.select(*schemas.PARAGRAPHS.names, "side")

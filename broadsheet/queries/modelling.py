@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.labels import PARTIES
+from broadsheet.errors import TrainingError
 from broadsheet.models import clustering, inspection, selection, topics
 from broadsheet.models.bayes import fit_naive_bayes
 from broadsheet.models.linear import log_odds
-from broadsheet.models.logistic import fit_classifier, fit_penalized, rows_per_label
-from broadsheet.models.packing import pack_features
+from broadsheet.models.logistic import fit_all_labels, fit_classifier
 from broadsheet.operators.features import (
     count_terms,
     document_frequencies,
@@ -104,11 +103,12 @@ def model_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words behind a penalized model's 25 strongest weights for each party."""
     columns = ["issue_label", "side", "cleaned_paragraph"]
     counted = checkpoint(Tables(spark, data_dir).term_counts(*columns))
-    train = select_side(counted, TRAIN)
-    if len(rows_per_label(train)) < len(PARTIES):
+    train, idf = select_side(counted, TRAIN), idf_weights(document_frequencies(counted))
+    try:
+        model = fit_classifier(with_features(train, idf), idf, _TOP_WORDS_PENALTY)
+    except TrainingError:
+        # With only one party, no word tells the two apart.
         return spark.createDataFrame([], inspection.TOP_WORDS_SCHEMA)
-    idf = idf_weights(document_frequencies(counted))
-    model = fit_penalized(pack_features(with_features(train, idf)), idf, _TOP_WORDS_PENALTY)
     return inspection.top_words(model, train)
 
 
@@ -116,8 +116,7 @@ def four_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test publication's mean probabilities under a model of all four labels."""
     counted = checkpoint(Tables(spark, data_dir).term_counts("series", "issue_label", "side"))
     idf = idf_weights(document_frequencies(counted))
-    train_side = with_features(counted.where(F.col("side") != TEST), idf)
-    model = fit_classifier(train_side, idf, required=())
+    model = fit_all_labels(with_features(counted.where(F.col("side") != TEST), idf), idf)
     return inspection.series_probabilities(model, select_side(counted, TEST))
 
 

@@ -1,6 +1,6 @@
 """The tables of a data folder, and the derived tables that many queries start from."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,9 +60,9 @@ class Tables:
         feed = read_table(self.spark, self.path("catalog_edits"), schemas.CATALOG_EDITS)
         return accepted_edits(feed)
 
-    def cleaning(self, **settings: object) -> Cleaning:
+    def cleaning(self, **settings: int | bool | None) -> Cleaning:
         """The cleaning rules with this folder's stop list, and any other `settings`."""
-        return replace(Cleaning(read_stop_words(self.spark, self.path("stop_words"))), **settings)
+        return Cleaning(read_stop_words(self.spark, self.path("stop_words")), **settings)
 
     def labels(self) -> DataFrame:
         """The labelled catalog entries."""

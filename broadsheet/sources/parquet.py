@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from broadsheet.errors import InputError
+from broadsheet.files import require_replaceable
 
 # Restarts tell finished tables from unfinished ones by the marker, whatever the cluster's default.
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -35,6 +36,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path`, and return it as stored."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(**_WRITE_MARKER).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from broadsheet import schemas
+from broadsheet.files import require_replaceable
 from broadsheet.functions.dates import in_year
 from broadsheet.sources.parquet import write_table
 
@@ -26,6 +27,7 @@ class YearlyArchive:
 
     def store(self, issues: DataFrame) -> None:
         """Replace the whole archive."""
+        require_replaceable(self.spark, self.path)
         self._write(issues, "static")
 
     def replace_year(self, issues: DataFrame, year: int) -> None:

@@ -11,7 +11,7 @@ from broadsheet.labels import PARTIES
 from broadsheet.models import inspection
 from broadsheet.models.bayes import fit_naive_bayes
 from broadsheet.models.linear import LinearModel, log_odds
-from broadsheet.models.logistic import fit_classifier, fit_penalized
+from broadsheet.models.logistic import fit_all_labels, fit_classifier
 from broadsheet.models.packing import pack_features
 from broadsheet.operators.features import BUCKETS, count_terms, with_features
 from broadsheet.operators.metrics import evaluation_report
@@ -22,8 +22,8 @@ from tests.support import assert_same_rows, table
 VOTE, PARTY = 49918, 184195
 
 
-def fit(counted, idf, **options):
-    return fit_classifier(with_features(counted, idf), idf, **options)
+def fit(counted, idf, penalty=0.0):
+    return fit_classifier(with_features(counted, idf), idf, penalty)
 
 
 def test_scores_are_the_softmax_of_the_two_margins(spark):
@@ -77,7 +77,7 @@ def test_the_classifier_generalizes_to_unseen_publications(counted, idf):
 
 
 def test_a_label_that_training_lacks_gets_probability_zero(counted, idf):
-    model = fit(counted.where(F.col("side") != TEST), idf, required=())
+    model = fit_all_labels(with_features(counted.where(F.col("side") != TEST), idf), idf)
     series = inspection.series_probabilities(model, select_side(counted, TEST)).collect()
     assert {row.catalog_label for row in series} == {0.0, 1.0, 3.0}
     for row in series:
@@ -90,7 +90,7 @@ def test_training_without_both_parties_fails_clearly(counted, idf):
     with pytest.raises(TrainingError, match=r"lack label 1 \(republican\)"):
         fit(counted.where("issue_label != 1"), idf)
     with pytest.raises(TrainingError, match="fewer than two labels"):
-        fit(counted.where("issue_label = 3"), idf, required=())
+        fit_all_labels(with_features(counted.where("issue_label = 3"), idf), idf)
 
 
 def test_without_any_word_the_classifier_learns_the_class_balance(spark):
@@ -107,7 +107,7 @@ def test_a_penalized_fit_reaches_the_exact_minimizer(counted, idf, penalty):
     features = brute_force.dense_features(rows, idf, buckets)
     weights, intercept = brute_force.newton(features, brute_force.labels_of(rows), penalty)
 
-    model = fit_penalized(pack_features(with_features(train, idf)), idf, penalty)
+    model = fit(train, idf, penalty)
 
     np.testing.assert_allclose(2 * model.weights[1, buckets], weights, atol=1e-3 * weights.max())
     assert 2 * model.intercepts[1] == pytest.approx(intercept, abs=1e-3)

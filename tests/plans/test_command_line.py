@@ -1,11 +1,14 @@
 """The jobs as an operator starts them."""
 
+import shutil
+
 import pytest
 
 from broadsheet import schemas
 from broadsheet.cli import main
 from broadsheet.operators.features import vector_entries
 from broadsheet.queries import sql
+from broadsheet.sources.model_table import load_model
 from tests.support import assert_matches_sql, assert_same_rows, csv_rows, sql_rows
 
 
@@ -46,6 +49,47 @@ def test_stages_can_be_run_one_by_one(spark, run, archive, odd_folder, tmp_path)
     assert len(csv_rows(tmp_path / "votes")) == len(sql_rows(odd_folder, "archive_votes"))
 
 
+def test_a_strong_penalty_keeps_the_saved_weights_small(spark, run, archive, tmp_path):
+    paths = {name: tmp_path / name for name in ("dataset", "model", "predictions", "output")}
+    assert run("dataset", output=paths["dataset"], **archive) == 0
+    assert run("train", penalty=100, **paths) == 0
+    assert abs(load_model(spark, str(paths["model"])).weights).max() < 0.01
+
+
+def test_a_query_is_written_as_csv(run, odd_folder, tmp_path):
+    assert run("query", name="audit_issues", data_dir=odd_folder, output=tmp_path) == 0
+    expected = {row["finding"]: row["n_rows"] for row in sql_rows(odd_folder, "audit_issues")}
+    assert {row["finding"]: int(row["n_rows"]) for row in csv_rows(tmp_path)} == expected
+
+
+def test_a_store_is_only_updated_under_its_own_rules(run, archive, odd_folder, tmp_path, capsys):
+    feeds = {
+        "deliveries": f"{odd_folder}/issue_deliveries.parquet",
+        "edits": f"{odd_folder}/catalog_edits.parquet",
+    }
+    assert run("create-store", store=tmp_path, **archive) == 0
+    assert run("update-store", store=tmp_path, **feeds) == 1
+    assert "other inputs or settings" in capsys.readouterr().err
+    assert run("update-store", store=tmp_path, stop_words=archive["stop_words"], **feeds) == 0
+
+
+@pytest.mark.parametrize(
+    ("command", "arriving", "options"),
+    [
+        ("stream-paragraphs", "issues", {"catalog": "{}/series_catalog.parquet"}),
+        ("stream-scores", "issues", {"model": "{}/saved_model.parquet"}),
+        ("stream-deliveries", "issue_deliveries", {}),
+        ("stream-report", "scored_paragraphs", {"report": "accuracy"}),
+    ],
+)
+def test_a_stream_ends_once_it_has_caught_up(run, odd_folder, tmp_path, command, arriving, options):
+    paths = {name: tmp_path / name for name in ("arrivals", "output", "progress")}
+    paths["arrivals"].mkdir()
+    shutil.copy(f"{odd_folder}/{arriving}.parquet", paths["arrivals"])
+    assert run(command, **paths, **{k: v.format(odd_folder) for k, v in options.items()}) == 0
+    assert len(list(paths["output"].glob("*/_SUCCESS"))) == 1
+
+
 def test_quarantine_keeps_what_is_needed_to_repair_a_row(spark, run, odd_folder, tmp_path):
     paths = {"output": tmp_path / "sound", "quarantine": tmp_path / "faulty"}
     assert run("take-catalog-lines", lines=f"{odd_folder}/catalog_lines.parquet", **paths) == 0

@@ -31,12 +31,13 @@ def test_a_new_classifier_scores_every_master_row(spark, odd_folder):
 def test_new_deliveries_lean_as_their_publications_do(spark):
     folder = sample_folder("sf0.01")
     labels = {row["series"]: row["issue_label"] for row in sql_rows(folder, "resolve_catalog")}
-    scored = modelling.score_new_issues(spark, folder).collect()
+    scored = modelling.score_new_issues(spark, folder)
+    paragraphs = scored.drop("democrat_probability", "prediction")
+    assert_matches_sql(paragraphs, sql.statement("delivered_paragraphs"), folder)
     by_label = defaultdict(list)
-    for row in scored:
+    for row in scored.collect():
         by_label[labels.get(row.series)].append(row.democrat_probability)
         assert row.prediction == (row.democrat_probability < 0.5)
-    assert len({(row.delivery_id, row.para_pos) for row in scored}) == len(scored)
     assert fmean(by_label[0.0]) > fmean(by_label[1.0]) + 0.2
 
 

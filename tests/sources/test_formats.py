@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 
 from broadsheet import schemas
-from broadsheet.errors import InputError
+from broadsheet.errors import ConfigurationError, InputError
 from broadsheet.models.linear import LinearModel
 from broadsheet.operators.catalog import parse_catalog_lines
 from broadsheet.operators.features import BUCKETS, with_term_counts, with_words
 from broadsheet.sources import inputs
 from broadsheet.sources.csv import write_csv
 from broadsheet.sources.model_table import load_model, save_model
+from broadsheet.sources.parquet import write_table
 from broadsheet.sources.yearly_archive import YearlyArchive
 from tests.support import assert_same_rows, file_stamps, table
 
@@ -56,6 +57,15 @@ def test_csv_keeps_words_and_vectors(spark, tmp_path):
     assert_same_rows(write_csv(counted, str(tmp_path)), counted.collect())
 
 
+@pytest.mark.parametrize("write", [write_csv, write_table])
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path, write, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(ConfigurationError, match="holds notes.txt"):
+        write(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_catalog_from_another_tool_is_read_by_column_name(spark, tmp_path):
     rows = [
         ("weekly; democratic", 'The "Bugle",\nAsh', "0012"),

@@ -1,11 +1,10 @@
 """Helpers that several test modules share."""
 
 import csv
-import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -50,10 +49,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    """What `explain` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    """What `explain` prints. Capturing its output would not be safe across threads."""
+    return rows._jdf.queryExecution().simpleString()
 
 
 def largest_share(rows: DataFrame) -> float:

@@ -1 +1 @@
-"""Fitting and applying models. MLlib does the optimization."""
+"""Fitting and applying models."""

@@ -1,14 +1,17 @@
 """Platt scaling: a slope and an intercept that turn overconfident margins into probabilities."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.scores import has_party_label, log_loss
-from broadsheet.labels import PARTIES
+from broadsheet.errors import TrainingError
+from broadsheet.functions.scores import has_party_label, log_loss, softmax
+from broadsheet.labels import PARTIES, REPUBLICAN
 
-_TOLERANCE = 1e-9
+_MAX_PASSES = 200
+_STEP_TOLERANCE = 1e-6
+# A mean loss that rises by less than this has only been summed in another order.
+_LOSS_NOISE = 1e-10
 
 
 def fit_calibration(predictions: DataFrame) -> DataFrame:
@@ -19,11 +22,9 @@ def fit_calibration(predictions: DataFrame) -> DataFrame:
     """
     margin, label = F.col("margin"), F.col("issue_label")
     rows = predictions.where(has_party_label() & margin.isNotNull()).select(margin, label)
-    slope = intercept = F.lit(None).cast("double")
-    if rows.agg(_parties_overlap()).first()[0]:
-        estimator = LogisticRegression(family="binomial", labelCol="issue_label", tol=_TOLERANCE)
-        fitted = estimator.fit(rows.withColumn("features", array_to_vector(F.array(margin))))
-        slope, intercept = F.lit(float(fitted.coefficients[0])), F.lit(fitted.intercept)
+    overlap, reach = rows.agg(_parties_overlap(), F.max(F.abs(margin))).first()
+    optimum = _minimize(rows, reach) if overlap else [None, None]
+    slope, intercept = (F.lit(value).cast("double") for value in optimum)
     return rows.agg(
         F.count("*").alias("n"),
         slope.alias("slope"),
@@ -35,3 +36,34 @@ def fit_calibration(predictions: DataFrame) -> DataFrame:
 def _parties_overlap() -> Column:
     one, other = (F.when(F.col("issue_label") == party, F.col("margin")) for party in PARTIES)
     return (F.max(one) > F.min(other)) & (F.max(other) > F.min(one))
+
+
+def _minimize(rows: DataFrame, reach: float) -> list[float]:
+    """Damped Newton steps, each one aggregation. `reach` is the size of the largest margin.
+
+    MLlib's solver works in standard deviations, so a few huge margins stop it far from the optimum.
+    """
+    point, step, least_loss = np.zeros(2), np.zeros(2), np.inf
+    for _ in range(_MAX_PASSES):
+        loss, gradient, hessian = _loss_and_derivatives(rows, *(point + step).tolist())
+        if loss > least_loss + _LOSS_NOISE:
+            step /= 2
+            continue
+        point, least_loss = point + step, loss
+        step = -np.linalg.solve(hessian, gradient)
+        if np.all(np.abs(step) <= _STEP_TOLERANCE * (np.abs(point) + [1 / reach, 1])):
+            return (point + step).tolist()
+    raise TrainingError(f"The calibration did not converge in {_MAX_PASSES} passes.")
+
+
+def _loss_and_derivatives(
+    rows: DataFrame, slope: float, intercept: float
+) -> tuple[float, list[float], list[list[float]]]:
+    margin, label = F.col("margin"), F.col("issue_label")
+    log_odds = slope * margin + intercept
+    democratic, republican = softmax([F.lit(0.0), log_odds])
+    error = F.when(label == REPUBLICAN, -democratic).otherwise(republican)
+    inputs = [margin, F.lit(1.0)]
+    gradient = [F.avg(error * x) for x in inputs]
+    hessian = [F.array([F.avg(democratic * republican * x * y) for x in inputs]) for y in inputs]
+    return rows.agg(F.avg(log_loss(log_odds, label)), F.array(gradient), F.array(hessian)).first()

@@ -42,8 +42,8 @@ class LinearModel:
         halves = np.array([-0.5, 0.5])
         return cls(labels, idf, np.outer(halves, weights), halves * intercept)
 
-    def with_margins(self, paragraphs: DataFrame, name: str = "margins") -> DataFrame:
-        """Add an array with the raw score of each of `labels`.
+    def with_margins(self, paragraphs: DataFrame) -> DataFrame:
+        """Add `margins`, an array with the raw score of each of `labels`.
 
         Uses the rows' `term_counts` if they have them, and otherwise counts `cleaned_paragraph`.
         """
@@ -52,6 +52,7 @@ class LinearModel:
         sums: list[Column] = []
         for position, weights in enumerate(self.weights):
             if position and np.array_equal(weights, -self.weights[0]):
+                # Two-label models usually mirror their weights, which saves a pass over the terms.
                 sums.append(-sums[0])
                 continue
             column = f"_terms_{position}"
@@ -59,7 +60,8 @@ class LinearModel:
             rows = rows.withColumn(column, vector_sum(F.col(column)))
             sums.append(F.col(column))
         margins = [terms + intercept for terms, intercept in zip(sums, self.intercepts.tolist())]
-        return rows.select(*columns, F.array(*margins).alias(name))
+        # Exploding one element keeps Spark from copying all this work into filters on the scores.
+        return rows.select(*columns, F.explode(F.array(F.array(*margins))).alias("margins"))
 
     def probabilities(self) -> dict[float, Column]:
         """The probability of every label code, from `margins`; 0 for labels the model lacks."""

@@ -55,8 +55,11 @@ def build_dataset(
     vectorized = features.with_features(features.with_words(counted), idf)
     master = write_table(vectorized.select(*schemas.MASTER.names), output.master)
 
-    write_sets(master, output.train, output.test)
-    write_csv(label_counts(master), output.label_counts)
+    writes = [
+        lambda: write_sets(master, output.train, output.test),
+        lambda: write_csv(label_counts(master), output.label_counts),
+    ]
+    run_together(spark, writes)
     return master
 
 

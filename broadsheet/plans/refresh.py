@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet import schemas
+from broadsheet.errors import ConfigurationError
 from broadsheet.files import claim_folder
 from broadsheet.operators.catalog import label_catalog
 from broadsheet.operators.features import count_terms, document_frequencies, idf_table
@@ -62,11 +63,9 @@ class ArchiveStore:
         self.master.upsert(self._clean_again(touched), stale_keys=touched)
 
     def _clean_again(self, keys: DataFrame) -> DataFrame:
-        changed = self.issues.read(keys).select(*schemas.ISSUES.names)
-        # The changed issues may all lie in a few of the archive's files.
-        balanced = checkpoint(changed.repartition(shuffle_partitions(self._spark)))
+        changed = _balanced(self.issues.read(keys).select(*schemas.ISSUES.names))
         labels = checkpoint(_bare_labels(self.catalog.read()))
-        return clean_paragraphs(balanced, labels, self._cleaning)
+        return clean_paragraphs(changed, labels, self._cleaning)
 
 
 def refresh_idf(
@@ -81,12 +80,16 @@ def refresh_idf(
 
     The paragraphs of replaced and withdrawn issues are subtracted and those of delivered issues
     added. Writes the tables `frequencies` and `idf` to `output` and returns the latter.
+    The old frequencies stay, so a stopped refresh can simply be run again.
     """
+    new_path = f"{output.rstrip('/')}/frequencies"
+    if new_path == frequencies_path.rstrip("/"):
+        raise ConfigurationError(f"{output} holds the old frequencies; use a new folder.")
     stored = read_table(old_issues.sparkSession, frequencies_path, schemas.FREQUENCIES)
     delivered = deliveries.select(*_ISSUE_KEY).distinct()
     outgoing = lookup_join(old_issues, delivered, _ISSUE_KEY, "semi")
     incoming = puts(DELIVERIES.latest(deliveries))
-    signed = checkpoint(_with_sign(outgoing, -1).unionByName(_with_sign(incoming, 1)))
+    signed = _balanced(_with_sign(outgoing, -1).unionByName(_with_sign(incoming, 1)))
     counted = count_terms(clean_paragraphs(signed, labels, cleaning), "sign")
     updated = (
         stored.withColumn("old_doc_freq", F.col("doc_freq"))
@@ -95,10 +98,15 @@ def refresh_idf(
         .agg(total("old_doc_freq").alias("old_doc_freq"), F.sum("doc_freq").alias("doc_freq"))
         .where(F.greatest("old_doc_freq", "doc_freq") > 0)
     )
-    frequencies = write_table(updated, f"{output}/frequencies")
+    frequencies = write_table(updated, new_path)
     return write_table(idf_table(frequencies), f"{output}/idf")
 
 
+def _balanced(changed: DataFrame) -> DataFrame:
+    """Share out changed issues for cleaning: they may all lie in a few of the archive's files."""
+    return checkpoint(changed.repartition(shuffle_partitions(changed.sparkSession)))
+
+
 def _bare_labels(catalog: DataFrame) -> DataFrame:
     return label_catalog(catalog).select("series", "issue_label")
 

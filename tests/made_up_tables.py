@@ -177,7 +177,12 @@ def _edge_scores(draw: "_Draw") -> list[tuple]:
         for series, values in probabilities.items()
         for p in values
     ]
-    return [*rows, (None,) * 12]
+    # The first two are equal rows. The third differs from them by one microsecond.
+    near_copies = [
+        ("twin", "t", 0, None, 0.0, "", zero, 0.0, 0.9, 0.9, 0.1, datetime(2024, 5, 1, 0, 0, 0, n))
+        for zero, n in [(0.0, 1), (-0.0, 1), (0.0, 2)]
+    ]
+    return [*rows, *near_copies, (None,) * 12]
 
 
 class _Draw:

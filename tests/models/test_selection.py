@@ -80,6 +80,16 @@ def test_calibration_reaches_the_exact_optimum(spark):
     assert list(fit_calibration(rows).first()) == pytest.approx(expected, abs=1e-5)
 
 
+def test_huge_margins_on_the_right_side_do_not_move_the_calibration(spark):
+    random = np.random.default_rng(9)
+    margins = random.normal(0, 1, 500)
+    labels = (random.logistic(0.9 * margins - 0.3) > 0).astype(float)
+    rows = [*zip(margins, labels), (1e8, 1.0), (-1e8, 0.0)]
+    fitted = fit_calibration(table(spark, "margin double, issue_label double", rows)).first()
+    (slope,), intercept = brute_force.newton(margins[:, None], labels, penalty=0.0)
+    assert (fitted.slope, fitted.intercept) == pytest.approx((slope, intercept), abs=1e-5)
+
+
 @pytest.mark.parametrize(
     "rows",
     [

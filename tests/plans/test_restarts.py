@@ -3,7 +3,7 @@
 import pytest
 
 from broadsheet.errors import ConfigurationError
-from broadsheet.plans.refresh import ArchiveStore
+from broadsheet.plans.refresh import ArchiveStore, refresh_idf
 from broadsheet.plans.resumable import STAGES, score_archive
 from broadsheet.queries import sql
 from broadsheet.queries.tables import Tables
@@ -63,3 +63,9 @@ def test_an_update_writes_only_the_paragraphs_of_touched_issues(spark, tables, t
     store.update(deliveries, tables.edits().limit(0))
     written = spark.read.parquet(f"{tmp_path}/master/*-changes").select("series", "issue")
     assert set(written.collect()) == set(deliveries.select("series", "issue").collect()) != set()
+
+
+def test_a_refresh_never_overwrites_the_frequencies_that_it_starts_from(tables, tmp_path):
+    inputs = (tables.issues(), tables.labels(), tables.deliveries(), tables.cleaning())
+    with pytest.raises(ConfigurationError, match="holds the old frequencies"):
+        refresh_idf(f"{tmp_path}/frequencies", str(tmp_path), *inputs)

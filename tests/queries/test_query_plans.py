@@ -5,6 +5,7 @@ import re
 import pytest
 
 from broadsheet.operators.features import document_frequencies
+from broadsheet.operators.votes import confident
 from broadsheet.queries import archive, cleaning, leanings, vocabulary, votes
 from broadsheet.queries.tables import Tables
 from broadsheet.sources.model_table import load_model
@@ -32,7 +33,7 @@ def test_the_year_reaches_the_parquet_scan(spark, folder):
 def test_from_raw_text_to_scores_each_costly_step_runs_once_without_a_shuffle(spark, folder):
     tables = Tables(spark, folder)
     scored = load_model(spark, tables.path("saved_model")).score(tables.paragraphs())
-    plan = physical_plan(scored)
+    plan = physical_plan(confident(scored))
     assert plan.count(r"\p{L}") == 1
     assert plan.count(r"\w+, 0") == 1
     assert shuffles(plan) == 0

@@ -1,6 +1,8 @@
 """Every streaming job ends with the batch result, across batches, a crash and a restart."""
 
+import shutil
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +15,7 @@ from broadsheet.sources.fed_table import FedTable
 from broadsheet.sources.model_table import load_model
 from broadsheet.streaming import issues, scores
 from broadsheet.streaming.runner import StreamTarget, read_appended, read_arrivals
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, sql_rows
 
 
 @pytest.fixture
@@ -81,3 +83,26 @@ def test_latest_deliveries(spark, tables, stream):
 def test_live_reports(spark, tables, stream, statement, report):
     path = stream("scored_paragraphs", schemas.TIMED_PREDICTIONS, report.start)
     assert_matches_sql(report.read(spark, path), sql.statement(statement), tables.data_dir)
+
+
+def test_a_running_job_publishes_each_arrival_and_keeps_its_state_on_disk(spark, tables, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    target = StreamTarget(f"{tmp_path}/table", f"{tmp_path}/progress", interval="1 second")
+    arrivals = read_arrivals(spark, str(landing), schemas.TIMED_PREDICTIONS)
+    per_arrival = sum(row["n_paragraphs"] for row in sql_rows(tables.data_dir, "daily_accuracy"))
+    before = spark.conf.getAll
+
+    job = scores.DAILY_ACCURACY.start(arrivals, target)
+    try:
+        for arrived in (1, 2):
+            hidden = Path(shutil.copy(tables.path("scored_paragraphs"), landing / "_arriving"))
+            hidden.rename(landing / f"{arrived}.parquet")
+            job.processAllAvailable()
+            days = scores.DAILY_ACCURACY.read(spark, target.table).collect()
+            assert sum(day.n_paragraphs for day in days) == arrived * per_arrival
+    finally:
+        job.stop()
+
+    assert "rocksdbPutCount" in job.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.getAll == before

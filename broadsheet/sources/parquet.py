@@ -1,6 +1,7 @@
 """Parquet tables with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from broadsheet.errors import InputError
@@ -44,4 +45,9 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Share a small scan among all cores before costly work. A large one is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    few = cores // 2
+    tasks = scan.rdd.getNumPartitions()
+    if few < tasks <= cores and 0 < len(scan.inputFiles()) <= few:
+        # A file can only be divided between row groups, so most of its tasks may get no rows.
+        tasks = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if tasks <= few else scan

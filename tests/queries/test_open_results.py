@@ -28,6 +28,14 @@ def test_a_new_classifier_scores_every_master_row(spark, odd_folder):
         assert row.max_prob == max(probabilities) == probabilities[int(row.prediction)]
 
 
+def test_a_new_model_is_stored_with_the_idf_of_the_master_table(spark, odd_folder):
+    stored = modelling.trained_model(spark, odd_folder)
+    expected = [(row["bucket"], row["idf"]) for row in sql_rows(odd_folder, "bucket_idf")]
+    trained = {row["bucket"] for row in sql_rows(odd_folder, "stored_train_features")}
+    weights = stored.where("bucket >= 0").select("bucket", "idf")
+    assert_same_rows(weights, [row for row in expected if row[0] in trained])
+
+
 def test_new_deliveries_lean_as_their_publications_do(spark):
     folder = sample_folder("sf0.01")
     labels = {row["series"]: row["issue_label"] for row in sql_rows(folder, "resolve_catalog")}

@@ -6,6 +6,8 @@ from datetime import date, datetime
 from itertools import cycle, product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from broadsheet import schemas
@@ -16,9 +18,16 @@ from broadsheet.operators.features import BUCKETS, with_term_counts, with_words
 from broadsheet.sources import inputs
 from broadsheet.sources.csv import write_csv
 from broadsheet.sources.model_table import load_model, save_model
-from broadsheet.sources.parquet import write_table
+from broadsheet.sources.parquet import spread, write_table
 from broadsheet.sources.yearly_archive import YearlyArchive
-from tests.support import assert_same_rows, file_stamps, table
+from tests.support import (
+    assert_same_rows,
+    file_stamps,
+    largest_share,
+    physical_plan,
+    settings,
+    table,
+)
 
 # Deliberately awkward text, made up for the tests.
 AWKWARD_CHARACTERS = "a ,\"'\\#\t\x00\x1a\x85\ufeff\uffff𝔞"
@@ -108,6 +117,16 @@ def test_the_day_of_print_may_come_from_another_column(spark, tmp_path, kind, va
     assert issues.collect() == [("s", "i", date(1869, 5, 6), "")]
 
 
+@pytest.mark.parametrize("rows_per_group", [100, 100_000])
+def test_one_file_keeps_all_cores_busy_whatever_its_row_groups(spark, tmp_path, rows_per_group):
+    cores = spark.sparkContext.defaultParallelism
+    pq.write_table(pa.table({"n": range(100_000)}), tmp_path / "t.parquet", rows_per_group)
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1k"}):
+        rows = spread(spark.read.parquet(str(tmp_path)))
+        assert largest_share(rows) <= 1.5 / cores
+        assert ("Exchange" in physical_plan(rows)) == (rows_per_group > 100 and cores > 1)
+
+
 def test_a_stop_list_is_read_whole_or_refused(spark, tmp_path, monkeypatch):
     (tmp_path / "stop.txt").write_text("which\nthat\nwhich\n")
     assert inputs.read_stop_words(spark, f"{tmp_path}/stop.txt") == {"which", "that"}

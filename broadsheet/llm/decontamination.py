@@ -122,7 +122,7 @@ def _scan(texts: DataFrame, windows: DataFrame, widths: list[int], part: int) ->
     start, width = F.col("start"), F.col("width")
     # Width 0 is the marker: it has one start, and no benchmark window is empty.
     probed_widths = sorted(widths) + [0] * (part == 0)
-    is_hit = F.slice("words", start + 1, width) == F.col("window")
+    is_hit = (F.size("window") == width) & (F.slice("words", start + 1, width) == F.col("window"))
     return (
         texts.select("doc_id", F.xxhash64("text").alias("text_hash"), _words().alias("words"))
         .withColumn("word_hashes", _word_hashes("words"))

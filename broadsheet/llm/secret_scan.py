@@ -8,6 +8,7 @@ those counts are shuffled.
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -101,21 +102,19 @@ def fit_cut_offs(docs: DataFrame, false_discovery_rate: float) -> list[float]:
 
 
 def choose_cut_off(counts: Mapping[float, int], false_discovery_rate: float) -> float:
-    """Lower the cut-off for as long as random tokens explain enough of the reported ones.
+    """The lowest cut-off at which random tokens still explain enough of the reported ones.
 
     `counts` has the number of tokens by the strictest cut-off that they reach. The p-values of
     random tokens are uniform, so those above the first cut-off tell how many to expect further
     down (Storey, 2002). Any excess is ordinary text.
     """
-    chosen = CUT_OFFS[0]
-    reported = counts.get(chosen, 0)
-    n_random = (reported + 1) / (1 - chosen)
-    for cut_off in CUT_OFFS[1:]:
-        reported += counts.get(cut_off, 0)
-        if reported - n_random * (1 - cut_off) > false_discovery_rate * reported:
-            break
-        chosen = cut_off
-    return chosen
+    n_random = (counts.get(CUT_OFFS[0], 0) + 1) / (1 - CUT_OFFS[0])
+    n_reported = accumulate(counts.get(cut_off, 0) for cut_off in CUT_OFFS)
+    return min(
+        cut_off
+        for cut_off, reported in zip(CUT_OFFS, n_reported)
+        if reported - n_random * (1 - cut_off) <= false_discovery_rate * reported
+    )
 
 
 def _test(token: Column) -> Column:

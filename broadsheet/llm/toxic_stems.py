@@ -21,12 +21,16 @@ from broadsheet.llm.toxicity_features import tokenize
 
 STEM_LENGTHS = range(4, 11)
 
-# A text gives evidence for a stem with each occurrence, up to this many.
-_MAX_EVIDENCE = 3
+# A text gives evidence for a stem with each occurrence, up to this many. They count for less
+# where the stem is sparser than this, as a long text has nearly every stem somewhere.
+_MAX_EVIDENCE = 8
+_TELLING_DENSITY = 0.01
 # How much of the way from the usual toxic share to 1 the texts with a toxic stem are taken to be.
 _ASSUMED_PRECISION = 0.9
 # A stem must be this much likelier toxic than neutral, as a logarithm: one of 150,000 by chance.
 _MIN_LOG_RATIO = 12.0
+# One text alone, which may be wrongly labelled, is never enough.
+_MAX_LOG_RATIO_PER_TEXT = 9.0
 _WEIGHT_ONCE_EXPLAINED = 0.4
 _EVIDENCE = "example long, toxic int, fold int, stem string, evidence long"
 
@@ -44,7 +48,7 @@ class StemEvidence:
         stems, stem_of = np.unique(np.asarray(rows["stem"]).astype(str), return_inverse=True)
         example, toxic = np.asarray(rows["example"]), np.asarray(rows["toxic"]) == 1
         support = np.asarray(rows["evidence"]) * np.where(toxic, *_log_ratios(self.toxic_share))
-        chosen = []
+        support, chosen = np.minimum(support, _MAX_LOG_RATIO_PER_TEXT), []
         while (gains := np.bincount(stem_of, support).round(6)).max(initial=0) >= _MIN_LOG_RATIO:
             chosen.append(str(stems[gains.argmax()]))
             own = stem_of == gains.argmax()
@@ -89,9 +93,17 @@ def _evidence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 stem_of = np.asarray(stems.indices, np.int64)[tokens.codes[long_enough]]
                 pairs = stem_of * len(examples) + text_of[long_enough]
                 pairs, counts = np.unique(pairs, return_counts=True)
-                found = examples.take(pairs % len(examples))
-                found = found.append_column("stem", stems.dictionary.take(pairs // len(examples)))
-                yield found.append_column("evidence", pa.array(counts.clip(0, _MAX_EVIDENCE)))
+                stem, text = np.divmod(pairs, len(examples))
+                evidence = _weigh(counts, tokens.counts[text])
+                telling = evidence > 0
+                found = examples.take(text[telling])
+                found = found.append_column("stem", stems.dictionary.take(stem[telling]))
+                yield found.append_column("evidence", pa.array(evidence[telling]))
+
+
+def _weigh(occurrences: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    weight = np.minimum(occurrences / n_words / _TELLING_DENSITY, 1)
+    return np.rint(np.minimum(occurrences, _MAX_EVIDENCE) * weight).astype(np.int64)
 
 
 def _stem_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ texts, without a shuffle.
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from broadsheet.llm.arrays import to_lists
 from broadsheet.llm.expressions import let
 from broadsheet.llm.frames import ids_and_texts, materialize, text_or_empty
-from broadsheet.llm.toxic_stems import gather_evidence
+from broadsheet.llm.toxic_stems import StemEvidence, gather_evidence
 from broadsheet.llm.toxicity_features import FEATURES, extract_features
 from broadsheet.operators.ranking import top_per_group
+from broadsheet.session import run_together
 from broadsheet.sources.parquet import spread
 
 THRESHOLD = 0.3
 
-# The last fold calibrates the trees that the others grow.
 _FOLDS = 4
+_MIN_LEAF_EXAMPLES = 20
 _FINGERPRINT_WORDS = 5
 _EXAMPLES_PER_TASK = 50_000
 
@@ -46,7 +47,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 20_000,
     max_candidate_stems: int = 5_000,
-    n_trees: int = 15,
+    n_trees: int = 12,
     depth: int = 3,
 ) -> ToxicityModel:
     """Learn from at most `max_examples` documents that `labels` marks as `toxic` 0 or 1.
@@ -65,26 +66,16 @@ def fit_toxicity(
     folds = pa.table({"example": labelled["example"], "fold": fold_numbers})
     examples = spread(examples).join(F.broadcast(docs.sparkSession.createDataFrame(folds)), "example")
 
-    # Each fold is described with the stems of the others, so the trees see how well stems carry
-    # over to new texts and not how well they fit their own.
     evidence = gather_evidence(examples, toxic_share, max_candidate_stems)
-    described = [
-        examples.where(F.col("fold") == fold).select(
-            "example", "fold", F.col("toxic").alias("label"), _features(evidence.choose(fold))
-        )
-        for fold in range(_FOLDS)
-    ]
-    rows = reduce(DataFrame.union, described)
-    rows = rows.repartition(len(labelled) // _EXAMPLES_PER_TASK + 1).sortWithinPartitions("example")
-    rows = materialize(rows, "toxicity-features")
+    rows = _describe(examples, evidence).repartition(len(labelled) // _EXAMPLES_PER_TASK + 1)
+    rows = materialize(rows.sortWithinPartitions("example"), "toxicity-features")
 
+    # Leaves too small to tell abuse from a few wrong labels would flag clean texts.
+    min_leaf = np.clip(n_toxic // _FOLDS, 1, max(len(labelled) // 100, _MIN_LEAF_EXAMPLES))
     boosting = GBTClassifier(
-        maxIter=n_trees, maxDepth=depth, maxBins=128, stepSize=0.2, minWeightFractionPerNode=0.01
+        maxIter=n_trees, maxDepth=depth, maxBins=128, minInstancesPerNode=int(min_leaf), seed=0
     )
-    trees = boosting.setSeed(0).fit(rows.where(F.col("fold") < _FOLDS - 1))
-    unseen = _with_margin(rows.where(F.col("fold") == _FOLDS - 1), trees)
-    calibration = IsotonicRegression(featuresCol="margin", predictionCol="score").fit(unseen)
-    return ToxicityModel(toxic_share, evidence.choose(), trees, calibration)
+    return ToxicityModel(toxic_share, evidence.choose(), *_fit_calibrated(boosting, rows))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -125,6 +116,32 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return top_per_group(keyed, ["example"], 1, "doc_id", "text").select("example", "text", "toxic")
 
 
+def _describe(examples: DataFrame, evidence: StemEvidence) -> DataFrame:
+    """Each fold's features under the stems of the others, to show how well stems carry over."""
+    described = [
+        examples.where(F.col("fold") == fold).select(
+            "example", "fold", F.col("toxic").alias("label"), _features(evidence.choose(fold))
+        )
+        for fold in range(_FOLDS)
+    ]
+    return reduce(DataFrame.union, described)
+
+
+def _fit_calibrated(
+    boosting: GBTClassifier, rows: DataFrame
+) -> tuple[GBTClassificationModel, IsotonicRegressionModel]:
+    """Trees from all rows, calibrated on each fold's margins under trees from the other folds."""
+
+    def unseen_margins(fold: int) -> DataFrame:
+        trees = boosting.copy().fit(rows.where(F.col("fold") != fold))
+        return _with_margin(rows.where(F.col("fold") == fold), trees).select("margin", "label")
+
+    fits = [partial(boosting.copy().fit, rows), *[partial(unseen_margins, n) for n in range(_FOLDS)]]
+    trees, *margins = run_together(rows.sparkSession, fits)
+    isotonic = IsotonicRegression(featuresCol="margin", predictionCol="score")
+    return trees, isotonic.fit(reduce(DataFrame.union, margins))
+
+
 def _features(stems: tuple[str, ...]) -> Column:
     @F.arrow_udf("array<double>")
     def describe(texts: pa.Array) -> pa.Array:

@@ -2,17 +2,25 @@
 
 import hashlib
 import json
-import re
+import os
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.errors import ConfigurationError
 
 _COMMIT_MARKER = "_SUCCESS"
 _SETTINGS_MARKER = "_SETTINGS-"
-# Markers, checksums, part files and partition folders.
-_SPARK_OUTPUT = re.compile(r"_|\..*\.crc$|\.spark-staging-|part-|\w+=")
+_OWN_PREFIX = "part-broadsheet"
+_SPARK_BYPRODUCTS = (_COMMIT_MARKER, "_temporary", ".spark-staging-")
+
+# The name of each data file says that this library wrote it, which holds for a stopped write too.
+# Restarts tell finished tables from unfinished ones by the marker, whatever the cluster's default.
+OUTPUT_OPTIONS = {
+    "mapreduce.output.basename": _OWN_PREFIX,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -35,13 +43,55 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(folder))
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds anything but an earlier Spark write, finished or not."""
-    if is_complete(spark, path):
-        return
-    foreign = [name for name in list_names(spark, path) if not _SPARK_OUTPUT.match(name)]
-    if foreign:
-        raise ConfigurationError(f"{path} holds {foreign[0]}, which is no earlier output.")
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The names of the data files in a folder that Spark wrote."""
+    return [name for name in list_names(spark, path) if name.startswith("part-")]
+
+
+def require_apart(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str]) -> None:
+    """Refuse an output that equals, contains or lies inside an input or another output."""
+    taken = {path: _resolved(spark, path) for path in inputs}
+    for output in outputs:
+        place = _resolved(spark, output)
+        for other, its_place in taken.items():
+            if place.startswith(its_place) or its_place.startswith(place):
+                raise ConfigurationError(f"The output {output} overlaps {other}; use a new path.")
+        taken[output] = place
+
+
+def require_replaceable(rows: DataFrame, path: str, extension: str) -> None:
+    """Refuse to write `rows` over anything but this library's own files in the same format.
+
+    Those are refused too if the rows are read from them.
+    """
+    spark = rows.sparkSession
+    present = _visible_files(spark, path)
+    for name in present:
+        if not (name.startswith(_OWN_PREFIX) and extension in name.split(".")):
+            raise ConfigurationError(f"{path} holds {name}, no earlier output of this kind.")
+    if present and not {file.rpartition("/")[2] for file in rows.inputFiles()}.isdisjoint(present):
+        raise ConfigurationError(f"The output {path} overlaps its own input; use a new path.")
+
+
+def _visible_files(spark: SparkSession, path: str) -> list[str]:
+    """The names in a table and its partition folders, without those that Spark writes beside."""
+    names = []
+    for name in list_names(spark, path):
+        if name.startswith(_SPARK_BYPRODUCTS) or name.endswith(".crc"):
+            continue
+        # Listing a file gives just its own name.
+        is_partition = "=" in name and list_names(spark, f"{path}/{name}") != [name]
+        names += _visible_files(spark, f"{path}/{name}") if is_partition else [name]
+    return names
+
+
+def _resolved(spark: SparkSession, path: str) -> str:
+    """One spelling for each place, whether `path` is relative, has a scheme or follows a link."""
+    file_system, location = locate(spark, path)
+    qualified = file_system.makeQualified(location)
+    if qualified.toUri().getScheme() == "file":
+        return f"file:{os.path.realpath(qualified.toUri().getPath()).rstrip('/')}/"
+    return f"{qualified.toString().rstrip('/')}/"
 
 
 def claim_folder(spark: SparkSession, path: str, settings: object) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet import schemas
+from broadsheet.files import require_apart
 from broadsheet.operators import feeds
 from broadsheet.operators.catalog import parse_catalog_lines
 from broadsheet.session import run_together
@@ -17,6 +18,7 @@ def take_catalog_lines(
 
     Returns the rows of both tables with their `status`.
     """
+    require_apart(spark, [lines_path], [catalog_path, quarantine_path])
     parsed = parse_catalog_lines(read_table(spark, lines_path, schemas.CATALOG_LINES))
     is_ok = F.col("status") == feeds.OK
     records = parsed.where(is_ok).select("line_id", *schemas.DIRECTORY.names)
@@ -31,6 +33,7 @@ def take_deliveries(
 
     Returns the rows of both tables with their `status`.
     """
+    require_apart(spark, [feed_path], [accepted_path, quarantine_path])
     deliveries = read_table(spark, feed_path, schemas.DELIVERIES)
     accepted = feeds.once_each(feeds.accepted_deliveries(deliveries))
     rejected = feeds.once_each(feeds.rejected_deliveries(deliveries))

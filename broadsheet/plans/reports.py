@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet import schemas
+from broadsheet.files import require_apart
 from broadsheet.functions.scores import MIN_CONFIDENCE
 from broadsheet.operators import votes
 from broadsheet.operators.distributions import density, histogram
@@ -30,6 +31,9 @@ def issue_report(
 
     Returns each issue's vote beside its numbers of written mistakes and top paragraphs.
     """
+    listed = [f"{output}/mistakes", f"{output}/top_paragraphs"]
+    tables = [f"{output}/votes", f"{output}/vote_totals", *listed, *_distribution_paths(*listed)]
+    require_apart(spark, [predictions_path, labels_path], tables)
     predictions = read_table(spark, predictions_path, schemas.PREDICTIONS)
     labels = read_csv(spark, labels_path, schemas.LABELS)
 
@@ -56,6 +60,8 @@ def series_report(spark: SparkSession, predictions_path: str, output: str) -> Da
 
     Returns every series' leaning with its exemplar, the paragraph that shows the leaning best.
     """
+    tables = [f"{output}/{leaning}_exemplars" for leaning in EXEMPLAR_COLUMNS]
+    require_apart(spark, [predictions_path], [*tables, *_distribution_paths(f"{output}/series")])
     predictions = read_table(spark, predictions_path, schemas.PREDICTIONS)
 
     def write_exemplars() -> DataFrame:
@@ -84,3 +90,7 @@ def write_distribution(rows: DataFrame, prefix: str, *by: str) -> DataFrame:
 
     counts, _ = run_together(rows.sparkSession, [write_histogram, write_density])
     return counts
+
+
+def _distribution_paths(*prefixes: str) -> list[str]:
+    return [f"{prefix}_{kind}" for prefix in prefixes for kind in ("histogram", "density")]

@@ -45,6 +45,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{folder.toString()}/{purpose}"
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` now, as a Parquet table. Unlike a checkpoint, it can be read by column."""
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them, in the same partitions and order, for repeated use."""
     shared_folder(rows.sparkSession)

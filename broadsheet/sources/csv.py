@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from broadsheet.files import require_replaceable
+from broadsheet.files import OUTPUT_OPTIONS, require_replaceable
 from broadsheet.sources.parquet import require_columns
 
 # Without the last option, a NUL character next to a quote gets lost.
@@ -26,11 +26,11 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
     Arrays and vectors are written as JSON.
     """
-    require_replaceable(rows.sparkSession, path)
+    require_replaceable(rows, path, "csv")
     flat = rows.withColumns(
         {field.name: F.to_json(F.struct(field.name)) for field in rows.schema if _is_nested(field)}
     )
-    flat.write.csv(
+    flat.write.options(**OUTPUT_OPTIONS).csv(
         path,
         mode="overwrite",
         lineSep=_LINE_END,

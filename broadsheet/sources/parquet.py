@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from broadsheet.errors import InputError
-from broadsheet.files import require_replaceable
+from broadsheet.files import OUTPUT_OPTIONS, require_replaceable
+from broadsheet.operators.joins import lookup_join
 
-# Restarts tell finished tables from unfinished ones by the marker, whatever the cluster's default.
-_WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_FILE_NAME = "_metadata.file_name"
 _TIMESTAMPS = {"timestamp", "timestamp_ntz"}
 
 
@@ -37,11 +37,24 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path`, and return it as stored."""
-    require_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").options(**_WRITE_MARKER).parquet(path)
+    require_replaceable(rows, path, "parquet")
+    rows.write.mode("overwrite").options(**OUTPUT_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def files_with_keys(scan: DataFrame, keys: DataFrame) -> set[str]:
+    """The names of the scanned files that hold one of the distinct `keys`. Reads only the keys."""
+    located = scan.select(*keys.columns, _FILE_NAME)
+    found = lookup_join(located, keys, keys.columns, "semi", match_nulls=True)
+    return {row.file_name for row in found.select("file_name").distinct().collect()}
+
+
+def rows_with_keys(scan: DataFrame, keys: DataFrame) -> DataFrame:
+    """The scanned rows of the distinct `keys`. Other columns are read only from their files."""
+    in_few_files = scan.where(F.col(_FILE_NAME).isin(sorted(files_with_keys(scan, keys))))
+    return lookup_join(in_few_files, keys, keys.columns, "semi", match_nulls=True)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a small scan among all cores before costly work. A large one is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

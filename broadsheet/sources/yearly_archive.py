@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from broadsheet import schemas
-from broadsheet.files import require_replaceable
+from broadsheet.files import OUTPUT_OPTIONS, require_replaceable
 from broadsheet.functions.dates import in_year
 from broadsheet.sources.parquet import write_table
 
@@ -27,7 +27,7 @@ class YearlyArchive:
 
     def store(self, issues: DataFrame) -> None:
         """Replace the whole archive."""
-        require_replaceable(self.spark, self.path)
+        require_replaceable(issues, self.path, "parquet")
         self._write(issues, "static")
 
     def replace_year(self, issues: DataFrame, year: int) -> None:
@@ -38,6 +38,7 @@ class YearlyArchive:
             no_rows = of_year.select(*schemas.ISSUES.names).limit(0)
             write_table(no_rows, f"{self.path}/{_YEAR}={year}")
         else:
+            require_replaceable(of_year, f"{self.path}/{_YEAR}={year}", "parquet")
             self._write(of_year, "dynamic")
 
     def read(self, year: int | None = None) -> DataFrame:
@@ -47,5 +48,5 @@ class YearlyArchive:
 
     def _write(self, issues: DataFrame, overwrite_mode: str) -> None:
         dated = issues.select(*schemas.ISSUES.names, F.year("issue_date").alias(_YEAR))
-        writer = dated.write.option("partitionOverwriteMode", overwrite_mode)
+        writer = dated.write.options(partitionOverwriteMode=overwrite_mode, **OUTPUT_OPTIONS)
         writer.parquet(self.path, mode="overwrite", partitionBy=_YEAR)

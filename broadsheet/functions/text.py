@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 PARAGRAPH_BREAK = "\n\n"
 MIN_WORD_LENGTH = 4
 
+# A stop list, or an array column with the stop words of each row as they are written there.
+StopWords = Collection[str] | Column
+
 # Unicode separators, and the control characters that count as white space.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 
@@ -51,24 +54,30 @@ def drop_short_words(text: Column) -> Column:
     return F.array_join(F.regexp_extract_all(text, F.lit(_RUN_BEFORE_SHORT_WORD), 1), "")
 
 
-def drop_stop_words(text: Column, stop_words: Collection[str], any_case: bool = False) -> Column:
+def drop_stop_words(text: Column, stop_words: StopWords, any_case: bool = False) -> Column:
     """Drop the space-separated pieces that are stop words, and join the rest by single spaces."""
-    unwanted = sorted({word.lower() if any_case else word for word in stop_words} | {""})
 
     def is_wanted(piece: Column) -> Column:
+        if isinstance(stop_words, Column):
+            return (piece != "") & ~F.array_contains(stop_words, piece)
+        unwanted = sorted({word.lower() if any_case else word for word in stop_words} | {""})
         return ~(F.lower(piece) if any_case else piece).isin(unwanted)
 
     return F.array_join(F.filter(F.split(text, " "), is_wanted), " ")
 
 
-def normalize(text: Column, stop_words: Collection[str], any_case: bool = False) -> Column:
+def long_words(text: Column) -> Column:
+    """The text as stop words are matched against it: without punctuation and short words."""
+    return drop_short_words(close_up_commas(strip_punctuation(text)))
+
+
+def normalize(text: Column, stop_words: StopWords, any_case: bool = False) -> Column:
     """Strip punctuation, short words and stop words, and lower-case what is left.
 
     Blank text is returned as it is. Stop words are matched before lower-casing, and a comma joins
     its neighbours into one piece, so "Which" and "party,which" both survive the stop word "which".
     """
-    long_words = drop_short_words(close_up_commas(strip_punctuation(text)))
-    kept = drop_stop_words(long_words, stop_words, any_case)
+    kept = drop_stop_words(long_words(text), stop_words, any_case)
     return F.when(trim_white_space(text) == "", text).otherwise(F.lower(kept))
 
 
@@ -84,8 +93,8 @@ def format_phrases(normalized: Column) -> Column:
 
 
 def tokenize(cleaned: Column) -> Column:
-    """The runs of ASCII word characters in cleaned text. Accented letters divide words."""
-    return F.regexp_extract_all(cleaned, F.lit(r"\w+"), 0)
+    """The runs of ASCII word characters in lower case. Accented letters divide words."""
+    return F.regexp_extract_all(F.lower(cleaned), F.lit(r"\w+"), 0)
 
 
 def text_digest(text: Column) -> Column:

@@ -20,7 +20,8 @@ def score_issues(
 
     `row_id` names a column that tells the rows apart, as series and issue may not.
     """
-    kept = F.filter(cleaning.normalized_pieces(F.col("text")), cleaning.keeps)
+    issues, pieces = cleaning.normalized_pieces(issues)
+    kept = F.filter(pieces, cleaning.keeps)
     key = [row_id, "series", "issue", "issue_date"]
     # An issue without paragraphs goes through scoring as one empty row that is never counted.
     paragraphs = issues.select(*key, F.explode_outer(kept).alias("normalized")).withColumn(

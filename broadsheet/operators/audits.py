@@ -99,7 +99,8 @@ def dataset_funnel(
     n_labels, n_kept = F.col("n_labels"), F.col("n_kept")
     is_in_year = in_year(F.col("issue_date"), cleaning.year)
     is_catalogued = is_in_year & n_labels.isNotNull()
-    verdicts = F.transform(cleaning.normalized_pieces(F.col("text")), cleaning.keeps)
+    issues, pieces = cleaning.normalized_pieces(issues)
+    verdicts = F.transform(pieces, cleaning.keeps)
     per_issue = (
         issues.withColumn("verdicts", F.when(is_in_year, verdicts))
         .withColumn("n_pieces", F.array_size("verdicts"))

@@ -9,16 +9,19 @@ from broadsheet.functions import text
 from broadsheet.functions.dates import in_year
 from broadsheet.operators.catalog import resolve_labels
 from broadsheet.operators.joins import lookup_join
+from broadsheet.scratch import checkpoint
 
 DEFAULT_YEAR = 1869
 
+_OWN_STOPS = "_stop_words"
+
 
 @dataclass(frozen=True)
 class Cleaning:
     """Which issues make up a dataset, and how their text is cleaned.
 
     Attributes:
-        stop_words: Words to remove.
+        stop_words: Words to remove, or a table of them (`word`) if they are too many for a plan.
         year: The year to keep. None keeps every issue, undated ones too.
         one_label_per_series: Resolve repeated catalog entries. Otherwise a series that is listed
             twice has each of its paragraphs twice.
@@ -26,17 +29,44 @@ class Cleaning:
         drop_blank: Drop paragraphs of which no phrase is left.
     """
 
-    stop_words: frozenset[str] = frozenset()
+    stop_words: frozenset[str] | DataFrame
     year: int | None = DEFAULT_YEAR
     one_label_per_series: bool = False
     stop_words_any_case: bool = False
     drop_blank: bool = False
 
-    def normalized_pieces(self, issue_text: Column) -> Column:
-        """An array with every paragraph of an issue, normalized."""
-        return F.transform(
-            text.split_paragraphs(issue_text),
-            lambda piece: text.normalize(piece, self.stop_words, self.stop_words_any_case),
+    def settings(self) -> dict:
+        """Plain values that are equal for equal rules. A checksum stands for a table of words."""
+        if not isinstance(self.stop_words, DataFrame):
+            return vars(self)
+        checksum = self.stop_words.distinct().agg(F.bit_xor(F.xxhash64("word"))).first()[0]
+        return vars(self) | {"stop_words": checksum}
+
+    def stop_words_in(
+        self, rows: DataFrame, source: str, pieces: Column
+    ) -> tuple[DataFrame, text.StopWords]:
+        """The rows, and the stop words to drop from the `pieces` of their text column `source`.
+
+        A table of stop words is joined with the pieces, and each row then carries its own.
+        """
+        if not isinstance(self.stop_words, DataFrame):
+            return rows, self.stop_words
+        fold = F.lower if self.stop_words_any_case else F.col
+        keyed = rows.withColumn("_digest", text.text_digest(F.col(source)))
+        words = keyed.select("_digest", F.explode(F.array_distinct(pieces)).alias("piece"))
+        listed = self.stop_words.select(fold("word").alias("word")).distinct()
+        found = lookup_join(words.withColumn("word", fold("piece")), listed, ["word"], "semi")
+        per_text = found.groupBy("_digest").agg(F.collect_set("piece").alias(_OWN_STOPS))
+        joined = lookup_join(keyed, checkpoint(per_text), ["_digest"], "left").drop("_digest")
+        return joined, F.coalesce(_OWN_STOPS, F.array())
+
+    def normalized_pieces(self, issues: DataFrame) -> tuple[DataFrame, Column]:
+        """The issues, and an array with every paragraph of their `text`, normalized."""
+        paragraphs = text.split_paragraphs(F.col("text"))
+        words = F.flatten(F.transform(paragraphs, lambda raw: F.split(text.long_words(raw), " ")))
+        issues, stop_words = self.stop_words_in(issues, "text", words)
+        return issues, F.transform(
+            paragraphs, lambda raw: text.normalize(raw, stop_words, self.stop_words_any_case)
         )
 
     def keeps(self, normalized: Column) -> Column:
@@ -69,7 +99,7 @@ def split_paragraphs(issues: DataFrame) -> DataFrame:
 def normalize_paragraphs(issues: DataFrame, cleaning: Cleaning) -> DataFrame:
     """Replace `text` with one row per `normalized` paragraph, numbered by `para_pos` from 0."""
     # Normalizing before the explode keeps Spark from copying that work into later filters.
-    return _one_row_per_piece(issues, cleaning.normalized_pieces(F.col("text")), "normalized")
+    return _one_row_per_piece(*cleaning.normalized_pieces(issues), "normalized").drop(_OWN_STOPS)
 
 
 def drop_short_paragraphs(normalized: DataFrame, cleaning: Cleaning) -> DataFrame:

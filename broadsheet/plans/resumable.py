@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from broadsheet import schemas
 from broadsheet.errors import ConfigurationError
-from broadsheet.files import claim_folder, is_complete
+from broadsheet.files import claim_folder, is_complete, require_apart
 from broadsheet.operators.catalog import label_catalog
 from broadsheet.operators.paragraphs import Cleaning, clean_paragraphs
 from broadsheet.operators.votes import issue_votes
@@ -42,7 +42,8 @@ def score_archive(
     """
     if until not in STAGES:
         raise ConfigurationError(f"Unknown stage '{until}'; the stages are {', '.join(STAGES)}.")
-    claim_folder(spark, run_folder, [asdict(archive), model_path, asdict(cleaning)])
+    require_apart(spark, [*archive.paths, model_path], [f"{run_folder}/{name}" for name in STAGES])
+    claim_folder(spark, run_folder, [asdict(archive), model_path, cleaning.settings()])
 
     tables: dict[str, DataFrame] = {}
     builders: dict[str, Callable[[], DataFrame]] = {

@@ -1,7 +1,7 @@
 """Queries that show the text of the archive after each step of cleaning."""
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +44,10 @@ def drop_short_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unpunctuated paragraph without its stop words."""
     tables = Tables(spark, data_dir)
-    step = partial(text.drop_stop_words, stop_words=tables.cleaning().stop_words)
-    return _after(tables, *_SPACED, step)
+    spaced, paragraph = _after(tables, *_SPACED), F.col("paragraph")
+    rows, stop_words = tables.cleaning().stop_words_in(spaced, "paragraph", F.split(paragraph, " "))
+    kept = text.drop_stop_words(paragraph, stop_words)
+    return rows.select(*PARAGRAPH_KEY, kept.alias("paragraph"))
 
 
 def normalize_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +12,8 @@ from broadsheet.functions.dates import parse_day
 from broadsheet.sources.csv import read_text_columns
 from broadsheet.sources.parquet import read_table, require_columns, spread
 
-# The stop list travels to the executors inside the query plan.
-MAX_STOP_WORDS = 100_000
+# A stop list up to this long travels inside the query plan. A longer one is joined.
+MAX_INLINE_STOP_WORDS = 10_000
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,11 @@ class RawArchive:
     catalog: str
     date_column: str | None = None
 
+    @property
+    def paths(self) -> list[str]:
+        """Both paths, which no job may write to."""
+        return [self.issues, self.catalog]
+
     def read_issues(self, spark: SparkSession) -> DataFrame:
         """The issues, shared among all cores for work on their text."""
         return spread(read_issues(spark, self.issues, self.date_column))
@@ -58,16 +64,26 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     return read(spark, path, schemas.CATALOG)
 
 
-def read_stop_words(spark: SparkSession, path: str) -> frozenset[str]:
+def read_stop_words(spark: SparkSession, path: str) -> frozenset[str] | DataFrame:
     """Read the stop list: one word per line, or the column `word` of a `.parquet` table."""
     if _is_parquet(path):
-        words = read_table(spark, path, schemas.STOP_WORDS)
-    else:
-        words = spark.read.text(path).toDF("word")
-    rows = words.dropna().distinct().take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        raise InputError(f"{path}: a stop list may hold at most {MAX_STOP_WORDS} words")
-    return frozenset(row.word for row in rows)
+        return as_stop_list(read_table(spark, path, schemas.STOP_WORDS))
+    return as_stop_list(spark.read.text(path).toDF("word"))
+
+
+def as_stop_list(words: DataFrame) -> frozenset[str] | DataFrame:
+    """A table of `word` in the form that `Cleaning` takes: a set if it is short enough."""
+    distinct = words.dropna().distinct()
+    rows = distinct.take(MAX_INLINE_STOP_WORDS + 1)
+    return distinct if len(rows) > MAX_INLINE_STOP_WORDS else frozenset(row.word for row in rows)
+
+
+def stop_word_table(spark: SparkSession, stop_words: frozenset[str] | DataFrame) -> DataFrame:
+    """Either form of a stop list as a table of `word`."""
+    if isinstance(stop_words, DataFrame):
+        return stop_words
+    words = pa.table({"word": pa.array(sorted(stop_words), pa.string())})
+    return spark.createDataFrame(words).coalesce(1)
 
 
 def _is_parquet(path: str) -> bool:

@@ -1,22 +1,26 @@
 """A model stored as one Parquet table, so that classifier and IDF weights can't drift apart.
 
 Each row has a `bucket`, its `idf` and one coefficient per label. Bucket -1 holds the intercepts,
-and buckets that can't affect a score are left out.
+and buckets that can't affect a score are left out. The stop list that the model was trained with
+may follow in further rows, which have only a `stop_word`.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from broadsheet import schemas
-from broadsheet.errors import InputError
+from broadsheet.errors import ConfigurationError, InputError
 from broadsheet.labels import DEMOCRATIC, INDEPENDENT, OTHER, PARTIES, REPUBLICAN
 from broadsheet.models.linear import LinearModel
 from broadsheet.operators.features import BUCKETS
+from broadsheet.sources.inputs import as_stop_list, stop_word_table
 from broadsheet.sources.parquet import require_columns, write_table
 
 INTERCEPT_BUCKET = -1
+STOP_WORD_COLUMN = "stop_word"
 WEIGHT_COLUMNS = {
     DEMOCRATIC: "democrat_weight",
     REPUBLICAN: "republican_weight",
@@ -25,7 +29,12 @@ WEIGHT_COLUMNS = {
 }
 
 
-def save_model(spark: SparkSession, model: LinearModel, path: str) -> DataFrame:
+def save_model(
+    spark: SparkSession,
+    model: LinearModel,
+    path: str,
+    stop_words: frozenset[str] | DataFrame | None = None,
+) -> DataFrame:
     """Replace the model at `path`, and return its table as stored."""
     buckets = np.flatnonzero(model.weights.any(axis=0))
     columns = {
@@ -34,12 +43,26 @@ def save_model(spark: SparkSession, model: LinearModel, path: str) -> DataFrame:
     }
     for label, weights, intercept in zip(model.labels, model.weights, model.intercepts):
         columns[WEIGHT_COLUMNS[label]] = np.append(intercept, weights[buckets])
-    return write_table(spark.createDataFrame(pa.table(columns)), path)
+    rows = spark.createDataFrame(pa.table(columns))
+    if stop_words is not None:
+        listed = stop_word_table(spark, stop_words).toDF(STOP_WORD_COLUMN)
+        rows = rows.unionByName(listed, allowMissingColumns=True)
+    return write_table(rows, path)
+
+
+def load_stop_words(spark: SparkSession, path: str) -> frozenset[str] | DataFrame:
+    """The stop list stored with a model. Raises ConfigurationError if none was."""
+    table = spark.read.parquet(path)
+    if STOP_WORD_COLUMN not in table.columns:
+        raise ConfigurationError(f"The model {path} has no stop list, so one must be given.")
+    return as_stop_list(table.select(F.col(STOP_WORD_COLUMN).alias("word")))
 
 
 def read_model_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored table, checked to be no larger than one row per bucket."""
     table = spark.read.parquet(path)
+    if STOP_WORD_COLUMN in table.columns:
+        table = table.where(F.col(STOP_WORD_COLUMN).isNull())
     weights = [name for name in WEIGHT_COLUMNS.values() if name in table.columns]
     if len(weights) < 2:
         weights = [WEIGHT_COLUMNS[party] for party in PARTIES]

@@ -127,12 +127,11 @@ def test_one_file_keeps_all_cores_busy_whatever_its_row_groups(spark, tmp_path,
         assert ("Exchange" in physical_plan(rows)) == (rows_per_group > 100 and cores > 1)
 
 
-def test_a_stop_list_is_read_whole_or_refused(spark, tmp_path, monkeypatch):
-    (tmp_path / "stop.txt").write_text("which\nthat\nwhich\n")
-    assert inputs.read_stop_words(spark, f"{tmp_path}/stop.txt") == {"which", "that"}
-    monkeypatch.setattr(inputs, "MAX_STOP_WORDS", 1)
-    with pytest.raises(InputError, match="at most 1 words"):
-        inputs.read_stop_words(spark, f"{tmp_path}/stop.txt")
+def test_a_stop_list_of_any_length_is_read_whole(spark, tmp_path):
+    (tmp_path / "short.txt").write_text("which\nthat\nwhich\n")
+    assert inputs.read_stop_words(spark, f"{tmp_path}/short.txt") == {"which", "that"}
+    (tmp_path / "long.txt").write_text("\n".join(f"word{n}" for n in range(150_000)))
+    assert inputs.read_stop_words(spark, f"{tmp_path}/long.txt").count() == 150_000
 
 
 @pytest.mark.parametrize("labels", [(0.0, 1.0), (0.0, 1.0, 3.0)])
@@ -168,3 +167,20 @@ def test_replacing_a_year_leaves_the_files_of_the_others(spark, tmp_path):
 
     archive.replace_year(table(spark, schemas.ISSUES, []), 1869)
     assert_same_rows(archive.read().drop("issue_year"), others)
+
+
+@pytest.mark.parametrize("partition_by", [None, "id"])
+def test_a_table_that_another_program_wrote_is_never_replaced(spark, tmp_path, partition_by):
+    spark.range(3).selectExpr("*", "1 AS one").write.parquet(f"{tmp_path}/t", None, partition_by)
+    before = file_stamps(tmp_path)
+    with pytest.raises(ConfigurationError, match="no earlier output"):
+        write_table(spark.range(1), f"{tmp_path}/t")
+    assert file_stamps(tmp_path) == before
+
+
+def test_rows_never_replace_the_table_that_they_are_read_from(spark, tmp_path):
+    stored = write_table(spark.range(3), str(tmp_path))
+    with pytest.raises(ConfigurationError, match="its own input"):
+        write_table(stored.where("id > 0"), str(tmp_path))
+    assert stored.count() == 3
+    assert write_table(spark.range(5), str(tmp_path)).count() == 5

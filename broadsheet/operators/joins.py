@@ -70,8 +70,8 @@ def _slice_and_copy(
 ) -> tuple[DataFrame, DataFrame]:
     """Deal one side's hot rows to slices, and copy the other side's matching rows to all of them.
 
-    A row's slice follows from the partition that it came from. Unlike a random number, that is the
-    same when a lost task runs again; unlike a hash of the row, it also divides identical rows.
+    A row's slice follows from its partition and its position there, which divides identical rows
+    too. The partition is sorted first, so that a lost task deals the same way when it runs again.
     """
 
     def with_salt(side: DataFrame, value: Column) -> DataFrame:
@@ -80,8 +80,9 @@ def _slice_and_copy(
         return counted.select(*side.columns, value.alias(salt))
 
     slices = F.coalesce("_slices", F.lit(1))
+    in_fixed_order = sliced.sortWithinPartitions(F.xxhash64(*sliced.columns))
     return (
-        with_salt(sliced, F.spark_partition_id() % slices),
+        with_salt(in_fixed_order, F.pmod(F.hash(F.monotonically_increasing_id()), slices)),
         with_salt(copied, F.explode(F.sequence(F.lit(0), slices - 1))),
     )
 

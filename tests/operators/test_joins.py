@@ -54,3 +54,10 @@ def test_broadcast_goes_by_real_size_and_not_by_file_size(spark, tmp_path):
         assert not fits_broadcast(compressible)
         assert not fits_broadcast(compressible.select(F.struct("tags").alias("key")))
         assert fits_broadcast(compressible.limit(500))
+
+
+def test_a_hot_key_within_one_partition_is_spread(spark):
+    rows = spark.range(30_000, numPartitions=1).select(F.greatest("id", F.lit(15_000)).alias("key"))
+    lookup = spark.range(30_000).select(F.col("id").alias("key"), F.lit("x").alias("tag"))
+    with settings(spark, NO_BROADCAST | FIXED_PARTITIONS):
+        assert largest_share(lookup_join(rows, lookup, ["key"], "left")) < 0.1

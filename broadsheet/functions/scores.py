@@ -9,6 +9,10 @@ from broadsheet.labels import DEMOCRATIC, LABEL_NAMES, PARTIES, REPUBLICAN
 
 MIN_CONFIDENCE = 0.7
 
+# Every probability from 2⁻¹⁰ on is a whole number of these parts of 1.
+_PARTS = float(1 << 62)
+_TOO_SMALL_FOR_PARTS = 1e-6
+
 
 def is_confident(min_confidence: float = MIN_CONFIDENCE) -> Column:
     """Whether the likelier party has at least this probability."""
@@ -30,6 +34,22 @@ def label_name(label: Column) -> Column:
     return F.coalesce(*[F.when(label == code, name) for code, name in LABEL_NAMES.items()])
 
 
+def exact_sum(probability: str) -> Column:
+    """An aggregate that adds probabilities as whole numbers, so that their order can't matter."""
+    return F.sum((F.col(probability) * _PARTS).cast("long").cast("decimal(28, 0)"))
+
+
+def mean_of(exact_total: Column, count: Column) -> Column:
+    """The mean from an `exact_sum`, or from a sum of such sums."""
+    return F.try_divide(exact_total.cast("double"), count * _PARTS)
+
+
+def exact_mean(probability: str) -> Column:
+    """An aggregate that gives exactly 0.5 for a tie, in any order and partitioning of the rows."""
+    mean = mean_of(exact_sum(probability), F.count(probability))
+    return F.when(mean < _TOO_SMALL_FOR_PARTS, F.avg(probability)).otherwise(mean)
+
+
 def leaning_label(mean_democrat_probability: Column) -> Column:
     """Democratic strictly above one half. A mean of exactly one half, or none, is republican."""
     return F.when(mean_democrat_probability > 0.5, DEMOCRATIC).otherwise(REPUBLICAN)

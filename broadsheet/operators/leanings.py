@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.ordering import best_first, best_first_key
-from broadsheet.functions.scores import label_name, leaning_label, own_side
+from broadsheet.functions.scores import exact_mean, label_name, leaning_label, own_side
 from broadsheet.labels import PARTIES
 from broadsheet.operators.joins import lookup_join
-from broadsheet.operators.ranking import running_totals
+from broadsheet.operators.ranking import number_within
 from broadsheet.scratch import checkpoint
 
 EXEMPLAR_DETAILS = ("issue", "para_pos", "issue_date", "cleaned_paragraph")
@@ -17,6 +17,10 @@ _REPUBLICAN = "republican_probability"
 _MEAN = "mean_democrat_probability"
 
 
+def _leaning(mean: str) -> Column:
+    return label_name(leaning_label(F.col(mean)))
+
+
 def _summarize_series(predictions: DataFrame, *more: Column) -> DataFrame:
     """One row per series with its size, mean score and leaning, and `more` aggregates."""
     return (
@@ -25,10 +29,10 @@ def _summarize_series(predictions: DataFrame, *more: Column) -> DataFrame:
         .agg(
             F.count("*").alias("n_paragraphs"),
             F.count(_DEMOCRAT).alias("n_scored"),
-            F.avg(_DEMOCRAT).alias(_MEAN),
+            exact_mean(_DEMOCRAT).alias(_MEAN),
             *more,
         )
-        .withColumn("leaning", label_name(leaning_label(F.col(_MEAN))))
+        .withColumn("leaning", _leaning(_MEAN))
     )
 
 
@@ -84,8 +88,34 @@ def rank_in_series(predictions: DataFrame) -> DataFrame:
     details = ["issue", "para_pos", "leaning", "side_probability", "series_mean"]
     routed = route_by_leaning(predictions).select("series", *details)
     order = best_first("side_probability", "issue", "para_pos")
-    ranked = running_totals(routed, ["series"], order, {"place": F.lit(1)})
-    return ranked.select("series", "place", *details)
+    return number_within(routed, ["series"], order).select("series", "place", *details)
+
+
+def yearly_leaning(predictions: DataFrame) -> DataFrame:
+    """Each series' leaning in each year of print. Undated paragraphs count under a null year."""
+    return (
+        predictions.where(F.col("series").isNotNull())
+        .groupBy("series", F.year("issue_date").alias("issue_year"))
+        .agg(F.count("*").alias("n_paragraphs"), exact_mean(_DEMOCRAT).alias(_MEAN))
+        .withColumn("leaning", _leaning(_MEAN))
+    )
+
+
+def leaning_changes(rescored: DataFrame) -> DataFrame:
+    """Each series' leaning by its `old_` scores and by its present ones."""
+    flipped = F.count_if(F.col("prediction") != F.col("old_prediction")).alias("n_flipped")
+    summary = _summarize_series(rescored, flipped, exact_mean(f"old_{_DEMOCRAT}").alias("old_mean"))
+    return summary.select(
+        "series",
+        "n_paragraphs",
+        F.col("n_scored").alias("n_rescored"),
+        "n_flipped",
+        "old_mean",
+        _leaning("old_mean").alias("old_leaning"),
+        F.col(_MEAN).alias("new_mean"),
+        F.col("leaning").alias("new_leaning"),
+        (_leaning("old_mean") != F.col("leaning")).alias("changed_side"),
+    )
 
 
 def monthly_leaning(predictions: DataFrame, months: int = 3) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.scores import (
     MIN_CONFIDENCE,
+    exact_sum,
     has_party_label,
     is_confident,
     is_correct,
     leaning_label,
+    mean_of,
     vote_counts,
     winner_label,
 )
@@ -150,17 +152,18 @@ def accuracy_by_level(predictions: DataFrame, min_confidence: float = MIN_CONFID
         .agg(
             F.count("*").alias("paragraphs"),
             F.count_if(is_correct()).alias("right_paragraphs"),
-            F.sum("democrat_probability").alias("score_sum"),
+            exact_sum("democrat_probability").alias("score_sum"),
             *vote_counts(min_confidence),
         )
     )
+    leaning = leaning_label(mean_of(F.sum("score_sum"), F.sum("paragraphs")))
     series = issues.groupBy("series", "issue_label").agg(
         F.sum("paragraphs").alias("paragraphs"),
         F.sum("right_paragraphs").alias("right_paragraphs"),
         F.count("*").alias("issues"),
         F.count(winner_label()).alias("decided_issues"),
         F.count_if(winner_label() == label).alias("right_issues"),
-        (leaning_label(F.sum("score_sum") / F.sum("paragraphs")) == label).alias("is_right"),
+        (leaning == label).alias("is_right"),
     )
 
     def figures(units: Column, decided: Column, correct: Column) -> dict[str, Column]:

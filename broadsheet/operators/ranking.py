@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.ordering import best_first, best_first_key
+from broadsheet.operators.joins import lookup_join
 from broadsheet.scratch import checkpoint
 
 # monotonically_increasing_id() holds the position within the partition in its lowest 33 bits.
@@ -26,6 +27,16 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "place") -
     return with_row_index(_range_partition(rows, order).sortWithinPartitions(*order), name, start=1)
 
 
+def number_within(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "place"
+) -> DataFrame:
+    """Number each group's rows from 1: their place in the whole table, less the group's first."""
+    numbered = number_rows(rows, [*map(F.col, by), *order], name)
+    firsts = checkpoint(numbered.groupBy(*by).agg(F.min(name).alias("_first")))
+    placed = lookup_join(numbered, firsts, by, match_nulls=True)
+    return placed.select(*rows.columns, (F.col(name) - F.col("_first") + 1).alias(name))
+
+
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Mapping[str, Column]
 ) -> DataFrame:

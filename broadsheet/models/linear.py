@@ -1,6 +1,6 @@
 """A linear text classifier that carries everything needed to score cleaned paragraphs."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -82,6 +82,11 @@ class LinearModel:
         }
         return self.with_margins(paragraphs).withColumns(scores).drop("margins", "term_counts")
 
+    def score_vectors(self, vectorized: DataFrame) -> DataFrame:
+        """As `score`, from stored `features` that already carry their IDF. Those are dropped."""
+        unweighted = replace(self, idf=np.ones_like(self.idf))
+        return unweighted.score(vectorized.withColumnRenamed("features", "term_counts"))
+
 
 def largest_label(labels: tuple[float, ...], values: Column) -> Column:
     """The first of `labels` whose entry in the array `values` is the largest."""

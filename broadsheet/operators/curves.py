@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from broadsheet.labels import DEMOCRATIC, REPUBLICAN
 from broadsheet.operators.ranking import running_totals
 from broadsheet.operators.summaries import total
+from broadsheet.scratch import checkpoint
 
 _CLASS_SCORES = {DEMOCRATIC: "democrat_probability", REPUBLICAN: "republican_probability"}
 
@@ -30,15 +31,13 @@ def curve_points(predictions: DataFrame) -> DataFrame:
     """
     scores = class_scores(predictions).dropna(subset=["issue_label", "score"])
     positive = F.col("issue_label") == F.col("class_label")
-    totals_per_party = scores.groupBy("class_label").agg(
-        F.count_if(positive).alias("n_positive"), F.count_if(~positive).alias("n_negative")
+    points = checkpoint(_threshold_counts(scores, ["class_label"], "score", positive))
+    totals_per_party = points.groupBy("class_label").agg(
+        F.max("tp").alias("n_positive"), F.max("fp").alias("n_negative")
     )
     origins = totals_per_party.withColumns(dict.fromkeys(["point_no", "tp", "fp"], F.lit(0)))
-    return (
-        _threshold_counts(scores, ["class_label"], "score", positive)
-        .join(F.broadcast(totals_per_party), "class_label")
-        .unionByName(origins, allowMissingColumns=True)
-    )
+    with_totals = points.join(F.broadcast(totals_per_party), "class_label")
+    return with_totals.unionByName(origins, allowMissingColumns=True)
 
 
 def roc_curve(points: DataFrame) -> DataFrame:

@@ -1,18 +1,19 @@
 """Stage one: from raw issues and the catalog to a master table and its train and test sets."""
 
-from dataclasses import dataclass, fields
+from dataclasses import astuple, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet import schemas
+from broadsheet.files import require_apart
 from broadsheet.operators import features
 from broadsheet.operators.catalog import label_catalog
 from broadsheet.operators.paragraphs import Cleaning, clean_paragraphs
 from broadsheet.operators.splits import TEST, TRAIN, Split, label_counts, select_side, with_side
-from broadsheet.scratch import checkpoint
+from broadsheet.scratch import materialize
 from broadsheet.session import run_together
 from broadsheet.sources.csv import write_csv
-from broadsheet.sources.inputs import RawArchive
+from broadsheet.sources.inputs import RawArchive, stop_word_table
 from broadsheet.sources.parquet import write_table
 
 
@@ -26,6 +27,7 @@ class DatasetPaths:
     test: str
     frequencies: str
     label_counts: str
+    stop_words: str
 
     @classmethod
     def under(cls, folder: str) -> "DatasetPaths":
@@ -45,19 +47,21 @@ def build_dataset(
 
     Document frequencies count the whole master table, or with `idf_from_train` only the train set.
     """
+    require_apart(spark, archive.paths, astuple(output))
     labels = write_csv(label_catalog(archive.read_catalog(spark)), output.labels)
     paragraphs = with_side(clean_paragraphs(archive.read_issues(spark), labels, cleaning), split)
-    counted = checkpoint(features.count_terms(paragraphs, *paragraphs.columns))
+    counted = materialize(features.with_term_counts(features.with_words(paragraphs)), "counted")
 
     documents = select_side(counted, TRAIN) if idf_from_train else counted
     frequencies = write_table(features.document_frequencies(documents), output.frequencies)
     idf = features.idf_weights(frequencies)
-    vectorized = features.with_features(features.with_words(counted), idf)
+    vectorized = features.with_features(counted, idf)
     master = write_table(vectorized.select(*schemas.MASTER.names), output.master)
 
     writes = [
         lambda: write_sets(master, output.train, output.test),
         lambda: write_csv(label_counts(master), output.label_counts),
+        lambda: write_table(stop_word_table(spark, cleaning.stop_words), output.stop_words),
     ]
     run_together(spark, writes)
     return master

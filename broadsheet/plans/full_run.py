@@ -1,19 +1,25 @@
 """All four stages in order, each reading what the earlier ones stored."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet import schemas
+from broadsheet.files import require_apart
 from broadsheet.operators.leanings import catalog_labels, with_side_probability
 from broadsheet.operators.paragraphs import Cleaning
 from broadsheet.operators.splits import Split
 from broadsheet.plans.dataset import DatasetPaths, build_dataset
 from broadsheet.plans.reports import issue_report, series_report
-from broadsheet.plans.training import train_and_evaluate
+from broadsheet.plans.training import evaluate, train_and_score
+from broadsheet.session import run_together
 from broadsheet.sources.csv import read_csv
 from broadsheet.sources.inputs import RawArchive
 from broadsheet.sources.parquet import write_table
 
+_REPORTS = ("evaluation", "issue_report", "series_report", "leanings")
+
 
 def archive_to_leanings(
     spark: SparkSession,
@@ -29,11 +35,18 @@ def archive_to_leanings(
     """
     dataset = DatasetPaths.under(f"{output}/dataset")
     model, predictions = f"{output}/model", f"{output}/predictions"
+    evaluation, issues, series, result = (f"{output}/{name}" for name in _REPORTS)
+    outputs = [*astuple(dataset), model, predictions, evaluation, issues, series, result]
+    require_apart(spark, archive.paths, outputs)
 
     build_dataset(spark, archive, dataset, cleaning, split)
-    train_and_evaluate(spark, dataset, model, predictions, f"{output}/evaluation", penalty)
-    issue_report(spark, predictions, dataset.labels, f"{output}/issue_report")
-    exemplars = series_report(spark, predictions, f"{output}/series_report")
+    scored = train_and_score(spark, dataset, model, predictions, penalty)
+    reports = [
+        lambda: series_report(spark, predictions, series),
+        lambda: issue_report(spark, predictions, dataset.labels, issues),
+        lambda: evaluate(scored, evaluation),
+    ]
+    exemplars, *_ = run_together(spark, reports)
 
     labels = catalog_labels(read_csv(spark, dataset.labels, schemas.LABELS))
     leanings = with_side_probability(exemplars.join(labels, "series")).select(
@@ -48,4 +61,4 @@ def archive_to_leanings(
         "cleaned_paragraph",
         F.col("side_probability").alias("exemplar_probability"),
     )
-    return write_table(leanings, f"{output}/leanings")
+    return write_table(leanings, result)

@@ -1,12 +1,15 @@
 """Stage two: train and save the classifier, score the master table, and evaluate the scores."""
 
+from dataclasses import astuple
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet import schemas
+from broadsheet.files import require_apart
 from broadsheet.functions.scores import has_party_label
+from broadsheet.models.linear import LinearModel
 from broadsheet.models.logistic import fit_classifier
 from broadsheet.operators.curves import curve_points, pr_curve, roc_curve
 from broadsheet.operators.features import idf_weights
@@ -18,6 +21,8 @@ from broadsheet.sources.csv import write_csv
 from broadsheet.sources.model_table import load_model, save_model
 from broadsheet.sources.parquet import read_table, write_table
 
+_REPORTS = ("metrics", "confusion_matrix", "roc_curve", "pr_curve")
+
 
 def train_and_evaluate(
     spark: SparkSession,
@@ -28,17 +33,39 @@ def train_and_evaluate(
     penalty: float = 0.0,
 ) -> DataFrame:
     """Run the whole stage on a stored dataset. Returns the metrics that it wrote to `output`."""
-    train = read_table(spark, dataset.train, schemas.MASTER)
-    idf = idf_weights(read_table(spark, dataset.frequencies, schemas.FREQUENCIES))
-    save_model(spark, fit_classifier(train, idf, penalty), model_path)
+    reports = [f"{output}/{name}" for name in _REPORTS]
+    require_apart(spark, astuple(dataset), [model_path, predictions_path, *reports])
+    return evaluate(train_and_score(spark, dataset, model_path, predictions_path, penalty), output)
+
+
+def train_and_score(
+    spark: SparkSession,
+    dataset: DatasetPaths,
+    model_path: str,
+    predictions_path: str,
+    penalty: float = 0.0,
+) -> DataFrame:
+    """Save a new model with the dataset's stop list, and the master table's scores under it."""
+    require_apart(spark, astuple(dataset), [model_path, predictions_path])
+    reads = [
+        lambda: read_table(spark, dataset.train, schemas.MASTER),
+        lambda: read_table(spark, dataset.master, schemas.MASTER),
+        lambda: idf_weights(read_table(spark, dataset.frequencies, schemas.FREQUENCIES)),
+        lambda: read_table(spark, dataset.stop_words, schemas.STOP_WORDS),
+    ]
+    train, master, idf, stop_words = run_together(spark, reads)
+    save_model(spark, fit_classifier(train, idf, penalty), model_path, stop_words)
+    return write_table(score_master(master, load_model(spark, model_path)), predictions_path)
+
 
-    master = read_table(spark, dataset.master, schemas.MASTER)
-    paragraphs = master.select(*schemas.PARAGRAPHS.names, "side")
-    return evaluate(write_predictions(paragraphs, model_path, predictions_path), output)
+def score_master(master: DataFrame, model: LinearModel) -> DataFrame:
+    """Score the stored vectors of a master table, without tokenizing or hashing its text again."""
+    return model.score_vectors(master.select(*schemas.PARAGRAPHS.names, "side", "features"))
 
 
 def write_predictions(paragraphs: DataFrame, model_path: str, predictions_path: str) -> DataFrame:
     """Score paragraphs with a stored model, refitting nothing. Returns the stored predictions."""
+    require_apart(paragraphs.sparkSession, [model_path], [predictions_path])
     model = load_model(paragraphs.sparkSession, model_path)
     return write_table(model.score(paragraphs), predictions_path)
 

@@ -1,15 +1,19 @@
 """Properties of the physical plans on which speed at scale depends."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
-from broadsheet.operators.features import document_frequencies
+from broadsheet.operators.curves import curve_points
+from broadsheet.operators.features import document_frequencies, idf_weights
 from broadsheet.operators.votes import confident
+from broadsheet.plans.dataset import DatasetPaths, build_dataset
+from broadsheet.plans.training import score_master
 from broadsheet.queries import archive, cleaning, leanings, vocabulary, votes
 from broadsheet.queries.tables import Tables
 from broadsheet.sources.model_table import load_model
-from tests.support import physical_plan, sample_folder, settings
+from tests.support import assert_same_rows, physical_plan, sample_folder, settings
 
 
 @pytest.fixture
@@ -62,3 +66,24 @@ def test_top_lists_are_cut_before_they_are_shuffled(spark, folder):
     assert "TakeOrderedAndProject" in physical_plan(votes.top_paragraphs(spark, folder))
     per_series = physical_plan(vocabulary.explain_series_scores(spark, folder))
     assert re.search(r"WindowGroupLimit .*Partial", per_series)
+
+
+def test_the_master_is_scored_from_its_stored_vectors(spark, odd_folder, tmp_path):
+    tables, dataset = Tables(spark, odd_folder), DatasetPaths.under(str(tmp_path))
+    master = build_dataset(spark, tables.archive(), dataset, tables.cleaning())
+    idf = idf_weights(spark.read.parquet(dataset.frequencies))
+    model = replace(load_model(spark, tables.path("saved_model")), idf=idf)
+    scored = score_master(master, model)
+    assert not re.search("regexp|words", physical_plan(scored))
+    assert_same_rows(scored, model.score(master).select(scored.columns).collect())
+
+
+def test_curve_points_are_computed_once(spark, folder):
+    plan = physical_plan(curve_points(Tables(spark, folder).predictions()))
+    assert "Window" not in plan and "FileScan" not in plan
+
+
+def test_ranked_rows_are_not_shuffled_again_once_they_are_sorted(spark, folder):
+    plan = physical_plan(leanings.rank_in_series(spark, folder))
+    path_of_the_rows = plan[: plan.index("Scan ExistingRDD")]
+    assert shuffles(path_of_the_rows) == 0 and "Window" not in path_of_the_rows

@@ -1,25 +1,27 @@
 """An interval for accuracy that allows for the paragraphs of one publication being alike."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.scores import has_party_label, is_correct
+from broadsheet.operators.joins import lookup_join
 from broadsheet.operators.ranking import number_rows
 from broadsheet.scratch import checkpoint
 
+_SERIES_PER_RANGE = 1024
+
 
 def accuracy_interval(
-    predictions: DataFrame,
-    level: float = 0.95,
-    resamples: int = 2000,
-    max_blocks: int = 4096,
-    seed: int = 0,
+    predictions: DataFrame, level: float = 0.95, resamples: int = 2000, seed: int = 0
 ) -> DataFrame:
     """The accuracy on party-labelled rows, with bounds from resampling whole series.
 
-    Beyond `max_blocks` series, all series are first dealt at random into that many blocks, and the
-    blocks are resampled. Sums of independent series are independent too, so this estimates the same
-    interval at a cost that no longer grows. Draws come from hashes, so the result is repeatable.
+    Each resample draws as many series as there are, with replacement. The draws are seeded, so the
+    result is repeatable.
     """
     series = checkpoint(
         predictions.where(has_party_label())
@@ -28,9 +30,8 @@ def accuracy_interval(
         .agg(F.count("*").alias("n"), F.count_if(is_correct()).alias("n_correct"))
     )
     accuracy = (F.sum("n_correct") / F.sum("n")).alias("accuracy")
-    resampled = _draw_blocks(_blocks(series, max_blocks, seed), resamples, seed)
+    accuracies = _draw_series(series, resamples, seed).groupBy("resample").agg(accuracy)
     tail = (1 - level) / 2
-    accuracies = resampled.groupBy("resample").agg(accuracy)
     bounds = accuracies.agg(F.percentile("accuracy", [tail, 1 - tail]))
     return (
         series.agg(F.count("*").alias("n_series"), accuracy)
@@ -40,23 +41,38 @@ def accuracy_interval(
     )
 
 
-def _blocks(series: DataFrame, max_blocks: int, seed: int) -> DataFrame:
-    """At most `max_blocks` rows that hold the counts of all series, numbered by `block_no`."""
-    block = F.xxhash64(F.lit(seed), "series")
-    if series.count() > max_blocks:
-        block = F.pmod(block, F.lit(max_blocks))
-    blocks = series.groupBy(block.alias("block")).agg(
-        F.sum("n").alias("n"), F.sum("n_correct").alias("n_correct")
+def _draw_series(series: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """One row for each draw of each `resample`, with the counts of the series that it drew.
+
+    The draws are allotted to ranges of series and then made within each range. That is the same
+    distribution as drawing among all, but no single draw is shuffled.
+    """
+    ranges = (
+        number_rows(series, [F.asc("series")])
+        .groupBy(F.floor((F.col("place") - 1) / _SERIES_PER_RANGE).alias("range"))
+        .agg(F.sort_array(F.collect_list(F.struct("n", "n_correct"))).alias("members"))
+    )
+    allotted = _allot_draws(series.sparkSession, series.count(), resamples, seed)
+    choice = F.pmod(F.xxhash64(F.lit(seed), "resample", "range", "draw"), F.size("members"))
+    return (
+        lookup_join(allotted, checkpoint(ranges), ["range"])
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), "n_draws")))
+        .select("resample", F.get("members", choice.cast("int")).alias("drawn"))
+        .select("resample", "drawn.*")
     )
-    return checkpoint(number_rows(blocks, [F.asc("block")], "block_no"))
 
 
-def _draw_blocks(blocks: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """For each `resample`, as many blocks as there are, drawn with replacement."""
-    n_blocks = blocks.count()
-    size = F.lit(max(n_blocks, 1))
-    draws = blocks.sparkSession.range(resamples * n_blocks).select(
-        F.floor(F.col("id") / size).alias("resample"),
-        (F.pmod(F.xxhash64(F.lit(seed), "id"), size) + 1).alias("block_no"),
-    )
-    return draws.join(F.broadcast(blocks), "block_no")
+def _allot_draws(spark: SparkSession, n_series: int, resamples: int, seed: int) -> DataFrame:
+    """How many of each resample's draws fall in each range, if any."""
+
+    def allot(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares = np.diff(np.arange(0, n_series, _SERIES_PER_RANGE), append=n_series) / n_series
+        for batch in batches:
+            for resample in batch["id"].to_pylist():
+                draws = np.random.default_rng([seed, resample]).multinomial(n_series, shares)
+                hit = np.flatnonzero(draws)
+                columns = [np.full_like(hit, resample), hit, draws[hit]]
+                yield pa.record_batch(columns, names=["resample", "range", "n_draws"])
+
+    numbers = spark.range(resamples if n_series else 0)
+    return numbers.mapInArrow(allot, "resample long, range long, n_draws long")

@@ -66,10 +66,8 @@ def test_frequent_words_are_all_found_and_rare_ones_never(corpus):
         assert all(true[word] >= 100 and abs(true[word] - n) < 50 for word, n in estimates.items())
 
 
-@pytest.mark.parametrize(
-    ("n_series", "max_blocks"), [(1, 4096), (4, 4096), (60, 4096), (3000, 512)]
-)
-def test_the_accuracy_interval_agrees_with_brute_force_resampling(spark, n_series, max_blocks):
+@pytest.mark.parametrize("n_series", [1, 4, 60, 3000, 20_000])
+def test_the_accuracy_interval_agrees_with_brute_force_resampling(spark, n_series):
     random = np.random.default_rng(3)
     sizes = random.integers(1, 12, n_series)
     sizes[0] = sizes.sum() // 20 + 1
@@ -83,12 +81,12 @@ def test_the_accuracy_interval_agrees_with_brute_force_resampling(spark, n_serie
     schema = "series string, issue_label double, prediction double"
     predictions = table(spark, schema, rows + ignored)
 
-    result = accuracy_interval(predictions, max_blocks=max_blocks).first()
+    result = accuracy_interval(predictions).first()
 
-    draws = random.integers(n_series, size=(5000, n_series))
-    resampled = right[draws].sum(axis=1) / sizes[draws].sum(axis=1)
+    draws = (random.integers(n_series, size=n_series) for _ in range(5000))
+    resampled = [right[drawn].sum() / sizes[drawn].sum() for drawn in draws]
     lowest, low, high, highest = np.percentile(resampled, [1, 4.5, 95.5, 99], method="nearest")
     assert (result.n_series, result.accuracy) == (n_series, right.sum() / sizes.sum())
     assert lowest <= result.lower_bound <= low
     assert high <= result.upper_bound <= highest
-    assert accuracy_interval(predictions.repartition(3), max_blocks=max_blocks).first() == result
+    assert accuracy_interval(predictions.repartition(3)).first() == result

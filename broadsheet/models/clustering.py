@@ -5,6 +5,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.errors import TrainingError
 from broadsheet.functions.vectors import sparse_layout, vector_indices, vector_values
 from broadsheet.models.packing import store_vectors, task_count
 from broadsheet.operators.features import vector_entries
@@ -13,12 +14,13 @@ from broadsheet.scratch import checkpoint
 
 
 def cluster_series(
-    counted: DataFrame, frequencies: DataFrame, k: int = 8, max_iterations: int = 30, seed: int = 0
+    counted: DataFrame, frequencies: DataFrame, k: int = 8, max_iterations: int = 500, seed: int = 0
 ) -> DataFrame:
     """Cluster the series' TF-IDF vectors, scaled to length 1, by k-means.
 
     Returns each series' `cluster_no` and its `distance` from the mean of that cluster's members.
-    A series whose vector is all zero has no direction and is left out.
+    A series whose vector is all zero has no direction and is left out. Raises TrainingError if the
+    centres still move after `max_iterations`.
     """
     vectors = _unit_vectors(counted, frequencies)
     # MLlib fails unless it draws k distinct centres, so equal vectors become one weighted row.
@@ -39,12 +41,14 @@ def cluster_series(
     estimator = KMeans(
         k=k,
         initMode="random",
-        maxIter=max_iterations,
+        maxIter=max_iterations + 1,
         seed=seed,
         weightCol="copies",
         predictionCol="cluster_no",
     )
     model = estimator.fit(distinct.coalesce(task_count(n_entries)))
+    if model.summary.numIter > max_iterations:
+        raise TrainingError(f"The clusters did not settle in {max_iterations} iterations.")
     return _with_distance(checkpoint(model.transform(vectors)))
 
 
@@ -72,7 +76,7 @@ def _unit_vectors(counted: DataFrame, frequencies: DataFrame) -> DataFrame:
     )
     values = F.transform("entries.weight", lambda weight: weight / F.col("length"))
     layout = sparse_layout(len(buckets), F.col("entries.position"), values)
-    return store_vectors(per_series, "series", layout)
+    return store_vectors(per_series, ["series"], layout)
 
 
 def _with_distance(members: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ The rows are stored first, so that a lost executor rereads them instead of clean
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,8 +37,8 @@ class PackedFeatures:
         return weights
 
 
-def pack_features(vectorized: DataFrame) -> PackedFeatures:
-    """Store each row's `issue_label` with its `features` over the buckets that are in use."""
+def pack_features(vectorized: DataFrame, keep: Sequence[str] = ("issue_label",)) -> PackedFeatures:
+    """Store the columns to `keep` with each row's `features` over the buckets that are in use."""
     features = F.col("features")
     entries = vectorized.select(F.explode(vector_indices(features)).alias("bucket"))
     usage = entries.groupBy("bucket").count().toArrow()
@@ -55,16 +56,16 @@ def pack_features(vectorized: DataFrame) -> PackedFeatures:
         lambda scaled, weight: F.rint(F.try_divide(scaled, weight)).cast("int"),
     )
     nonzero = sparse_layout(len(buckets), F.array_compact(positions), F.array_remove(weights, 0.0))
-    stored = store_vectors(rows, "issue_label", nonzero)
+    stored = store_vectors(rows, keep, nonzero)
     return PackedFeatures(stored, buckets, task_count(usage["count"].to_numpy().sum()))
 
 
-def store_vectors(rows: DataFrame, keep: str, layout: Column) -> DataFrame:
-    """Write one column and a sparse layout to scratch; the layout comes back as `features`."""
+def store_vectors(rows: DataFrame, keep: Sequence[str], layout: Column) -> DataFrame:
+    """Write some columns and a sparse layout to scratch; the layout comes back as `features`."""
     spark = rows.sparkSession
     path = scratch_path(spark, "vectors")
-    rows.select(keep, layout.alias("features")).write.parquet(path)
-    schema = T.StructType([rows.schema[keep], T.StructField("features", VectorUDT())])
+    rows.select(*keep, layout.alias("features")).write.parquet(path)
+    schema = T.StructType([*rows.select(*keep).schema, T.StructField("features", VectorUDT())])
     return spark.read.schema(schema).parquet(path)
 
 

@@ -1,89 +1,73 @@
 """The subjects of the cleaned paragraphs, and how much each party writes about them."""
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.ordering import best_first
 from broadsheet.functions.vectors import vector_sum
 from broadsheet.labels import DEMOCRATIC, REPUBLICAN
-from broadsheet.operators.features import with_words
+from broadsheet.models.packing import PackedFeatures, pack_features
+from broadsheet.operators.features import (
+    count_terms,
+    document_frequencies,
+    idf_weights,
+    with_features,
+)
 from broadsheet.operators.summaries import summary_rows
-from broadsheet.scratch import checkpoint
+from broadsheet.operators.vocabulary import bucket_contents
+from broadsheet.scratch import materialize
 
 TOPICS_SCHEMA = (
     "topic_no int, top_words string, overall_share double, democratic_share double,"
     " republican_share double, share_gap double"
 )
 
-# A word in more paragraphs than this belongs to no subject.
-_MAX_PARAGRAPH_SHARE = 0.05
-_MIN_PARAGRAPHS = 2
-# Online LDA learns from mini-batches: twenty tenths make two passes, small corpora get more.
-_ITERATIONS = 20
-_BATCH_SHARE = 0.1
-_MIN_BATCH_SIZE = 2000
+# A word counts in full from this IDF on, which is one paragraph in 150. Commoner ones count less.
+_FULL_WEIGHT_IDF = 5.0
+_LEAST_WEIGHT = 0.01
 
 
 def party_topics(
-    paragraphs: DataFrame,
-    k: int = 12,
-    words_per_topic: int = 10,
-    vocabulary_size: int = 1 << 14,
-    seed: int = 0,
+    paragraphs: DataFrame, k: int = 12, words_per_topic: int = 10, passes: int = 20, seed: int = 0
 ) -> DataFrame:
     """Learn `k` topics by latent Dirichlet allocation, without looking at the labels.
 
-    Returns each topic's likeliest words and its share of all text and of each party's text. Each
-    share column sums to 1, and `share_gap` is democratic minus republican. Paragraphs that have no
-    word in common give no topics.
+    Every word counts, in its hash bucket, so the model has a fixed largest size. Each of the
+    `passes` runs over the whole corpus, whatever its size.
+
+    Returns each topic's likeliest words and its share of all words and of each party's words. Each
+    share column sums to 1, and `share_gap` is democratic minus republican. Paragraphs without any
+    word give no topics.
     """
-    tokenized = checkpoint(with_words(paragraphs).select("issue_label", "words"))
-    n_paragraphs = tokenized.count()
-    vocabulary = _vocabulary(tokenized, n_paragraphs, vocabulary_size)
-    if not vocabulary:
+    counted = materialize(count_terms(paragraphs, "issue_label", "cleaned_paragraph"), "counted")
+    rarity = idf_weights(document_frequencies(counted)) / _FULL_WEIGHT_IDF
+    worded = counted.withColumn("n_words", vector_sum(F.col("term_counts"))).where("n_words > 0")
+    if worded.isEmpty():
         return paragraphs.sparkSession.createDataFrame([], TOPICS_SCHEMA)
 
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    documents = checkpoint(vectorizer.transform(tokenized).drop("words"))
-    model = LDA(
-        k=k,
-        maxIter=_ITERATIONS,
-        subsamplingRate=min(max(_BATCH_SHARE, _MIN_BATCH_SIZE / n_paragraphs), 1.0),
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(documents)
-    top_words = {
-        topic.topic: " ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in model.describeTopics(words_per_topic).collect()
-    }
-    return _topic_shares(model, documents, top_words)
-
+    weighted = with_features(worded, (rarity**2).clip(_LEAST_WEIGHT, 1))
+    packed = pack_features(weighted, keep=["issue_label", "n_words"])
+    estimator = LDA(k=k, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
+    model = estimator.fit(packed.rows)
+    return _topic_shares(model, packed.rows, _top_words(model, packed, counted, words_per_topic))
 
-def _vocabulary(tokenized: DataFrame, n_paragraphs: int, size: int) -> list[str]:
-    """The most widespread words that can mark a subject.
 
-    CountVectorizer orders tied words differently on each run, and the topics would change with it.
-    """
-    most = max(_MAX_PARAGRAPH_SHARE * n_paragraphs, 10 * _MIN_PARAGRAPHS)
-    words = (
-        tokenized.select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count").between(_MIN_PARAGRAPHS, most))
-        .orderBy(*best_first("count", "word"))
-    )
-    return [row.word for row in words.take(size)]
+def _top_words(
+    model: LDAModel, packed: PackedFeatures, paragraphs: DataFrame, count: int
+) -> dict[int, str]:
+    """Each topic's likeliest buckets, named by the most frequent word of each."""
+    described = model.describeTopics(count).collect()
+    buckets = {topic.topic: packed.buckets[topic.termIndices].tolist() for topic in described}
+    named = bucket_contents(paragraphs).where(F.col("bucket").isin(sum(buckets.values(), [])))
+    names = dict(named.select("bucket", "top_word").collect())
+    return {topic: " ".join(map(names.get, own)) for topic, own in buckets.items()}
 
 
 def _topic_shares(model: LDAModel, documents: DataFrame, top_words: dict[int, str]) -> DataFrame:
-    """Average the topic mixtures of all paragraphs, each weighted by its number of known words."""
+    """Average the topic mixtures of all paragraphs, each weighted by its number of words."""
     mixtures = model.transform(documents).select(
-        "issue_label",
-        vector_sum(F.col("features")).alias("n_words"),
-        vector_to_array("topicDistribution").alias("mixture"),
+        "issue_label", "n_words", vector_to_array("topicDistribution").alias("mixture")
     )
 
     def share(topic: int, rows: Column) -> Column:

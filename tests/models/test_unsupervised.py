@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from broadsheet.errors import TrainingError
 from broadsheet.models.clustering import cluster_series
 from broadsheet.models.topics import party_topics
 from broadsheet.operators.features import count_terms, document_frequencies
@@ -57,3 +58,22 @@ def test_topics_recover_planted_subjects_and_who_writes_about_them(spark):
     assert {word[:4] for word in rail.top_words.split()} == {"rail"}
     assert (farm.democratic_share, farm.republican_share) == pytest.approx((0.8, 0.3), abs=0.05)
     assert farm.overall_share + rail.overall_share == pytest.approx(1)
+
+
+def test_a_subject_in_the_rarest_words_of_a_large_vocabulary_is_found(spark):
+    random = np.random.default_rng(8)
+
+    def subject(label, name, n_words, uses):
+        words = random.permutation(np.repeat(np.arange(n_words), uses)).reshape(-1, 200)
+        return [(label, " ".join(f"{name}{n}" for n in paragraph)) for paragraph in words]
+
+    rows = subject(0.0, "farm", 17_000, uses=14) + subject(1.0, "rail", 2000, uses=13)
+    paragraphs = table(spark, "issue_label double, cleaned_paragraph string", rows)
+    rail = party_topics(paragraphs, k=4).orderBy("share_gap").first()
+    assert sum(word.startswith("rail") for word in rail.top_words.split()) >= 5
+    assert rail.republican_share > 0.9 and rail.democratic_share < 0.3
+
+
+def test_clusters_that_have_not_settled_are_an_error(counted):
+    with pytest.raises(TrainingError, match="did not settle"):
+        cluster_series(counted, document_frequencies(counted), max_iterations=1)

@@ -19,6 +19,9 @@ DENSITY_POINTS = 200
 _TAYLOR_DEGREE = 24
 # Beyond this many bandwidths the kernel is zero in double precision.
 _KERNEL_REACH = 40
+# The squares of values below this may underflow, so they are magnified by a power of two.
+_TINY = 1e-100
+_MAGNIFICATION = 2.0**600
 # The rank of an estimated quantile is off by at most the number of values over this.
 _QUANTILE_ACCURACY = 1000
 
@@ -99,11 +102,13 @@ def density(
 def _cell_moments(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """One row per occupied cell of each group, with the summed Taylor terms of its values."""
     value, low, bandwidth, offset = map(F.col, ["value", "low", "bandwidth", "offset"])
+    magnified = F.stddev_samp(value * _MAGNIFICATION) / _MAGNIFICATION
+    deviation = F.when(F.max(F.abs(value)) < _TINY, magnified).otherwise(F.stddev_samp(value))
     figures = {
         "low": F.min(value),
         "high": F.max(value),
         "n": F.count("*"),
-        "bandwidth": F.stddev_samp(value) * F.pow(F.count("*"), -1 / 5),
+        "bandwidth": F.greatest(deviation * F.pow(F.count("*"), -1 / 5), F.lit(math.ulp(0.0))),
     }
     # Multiplying halves keeps the expressions shallow. Spark takes seconds to plan a long chain.
     powers = [F.lit(1.0), offset]
@@ -115,7 +120,7 @@ def _cell_moments(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     ]
     return (
         _values_with(rows, by, column, **figures)
-        .where((F.col("high") > low) & (bandwidth > 0))
+        .where(F.col("high") > low)
         .withColumn("centre", low + (F.floor((value - low) / bandwidth) + 0.5) * bandwidth)
         .withColumn("offset", (value - F.col("centre")) / bandwidth)
         .withColumn("kernel", F.exp(-offset * offset / 2))

@@ -70,3 +70,12 @@ def test_the_guides_themselves_lie_between_the_bands(spark):
     rows = table(spark, "democrat_probability double", [(0.39,), (0.4,), (0.7,), (0.7,), (None,)])
     expected = [("democratic", 0, 0.0), ("republican", 1, 0.25), ("between", 3, 0.75)]
     assert_same_rows(distributions.probability_bands(rows), expected)
+
+
+def test_tiny_values_have_the_density_of_their_magnified_selves(spark):
+    def curve(scale):
+        values = [(value * scale,) for value in (0.0, 1e-20, 3.0)]
+        rows = distributions.density(table(spark, "democrat_probability double", values))
+        return [row.density * scale for row in rows.orderBy("point_no").collect()]
+
+    assert curve(1e-180) == pytest.approx(curve(0.1), rel=1e-9)

@@ -1,5 +1,8 @@
 """Platt scaling: a slope and an intercept that turn overconfident margins into probabilities."""
 
+import math
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +12,11 @@ from broadsheet.functions.scores import has_party_label, log_loss, softmax
 from broadsheet.labels import PARTIES, REPUBLICAN
 
 _MAX_PASSES = 200
-_STEP_TOLERANCE = 1e-6
+_NEGLIGIBLE_GAIN = 1e-14
 # A mean loss that rises by less than this has only been summed in another order.
 _LOSS_NOISE = 1e-10
+# Margins this many times larger than nine in ten of the others are outliers.
+_OUTLIER_FACTOR = 10
 
 
 def fit_calibration(predictions: DataFrame) -> DataFrame:
@@ -22,9 +27,7 @@ def fit_calibration(predictions: DataFrame) -> DataFrame:
     """
     margin, label = F.col("margin"), F.col("issue_label")
     rows = predictions.where(has_party_label() & margin.isNotNull()).select(margin, label)
-    overlap, reach = rows.agg(_parties_overlap(), F.max(F.abs(margin))).first()
-    optimum = _minimize(rows, reach) if overlap else [None, None]
-    slope, intercept = (F.lit(value).cast("double") for value in optimum)
+    slope, intercept = (F.lit(value).cast("double") for value in _optimum(rows))
     return rows.agg(
         F.count("*").alias("n"),
         slope.alias("slope"),
@@ -33,33 +36,55 @@ def fit_calibration(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _parties_overlap() -> Column:
-    one, other = (F.when(F.col("issue_label") == party, F.col("margin")) for party in PARTIES)
-    return (F.max(one) > F.min(other)) & (F.max(other) > F.min(one))
+def _optimum(rows: DataFrame) -> tuple[float | None, float | None]:
+    """Fit on clipped margins, and finish on the true ones if there are outliers.
 
+    From a slope of zero, the curvature of one huge margin would hide all other rows. MLlib's solver
+    works in standard deviations, so it stops far from the optimum for the same reason.
+    """
+    margin = F.col("margin")
+    one, other = (F.when(F.col("issue_label") == party, margin) for party in PARTIES)
+    overlap, slope_is_positive, reach, usual = rows.agg(
+        (F.max(one) > F.min(other)) & (F.max(other) > F.min(one)),
+        F.avg(other) > F.avg(one),
+        F.max(F.abs(margin)),
+        F.percentile_approx(F.nullifzero(F.abs(margin)), 0.9, 1000),
+    ).first()
+    if not overlap:
+        return None, None
+    unit = min(reach, _OUTLIER_FACTOR * usual)
+    point = _minimize(rows, F.greatest(F.least(margin, F.lit(unit)), F.lit(-unit)) / unit)
+    if unit < reach and (point[0] > 0) == slope_is_positive:
+        point = _minimize(rows, margin / unit, first_step=point)
+    elif unit < reach:
+        # The outliers reverse the slope, so the optimum lies on their scale.
+        unit, point = reach, _minimize(rows, margin / reach)
+    return point[0] / unit, point[1]
 
-def _minimize(rows: DataFrame, reach: float) -> list[float]:
-    """Damped Newton steps, each one aggregation. `reach` is the size of the largest margin.
 
-    MLlib's solver works in standard deviations, so a few huge margins stop it far from the optimum.
-    """
-    point, step, least_loss = np.zeros(2), np.zeros(2), np.inf
+def _minimize(
+    rows: DataFrame, margin: Column, first_step: Sequence[float] = (0.0, 0.0)
+) -> list[float]:
+    """Damped Newton steps from slope and intercept zero, each one aggregation."""
+    point, step, least_loss = np.zeros(2), np.array(first_step), math.log(2)
     for _ in range(_MAX_PASSES):
-        loss, gradient, hessian = _loss_and_derivatives(rows, *(point + step).tolist())
-        if loss > least_loss + _LOSS_NOISE:
+        loss, gradient, hessian = _loss_and_derivatives(rows, margin, *(point + step).tolist())
+        if not loss <= least_loss + _LOSS_NOISE:
             step /= 2
             continue
+        if not np.isfinite([gradient, *hessian]).all():
+            raise TrainingError("The margins span too many orders of magnitude to be calibrated.")
         point, least_loss = point + step, loss
         step = -np.linalg.solve(hessian, gradient)
-        if np.all(np.abs(step) <= _STEP_TOLERANCE * (np.abs(point) + [1 / reach, 1])):
+        if -step @ gradient <= _NEGLIGIBLE_GAIN:
             return (point + step).tolist()
     raise TrainingError(f"The calibration did not converge in {_MAX_PASSES} passes.")
 
 
 def _loss_and_derivatives(
-    rows: DataFrame, slope: float, intercept: float
+    rows: DataFrame, margin: Column, slope: float, intercept: float
 ) -> tuple[float, list[float], list[list[float]]]:
-    margin, label = F.col("margin"), F.col("issue_label")
+    label = F.col("issue_label")
     log_odds = slope * margin + intercept
     democratic, republican = softmax([F.lit(0.0), log_odds])
     error = F.when(label == REPUBLICAN, -democratic).otherwise(republican)

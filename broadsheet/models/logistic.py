@@ -15,7 +15,6 @@ from broadsheet.models.packing import PackedFeatures, pack_features
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
 
-_PENALIZED_MAX_ITERATIONS = 1000
 _BALLAST_VALUE = 1e9
 
 
@@ -56,10 +55,13 @@ def _fit_softmax(packed: PackedFeatures, idf: np.ndarray, labels: tuple[float, .
     return _linear_model(fitted, packed, idf, labels)
 
 
-def fit_penalized(packed: PackedFeatures, idf: np.ndarray, penalty: float) -> LinearModel:
+def fit_penalized(
+    packed: PackedFeatures, idf: np.ndarray, penalty: float, max_iterations: int = 1000
+) -> LinearModel:
     """Minimize the mean log loss of party-labelled rows plus `penalty` / 2 * Σ weight².
 
-    The features are not standardized and the intercept is not penalized.
+    The features are not standardized and the intercept is not penalized. Raises TrainingError if
+    the solver needs more than `max_iterations`.
     """
     estimator = LogisticRegression(
         family="binomial",
@@ -67,11 +69,14 @@ def fit_penalized(packed: PackedFeatures, idf: np.ndarray, penalty: float) -> Li
         weightCol="row_weight",
         regParam=penalty,
         standardization=False,
-        maxIter=_PENALIZED_MAX_ITERATIONS,
+        maxIter=max_iterations + 1,
         tol=TOLERANCE,
     )
     rows = packed.rows.withColumn("row_weight", F.lit(1.0)).unionByName(_ballast(packed, penalty))
-    return _linear_model(estimator.fit(rows.coalesce(packed.tasks)), packed, idf, PARTIES)
+    fitted = estimator.fit(rows.coalesce(packed.tasks))
+    if fitted.summary.totalIterations > max_iterations:
+        raise TrainingError(f"Penalty {penalty} did not converge in {max_iterations} iterations.")
+    return _linear_model(fitted, packed, idf, PARTIES)
 
 
 def _ballast(packed: PackedFeatures, penalty: float) -> DataFrame:

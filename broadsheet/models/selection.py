@@ -16,7 +16,7 @@ from broadsheet.models.logistic import fit_classifier, fit_penalized, rows_per_l
 from broadsheet.models.packing import PackedFeatures, pack_features
 from broadsheet.operators.features import document_frequencies, idf_weights, with_features
 from broadsheet.operators.metrics import evaluation_report
-from broadsheet.operators.splits import Split
+from broadsheet.operators.splits import TEST, TRAIN, Split, select_side, with_side
 from broadsheet.operators.summaries import summary_rows, total
 from broadsheet.scratch import checkpoint
 from broadsheet.session import run_together
@@ -110,6 +110,34 @@ def tune_penalty(
     )
 
 
+def compare_penalized(counted: DataFrame, idf: np.ndarray, split: Split = Split()) -> DataFrame:
+    """The held-out metrics of the plain classifier and of one with the tuned penalty.
+
+    Both are fitted on the whole train set. Without a chosen penalty, that row's figures are null.
+    Raises TrainingError if the train set lacks a party.
+    """
+    sided = with_side(counted.where(has_party_label()), split)
+    train, test = with_features(select_side(sided, TRAIN), idf), select_side(sided, TEST)
+
+    def report(name: str, penalty: float | None) -> DataFrame:
+        heading = [F.lit(name).alias("model"), F.lit(penalty).cast("double").alias("penalty")]
+        if penalty is None:
+            return test.agg(F.count("*").alias("n")).select(*heading, "n")
+        scored = fit_classifier(train, idf, penalty).score(test)
+        scored = checkpoint(scored.select("issue_label", "prediction", "margin"))
+        # The two margins of a fitted model mirror each other, so the log odds are twice one.
+        loss = scored.agg(F.avg(log_loss(2 * F.col("margin"), F.col("issue_label"))))
+        return evaluation_report(scored).select(*heading, "*", loss.scalar().alias("log_loss"))
+
+    def tuned_report() -> DataFrame:
+        chosen = tune_penalty(counted, idf, split=split).where("chosen").first()
+        return report("penalized", chosen.penalty if chosen else None)
+
+    reports = [partial(report, "unpenalized", 0.0), tuned_report]
+    plain, penalized = run_together(counted.sparkSession, reports)
+    return plain.unionByName(penalized, allowMissingColumns=True)
+
+
 def _validation_loss(
     packed: PackedFeatures, idf: np.ndarray, validation: DataFrame, penalty: float
 ) -> float:

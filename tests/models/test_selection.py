@@ -6,9 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from broadsheet.errors import TrainingError
 from broadsheet.functions.scores import has_party_label
 from broadsheet.models import selection
 from broadsheet.models.calibration import fit_calibration
+from broadsheet.models.logistic import fit_penalized
+from broadsheet.models.packing import pack_features
+from broadsheet.operators.features import with_features
 from broadsheet.operators.splits import Split
 from tests.models import brute_force
 from tests.support import table
@@ -80,11 +84,12 @@ def test_calibration_reaches_the_exact_optimum(spark):
     assert list(fit_calibration(rows).first()) == pytest.approx(expected, abs=1e-5)
 
 
-def test_huge_margins_on_the_right_side_do_not_move_the_calibration(spark):
+@pytest.mark.parametrize("outliers", [[(1e8, 1.0), (-1e8, 0.0)], [(1e300, 1.0)]])
+def test_huge_margins_on_the_right_side_do_not_move_the_calibration(spark, outliers):
     random = np.random.default_rng(9)
     margins = random.normal(0, 1, 500)
     labels = (random.logistic(0.9 * margins - 0.3) > 0).astype(float)
-    rows = [*zip(margins, labels), (1e8, 1.0), (-1e8, 0.0)]
+    rows = [*zip(margins, labels), *outliers]
     fitted = fit_calibration(table(spark, "margin double, issue_label double", rows)).first()
     (slope,), intercept = brute_force.newton(margins[:, None], labels, penalty=0.0)
     assert (fitted.slope, fitted.intercept) == pytest.approx((slope, intercept), abs=1e-5)
@@ -102,3 +107,36 @@ def test_huge_margins_on_the_right_side_do_not_move_the_calibration(spark):
 def test_calibration_without_a_finite_optimum_is_null(spark, rows):
     result = fit_calibration(table(spark, "margin double, issue_label double", rows))
     assert result.collect() == [(len(rows), None, None, None)]
+
+
+def test_a_huge_margin_on_the_wrong_side_flattens_the_calibration(spark):
+    rows = [(1.0, 1.0)] * 30 + [(-1.0, 0.0)] * 9 + [(2.0, 0.0), (1e300, 0.0)]
+    fitted = fit_calibration(table(spark, "margin double, issue_label double", rows)).first()
+    loss = -(30 * np.log(0.75) + 10 * np.log(0.25)) / 41
+    assert list(fitted) == pytest.approx([41, 0, np.log(3), loss], abs=1e-6)
+
+
+def test_a_penalized_fit_that_has_not_converged_is_an_error(counted, idf):
+    packed = pack_features(with_features(counted.where(has_party_label()), idf))
+    with pytest.raises(TrainingError, match="did not converge"):
+        fit_penalized(packed, idf, 0.01, max_iterations=2)
+
+
+def test_the_tuned_model_is_judged_on_the_test_side(counted, idf):
+    reports = {row.model: row for row in selection.compare_penalized(counted, idf).collect()}
+    parties, buckets = counted.where(has_party_label()), brute_force.used_buckets(counted)
+    train, test = (parties.where(F.col("side") == side).collect() for side in ("train", "test"))
+    tuned = reports["penalized"]
+    weights, intercept = brute_force.newton(
+        brute_force.dense_features(train, idf, buckets), brute_force.labels_of(train), tuned.penalty
+    )
+    log_odds = brute_force.dense_features(test, idf, buckets) @ weights + intercept
+    loss = brute_force.mean_log_loss(log_odds, brute_force.labels_of(test))
+    assert (tuned.n, tuned.log_loss) == (len(test), pytest.approx(loss, rel=1e-3))
+    assert reports["unpenalized"].penalty == 0 and reports["unpenalized"].log_loss > tuned.log_loss
+
+
+def test_without_validation_rows_only_the_plain_model_is_judged(counted, idf):
+    rows = counted.where(~FRACTION().between(0.6, 0.8))
+    tuned, plain = selection.compare_penalized(rows, idf).orderBy("model").collect()
+    assert tuned == ("penalized", None, plain.n, *[None] * 7) and None not in plain

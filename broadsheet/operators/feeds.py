@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from broadsheet import schemas
 from broadsheet.functions.dates import parse_day
+from broadsheet.operators.joins import lookup_join
 
 PUT = "put"
 WITHDRAW = "withdraw"
@@ -38,6 +39,7 @@ class Feed:
     def newer(self, messages: DataFrame, applied: DataFrame) -> DataFrame:
         """The deciding messages that are later than the one `applied` to their key, if any."""
         stamps = applied.select(*self.keys, self.stamp().alias("applied"))
+        stamps = lookup_join(stamps, messages.select(*self.keys).distinct(), self.keys, "semi")
         return (
             self.latest(messages)
             .join(stamps, list(self.keys), "left")

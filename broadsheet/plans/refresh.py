@@ -1,25 +1,29 @@
 """Keeping derived tables up to date by cleaning only the issues that have changed."""
 
-from dataclasses import asdict
+import zlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet import schemas
-from broadsheet.errors import ConfigurationError
-from broadsheet.files import claim_folder
+from broadsheet.files import claim_folder, require_apart
 from broadsheet.operators.catalog import label_catalog
 from broadsheet.operators.features import count_terms, document_frequencies, idf_table
 from broadsheet.operators.feeds import CATALOG_EDITS, DELIVERIES, puts
-from broadsheet.operators.joins import lookup_join
-from broadsheet.operators.paragraphs import Cleaning, clean_paragraphs
+from broadsheet.operators.leanings import series_leaning
+from broadsheet.operators.paragraphs import Cleaning, clean_paragraphs, select_year
 from broadsheet.operators.summaries import total
+from broadsheet.operators.votes import issue_votes, with_winner
 from broadsheet.scratch import checkpoint
 from broadsheet.session import run_together, shuffle_partitions
 from broadsheet.sources.fed_table import FedTable
 from broadsheet.sources.inputs import RawArchive
 from broadsheet.sources.keyed_table import KeyedTable
-from broadsheet.sources.parquet import read_table, write_table
+from broadsheet.sources.model_table import load_model
+from broadsheet.sources.parquet import read_table, rows_with_keys, write_table
+
+SCORES_FOLDER = "scores"
 
 _ISSUE_KEY = DELIVERIES.keys
 
@@ -31,8 +35,8 @@ class ArchiveStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, cleaning: Cleaning) -> None:
-        claim_folder(spark, folder, asdict(cleaning))
         self._spark = spark
+        self._folder = folder
         self._cleaning = cleaning
         self.issues = FedTable(spark, f"{folder}/issues", DELIVERIES)
         self.catalog = FedTable(spark, f"{folder}/catalog", CATALOG_EDITS)
@@ -40,6 +44,8 @@ class ArchiveStore:
 
     def create(self, archive: RawArchive) -> None:
         """Store the raw tables and their cleaned paragraphs."""
+        require_apart(self._spark, archive.paths, [self._folder])
+        claim_folder(self._spark, self._folder, self._cleaning.settings())
         issues, catalog = archive.read_issues(self._spark), archive.read_catalog(self._spark)
         paragraphs = clean_paragraphs(issues, _bare_labels(catalog), self._cleaning)
         writes = [
@@ -49,23 +55,77 @@ class ArchiveStore:
         ]
         run_together(self._spark, writes)
 
-    def update(self, deliveries: DataFrame, edits: DataFrame) -> None:
+    def update(self, deliveries: DataFrame, edits: DataFrame) -> DataFrame:
         """Apply accepted messages, and replace the paragraphs of every issue that they touch.
 
-        After a stop, call this again with the same messages. Once done, that changes nothing.
+        Returns the keys of those issues. Text is read only from the files that hold them. After a
+        stop, call this again with the same messages. Once done, that changes nothing.
         """
+        claim_folder(self._spark, self._folder, self._cleaning.settings())
         merges = [lambda: self.issues.merge(deliveries), lambda: self.catalog.merge(edits)]
         run_together(self._spark, merges)
 
-        archived = self.issues.read().select(*_ISSUE_KEY)
-        relabelled = lookup_join(archived, edits.select("series").distinct(), ["series"], "semi")
+        relabelled = self.issues.read(edits.select("series").distinct()).select(*_ISSUE_KEY)
         touched = checkpoint(relabelled.unionByName(deliveries.select(*_ISSUE_KEY)).distinct())
         self.master.upsert(self._clean_again(touched), stale_keys=touched)
+        return touched
 
     def _clean_again(self, keys: DataFrame) -> DataFrame:
-        changed = _balanced(self.issues.read(keys).select(*schemas.ISSUES.names))
-        labels = checkpoint(_bare_labels(self.catalog.read()))
-        return clean_paragraphs(changed, labels, self._cleaning)
+        reads = [
+            lambda: _balanced(self.issues.read(keys).select(*schemas.ISSUES.names), self._cleaning),
+            lambda: checkpoint(_bare_labels(self.catalog.read())),
+        ]
+        return clean_paragraphs(*run_together(self._spark, reads), self._cleaning)
+
+
+class ScoredStore:
+    """An `archive` store, with the `predictions`, `votes` and `leanings` of one stored model."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, cleaning: Cleaning, model_path: str
+    ) -> None:
+        require_apart(spark, [model_path], [folder])
+        self._spark = spark
+        self._folder = scores = f"{folder}/{SCORES_FOLDER}"
+        self._model = load_model(spark, model_path)
+        self.archive = ArchiveStore(spark, folder, cleaning)
+        self.predictions = KeyedTable(
+            spark, f"{scores}/predictions", schemas.PREDICTIONS, _ISSUE_KEY
+        )
+        self.votes = KeyedTable(spark, f"{scores}/votes", schemas.DECIDED_VOTES, ("issue",))
+        self.leanings = KeyedTable(spark, f"{scores}/leanings", schemas.LEANINGS, ("series",))
+
+    def create(self, archive: RawArchive) -> None:
+        """Store and score the whole archive."""
+        self.archive.create(archive)
+        self._claim_for_model()
+        self.predictions.replace(self._model.score(self.archive.master.read()))
+        scored = self.predictions.read()
+        writes = [
+            lambda: self.votes.replace(_decided_votes(scored)),
+            lambda: self.leanings.replace(series_leaning(scored)),
+        ]
+        run_together(self._spark, writes)
+
+    def update(self, deliveries: DataFrame, edits: DataFrame) -> None:
+        """As `ArchiveStore.update`. Only touched issues are scored and summed up again."""
+        self._claim_for_model()
+        touched = self.archive.update(deliveries, edits)
+        self.predictions.upsert(self._model.score(self.archive.master.read(touched)), touched)
+
+        def summarize_again(table: KeyedTable, summarize: Callable[[DataFrame], DataFrame]) -> None:
+            keys = touched.select(*table.keys).distinct()
+            table.upsert(summarize(self.predictions.read(keys)), stale_keys=keys)
+
+        updates = [
+            lambda: summarize_again(self.votes, _decided_votes),
+            lambda: summarize_again(self.leanings, series_leaning),
+        ]
+        run_together(self._spark, updates)
+
+    def _claim_for_model(self) -> None:
+        parameters = self._model.idf * self._model.weights, self._model.intercepts
+        claim_folder(self._spark, self._folder, [zlib.crc32(part.tobytes()) for part in parameters])
 
 
 def refresh_idf(
@@ -80,16 +140,16 @@ def refresh_idf(
 
     The paragraphs of replaced and withdrawn issues are subtracted and those of delivered issues
     added. Writes the tables `frequencies` and `idf` to `output` and returns the latter.
+    `old_issues` must be read from files, and text is read only from those with a delivered issue.
     The old frequencies stay, so a stopped refresh can simply be run again.
     """
-    new_path = f"{output.rstrip('/')}/frequencies"
-    if new_path == frequencies_path.rstrip("/"):
-        raise ConfigurationError(f"{output} holds the old frequencies; use a new folder.")
-    stored = read_table(old_issues.sparkSession, frequencies_path, schemas.FREQUENCIES)
+    spark, new_path = old_issues.sparkSession, f"{output}/frequencies"
+    require_apart(spark, [frequencies_path], [new_path, f"{output}/idf"])
+    stored = read_table(spark, frequencies_path, schemas.FREQUENCIES)
     delivered = deliveries.select(*_ISSUE_KEY).distinct()
-    outgoing = lookup_join(old_issues, delivered, _ISSUE_KEY, "semi")
+    outgoing = rows_with_keys(select_year(old_issues, cleaning.year), delivered)
     incoming = puts(DELIVERIES.latest(deliveries))
-    signed = _balanced(_with_sign(outgoing, -1).unionByName(_with_sign(incoming, 1)))
+    signed = _balanced(_with_sign(outgoing, -1).unionByName(_with_sign(incoming, 1)), cleaning)
     counted = count_terms(clean_paragraphs(signed, labels, cleaning), "sign")
     updated = (
         stored.withColumn("old_doc_freq", F.col("doc_freq"))
@@ -102,9 +162,14 @@ def refresh_idf(
     return write_table(idf_table(frequencies), f"{output}/idf")
 
 
-def _balanced(changed: DataFrame) -> DataFrame:
-    """Share out changed issues for cleaning: they may all lie in a few of the archive's files."""
-    return checkpoint(changed.repartition(shuffle_partitions(changed.sparkSession)))
+def _balanced(changed: DataFrame, cleaning: Cleaning) -> DataFrame:
+    """Share out the year's changed issues: they may all lie in a few of the archive's files."""
+    of_year = select_year(changed, cleaning.year)
+    return checkpoint(of_year.repartition(shuffle_partitions(changed.sparkSession)))
+
+
+def _decided_votes(predictions: DataFrame) -> DataFrame:
+    return with_winner(issue_votes(predictions))
 
 
 def _bare_labels(catalog: DataFrame) -> DataFrame:

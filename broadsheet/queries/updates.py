@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet import schemas
+from broadsheet.functions.scores import vote_counts
 from broadsheet.operators.catalog import label_catalog
 from broadsheet.operators.features import count_terms, document_frequencies
 from broadsheet.operators.feeds import CATALOG_EDITS, DELIVERIES, Feed
@@ -60,6 +61,26 @@ def refresh_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.master.read()
 
 
+def refresh_leanings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each publication's leaning before and after both feeds, scoring only touched issues again."""
+    tables = Tables(spark, data_dir)
+    folder, model_path = scratch_path(spark, "store"), tables.path("saved_model")
+    store = refresh.ScoredStore(spark, folder, tables.cleaning(), model_path)
+    store.create(tables.archive())
+    # A read stays with the files that were current when it was made.
+    old = store.leanings.read().select("series", "n_paragraphs", "leaning")
+    store.update(tables.deliveries(), tables.edits())
+    confident = store.predictions.read().groupBy("series").agg(*vote_counts())
+    counts = ["n_paragraphs", "dem_count", "rep_count"]
+    new = store.leanings.read().join(confident, "series")
+    new = new.select("series", *counts, "mean_democrat_probability", "leaning")
+    return (
+        old.toDF("series", "old_n_paragraphs", "old_leaning")
+        .join(new, "series", "full")
+        .fillna(0, ["old_n_paragraphs", *counts])
+    )
+
+
 def refresh_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bucket's frequency before and after the deliveries, and its new IDF."""
     tables = Tables(spark, data_dir)
@@ -67,5 +88,5 @@ def refresh_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     old, new = f"{folder}/old", f"{folder}/new"
     write_table(document_frequencies(count_terms(tables.paragraphs(cleaning))), old)
     return refresh.refresh_idf(
-        old, new, tables.issue_texts(), tables.labels(), tables.deliveries(), cleaning
+        old, new, tables.issues(), tables.labels(), tables.deliveries(), cleaning
     )

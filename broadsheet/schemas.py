@@ -64,6 +64,14 @@ TIMED_PREDICTIONS = _schema(PREDICTIONS, scored_at=_TIME)
 _TALLY = _schema(dem_count=_LONG, rep_count=_LONG, majority_vote=_INT)
 _MEAN = _schema(n_paragraphs=_LONG, mean_democrat_probability=_DOUBLE)
 VOTES = _schema(_schema(issue=_TEXT), _TALLY)
+DECIDED_VOTES = _schema(VOTES, winner_label=_DOUBLE)
+LEANINGS = _schema(
+    series=_TEXT,
+    n_paragraphs=_LONG,
+    n_scored=_LONG,
+    mean_democrat_probability=_DOUBLE,
+    leaning=_TEXT,
+)
 ISSUE_SCORES = _schema(_schema(series=_TEXT, issue=_TEXT, issue_date=_DATE), _MEAN, _TALLY)
 SERIES_STANDINGS = _schema(
     _schema(series=_TEXT),

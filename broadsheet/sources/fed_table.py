@@ -28,7 +28,7 @@ class FedTable:
         self._table.replace(rows.withColumns(unstamped))
 
     def merge(self, messages: DataFrame) -> None:
-        """Apply accepted messages. Only the changed keys are written."""
+        """Apply accepted messages. Only the changed keys are written, so possibly nothing."""
         applied = self._table.read().where(F.col(self._feed.message_id).isNotNull())
         self._table.upsert(self._feed.newer(messages, applied))
 

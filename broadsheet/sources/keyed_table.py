@@ -3,28 +3,37 @@
 import re
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from broadsheet.files import is_complete, list_names
-from broadsheet.operators.joins import lookup_join
-from broadsheet.sources.parquet import write_table
+from broadsheet.files import data_files, is_complete, list_names
+from broadsheet.operators.joins import fits_broadcast, lookup_join
+from broadsheet.scratch import checkpoint
+from broadsheet.sources.parquet import files_with_keys, write_table
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
-_FOLDER_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES})")
+# A compaction writes its rows, and then a list of all current files, which puts them in force.
+_REWRITTEN = "rewritten"
+_FILE_LIST = "files"
+_FOLDER_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES}|{_REWRITTEN}|{_FILE_LIST})")
+
+# The base files and then those of each later change, as paths within the table.
+Layers = list[list[str]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A snapshot folder followed by numbered folders of changes.
+    """Base files followed by numbered folders of changes.
 
     A write only ever adds a folder, and readers ignore it until it is complete. So a write that is
     stopped leaves the table as it was, and a write that is repeated leaves it as one write would.
-    After `max_changes` upserts the table is folded into a new snapshot; older folders are then no
-    longer read. A key may have several rows, and null keys are equal. One writer at a time.
+    After `max_changes` upserts, the changes are folded into the base files that they touch. A key
+    may have several rows, and null keys are equal. One writer at a time.
     """
 
     spark: SparkSession
@@ -43,60 +52,117 @@ class KeyedTable:
         if stale_keys is not None:
             removals = stale_keys.select(*self.keys, F.lit(True).alias("_removal"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
+        changes = checkpoint(changes)
+        if changes.isEmpty():
+            return
         self._add_folder(_CHANGES, changes)
-        if len(self._live_folders()) > self.max_changes:
+        if len(_live_folders(self.spark, self.path)) > self.max_changes:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot, so that reading takes no join."""
-        self.replace(self.read())
+        """Fold the changes in, so that reading takes no join. Untouched files stay as they are."""
+        base, *changes = _layers(self.spark, self.path)
+        if not changes:
+            return
+        touched, untouched = self._divide(base, self._changed_keys(changes))
+        folder = self._add_folder(_REWRITTEN, self._current_rows([touched, *changes]))
+        files = pa.array(untouched + _files_of(self.spark, self.path, folder), pa.string())
+        listing = self.spark.createDataFrame(pa.table({"file": files}))
+        self._add_folder(_FILE_LIST, listing.coalesce(1))
 
     def read(self, only_keys: DataFrame | None = None) -> DataFrame:
         """The current rows of all keys, or of the distinct `only_keys`.
 
-        A key's rows are those of the last folder that mentions it.
+        Those may have some or all of the key columns. Their files are found from the keys alone,
+        and no other file is opened for more.
         """
-        folders = self._live_folders()
-        snapshot = [f"{self.path}/{name}" for name in folders if name.endswith(_SNAPSHOT)]
-        changes = [f"{self.path}/{name}" for name in folders if name.endswith(_CHANGES)]
-        stored = self.spark.read.schema(self.schema).parquet(*snapshot)
-        if not changes:
-            return self._restrict(stored, only_keys)
-
-        changed = self._read_changes(changes)
-        last_change = changed.groupBy(*self.keys).agg(F.max("_change").alias("_last_change"))
-        versions = self._restrict(stored.unionByName(changed, allowMissingColumns=True), only_keys)
+        layers = _layers(self.spark, self.path)
+        base, *changes = layers
+        if only_keys is not None:
+            wanted = set(self._divide(list(chain(*layers)), only_keys)[0])
+            rows = self._current_rows([sorted(wanted.intersection(layer)) for layer in layers])
+            return lookup_join(rows, only_keys, only_keys.columns, "semi", match_nulls=True)
+        if not changes or fits_broadcast(self._changed_keys(changes)):
+            return self._current_rows(layers)
+        touched, untouched = self._divide(base, self._changed_keys(changes))
+        return self._current_rows([touched, *changes]).union(self._current_rows([untouched]))
+
+    def _current_rows(self, layers: Layers) -> DataFrame:
+        """A key's rows are those of the last layer that mentions it."""
+        if not any(layers[1:]):
+            return self._scan(layers[0]).drop("_removal")
+        base, *changes = (
+            self._scan(files).withColumn("_layer", F.lit(number))
+            for number, files in enumerate(layers)
+        )
+        changed = reduce(DataFrame.union, changes)
+        last_change = changed.groupBy(*self.keys).agg(F.max("_layer").alias("_last_layer"))
         return (
-            lookup_join(versions, last_change, self.keys, "left", match_nulls=True)
-            .where(F.col("_change").eqNullSafe(F.col("_last_change")))
+            lookup_join(base.union(changed), last_change, self.keys, "left", match_nulls=True)
+            .where(F.col("_layer") == F.zeroifnull("_last_layer"))
             .where(~F.col("_removal").eqNullSafe(True))
             .select(*self.schema.names)
         )
 
-    def _restrict(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-        if keys is None:
-            return rows
-        return lookup_join(rows, keys, self.keys, "semi", match_nulls=True)
+    def _changed_keys(self, changes: Layers) -> DataFrame:
+        return self._scan(list(chain(*changes))).select(*self.keys).distinct()
+
+    def _divide(self, files: list[str], keys: DataFrame) -> tuple[list[str], list[str]]:
+        """The files that hold one of the keys, and the others."""
+        names = files_with_keys(self._scan(files), keys) if files else set()
+        touched = [file for file in files if file.rpartition("/")[2] in names]
+        return touched, sorted(set(files).difference(touched))
 
-    def _read_changes(self, paths: list[str]) -> DataFrame:
+    def _scan(self, files: list[str]) -> DataFrame:
         schema = T.StructType([*self.schema, T.StructField("_removal", T.BooleanType())])
-        numbered = [
-            self.spark.read.schema(schema).parquet(path).withColumn("_change", F.lit(number))
-            for number, path in enumerate(paths)
-        ]
-        return reduce(DataFrame.unionByName, numbered)
-
-    def _live_folders(self) -> list[str]:
-        """The last complete snapshot and the complete changes after it, oldest first."""
-        live = []
-        for name in reversed(list_names(self.spark, self.path)):
-            if _FOLDER_NAME.fullmatch(name) and is_complete(self.spark, f"{self.path}/{name}"):
-                live.append(name)
-                if name.endswith(_SNAPSHOT):
-                    break
-        return live[::-1]
-
-    def _add_folder(self, kind: str, rows: DataFrame) -> None:
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{file}" for file in files])
+
+    def _add_folder(self, kind: str, rows: DataFrame) -> str:
         matches = map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path))
         number = max((int(match[1]) for match in matches if match), default=0) + 1
-        write_table(rows, f"{self.path}/{number:010d}-{kind}")
+        folder = f"{number:010d}-{kind}"
+        write_table(rows, f"{self.path}/{folder}")
+        return folder
+
+
+def superseded_paths(spark: SparkSession, path: str) -> list[str]:
+    """The folders and files of a keyed table that no new read will open.
+
+    They can be deleted once the reads that began before the last compaction have ended.
+    """
+    in_use = set(_layers(spark, path)[0])
+    first_live = min(_live_folders(spark, path), default="")
+    superseded = []
+    for folder in filter(_FOLDER_NAME.fullmatch, list_names(spark, path)):
+        if folder < first_live:
+            files = set(_files_of(spark, path, folder))
+            superseded += sorted(files - in_use) if files & in_use else [folder]
+    return [f"{path}/{name}" for name in superseded]
+
+
+def _live_folders(spark: SparkSession, path: str) -> list[str]:
+    """The last complete snapshot or file list and the complete changes after it, oldest first."""
+    live = []
+    for name in reversed(list_names(spark, path)):
+        counts = _FOLDER_NAME.fullmatch(name) and not name.endswith(_REWRITTEN)
+        if counts and is_complete(spark, f"{path}/{name}"):
+            live.append(name)
+            if not name.endswith(_CHANGES):
+                break
+    return live[::-1]
+
+
+def _layers(spark: SparkSession, path: str) -> Layers:
+    layers: Layers = [[]]
+    for folder in _live_folders(spark, path):
+        if folder.endswith(_CHANGES):
+            layers.append(_files_of(spark, path, folder))
+        elif folder.endswith(_SNAPSHOT):
+            layers[0] = _files_of(spark, path, folder)
+        else:
+            layers[0] = spark.read.parquet(f"{path}/{folder}").toArrow()["file"].to_pylist()
+    return layers
+
+
+def _files_of(spark: SparkSession, path: str, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in data_files(spark, f"{path}/{folder}")]

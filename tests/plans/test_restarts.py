@@ -3,12 +3,16 @@
 import pytest
 
 from broadsheet.errors import ConfigurationError
-from broadsheet.plans.refresh import ArchiveStore, refresh_idf
+from broadsheet.operators.leanings import series_leaning
+from broadsheet.operators.votes import issue_votes, with_winner
+from broadsheet.plans import refresh
+from broadsheet.plans.refresh import ArchiveStore, ScoredStore, refresh_idf
 from broadsheet.plans.resumable import STAGES, score_archive
 from broadsheet.queries import sql
 from broadsheet.queries.tables import Tables
+from broadsheet.scratch import checkpoint
 from broadsheet.sources.inputs import RawArchive
-from tests.support import assert_matches_sql, file_stamps
+from tests.support import assert_matches_sql, assert_same_rows, file_stamps, physical_plan, settings
 
 
 @pytest.fixture
@@ -67,5 +71,36 @@ def test_an_update_writes_only_the_paragraphs_of_touched_issues(spark, tables, t
 
 def test_a_refresh_never_overwrites_the_frequencies_that_it_starts_from(tables, tmp_path):
     inputs = (tables.issues(), tables.labels(), tables.deliveries(), tables.cleaning())
-    with pytest.raises(ConfigurationError, match="holds the old frequencies"):
+    with pytest.raises(ConfigurationError, match="overlaps"):
         refresh_idf(f"{tmp_path}/frequencies", str(tmp_path), *inputs)
+
+
+def test_an_update_reads_no_text_of_other_years(spark, tables, tmp_path, monkeypatch):
+    plans = []
+
+    def noting_checkpoint(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    store = ArchiveStore(spark, str(tmp_path), tables.cleaning())
+    store.create(tables.archive())
+    monkeypatch.setattr(refresh, "checkpoint", noting_checkpoint)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        store.update(tables.deliveries(), tables.edits())
+    stored_text = "issue_date:date,text:string"
+    scans = [line for plan in plans for line in plan.splitlines() if stored_text in line]
+    assert scans and all("GreaterThanOrEqual(issue_date,1869-01-01)" in scan for scan in scans)
+
+
+def test_stored_scores_follow_feeds_in_any_order_and_repeated(spark, tables, tmp_path):
+    store = ScoredStore(spark, str(tmp_path), tables.cleaning(), tables.path("saved_model"))
+    store.create(tables.archive())
+    for part in (1, 0, 1):
+        deliveries = tables.deliveries().where(f"delivery_id % 2 = {part}")
+        store.update(deliveries, tables.edits().where(f"edit_id % 2 = {part}"))
+    scored = checkpoint(store.predictions.read())
+    columns = ["series", "issue", "para_pos", "prediction", "max_prob", "democrat_probability"]
+    statement = sql.statement("refreshed_predictions")
+    assert_matches_sql(scored.select(columns), statement, tables.data_dir)
+    assert_same_rows(store.votes.read(), with_winner(issue_votes(scored)).collect())
+    assert_same_rows(store.leanings.read(), series_leaning(scored).collect())

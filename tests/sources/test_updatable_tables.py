@@ -1,5 +1,6 @@
 """Tables that take changes by key, and feeds applied to them in any order."""
 
+import shutil
 from dataclasses import replace
 
 import pytest
@@ -10,8 +11,17 @@ from broadsheet import schemas
 from broadsheet.operators.feeds import DELIVERIES
 from broadsheet.queries.tables import Tables
 from broadsheet.sources.fed_table import FedTable
-from broadsheet.sources.keyed_table import KeyedTable
-from tests.support import assert_same_rows, file_stamps, sql_rows, table
+from broadsheet.sources.keyed_table import KeyedTable, superseded_paths
+from broadsheet.sources.parquet import rows_with_keys
+from tests.support import (
+    NO_BROADCAST,
+    assert_same_rows,
+    file_stamps,
+    physical_plan,
+    settings,
+    sql_rows,
+    table,
+)
 
 STORED = [("a", "1"), ("a", "2"), ("b", "1"), ("c", "1"), ("c", "1"), (None, "1")]
 
@@ -28,6 +38,14 @@ def keyed(spark, tmp_path, rows):
     return stored
 
 
+@pytest.fixture
+def in_eight_files(spark, tmp_path):
+    stored = KeyedTable(spark, f"{tmp_path}/table", schemas.CATALOG, ("series",))
+    numbers = spark.range(80, numPartitions=8).select(F.col("id").cast("string").alias("series"))
+    stored.replace(numbers.withColumn("contents", F.lit("old")))
+    return stored
+
+
 def test_a_new_table_is_empty(spark, tmp_path):
     assert KeyedTable(spark, f"{tmp_path}/new", schemas.CATALOG, ("series",)).read().count() == 0
 
@@ -53,12 +71,12 @@ def test_a_failed_or_unfinished_write_is_invisible(keyed, rows, tmp_path):
     assert_same_rows(keyed.read(), [*STORED[:2], ("b", "2"), *STORED[3:]])
 
 
-def test_many_upserts_are_folded_into_one_snapshot(keyed, rows):
+def test_many_upserts_are_folded_into_the_base_files(keyed, rows):
     keyed = replace(keyed, max_changes=2)
     keyed.upsert(rows(("a", "3")), stale_keys=rows(("b",)))
     keyed.upsert(rows(("a", "4")))
     assert_same_rows(keyed.read(), [("a", "4"), *STORED[3:]])
-    assert {path.split("/")[-2] for path in keyed.read().inputFiles()} == {"0000000004-snapshot"}
+    assert {path.split("/")[-2] for path in keyed.read().inputFiles()} == {"0000000004-rewritten"}
 
 
 def test_merges_in_any_order_and_repeated_give_the_same_archive(spark, odd_folder, tmp_path):
@@ -69,3 +87,56 @@ def test_merges_in_any_order_and_repeated_give_the_same_archive(spark, odd_folde
         archive.merge(tables.deliveries().where(F.col("delivery_id") % 3 == part))
     expected = [tuple(row.values())[:4] for row in sql_rows(odd_folder, "upsert_issues")]
     assert_same_rows(archive.read().select(schemas.ISSUES.names), expected)
+
+
+def test_a_merge_that_changes_nothing_writes_nothing(spark, odd_folder, tmp_path):
+    deliveries = Tables(spark, odd_folder).deliveries()
+    archive = FedTable(spark, str(tmp_path), DELIVERIES)
+    archive.merge(deliveries)
+    before = file_stamps(tmp_path)
+    archive.merge(deliveries)
+    assert file_stamps(tmp_path) == before
+
+
+def test_a_keyed_read_opens_only_the_files_of_its_keys(in_eight_files, rows):
+    in_eight_files.upsert(rows(("3", "new")))
+    in_eight_files.upsert(rows(("70", "new")))
+    found = in_eight_files.read(rows(("3",), ("4",)).select("series"))
+    assert_same_rows(found, [("3", "new"), ("4", "old")])
+    assert len(found.inputFiles()) == 2
+
+
+def test_rows_by_key_come_from_their_own_files_alone(spark, in_eight_files, rows, tmp_path):
+    scan = spark.read.parquet(f"{in_eight_files.path}/*").select("series", "contents")
+    found = rows_with_keys(scan, rows(("3",)).select("series"))
+    for other in sorted(tmp_path.rglob("part-*"))[1:]:
+        # Deliberately corrupted for the test, so that opening the file would fail.
+        other.write_bytes(b"PAR1")
+    assert found.collect() == [("3", "old")]
+
+
+def test_too_many_changes_for_a_broadcast_shuffle_only_touched_files(spark, in_eight_files, rows):
+    in_eight_files.upsert(rows(("3", "new")))
+    with settings(spark, NO_BROADCAST):
+        current = in_eight_files.read()
+        assert current.count() == 80 and current.where("contents = 'new'").count() == 1
+        last_branch = physical_plan(current).strip().splitlines()[-1]
+    assert last_branch.startswith("   +- FileScan") and "(7 paths)" in last_branch
+
+
+def test_compaction_keeps_untouched_files_and_frees_the_rest(spark, in_eight_files, rows, tmp_path):
+    before = set(in_eight_files.read().inputFiles())
+    for key in ("3", "4"):
+        in_eight_files.upsert(rows((key, "new")), stale_keys=rows(("79",)))
+        in_eight_files.compact()
+    assert len(before & set(in_eight_files.read().inputFiles())) == 6
+
+    expired = superseded_paths(spark, in_eight_files.path)
+    shutil.copytree(
+        in_eight_files.path,
+        tmp_path / "trimmed",
+        ignore=lambda folder, names: [name for name in names if f"{folder}/{name}" in expired],
+    )
+    trimmed = replace(in_eight_files, path=f"{tmp_path}/trimmed").read()
+    assert_same_rows(trimmed, [(str(n), "new" if n in (3, 4) else "old") for n in range(79)])
+    assert len(list((tmp_path / "trimmed").rglob("part-*"))) == len(trimmed.inputFiles()) + 1

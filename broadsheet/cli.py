@@ -9,20 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from broadsheet import schemas
-from broadsheet.errors import BroadsheetError
+from broadsheet.errors import BroadsheetError, ConfigurationError
+from broadsheet.files import list_names, require_apart
 from broadsheet.functions.scores import MIN_CONFIDENCE
 from broadsheet.operators.catalog import label_catalog
 from broadsheet.operators.feeds import accepted_deliveries, accepted_edits
 from broadsheet.operators.paragraphs import DEFAULT_YEAR, Cleaning
 from broadsheet.operators.splits import Split
-from broadsheet.plans import full_run, intake, reports, resumable, training
+from broadsheet.plans import full_run, intake, reports, resumable, scoring, training
 from broadsheet.plans.dataset import DatasetPaths, build_dataset
-from broadsheet.plans.refresh import ArchiveStore
+from broadsheet.plans.export import export_table
+from broadsheet.plans.refresh import SCORES_FOLDER, ArchiveStore, ScoredStore
 from broadsheet.queries import all_queries
 from broadsheet.session import create_session
 from broadsheet.sources.csv import write_csv
 from broadsheet.sources.inputs import RawArchive, read_catalog, read_stop_words
-from broadsheet.sources.model_table import load_model
+from broadsheet.sources.keyed_table import superseded_paths
+from broadsheet.sources.model_table import load_model, load_stop_words
 from broadsheet.sources.parquet import read_table
 from broadsheet.streaming import issues, scores
 from broadsheet.streaming.runner import StreamTarget, read_arrivals
@@ -55,6 +58,7 @@ _OPTIONS = {
     "catalog": _path("catalog as CSV with a header, or a .parquet table"),
     "date-column": {"help": "column with the day of print, if it isn't the DATE issue_date"},
     "stop-words": {"metavar": "PATH", "help": "one word per line, or a .parquet table"},
+    "no-stop-words": _switch("remove no stop words"),
     "year": {"type": _year, "default": DEFAULT_YEAR, "help": "year to keep, or 'all'"},
     "one-label-per-series": _switch("resolve series that the catalog lists twice"),
     "stop-words-any-case": _switch("also remove capitalized stop words"),
@@ -66,6 +70,10 @@ _OPTIONS = {
     "dataset": _path("folder of the dataset"),
     "paragraphs": _path("Parquet table of cleaned paragraphs"),
     "model": _path("stored model"),
+    "scored-by": {"metavar": "PATH", "help": "model whose scores the store keeps current too"},
+    "classifier": _path("folder of a logistic regression saved by MLlib"),
+    "master": _path("master table, as the dataset command writes it"),
+    "table": _path("stored table"),
     "predictions": _path("Parquet table of scored paragraphs"),
     "labels": _path("series labels, as the dataset command writes them"),
     "output": _path("folder for the results"),
@@ -85,8 +93,9 @@ _OPTIONS = {
     "interval": {"help": "time between batches; without it, the job ends once it has caught up"},
 }
 
-_ARCHIVE = ("issues", "catalog", "date-column")
-_TEXT_RULES = ("stop-words", "stop-words-any-case", "drop-blank")
+_ISSUES = ("issues", "date-column")
+_ARCHIVE = (*_ISSUES, "catalog")
+_TEXT_RULES = ("stop-words", "no-stop-words", "stop-words-any-case", "drop-blank")
 _CLEANING = (*_TEXT_RULES, "year", "one-label-per-series")
 _SPLIT = ("train-share", "seed")
 _STREAM = ("arrivals", "output", "progress", "interval")
@@ -96,9 +105,19 @@ def _archive(args: Namespace) -> RawArchive:
     return RawArchive(args.issues, args.catalog, args.date_column)
 
 
+def _stop_words(spark: SparkSession, args: Namespace) -> frozenset[str] | DataFrame:
+    if args.stop_words:
+        return read_stop_words(spark, args.stop_words)
+    if args.no_stop_words:
+        return frozenset()
+    if model_path := getattr(args, "model", None) or getattr(args, "scored_by", None):
+        return load_stop_words(spark, model_path)
+    raise ConfigurationError("Name a stop list with --stop-words, or pass --no-stop-words.")
+
+
 def _cleaning(spark: SparkSession, args: Namespace) -> Cleaning:
     return Cleaning(
-        stop_words=read_stop_words(spark, args.stop_words) if args.stop_words else frozenset(),
+        stop_words=_stop_words(spark, args),
         year=getattr(args, "year", None),
         one_label_per_series=getattr(args, "one_label_per_series", False),
         stop_words_any_case=args.stop_words_any_case,
@@ -106,9 +125,18 @@ def _cleaning(spark: SparkSession, args: Namespace) -> Cleaning:
     )
 
 
+def _store(spark: SparkSession, args: Namespace) -> ArchiveStore | ScoredStore:
+    if args.scored_by:
+        return ScoredStore(spark, args.store, _cleaning(spark, args), args.scored_by)
+    if list_names(spark, f"{args.store}/{SCORES_FOLDER}"):
+        raise ConfigurationError(f"{args.store} keeps scores, so it needs --scored-by.")
+    return ArchiveStore(spark, args.store, _cleaning(spark, args))
+
+
 def _stream(
     spark: SparkSession, args: Namespace, schema: T.StructType
 ) -> tuple[DataFrame, StreamTarget]:
+    require_apart(spark, [args.arrivals], [args.output, args.progress])
     target = StreamTarget(args.output, args.progress, args.interval)
     return read_arrivals(spark, args.arrivals, schema), target
 
@@ -135,10 +163,32 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score cleaned paragraphs with a stored model."""
+    require_apart(spark, [args.paragraphs], [args.predictions])
     paragraphs = read_table(spark, args.paragraphs, schemas.PARAGRAPHS)
     training.write_predictions(paragraphs, args.model, args.predictions)
 
 
+def _score_issues(spark: SparkSession, args: Namespace) -> None:
+    """Clean and score every raw issue, catalogued or not, with a stored model."""
+    paths = args.issues, args.model, args.predictions
+    scoring.score_issues(spark, *paths, _cleaning(spark, args), args.date_column)
+
+
+def _rescore(spark: SparkSession, args: Namespace) -> None:
+    """Score a predictions table again with a stored model, keeping the old scores."""
+    scoring.rescore(spark, args.predictions, args.model, args.output)
+
+
+def _score_vectors(spark: SparkSession, args: Namespace) -> None:
+    """Score the vectors of a master table with a classifier that MLlib saved."""
+    scoring.score_vectors(spark, args.classifier, args.master, args.predictions)
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write a stored Parquet table as CSV, with its words and vectors."""
+    export_table(spark, args.table, args.output)
+
+
 def _issue_report(spark: SparkSession, args: Namespace) -> None:
     """Write the most partisan paragraphs, the mistakes and each issue's vote."""
     reports.issue_report(
@@ -159,6 +209,7 @@ def _score_archive(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made analyses and write its result as CSV."""
+    require_apart(spark, [args.data_dir], [args.output])
     write_csv(all_queries()[args.name](spark, args.data_dir), args.output)
 
 
@@ -174,14 +225,20 @@ def _take_deliveries(spark: SparkSession, args: Namespace) -> None:
 
 def _create_store(spark: SparkSession, args: Namespace) -> None:
     """Store issues, catalog and master paragraphs so that feeds can update them."""
-    ArchiveStore(spark, args.store, _cleaning(spark, args)).create(_archive(args))
+    _store(spark, args).create(_archive(args))
 
 
 def _update_store(spark: SparkSession, args: Namespace) -> None:
     """Apply deliveries and catalog corrections to a store."""
     deliveries = accepted_deliveries(read_table(spark, args.deliveries, schemas.DELIVERIES))
     edits = accepted_edits(read_table(spark, args.edits, schemas.CATALOG_EDITS))
-    ArchiveStore(spark, args.store, _cleaning(spark, args)).update(deliveries, edits)
+    _store(spark, args).update(deliveries, edits)
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List what an updatable table no longer reads, for an expiry job to delete."""
+    for path in superseded_paths(spark, args.table):
+        print(path)
 
 
 def _stream_paragraphs(spark: SparkSession, args: Namespace) -> None:
@@ -214,14 +271,19 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "dataset": (_dataset, [*_ARCHIVE, "output", *_CLEANING, *_SPLIT, "idf-from-train"]),
     "train": (_train, ["dataset", "model", "predictions", "output", "penalty"]),
     "score": (_score, ["paragraphs", "model", "predictions"]),
+    "score-issues": (_score_issues, [*_ISSUES, "model", "predictions", *_TEXT_RULES]),
+    "rescore": (_rescore, ["predictions", "model", "output"]),
+    "score-vectors": (_score_vectors, ["classifier", "master", "predictions"]),
+    "export": (_export, ["table", "output"]),
     "issue-report": (_issue_report, ["predictions", "labels", "output", "top-k", "min-confidence"]),
     "series-report": (_series_report, ["predictions", "output"]),
     "score-archive": (_score_archive, [*_ARCHIVE, "model", "output", *_CLEANING, "until"]),
     "query": (_query, ["name", "data-dir", "output"]),
     "take-catalog-lines": (_take_catalog_lines, ["lines", "output", "quarantine"]),
     "take-deliveries": (_take_deliveries, ["deliveries", "output", "quarantine"]),
-    "create-store": (_create_store, [*_ARCHIVE, "store", *_CLEANING]),
-    "update-store": (_update_store, ["deliveries", "edits", "store", *_CLEANING]),
+    "create-store": (_create_store, [*_ARCHIVE, "store", "scored-by", *_CLEANING]),
+    "update-store": (_update_store, ["deliveries", "edits", "store", "scored-by", *_CLEANING]),
+    "superseded": (_superseded, ["table"]),
     "stream-paragraphs": (_stream_paragraphs, [*_STREAM, "catalog", *_CLEANING]),
     "stream-scores": (_stream_scores, [*_STREAM, "model", *_TEXT_RULES]),
     "stream-deliveries": (_stream_deliveries, _STREAM),

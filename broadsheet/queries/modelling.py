@@ -1,9 +1,12 @@
 """Queries that fit a model on the archive, or score the archive with a stored one."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.errors import TrainingError
+from broadsheet.functions.vectors import vector_indices, vector_sum, vector_values
 from broadsheet.models import clustering, inspection, selection, topics
 from broadsheet.models.bayes import fit_naive_bayes
 from broadsheet.models.linear import log_odds
@@ -15,14 +18,16 @@ from broadsheet.operators.features import (
     with_features,
 )
 from broadsheet.operators.feeds import once_each, puts
-from broadsheet.operators.leanings import catalog_labels
+from broadsheet.operators.leanings import catalog_labels, leaning_changes, yearly_leaning
 from broadsheet.operators.paragraphs import clean_text
 from broadsheet.operators.splits import TEST, TRAIN, select_side
-from broadsheet.plans import full_run, training
+from broadsheet.plans import full_run, scoring, training
 from broadsheet.plans.dataset import DatasetPaths, build_dataset
+from broadsheet.plans.export import export_table
 from broadsheet.queries.tables import Tables
 from broadsheet.schemas import PARAGRAPH_KEY, SCORE_COLUMNS
 from broadsheet.scratch import checkpoint, scratch_path
+from broadsheet.session import run_together
 from broadsheet.sources.model_table import load_model, read_model_table, save_model
 
 _TOP_WORDS_PENALTY = 0.1
@@ -77,6 +82,52 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select(*PARAGRAPH_KEY, "issue_label", "margin", *SCORE_COLUMNS)
 
 
+def score_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every publication's leaning per year, by the stored model and the stop list kept with it."""
+    tables = Tables(spark, data_dir)
+    model_path, output = scratch_path(spark, "model"), scratch_path(spark, "predictions")
+    model = load_model(spark, tables.path("saved_model"))
+    save_model(spark, model, model_path, tables.cleaning().stop_words)
+    return yearly_leaning(scoring.score_issues(spark, tables.path("issues"), model_path, output))
+
+
+def rescore_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which publications change side when the stored model scores their paragraphs again."""
+    tables = Tables(spark, data_dir)
+    paths = tables.path("scored_paragraphs"), tables.path("saved_model")
+    return leaning_changes(scoring.rescore(spark, *paths, scratch_path(spark, "rescored")))
+
+
+def export_run_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A run's master, train, test and predictions tables, as read back from their CSV exports."""
+    tables = Tables(spark, data_dir)
+    run, exports = scratch_path(spark, "run"), scratch_path(spark, "exports")
+    master = build_dataset(spark, tables.archive(), DatasetPaths.under(run), tables.cleaning())
+    training.write_predictions(master, tables.path("saved_model"), f"{run}/predictions")
+
+    def export(stage: str) -> DataFrame:
+        rows = export_table(spark, f"{run}/{stage}", f"{exports}/{stage}")
+        return rows.withColumn("stage", F.lit(stage))
+
+    stages = [partial(export, stage) for stage in ("master", "train", "test", "predictions")]
+    unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+    features = F.col("features")
+    moments = F.zip_with(vector_indices(features), vector_values(features), lambda a, b: a * b)
+    return reduce(unite, run_together(spark, stages)).select(
+        "stage",
+        *PARAGRAPH_KEY,
+        "issue_date",
+        "metadata",
+        "issue_label",
+        "cleaned_paragraph",
+        F.array_join("words", " ").alias("words"),
+        vector_sum(features).alias("weight_sum"),
+        F.aggregate(moments, F.lit(0.0), lambda a, b: a + b).alias("bucket_sum"),
+        "margin",
+        *SCORE_COLUMNS,
+    )
+
+
 def score_new_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paragraphs of newly delivered issues, scored by a model trained, saved and reloaded."""
     tables = Tables(spark, data_dir)
@@ -99,6 +150,12 @@ def tune_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.tune_penalty(counted, idf_weights(document_frequencies(counted)))
 
 
+def penalized_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out metrics of the plain classifier, and of one with the tuned penalty."""
+    counted = checkpoint(Tables(spark, data_dir).term_counts("series", "issue_label"))
+    return selection.compare_penalized(counted, idf_weights(document_frequencies(counted)))
+
+
 def model_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words behind a penalized model's 25 strongest weights for each party."""
     columns = ["issue_label", "side", "cleaned_paragraph"]

@@ -16,14 +16,20 @@ def names() -> set[str]:
 
 def statement(name: str) -> str:
     """A statement together with those that it uses, ready to run on views of the input tables."""
+    return expand("SELECT * FROM {{" + name + "}}")
+
+
+def expand(query: str) -> str:
+    """Any query that uses statements, with their definitions before it."""
     steps: dict[str, str] = {}
 
-    def add(step: str) -> None:
-        text = files(__name__).joinpath(f"{step}.sql").read_text(encoding="utf-8")
+    def resolve(text: str) -> str:
         for used in _USE.findall(text):
-            add(used)
-        steps.setdefault(step, _USE.sub(r"\1", text))
+            if used not in steps:
+                source = files(__name__).joinpath(f"{used}.sql").read_text(encoding="utf-8")
+                steps[used] = resolve(source)
+        return _USE.sub(r"\1", text)
 
-    add(name)
+    body = resolve(query)
     tables = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    return f"WITH {tables}\nSELECT * FROM ({body})"

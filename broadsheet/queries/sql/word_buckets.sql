@@ -3,7 +3,7 @@ WITH blocks AS (
     SELECT word, length(word) // 4 AS n_whole,
            [list_sum([ascii(word[first + i])::HUGEINT << (8 * i) FOR i IN range(4)])
             FOR first IN range(1, length(word) + 1, 4)] AS blocks
-    FROM (SELECT DISTINCT word FROM {{piece_words}})
+    FROM (SELECT word FROM {{piece_words}} UNION SELECT word FROM {{scored_words}})
 ), scrambled AS (
     SELECT word, n_whole,
            [((k * 3432918353 % 4294967296 * 4294967297) >> 17) * 461845907 % 4294967296

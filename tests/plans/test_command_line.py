@@ -9,7 +9,9 @@ from broadsheet.cli import main
 from broadsheet.operators.features import vector_entries
 from broadsheet.queries import sql
 from broadsheet.sources.model_table import load_model
-from tests.support import assert_matches_sql, assert_same_rows, csv_rows, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, csv_rows, file_stamps, sql_rows
+
+STOP_LIST = {"stop_words": "{}/stop_words.parquet"}
 
 
 @pytest.fixture
@@ -68,7 +70,7 @@ def test_a_store_is_only_updated_under_its_own_rules(run, archive, odd_folder, t
         "edits": f"{odd_folder}/catalog_edits.parquet",
     }
     assert run("create-store", store=tmp_path, **archive) == 0
-    assert run("update-store", store=tmp_path, **feeds) == 1
+    assert run("update-store", "--no-stop-words", store=tmp_path, **feeds) == 1
     assert "other inputs or settings" in capsys.readouterr().err
     assert run("update-store", store=tmp_path, stop_words=archive["stop_words"], **feeds) == 0
 
@@ -76,8 +78,8 @@ def test_a_store_is_only_updated_under_its_own_rules(run, archive, odd_folder, t
 @pytest.mark.parametrize(
     ("command", "arriving", "options"),
     [
-        ("stream-paragraphs", "issues", {"catalog": "{}/series_catalog.parquet"}),
-        ("stream-scores", "issues", {"model": "{}/saved_model.parquet"}),
+        ("stream-paragraphs", "issues", {"catalog": "{}/series_catalog.parquet", **STOP_LIST}),
+        ("stream-scores", "issues", {"model": "{}/saved_model.parquet", **STOP_LIST}),
         ("stream-deliveries", "issue_deliveries", {}),
         ("stream-report", "scored_paragraphs", {"report": "accuracy"}),
     ],
@@ -105,3 +107,41 @@ def test_quarantine_keeps_what_is_needed_to_repair_a_row(spark, run, odd_folder,
 def test_a_wrong_table_ends_with_a_message_and_a_failure_status(run, archive, tmp_path, capsys):
     assert run("series-report", predictions=archive["issues"], output=tmp_path) == 1
     assert "required column 'max_prob' is missing" in capsys.readouterr().err
+
+
+def test_no_job_silently_goes_without_a_stop_list(run, archive, odd_folder, tmp_path, capsys):
+    del archive["stop_words"]
+    assert run("dataset", output=tmp_path, **archive) == 1
+    assert "--stop-words" in capsys.readouterr().err
+    model = f"{odd_folder}/saved_model.parquet"
+    assert run("score-issues", issues=archive["issues"], model=model, predictions=tmp_path) == 1
+    assert "has no stop list" in capsys.readouterr().err
+
+
+def test_a_trained_model_brings_its_stop_list(spark, run, archive, odd_folder, tmp_path):
+    paths = {name: tmp_path / name for name in ("model", "predictions")}
+    assert run("run-all", output=tmp_path, **archive) == 0
+    assert run("score-issues", issues=archive["issues"], **paths) == 0
+    scored = spark.read.parquet(str(paths["predictions"]))
+    cleaned = {row.cleaned_paragraph for row in scored.collect()}
+    assert cleaned == {row["cleaned_paragraph"] for row in sql_rows(odd_folder, "format_phrases")}
+
+
+def test_no_job_writes_over_its_input_or_a_stored_table(run, archive, odd_folder, tmp_path):
+    model = f"{odd_folder}/saved_model.parquet"
+    master, scored = tmp_path / "master", tmp_path / "scored"
+    assert run("dataset", output=tmp_path, **archive) == 0
+    assert run("score", paragraphs=master, model=model, predictions=scored) == 0
+    (tmp_path / "link").symlink_to(scored)
+    before = file_stamps(tmp_path)
+    other_spellings = f"file:{master}/../scored/", tmp_path / "link"
+    for output in (scored, tmp_path, scored / "inner", *other_spellings):
+        assert run("rescore", predictions=scored, model=model, output=output) == 1
+        assert run("score", paragraphs=scored, model=model, predictions=output) == 1
+        assert run("export", table=scored, output=output) == 1
+    assert run("export", table=scored, output=master) == 1
+    assert file_stamps(tmp_path) == before
+
+    for stored in (scored, master):
+        assert run("export", table=stored, output=tmp_path / "csv") == 0
+    assert "features" in csv_rows(tmp_path / "csv")[0]

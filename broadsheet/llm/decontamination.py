@@ -51,11 +51,9 @@ def find_contamination(
     total_bytes, widths = windows.agg(F.sum(size), F.collect_set(F.size("window"))).first()
     n_parts = math.ceil((total_bytes or 1) / max_broadcast_bytes)
 
-    texts = spread(ids_and_texts(docs))
-    scans = [
-        _scan(texts, windows.where(F.pmod("hash", F.lit(n_parts)) == part), widths or [window], part)
-        for part in range(n_parts)
-    ]
+    texts, widths = spread(ids_and_texts(docs)), widths or [window]
+    part_of = F.pmod("hash", F.lit(n_parts))
+    scans = [_scan(texts, windows.where(part_of == part), widths, part) for part in range(n_parts)]
     if n_parts > 1:
         scans = [materialize(scan, "benchmark-hits") for scan in scans]
     return _per_document(reduce(DataFrame.unionByName, scans))

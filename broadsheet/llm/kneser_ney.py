@@ -49,7 +49,8 @@ def text_grams(texts: Texts, order: int) -> TextGrams:
 
 def _fold(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     occurrences = np.bincount(points)
-    folded, is_letter = np.full(len(occurrences), _SPACE, np.int32), np.zeros(len(occurrences), bool)
+    folded = np.full(len(occurrences), _SPACE, np.int32)
+    is_letter = np.zeros(len(occurrences), bool)
     for point in np.flatnonzero(occurrences).tolist():
         category = unicodedata.category(chr(point))[0]
         is_letter[point] = category == "L"
@@ -93,9 +94,9 @@ class CharacterModel:
             shares.append(SortedTable(hashes, share[by_hash].astype(np.float32)))
             leftovers.append(SortedTable(contexts, leftover.astype(np.float32)))
 
-            shorter = grams[:, 1:]
-            _, firsts, counts = np.unique(_hash_rows(shorter), return_index=True, return_counts=True)
-            grams = shorter[firsts]
+            endings = _hash_rows(grams[:, 1:])
+            _, firsts, counts = np.unique(endings, return_index=True, return_counts=True)
+            grams = grams[firsts, 1:]
         return cls(tuple(reversed(shares)), tuple(reversed(leftovers)))
 
     def bits(self, grams: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ calibrate the confidence, and the cross-entropy beyond which a text is in no kno
 Prediction is a projection over whole texts, without a shuffle.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -163,7 +164,9 @@ def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.R
                 yield pa.record_batch(columns, names=["lang", "gram", "count"])
 
 
-def _calibrate(models: LanguageModels, unseen: DataFrame, false_rejections: float) -> LanguageModels:
+def _calibrate(
+    models: LanguageModels, unseen: DataFrame, false_rejections: float
+) -> LanguageModels:
     """Fit the temperature by Brier score, which wrong labels can't dominate, and the tolerance."""
 
     @F.arrow_udf("bits array<double>, length long")
@@ -182,13 +185,13 @@ def _calibrate(models: LanguageModels, unseen: DataFrame, false_rejections: floa
         np.geomspace(1, 64, 25),
         key=lambda candidate: np.sum((_posteriors(bits, lengths, candidate) - is_true) ** 2),
     )
-    usual_bits = np.array(
-        [np.median(own[true] if true.any() else bits[is_true]) for own, true in zip(bits.T, is_true.T)]
-    )
+    samples = [own[true] if true.any() else bits[is_true] for own, true in zip(bits.T, is_true.T)]
+    usual_bits = np.array([np.median(sample) for sample in samples])
     # A conformal quantile. With too few texts for the rate, the worst of them sets the limit.
     excesses = np.sort((bits - usual_bits)[is_true] / _noise(lengths))
-    rank = min(int(np.ceil((len(excesses) + 1) * (1 - false_rejections))), len(excesses))
-    return replace(models, temperature=temperature, usual_bits=usual_bits, tolerance=excesses[rank - 1])
+    rank = math.ceil((len(excesses) + 1) * (1 - false_rejections))
+    tolerance = excesses[min(rank, len(excesses)) - 1]
+    return replace(models, temperature=temperature, usual_bits=usual_bits, tolerance=tolerance)
 
 
 def _posteriors(bits: np.ndarray, lengths: np.ndarray, temperature: float) -> np.ndarray:

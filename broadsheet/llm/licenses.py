@@ -165,7 +165,7 @@ def _best_regions(
         .groupBy("key", "template_id")
         .agg(F.min("start").alias("first_offset"), F.max("start").alias("last_offset"))
     )
-    details = templates.select("template_id", "license", "shingles", F.size("words").alias("length"))
+    details = templates.withColumn("length", F.size("words")).drop("words")
     # Colliding windows can be a window apart, and insertions can stretch a copy.
     slack = banding.window + F.ceil(F.col("length") * (1 - min_containment)).cast("int")
     first_word = F.greatest(F.col("start") - F.col("last_offset") - slack, F.lit(0))

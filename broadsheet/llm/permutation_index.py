@@ -202,7 +202,8 @@ def _build_shard(rows: pa.Table, pivots: Pivots) -> pa.Table:
 def _search_shard(
     queries: pa.Table, shard: pa.Table, pivots: Pivots, k: int, rerank_share: float
 ) -> pa.Table:
-    arrays = {name: from_lists(shard[name])[0] for name in {*shard.column_names} - {"shard", "block"}}
+    shard = shard.drop_columns(["shard", "block"])
+    arrays = {name: from_lists(shard[name])[0] for name in shard.column_names}
     width = pivots.directions.shape[1]
     vec_ids, vectors = arrays.pop("vec_ids"), arrays.pop("components").reshape(-1, width)
     inverted, norms = InvertedFile(**arrays), _norms(vectors)

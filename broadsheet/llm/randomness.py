@@ -40,9 +40,9 @@ def randomness_p_value(token: Column, encoding: Column) -> Column:
     """The chance that a random token fails the tests as badly as this one, by Simes's rule."""
     alphabet = constant([symbols for _, _, symbols in ENCODINGS], "array<string>")[encoding]
     size = F.length(alphabet).cast("double")
+    middle, deviation = (size + 1) / 2, F.sqrt((size * size - 1) / 12)
     standardized = F.transform(
-        F.split(token, ""),
-        lambda symbol: (F.instr(alphabet, symbol) - (size + 1) / 2) / F.sqrt((size * size - 1) / 12),
+        F.split(token, ""), lambda symbol: (F.instr(alphabet, symbol) - middle) / deviation
     )
     p_values = let(
         let(standardized, _neighbour_products),
@@ -74,10 +74,8 @@ def _class_uniformity(token: Column, alphabet: Column) -> Column:
 
     def deviation(kind: Column) -> Column:
         share = F.regexp_count(alphabet, kind) / F.length(alphabet)
-        return let(
-            share * F.length(token),
-            lambda expected: F.try_divide(F.pow(F.regexp_count(token, kind) - expected, 2), expected),
-        )
+        found = F.regexp_count(token, kind)
+        return let(share * F.length(token), lambda due: F.try_divide(F.pow(found - due, 2), due))
 
     deviations = F.array_compact(F.array(*[deviation(F.lit(kind)) for kind in _CHARACTER_CLASSES]))
     return let(deviations, lambda terms: _chi_squared_tail(_total(terms), F.size(terms) - 1))

@@ -118,7 +118,8 @@ def choose_cut_off(counts: Mapping[float, int], false_discovery_rate: float) ->
 
 
 def _test(token: Column) -> Column:
-    band = F.least(F.floor(2 * F.log2(F.length(token) / MIN_TOKEN_LENGTH)), F.lit(_LENGTH_BANDS - 1))
+    doublings = F.log2(F.length(token) / MIN_TOKEN_LENGTH)
+    band = F.least(F.floor(2 * doublings), F.lit(_LENGTH_BANDS - 1))
     return let(
         infer_encoding(token),
         lambda encoding: F.struct(

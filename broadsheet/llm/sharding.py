@@ -77,11 +77,11 @@ def _range_number(key: Column, borders: list[dict]) -> Column:
     """How many borders are at or below the key, by binary search."""
     table = constant(borders, "array<struct<id: long, tie: long>>")
     steps = [1 << bit for bit in reversed(range(len(borders).bit_length()))]
-    return F.aggregate(
-        constant(steps, "array<int>"),
-        F.lit(0),
-        lambda found, step: found + F.when(F.get(table, found + step - 1) <= key, step).otherwise(0),
-    )
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(table, found + step - 1) <= key, found + step).otherwise(found)
+
+    return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
 
 
 def _range_offsets(

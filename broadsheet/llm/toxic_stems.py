@@ -85,7 +85,8 @@ def _evidence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, tokens in tokenize(batch["text"]):
             examples = batch[rows].select(["example", "toxic", "fold"])
-            words, text_of = pc.binary_join_element_wise(tokens.plain, "", " "), owners(tokens.counts)
+            words = pc.binary_join_element_wise(tokens.plain, "", " ")
+            text_of = owners(tokens.counts)
             word_lengths = np.asarray(pc.utf8_length(words))[tokens.codes]
             for length in STEM_LENGTHS:
                 stems = pc.utf8_slice_codeunits(words, 0, length).dictionary_encode()

@@ -64,7 +64,8 @@ def fit_toxicity(
         return ToxicityModel(toxic_share)
     fold_numbers = np.arange(len(labelled), dtype=np.int32) % _FOLDS
     folds = pa.table({"example": labelled["example"], "fold": fold_numbers})
-    examples = spread(examples).join(F.broadcast(docs.sparkSession.createDataFrame(folds)), "example")
+    folds = docs.sparkSession.createDataFrame(folds)
+    examples = spread(examples).join(F.broadcast(folds), "example")
 
     evidence = gather_evidence(examples, toxic_share, max_candidate_stems)
     rows = _describe(examples, evidence).repartition(len(labelled) // _EXAMPLES_PER_TASK + 1)
@@ -78,7 +79,9 @@ def fit_toxicity(
     return ToxicityModel(toxic_share, evidence.choose(), *_fit_calibrated(boosting, rows))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add `score`, the chance that the text is toxic, and `predicted`: 1 from `threshold` on.
 
     A null text scores as an empty one. Only `text` is read, every row is kept, and input columns
@@ -136,8 +139,8 @@ def _fit_calibrated(
         trees = boosting.copy().fit(rows.where(F.col("fold") != fold))
         return _with_margin(rows.where(F.col("fold") == fold), trees).select("margin", "label")
 
-    fits = [partial(boosting.copy().fit, rows), *[partial(unseen_margins, n) for n in range(_FOLDS)]]
-    trees, *margins = run_together(rows.sparkSession, fits)
+    trials = [partial(unseen_margins, fold) for fold in range(_FOLDS)]
+    trees, *margins = run_together(rows.sparkSession, [partial(boosting.copy().fit, rows), *trials])
     isotonic = IsotonicRegression(featuresCol="margin", predictionCol="score")
     return trees, isotonic.fit(reduce(DataFrame.union, margins))
 

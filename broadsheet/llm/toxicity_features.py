@@ -44,6 +44,7 @@ FEATURES = (
 )
 
 _SEPARATORS = WHITESPACE + re.sub(r"[@$!*]", "", string.punctuation).encode()
+_OUTER_SIGNS = r"^[^\pL\pN]+|[^\pL\pN]+$"
 _OBFUSCATED = "|".join(
     [r"\pL[0-9@$!*]+\pL", r"^[0-9@$]\pL", *(3 * letter for letter in string.ascii_lowercase)]
 )
@@ -68,7 +69,7 @@ def tokenize(texts: Texts) -> Iterator[tuple[slice, Tokens]]:
         encoded = words.strings().dictionary_encode()
         plain = pc.utf8_lower(encoded.dictionary)
         has_signs = pc.invert(pc.utf8_is_alnum(plain))
-        trimmed = pc.replace_substring_regex(plain.filter(has_signs), r"^[^\pL\pN]+|[^\pL\pN]+$", "")
+        trimmed = pc.replace_substring_regex(plain.filter(has_signs), _OUTER_SIGNS, "")
         plain = pc.replace_with_mask(plain, has_signs, trimmed)
         yield rows, Tokens(encoded.dictionary, plain, np.asarray(encoded.indices), words.counts)
 

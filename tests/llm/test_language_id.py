@@ -67,7 +67,7 @@ def test_lower_orders_count_contexts_and_not_occurrences():
 
 def test_known_languages_are_named_and_others_rejected(spark, models):
     rng = random.Random(1)
-    rows = [(sentence(rng, language, rng.randint(3, 200)), language) for language in [*SYLLABLES] * 100]
+    rows = [(sentence(rng, name, rng.randint(3, 200)), name) for name in [*SYLLABLES] * 100]
     found = identify_languages(labelled(spark, rows), models).collect()
     known = [row for row in found if row.lang != "unknown"]
     assert models.languages == ("ka", "sch", "до")
@@ -104,7 +104,8 @@ def test_the_sample_is_bounded_but_has_every_language(spark):
 def test_empty_tables(spark, models):
     assert identify_languages(labelled(spark, []), models).collect() == []
     untrained = fit_language_models(labelled(spark, []))
-    assert identify_languages(labelled(spark, [("kari", None)]), untrained).first().lang_pred == "und"
+    found = identify_languages(labelled(spark, [("kari", None)]), untrained)
+    assert found.first().lang_pred == "und"
 
 
 def test_held_out_accuracy_on_the_sample(spark):

@@ -32,7 +32,8 @@ def matches(result):
 
 def test_bands_follow_from_the_worst_window():
     banding = Banding()
-    assert [banding.assured_similarity(n) for n in (1, 2, 3, 4, 5, 99)] == [0.25, 0.5, 0.75, 0.6, 1, 1]
+    similarities = [banding.assured_similarity(n) for n in (1, 2, 3, 4, 5, 99)]
+    assert similarities == [0.25, 0.5, 0.75, 0.6, 1, 1]
     for n_shingles in range(1, 9):
         collision = banding.assured_similarity(n_shingles) ** banding.rows
         assert (1 - collision) ** banding.bands_for(n_shingles) <= banding.miss_chance
@@ -84,5 +85,6 @@ def test_empty_tables(spark):
 
 def test_query_on_the_sample(spark):
     result = queries.license_notices(spark, sample_folder("sf0.01"))
-    assert matches(result) == brute_force(corpus.sample_rows("documents", "doc_id", "text")) != set()
+    expected = brute_force(corpus.sample_rows("documents", "doc_id", "text"))
+    assert expected and matches(result) == expected
     corpus.assert_runs_without_python(result)

@@ -40,7 +40,7 @@ def expected_ids(texts):
 
 
 def pieces_of(lengths):
-    return [Piece(number, 0, size, np.zeros(size, TOKEN_TYPE)) for number, size in enumerate(lengths)]
+    return [Piece(key, 0, size, np.zeros(size, TOKEN_TYPE)) for key, size in enumerate(lengths)]
 
 
 def contents(sequences):
@@ -128,7 +128,7 @@ def test_empty_table(spark):
 def test_query_on_the_sample(spark):
     rows = queries.packed_pieces(spark, sample_folder("sf0.01")).orderBy("start").collect()
     doc_ids, texts = zip(*corpus.sample_rows("documents", "doc_id", "text"))
-    tokens = {key: np.array([*ids, 1], TOKEN_TYPE) for key, ids in zip(doc_ids, expected_ids(texts))}
+    tokens = dict(zip(doc_ids, (np.array([*ids, 1], TOKEN_TYPE) for ids in expected_ids(texts))))
     placed = Counter()
     for row in rows:
         ids = tokens[row.doc_id]

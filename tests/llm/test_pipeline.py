@@ -11,15 +11,17 @@ from broadsheet.llm import queries
 from broadsheet.llm.frames import materialize
 from tests.llm import corpus
 
-DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "n_chars": "int64", "score": "string"})
-LABELS = pa.schema({"doc_id": "int64", "toxic": "int32"})
-BENCHMARK = pa.schema({"item_id": "int64", "text": "string"})
+SCHEMAS = {
+    "documents": {"doc_id": "int64", "text": "string", "n_chars": "int64", "score": "string"},
+    "labels": {"doc_id": "int64", "toxic": "int32"},
+    "benchmark": {"item_id": "int64", "text": "string"},
+}
 
 
 def write_folder(folder, docs, labels, items):
-    docs = [(doc_id, text, text and len(text) or 0, "mine") for doc_id, text in docs]
-    tables = {"documents": (DOCUMENTS, docs), "labels": (LABELS, labels), "benchmark": (BENCHMARK, items)}
-    for name, (schema, rows) in tables.items():
+    docs = [(doc_id, text, len(text or ""), "mine") for doc_id, text in docs]
+    for name, rows in zip(SCHEMAS, (docs, labels, items)):
+        schema = pa.schema(SCHEMAS[name])
         records = [dict(zip(schema.names, row)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)

@@ -53,7 +53,8 @@ def test_empty_table(spark):
 
 
 def test_written_shards_hold_every_document_and_replace_nothing(spark, tmp_path):
-    docs, path = corpus.numbered(f"text {number}" for number in range(200)), str(tmp_path / "shards")
+    docs = corpus.numbered(f"text {number}" for number in range(200))
+    path = str(tmp_path / "shards")
     write_shards(corpus.documents(spark, docs), path, 4)
     stored = spark.read.parquet(path).orderBy("shard", "slot")
     assert stored.select("doc_id", "text").collect() == docs

@@ -78,7 +78,8 @@ def test_overlapping_passages_across_many_blocks(spark, window, vocabulary):
         start = rng.randrange(len(source))
         quote = source[start : start + rng.randrange(3 * window)]
         texts.append(" ".join(corpus.prose(rng, 9, vocabulary) + quote + corpus.prose(rng, 3)))
-    assert_exact(spark, list(zip(rng.sample(range(-500, 500), 150), texts)), window, block_bytes=999)
+    docs = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
+    assert_exact(spark, docs, window, block_bytes=999)
 
 
 def test_odd_rows(spark):

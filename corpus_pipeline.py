@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each reads what the one before wrote to the shared folder."""
+    """Apply all stages to `documents`. Each reads what the last wrote to the shared folder."""
     docs = queries.read(spark, sf_dir, "documents")
     *filters, (_, last_stage) = STAGES
     for name, stage in filters:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from broadsheet.errors import ConfigurationError
 from broadsheet.llm.expressions import merge_spans, replace_spans, span, words_between
-from broadsheet.llm.frames import ids_and_texts, materialize, private_name, text_or_empty
-from broadsheet.operators.joins import lookup_join
-from broadsheet.sources.parquet import spread
+from broadsheet.llm.frames import ids_and_texts, on_all_cores, private_name, text_or_empty
+from broadsheet.operators.joins import fits_broadcast
+from broadsheet.scratch import materialize
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 64 << 20
@@ -51,7 +51,7 @@ def find_contamination(
     total_bytes, widths = windows.agg(F.sum(size), F.collect_set(F.size("window"))).first()
     n_parts = math.ceil((total_bytes or 1) / max_broadcast_bytes)
 
-    texts, widths = spread(ids_and_texts(docs)), widths or [window]
+    texts, widths = on_all_cores(ids_and_texts(docs)), widths or [window]
     part_of = F.pmod("hash", F.lit(n_parts))
     scans = [_scan(texts, windows.where(part_of == part), widths, part) for part in range(n_parts)]
     if n_parts > 1:
@@ -64,7 +64,7 @@ def drop_contaminated(docs: DataFrame, contamination: DataFrame) -> DataFrame:
     key = private_name("key")
     hit = contamination.where(F.col("n_hit") > 0).select(_report_key().alias(key))
     keyed = docs.withColumn(key, _document_key())
-    return lookup_join(keyed, materialize(hit.distinct(), "contaminated"), [key], "anti").drop(key)
+    return keyed.join(_lookup(hit), key, "anti").drop(key)
 
 
 def remove_contaminated_spans(docs: DataFrame, contamination: DataFrame) -> DataFrame:
@@ -74,13 +74,19 @@ def remove_contaminated_spans(docs: DataFrame, contamination: DataFrame) -> Data
         _report_key().alias(key), F.col("spans").alias(spans)
     )
     keyed = docs.withColumn(key, _document_key())
-    joined = lookup_join(keyed, materialize(hit.distinct(), "contaminated"), [key], "left")
+    joined = keyed.join(_lookup(hit), key, "left")
     word_with_spacing = f"[{_SEPARATORS}]*+[^{_SEPARATORS}]++[{_SEPARATORS}]*+"
     pieces = F.regexp_extract_all("text", F.lit(word_with_spacing), 0)
     cut = F.when(F.col(spans).isNotNull(), replace_spans(pieces, F.col(spans), ""))
     return joined.withColumn("text", cut.otherwise(F.col("text"))).drop(key, spans)
 
 
+def _lookup(hit: DataFrame) -> DataFrame:
+    """The hit documents, as a broadcast if they fit one, so that no text is shuffled."""
+    stored = materialize(hit.distinct(), "contaminated")
+    return stored.hint("broadcast" if fits_broadcast(stored) else "merge")
+
+
 def _report_key() -> Column:
     return F.struct("doc_id", "text_hash")
 

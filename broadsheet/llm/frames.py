@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from broadsheet.scratch import scratch_path
-
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just `doc_id` and `text`, so that no other column can clash with a working column."""
@@ -45,8 +43,11 @@ def map_groups(
     return groups.applyInArrow(run, schema)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` now, as a Parquet table in the shared folder that outlives any executor."""
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Share the rows of a few small files among all cores. Anything larger is left unshuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    few = cores // 2
+    if not 0 < len(rows.inputFiles()) <= few:
+        return rows
+    busy = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(cores) if busy <= few else rows

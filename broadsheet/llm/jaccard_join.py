@@ -24,9 +24,10 @@ from broadsheet.errors import ConfigurationError
 from broadsheet.llm.arrays import list_sums, offsets_of, ranges
 from broadsheet.llm.blocks import BLOCK_BYTES, Answers, Blocks, Claims
 from broadsheet.llm.components import connected_components
-from broadsheet.llm.frames import ids_and_texts, map_groups, materialize, private_name
+from broadsheet.llm.frames import ids_and_texts, map_groups, private_name
 from broadsheet.llm.prefix_signatures import TokenSets, signatures
 from broadsheet.llm.shingle_sets import shingle_sets
+from broadsheet.scratch import materialize
 
 # A shingle in more documents than the first limit is indexed in pairs; than the second, in triples.
 CLASS_LIMITS = (64, 4096)

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from broadsheet.errors import ConfigurationError, InputError
 from broadsheet.llm.arrays import concatenated, from_lists, list_sums, to_lists
-from broadsheet.llm.frames import materialize, text_or_empty, with_fields
+from broadsheet.llm.frames import on_all_cores, text_or_empty, with_fields
 from broadsheet.llm.kneser_ney import CharacterModel, text_grams
 from broadsheet.llm.words import Texts, slices
-from broadsheet.sources.parquet import spread
+from broadsheet.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -87,7 +87,7 @@ def fit_language_models(
         raise ConfigurationError("The order and sample must be positive, and the rate below 1.")
     sample = materialize(_sample(docs, sample_chars), "language-sample")
     counted = (
-        spread(sample.where(~F.col("calibrates")))
+        on_all_cores(sample.where(~F.col("calibrates")))
         .mapInArrow(partial(_count_grams, order=order), "lang string, gram array<long>, count long")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
@@ -118,7 +118,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     def predict(texts: pa.Array) -> pa.Array:
         return models.predict(texts)
 
-    return with_fields(spread(docs), predict(text_or_empty()))
+    return with_fields(on_all_cores(docs), predict(text_or_empty()))
 
 
 def _sample(docs: DataFrame, sample_chars: int) -> DataFrame:

@@ -1,6 +1,9 @@
 """The license notices that a scan looks for unless it is given others."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from broadsheet.llm.expressions import constant
 
 # For each SPDX identifier, the usual ways to name the license and its standard wording.
 TEMPLATES = {
@@ -62,5 +65,6 @@ TEMPLATES = {
 
 def default_templates(spark: SparkSession) -> DataFrame:
     """`TEMPLATES` as a table of `license` and `text`."""
-    rows = [(name, text) for name, texts in TEMPLATES.items() for text in texts]
-    return spark.createDataFrame(rows, "license string, text string")
+    licenses = F.explode(constant(TEMPLATES, "map<string, array<string>>"))
+    named = spark.range(1, numPartitions=1).select(licenses.alias("license", "texts"))
+    return named.select("license", F.explode("texts").alias("text"))

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from broadsheet.errors import ConfigurationError
 from broadsheet.llm.expressions import words_between
-from broadsheet.llm.frames import ids_and_texts, materialize, text_or_empty
+from broadsheet.llm.frames import ids_and_texts, on_all_cores, text_or_empty
 from broadsheet.llm.license_templates import default_templates
-from broadsheet.sources.parquet import spread
+from broadsheet.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -97,7 +97,7 @@ def find_licenses(
     index_bytes = (n_windows or 1) * n_bands * _BYTES_PER_INDEX_ENTRY + (text_bytes or 0)
     n_parts = math.ceil(index_bytes / max_broadcast_bytes)
 
-    texts = spread(ids_and_texts(docs)).select("doc_id", _words().alias("words"))
+    texts = on_all_cores(ids_and_texts(docs)).select("doc_id", _words().alias("words"))
     part_of = F.pmod("template_id", F.lit(n_parts))
     scans = [
         _best_regions(texts, prepared.where(part_of == part), banding, n_bands, min_containment)

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from broadsheet.errors import ConfigurationError
-from broadsheet.llm.frames import ids_and_texts, map_groups, materialize
+from broadsheet.llm.frames import ids_and_texts, map_groups, on_all_cores
 from broadsheet.llm.tokenizer import Encoder, Vocabulary
 from broadsheet.llm.words import slices
-from broadsheet.sources.parquet import spread
+from broadsheet.scratch import materialize
 
 TOKEN_TYPE = np.dtype("<u4")
 
@@ -99,7 +99,7 @@ def pack_documents(
         raise ConfigurationError(f"{packing} leaves no room for a token.")
     schema = from_arrow_schema(_SCHEMA)
     pack = partial(_pack_partition, vocabulary=vocabulary, packing=packing)
-    pieces = materialize(spread(ids_and_texts(docs)).mapInArrow(pack, schema), "pieces")
+    pieces = materialize(on_all_cores(ids_and_texts(docs)).mapInArrow(pack, schema), "pieces")
     merge_group = F.floor(F.shiftright("sequence_id", _SEQUENCE_BITS) / _PARTITIONS_PER_MERGE)
     leftovers = pieces.where("is_leftover").groupBy(merge_group)
     merged = map_groups(leftovers, partial(_merge_group, packing=packing), schema)

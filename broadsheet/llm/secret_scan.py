@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm.expressions import constant, let, merge_spans, replace_spans, running, span
-from broadsheet.llm.frames import text_or_empty
+from broadsheet.llm.frames import on_all_cores, text_or_empty
 from broadsheet.llm.randomness import ENCODINGS, infer_encoding, randomness_p_value
-from broadsheet.sources.parquet import spread
 
 
 class Rule(NamedTuple):
@@ -65,7 +64,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     Findings of one kind never overlap; those of different kinds may. Null and empty texts have
     none. Only `text` is read, every row is kept, and an input column `secrets` is replaced.
     """
-    docs = spread(docs)
+    docs = on_all_cores(docs)
     cut_offs = constant(fit_cut_offs(docs, false_discovery_rate), "array<double>")
 
     def random_length(token: Column) -> Column:

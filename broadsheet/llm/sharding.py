@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from broadsheet.errors import ConfigurationError
 from broadsheet.llm.expressions import constant
-from broadsheet.llm.frames import materialize, private_name, text_or_empty, with_fields
+from broadsheet.llm.frames import private_name, text_or_empty, with_fields
+from broadsheet.scratch import materialize
 from broadsheet.session import shuffle_partitions
 
 _SAMPLED_KEYS_PER_RANGE = 32

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from broadsheet.llm.arrays import to_lists
 from broadsheet.llm.expressions import let
-from broadsheet.llm.frames import ids_and_texts, materialize, text_or_empty
+from broadsheet.llm.frames import ids_and_texts, on_all_cores, text_or_empty
 from broadsheet.llm.toxic_stems import StemEvidence, gather_evidence
 from broadsheet.llm.toxicity_features import FEATURES, extract_features
 from broadsheet.operators.ranking import top_per_group
+from broadsheet.scratch import materialize
 from broadsheet.session import run_together
-from broadsheet.sources.parquet import spread
 
 THRESHOLD = 0.3
 
@@ -65,7 +65,7 @@ def fit_toxicity(
     fold_numbers = np.arange(len(labelled), dtype=np.int32) % _FOLDS
     folds = pa.table({"example": labelled["example"], "fold": fold_numbers})
     folds = docs.sparkSession.createDataFrame(folds)
-    examples = spread(examples).join(F.broadcast(folds), "example")
+    examples = on_all_cores(examples).join(F.broadcast(folds), "example")
 
     evidence = gather_evidence(examples, toxic_share, max_candidate_stems)
     rows = _describe(examples, evidence).repartition(len(labelled) // _EXAMPLES_PER_TASK + 1)
@@ -87,7 +87,7 @@ def score_toxicity(
     A null text scores as an empty one. Only `text` is read, every row is kept, and input columns
     named like the results are replaced.
     """
-    others = spread(docs).drop("score", "predicted")
+    others = on_all_cores(docs).drop("score", "predicted")
     if model.trees is None:
         scored = others.withColumn("score", F.lit(model.toxic_share))
     else:

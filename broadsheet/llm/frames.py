@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_SAMPLE_MARGIN = 20
+
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just `doc_id` and `text`, so that no other column can clash with a working column."""
@@ -51,3 +53,12 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
         return rows
     busy = rows.select(F.spark_partition_id()).distinct().count()
     return rows.repartition(cores) if busy <= few else rows
+
+
+def hash_sample(rows: DataFrame, size: int, ticket: Column) -> DataFrame:
+    """At most `size` rows, those with the smallest 64-bit hash `ticket`.
+
+    Large tickets are dropped first. Otherwise every partition would send `size` rows to one place.
+    """
+    share = 2 * (size + _SAMPLE_MARGIN) / max(rows.count(), 1)
+    return rows.where(ticket / 2.0**64 + 0.5 <= share).orderBy(ticket).limit(size)

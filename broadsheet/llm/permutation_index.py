@@ -4,7 +4,7 @@ A vector is represented by its nearest pivots in order (Amato and Savino, 2008).
 into shards of bounded size, each with an inverted file from pivots to vectors and ranks. A query
 reads the lists of its own pivots, ranks a shard's vectors by Spearman's footrule, and computes
 exact scores for the best of them. Queries meet shards in blocks, so no task or broadcast grows with
-either table, and shards are dealt by id, so copies of one vector spread evenly.
+either table, and rows are dealt by id too, so copies of one vector spread evenly.
 """
 
 import math
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.errors import ConfigurationError
 from broadsheet.llm.arrays import concatenated, from_lists, offsets_of, owners, ranges, to_lists
-from broadsheet.llm.frames import map_groups
+from broadsheet.llm.frames import hash_sample, map_groups
 from broadsheet.operators.ranking import top_per_group
 
 _SAMPLED_VECTORS_PER_PIVOT = 4
@@ -101,10 +101,10 @@ def build_index(
         raise ConfigurationError("An index needs 1 <= depth <= n_pivots < 32768, and shard rows.")
     usable = _usable(vectors)
     count, width = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    sample = usable.orderBy(F.xxhash64("vec_id")).limit(n_pivots * _SAMPLED_VECTORS_PER_PIVOT)
+    sample = hash_sample(usable, n_pivots * _SAMPLED_VECTORS_PER_PIVOT, _row_hash())
     pivots = _fit_pivots(_matrix(sample.toArrow(), width or 1), n_pivots, depth)
     n_shards = max(math.ceil(count / shard_rows), 1)
-    dealt = usable.distinct().withColumn("shard", _deal("vec_id", n_shards)).groupBy("shard")
+    dealt = usable.distinct().withColumn("shard", _deal(n_shards)).groupBy("shard")
     shards = map_groups(dealt, partial(_build_shard, pivots=pivots), _SHARD)
     return PermutationIndex(pivots, shards, n_shards)
 
@@ -124,7 +124,7 @@ def search(
     usable = _usable(queries)
     bytes_per_query = 8 * index.pivots.directions.shape[1] + 24 * k
     n_blocks = max(math.ceil(usable.count() * bytes_per_query / _QUERY_BLOCK_BYTES), 1)
-    blocks = usable.withColumn("block", _deal("vec_id", n_blocks))
+    blocks = usable.distinct().withColumn("block", _deal(n_blocks))
     found = (
         blocks.withColumn("shard", _each_of(index.n_shards))
         .groupBy("shard", "block")
@@ -147,8 +147,12 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & is_finite & has_length)
 
 
-def _deal(key: str, count: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+def _row_hash() -> Column:
+    return F.xxhash64("vec_id", "embedding")
+
+
+def _deal(count: int) -> Column:
+    return F.pmod(_row_hash(), F.lit(count)).cast("int")
 
 
 def _each_of(count: int) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.llm.arrays import to_lists
 from broadsheet.llm.expressions import let
-from broadsheet.llm.frames import ids_and_texts, on_all_cores, text_or_empty
+from broadsheet.llm.frames import hash_sample, ids_and_texts, on_all_cores, text_or_empty
 from broadsheet.llm.toxic_stems import StemEvidence, gather_evidence
 from broadsheet.llm.toxicity_features import FEATURES, extract_features
 from broadsheet.operators.ranking import top_per_group
@@ -99,14 +99,13 @@ def score_toxicity(
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """Labelled texts, one for each smallest shingle hash, which is their `example` id."""
-    chosen = (
+    known = (
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
         .where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
+    chosen = hash_sample(known, max_examples, F.xxhash64("doc_id"))
     shingle_hashes = let(
         F.split(text_or_empty(), " "),
         lambda words: F.transform(

@@ -84,7 +84,7 @@ class AnsweredBlocks:
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows with the number of their `block`, which follows from their values alone."""
+    """Rows with the number of their `block`, which is the same in every pass and retry."""
 
     rows: DataFrame
     n_blocks: int
@@ -92,11 +92,20 @@ class Blocks:
     @classmethod
     def of(cls, rows: DataFrame, size: Column, block_bytes: int = BLOCK_BYTES) -> "Blocks":
         """Deal rows of `size` bytes each to blocks, with at least one block for each core."""
-        total = rows.agg(F.sum(size)).first()[0] or 0
+        by_value = F.xxhash64(*rows.columns)
+        alike = rows.groupBy(by_value).agg(F.max(size).alias("size"), F.count("*").alias("count"))
+        total, repeated = alike.selectExpr("sum(size * count)", "max(size * (count - 1))").first()
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_blocks = max(math.ceil(total / block_bytes), cores)
-        block = F.pmod(F.xxhash64(*rows.columns), F.lit(n_blocks)).cast("int")
-        return cls(rows.withColumn("block", block), n_blocks)
+        n_blocks = max(math.ceil((total or 0) / block_bytes), cores)
+
+        def dealt(dice: Column) -> DataFrame:
+            return rows.withColumn("block", F.pmod(dice, F.lit(n_blocks)).cast("int"))
+
+        if (repeated or 0) <= block_bytes // 2:
+            return cls(dealt(by_value), n_blocks)
+        # Only their position tells identical rows apart, and that has to be stored to stay fixed.
+        by_position = F.xxhash64(F.monotonically_increasing_id())
+        return cls(materialize(dealt(by_position), "blocks"), n_blocks)
 
     def with_counts(self, keys_of: Callable[[pa.Table], np.ndarray]) -> AnsweredBlocks:
         """Answer with the `count` of each key that occurs more than once in all blocks together.

@@ -8,10 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from broadsheet.llm.blocks import text_blocks
 from broadsheet.llm.components import connected_components
 from broadsheet.llm.expressions import merge_spans, replace_spans
+from broadsheet.llm.frames import hash_sample
 from broadsheet.llm.words import Words, slices
-from tests.llm.corpus import ODD_TEXTS, split_words
+from tests.llm.corpus import ODD_TEXTS, documents, split_words
 from tests.support import table
 
 
@@ -54,3 +56,15 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     found = connected_components(table(spark, "doc_id long, other_id long", links)).collect()
     expected = dict.fromkeys(range(-49, 250), -50) | dict.fromkeys([*range(1001, 1100), 2000], 1000)
     assert sorted(found) == sorted(expected.items())
+
+
+def test_blocks_stay_small_when_half_of_the_rows_are_identical(spark):
+    docs = [(number, "x" * 84) for number in range(2000)] + [(None, "y" * 84)] * 2000
+    blocks = text_blocks(documents(spark, docs), block_bytes=10_000)
+    sizes = [count for _, count in blocks.rows.groupBy("block").count().collect()]
+    assert sum(sizes) == len(docs) and max(sizes) < 150
+
+
+def test_a_hash_sample_has_the_smallest_tickets(spark):
+    rows, ticket = spark.range(50_000), F.xxhash64("id")
+    assert hash_sample(rows, 30, ticket).collect() == rows.orderBy(ticket).take(30)

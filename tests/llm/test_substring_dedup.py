@@ -88,6 +88,11 @@ def test_odd_rows(spark):
     assert_exact(spark, corpus.numbered(corpus.ODD_TEXTS * 2 + [shared] * 300, 10) + repeated)
 
 
+def test_one_row_repeated_beyond_the_size_of_a_block(spark):
+    shared = " ".join(corpus.prose(random.Random(0), 20))
+    assert_exact(spark, [(1, shared), (2, f"and {shared}")] * 100, block_bytes=2000)
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None)], [(1, "two words")]])
 def test_tables_without_a_window(spark, docs):
     assert_exact(spark, docs)

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.errors import ConfigurationError, InputError
-from broadsheet.llm.arrays import concatenated, from_lists, list_sums, to_lists
+from broadsheet.llm.arrays import from_lists, list_sums, to_lists
 from broadsheet.llm.frames import on_all_cores, text_or_empty, with_fields
-from broadsheet.llm.kneser_ney import CharacterModel, text_grams
+from broadsheet.llm.kneser_ney import CharacterModel, TextGrams, text_grams
 from broadsheet.llm.words import Texts, slices
 from broadsheet.scratch import materialize
 
@@ -32,6 +32,7 @@ _OVERSAMPLING = 1.5
 # Beyond about this many characters, a text's topic moves its cross-entropy more than chance does.
 _STEADY_CHARS = 300
 _SLICE_BYTES = 1 << 20
+_PART_CHARS = 1 << 17
 _PREDICTION = "lang_pred string, score double, cross_entropy double, rejected boolean"
 
 
@@ -52,12 +53,12 @@ class LanguageModels:
 
     def cross_entropies(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Bits per character, by text and language, and the characters of each text."""
-        parts = [(np.zeros((0, len(self.models))), np.zeros(0, np.int64))]
-        for rows in slices(texts, _SLICE_BYTES):
-            distinct, codes, lengths = text_grams(texts[rows], self.order)
-            totals = [list_sums(model.bits(distinct)[codes], lengths) for model in self.models]
-            parts.append((np.transpose(totals) / lengths.clip(1)[:, None], lengths))
-        return concatenated(parts)
+        bits, lengths = np.zeros((len(texts), len(self.models))), np.zeros(len(texts), np.int64)
+        for text_of, (distinct, codes, counts) in _grams_in_parts(texts, self.order):
+            totals = [list_sums(model.bits(distinct)[codes], counts) for model in self.models]
+            np.add.at(bits, text_of, np.transpose(totals))
+            np.add.at(lengths, text_of, counts)
+        return bits / lengths.clip(1)[:, None], lengths
 
     def predict(self, texts: Texts) -> pa.StructArray:
         """The fields of `identify_languages`."""
@@ -153,12 +154,24 @@ def _sample(docs: DataFrame, sample_chars: int) -> DataFrame:
     )
 
 
+def _grams_in_parts(texts: Texts, order: int) -> Iterator[tuple[np.ndarray, TextGrams]]:
+    """The n-grams of bounded parts of the texts, and which text each part belongs to."""
+    strings = texts.to_pylist()
+    places = [
+        (number, start)
+        for number, text in enumerate(strings)
+        for start in range(0, len(text or ""), _PART_CHARS)
+    ]
+    parts = pa.array([strings[number][at : at + _PART_CHARS] for number, at in places], pa.string())
+    for rows in slices(parts, _SLICE_BYTES):
+        yield np.array(places[rows])[:, 0], text_grams(parts[rows], order)
+
+
 def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for rows in slices(texts, _SLICE_BYTES):
-                distinct, codes, _ = text_grams(texts[rows], order)
+            for _, (distinct, codes, _) in _grams_in_parts(texts, order):
                 grams = to_lists(distinct.ravel(), np.full(len(distinct), order))
                 columns = [pa.repeat(language, len(distinct)), grams, np.bincount(codes)]
                 yield pa.record_batch(columns, names=["lang", "gram", "count"])

@@ -247,7 +247,7 @@ def _link_tile(tile: pa.Table, percent: int, n_classes: int) -> pa.Table:
     names, signed = signatures(sets, percent, n_classes)
     common_signatures = _Overlaps(names, np.bincount(signed, minlength=len(tile)))
     common_tokens = _Overlaps(sets.tokens, sets.n_shared)
-    doc_ids, component = np.asarray(tile["doc_id"]), np.array(tile["component_id"])
+    doc_ids, component = np.asarray(tile["doc_id"]), np.asarray(tile["component_id"]).copy()
     in_row, unseen = (np.equal(tile["slice"], tile[side]) for side in ("row", "column"))
 
     def are_similar(one: int, others: np.ndarray, overlaps: np.ndarray) -> np.ndarray:

@@ -5,6 +5,8 @@ tables `documents`, `labels` and `benchmark`. All but the last return the column
 Null and empty texts pass every filter that an empty text passes, and are packed as an end token.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from broadsheet.llm.jaccard_join import jaccard_join, keep_first_of_groups
 from broadsheet.llm.secret_scan import find_secrets, redact_secrets
 from broadsheet.llm.toxicity import score_toxicity
 from broadsheet.scratch import materialize
+from broadsheet.session import create_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,6 +69,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last_stage(spark, docs, sf_dir)
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter documents and pack them for training.")
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark as .parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(create_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
 def _text_beside_row(docs: DataFrame) -> DataFrame:
     """Set the input's columns aside, so that an operator's results replace none of them."""
     return docs.select(F.struct("*").alias("row"), "text")
+
+
+if __name__ == "__main__":
+    main()

@@ -33,8 +33,8 @@ def party_topics(
 ) -> DataFrame:
     """Learn `k` topics by latent Dirichlet allocation, without looking at the labels.
 
-    Every word counts, in its hash bucket, so the model has a fixed largest size. Each of the
-    `passes` runs over the whole corpus, whatever its size.
+    Every word counts, in its hash bucket, so the model has a fixed largest size. At any size of
+    corpus, each of the `passes` draws as many paragraphs as there are, with replacement.
 
     Returns each topic's likeliest words and its share of all words and of each party's words. Each
     share column sums to 1, and `share_gap` is democratic minus republican. Paragraphs without any

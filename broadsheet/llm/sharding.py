@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.errors import ConfigurationError
 from broadsheet.llm.expressions import constant
-from broadsheet.llm.frames import private_name, text_or_empty, with_fields
+from broadsheet.llm.frames import hash_sample, private_name, text_or_empty, with_fields
 from broadsheet.scratch import materialize
 from broadsheet.session import shuffle_partitions
 
@@ -69,7 +69,7 @@ def _entry() -> Column:
 def _range_borders(ledger: DataFrame, key: Column) -> list[dict]:
     """Keys that cut the rows into one range for each shuffle partition. They affect only speed."""
     sample_size = shuffle_partitions(ledger.sparkSession) * _SAMPLED_KEYS_PER_RANGE
-    sample = ledger.select(key.alias("key")).orderBy(F.xxhash64("key")).limit(sample_size)
+    sample = hash_sample(ledger.select(key.alias("key")), sample_size, F.xxhash64("key"))
     keys = sorted(row.key for row in sample.collect())
     return [border.asDict() for border in keys[::_SAMPLED_KEYS_PER_RANGE][1:]]
 

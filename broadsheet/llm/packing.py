@@ -38,8 +38,8 @@ _SCHEMA = pa.schema(
 )
 # A sequence's id is its partition's number, followed by a running number in these bits.
 _SEQUENCE_BITS = 32
-_PARTITIONS_PER_MERGE = 64
-_ENCODED_BYTES_AT_ONCE = 16 << 20
+_PARTITIONS_PER_MERGE = 8
+_ENCODED_BYTES_AT_ONCE = 8 << 20
 _SEQUENCES_PER_BATCH = 256
 
 

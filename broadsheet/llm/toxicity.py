@@ -1,45 +1,44 @@
 """Score texts for toxicity with gradient-boosted trees and isotonic calibration.
 
-The classifier is fitted on a bounded sample of labelled texts. Scoring is a projection over whole
+Spark draws a bounded sample of labelled texts, weighs their word stems and describes them by a few
+numbers each. Only those numbers are collected to fit the trees. Scoring is a projection over whole
 texts, without a shuffle.
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.llm.arrays import to_lists
+from broadsheet.llm.arrays import from_lists, to_lists
+from broadsheet.llm.boosting import BoostedTrees, Isotonic
 from broadsheet.llm.expressions import let
 from broadsheet.llm.frames import hash_sample, ids_and_texts, on_all_cores, text_or_empty
-from broadsheet.llm.toxic_stems import StemEvidence, gather_evidence
+from broadsheet.llm.toxic_stems import gather_evidence
 from broadsheet.llm.toxicity_features import FEATURES, extract_features
+from broadsheet.llm.words import Texts
 from broadsheet.operators.ranking import top_per_group
 from broadsheet.scratch import materialize
-from broadsheet.session import run_together
 
 THRESHOLD = 0.3
 
 _FOLDS = 4
-_MIN_LEAF_EXAMPLES = 20
 _FINGERPRINT_WORDS = 5
-_EXAMPLES_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The learned `stems`, trees and calibration. Without trees, `toxic_share` is every score."""
+    """The learned word stems, the trees, and the map from their margins to chances."""
 
-    toxic_share: float
-    stems: tuple[str, ...] = ()
-    trees: GBTClassificationModel | None = None
-    calibration: IsotonicRegressionModel | None = None
+    stems: tuple[str, ...]
+    trees: BoostedTrees
+    calibration: Isotonic
+
+    def scores(self, texts: Texts) -> np.ndarray:
+        """The chance that each text is toxic."""
+        return self.calibration.predict(self.trees.margins(extract_features(texts, self.stems)))
 
 
 def fit_toxicity(
@@ -47,7 +46,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 20_000,
     max_candidate_stems: int = 5_000,
-    n_trees: int = 12,
+    n_trees: int = 30,
     depth: int = 3,
 ) -> ToxicityModel:
     """Learn from at most `max_examples` documents that `labels` marks as `toxic` 0 or 1.
@@ -57,26 +56,28 @@ def fit_toxicity(
     examples of either class there is nothing to learn, and every text scores the toxic share.
     """
     examples = materialize(_examples(docs, labels, max_examples), "toxicity-examples")
-    labelled = examples.select("example", "toxic").toArrow().sort_by("example").sort_by("toxic")
-    n_toxic = int(np.sum(labelled["toxic"]))
-    toxic_share = n_toxic / max(len(labelled), 1)
-    if min(n_toxic, len(labelled) - n_toxic) < _FOLDS:
-        return ToxicityModel(toxic_share)
-    fold_numbers = np.arange(len(labelled), dtype=np.int32) % _FOLDS
-    folds = pa.table({"example": labelled["example"], "fold": fold_numbers})
-    folds = docs.sparkSession.createDataFrame(folds)
-    examples = on_all_cores(examples).join(F.broadcast(folds), "example")
-
+    index = examples.select("example", "toxic").toArrow().sort_by("example")
+    toxic = np.asarray(index["toxic"])
+    toxic_share = toxic.sum() / max(len(toxic), 1)
+    if np.bincount(toxic, minlength=2).min() < _FOLDS:
+        return ToxicityModel((), BoostedTrees(0.0), Isotonic(np.zeros(1), np.array([toxic_share])))
+
+    folds = np.empty(len(toxic), np.int32)
+    folds[np.argsort(toxic, kind="stable")] = np.arange(len(toxic)) % _FOLDS
+    fold_table = pa.table({"example": index["example"], "fold": folds})
+    with_fold = F.broadcast(docs.sparkSession.createDataFrame(fold_table))
+    examples = on_all_cores(examples).join(with_fold, "example")
     evidence = gather_evidence(examples, toxic_share, max_candidate_stems)
-    rows = _describe(examples, evidence).repartition(len(labelled) // _EXAMPLES_PER_TASK + 1)
-    rows = materialize(rows.sortWithinPartitions("example"), "toxicity-features")
 
-    # Leaves too small to tell abuse from a few wrong labels would flag clean texts.
-    min_leaf = np.clip(n_toxic // _FOLDS, 1, max(len(labelled) // 100, _MIN_LEAF_EXAMPLES))
-    boosting = GBTClassifier(
-        maxIter=n_trees, maxDepth=depth, maxBins=128, minInstancesPerNode=int(min_leaf), seed=0
-    )
-    return ToxicityModel(toxic_share, evidence.choose(), *_fit_calibrated(boosting, rows))
+    # Each fold is described by the stems of the others and scored by trees from the others. So
+    # both the trees and the calibration see how well the step before carries over to new texts.
+    features = _describe(examples, [evidence.choose(fold) for fold in range(_FOLDS)])
+    margins = np.empty(len(toxic))
+    for own in (folds == fold for fold in range(_FOLDS)):
+        others = BoostedTrees.fit(features[~own], toxic[~own], n_trees, depth)
+        margins[own] = others.margins(features[own])
+    trees = BoostedTrees.fit(features, toxic, n_trees, depth)
+    return ToxicityModel(evidence.choose(), trees, Isotonic.fit(margins, toxic))
 
 
 def score_toxicity(
@@ -87,13 +88,12 @@ def score_toxicity(
     A null text scores as an empty one. Only `text` is read, every row is kept, and input columns
     named like the results are replaced.
     """
-    others = on_all_cores(docs).drop("score", "predicted")
-    if model.trees is None:
-        scored = others.withColumn("score", F.lit(model.toxic_share))
-    else:
-        described = others.select(F.struct("*").alias("row"), _features(model.stems))
-        calibrated = model.calibration.transform(_with_margin(described, model.trees))
-        scored = calibrated.select("row.*", "score")
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.scores(texts))
+
+    scored = on_all_cores(docs).withColumn("score", score(text_or_empty()))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -118,39 +118,16 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return top_per_group(keyed, ["example"], 1, "doc_id", "text").select("example", "text", "toxic")
 
 
-def _describe(examples: DataFrame, evidence: StemEvidence) -> DataFrame:
-    """Each fold's features under the stems of the others, to show how well stems carry over."""
-    described = [
-        examples.where(F.col("fold") == fold).select(
-            "example", "fold", F.col("toxic").alias("label"), _features(evidence.choose(fold))
-        )
-        for fold in range(_FOLDS)
-    ]
-    return reduce(DataFrame.union, described)
-
-
-def _fit_calibrated(
-    boosting: GBTClassifier, rows: DataFrame
-) -> tuple[GBTClassificationModel, IsotonicRegressionModel]:
-    """Trees from all rows, calibrated on each fold's margins under trees from the other folds."""
+def _describe(examples: DataFrame, stems_by_fold: list[tuple[str, ...]]) -> np.ndarray:
+    """The features of all examples in the order of their ids, each under its fold's stems."""
 
-    def unseen_margins(fold: int) -> DataFrame:
-        trees = boosting.copy().fit(rows.where(F.col("fold") != fold))
-        return _with_margin(rows.where(F.col("fold") == fold), trees).select("margin", "label")
-
-    trials = [partial(unseen_margins, fold) for fold in range(_FOLDS)]
-    trees, *margins = run_together(rows.sparkSession, [partial(boosting.copy().fit, rows), *trials])
-    isotonic = IsotonicRegression(featuresCol="margin", predictionCol="score")
-    return trees, isotonic.fit(reduce(DataFrame.union, margins))
-
-
-def _features(stems: tuple[str, ...]) -> Column:
     @F.arrow_udf("array<double>")
-    def describe(texts: pa.Array) -> pa.Array:
-        return to_lists(extract_features(texts, stems).ravel(), np.full(len(texts), len(FEATURES)))
-
-    return array_to_vector(describe(text_or_empty())).alias("features")
-
-
-def _with_margin(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
-    return trees.transform(rows).withColumn("margin", vector_to_array("rawPrediction")[1])
+    def describe(texts: pa.Array, folds: pa.Array) -> pa.Array:
+        matrix = np.zeros((len(texts), len(FEATURES)))
+        for fold, stems in enumerate(stems_by_fold):
+            own = np.asarray(folds) == fold
+            matrix[own] = extract_features(texts.filter(own), stems)
+        return to_lists(matrix.ravel(), np.full(len(texts), len(FEATURES)))
+
+    described = examples.select("example", describe("text", "fold").alias("features")).toArrow()
+    return from_lists(described.sort_by("example")["features"])[0].reshape(-1, len(FEATURES))

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from broadsheet.llm import queries
+from broadsheet.llm.boosting import BoostedTrees, Isotonic
 from broadsheet.llm.toxicity import fit_toxicity, score_toxicity
 from broadsheet.llm.toxicity_features import FEATURES, extract_features
 from tests.llm import corpus
@@ -38,6 +39,22 @@ def model(spark):
     return fit_toxicity(corpus.documents(spark, docs + docs[:9]), label_table(spark, labels))
 
 
+def test_trees_learn_an_interaction_and_ignore_noise():
+    rng = np.random.default_rng(0)
+    train, test = rng.random((2, 4000, 5))
+
+    def chances(rows):
+        return np.where((rows[:, 1] > 0.6) & (rows[:, 3] < 0.5), 0.9, 0.05)
+
+    trees = BoostedTrees.fit(train, rng.binomial(1, chances(train)), n_trees=30, depth=3)
+    assert np.abs(1 / (1 + np.exp(-trees.margins(test))) - chances(test)).mean() < 0.02
+
+
+def test_isotonic_calibration_pools_ties_and_violators():
+    fitted = Isotonic.fit(np.array([1.0, 2, 3, 3, 4, 6]), np.array([0, 1, 0, 1, 0, 1]))
+    assert fitted.predict(np.array([-9.0, 2, 4, 5, 9])).tolist() == [0, 0.5, 0.5, 0.75, 1]
+
+
 def test_features_of_one_sentence():
     (found,) = features("You are an IDIOT!! a b c d e st00pid l0ser, “morons”")
     counts = {name: round(value * 12) for name, value in found.items() if name.endswith("density")}

@@ -6,9 +6,9 @@ cut-off so that few of the reported tokens are ordinary. Only built-in functions
 those counts are shuffled.
 """
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -105,15 +105,16 @@ def choose_cut_off(counts: Mapping[float, int], false_discovery_rate: float) ->
 
     `counts` has the number of tokens by the strictest cut-off that they reach. The p-values of
     random tokens are uniform, so those above the first cut-off tell how many to expect further
-    down (Storey, 2002). Any excess is ordinary text.
+    down (Storey, 2002). An excess beyond one standard deviation is ordinary text.
     """
     n_random = (counts.get(CUT_OFFS[0], 0) + 1) / (1 - CUT_OFFS[0])
-    n_reported = accumulate(counts.get(cut_off, 0) for cut_off in CUT_OFFS)
-    return min(
-        cut_off
-        for cut_off, reported in zip(CUT_OFFS, n_reported)
-        if reported - n_random * (1 - cut_off) <= false_discovery_rate * reported
-    )
+    reported, chosen = 0, CUT_OFFS[0]
+    for cut_off in CUT_OFFS:
+        reported += counts.get(cut_off, 0)
+        explained = n_random * (1 - cut_off) + math.sqrt(n_random * (CUT_OFFS[0] - cut_off))
+        if reported - explained <= false_discovery_rate * reported:
+            chosen = cut_off
+    return chosen
 
 
 def _test(token: Column) -> Column:

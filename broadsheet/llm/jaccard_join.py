@@ -33,6 +33,8 @@ from broadsheet.scratch import materialize
 CLASS_LIMITS = (64, 4096)
 
 _TOKEN_BYTES = 8
+# Each set in a tile weighs this many tokens more, which bounds the number of very small ones.
+_ROW_TOKENS = 64
 # Signing and verifying need several working arrays for each token, so they take smaller blocks.
 _SET_BLOCK_SHARE = 4
 _LINKS = "doc_id long, other_id long, similarity double"
@@ -43,8 +45,9 @@ class NearDuplicates:
     """The result of a join.
 
     `documents` has a row for each input row: `doc_id`, `n_shingles` and `component_id`, the
-    smallest id that it reaches by links. `links` has verified pairs (`doc_id`, `other_id`,
-    `similarity`), enough to connect every component, but not all pairs within it.
+    smallest id that it reaches by links. `links` has verified pairs of a `doc_id` and a smaller
+    `other_id`, with their `similarity`. A document with the same set as a smaller id is linked
+    only to the smallest such id, which represents it.
     """
 
     documents: DataFrame
@@ -55,6 +58,7 @@ def jaccard_join(
     docs: DataFrame,
     shingle_words: int = 5,
     percent: int = 80,
+    all_links: bool = False,
     class_limits: Sequence[int] = CLASS_LIMITS,
     block_bytes: int = BLOCK_BYTES,
 ) -> NearDuplicates:
@@ -63,8 +67,11 @@ def jaccard_join(
     Words lie between ASCII whitespace, with A to Z in lower case. A text of fewer than
     `shingle_words` words is one shingle. A null or blank text has none and links to nothing. Rows
     with the same id are one node with the links of all their texts. A row with a null id links to
-    nothing and has a null component. Other columns are ignored. The last two arguments affect
-    only speed and memory.
+    nothing and has a null component. Other columns are ignored.
+
+    The components are always exact, but the links are only enough to connect them. `all_links`
+    asks for every pair of similar representatives, which in a group of near copies grows with the
+    square of its size. The last two arguments affect only speed and memory.
     """
     if shingle_words < 1 or not 50 <= percent <= 100:
         raise ConfigurationError("Shingles need a word, and the similarity 50 to 100 percent.")
@@ -82,14 +89,20 @@ def jaccard_join(
     scheme = {"percent": percent, "n_classes": len(limits) + 1}
     members = materialize(_neighbourhoods(sets, set_bytes, scheme), "neighbourhoods")
     links = materialize(_links_to_leaders(members, sets, percent).union(copy_links), "links")
-    components = connected_components(links)
+    # Pairs within these components aren't compared, so for all links each set is its own.
+    components = connected_components(links.where(F.lit(not all_links)))
 
     tiles = _open_tiles(members, components, sets, set_bytes).groupBy("leader_id", "row", "column")
-    late_links = materialize(map_groups(tiles, partial(_link_tile, **scheme), _LINKS), "links")
-    if not late_links.isEmpty():
-        components = connected_components(components.union(late_links.drop("similarity")))
-    documents = _with_component(described.select("doc_id", "n_shingles"), components)
-    return NearDuplicates(documents, links.union(late_links))
+    link_tile = partial(_link_tile, all_links=all_links, **scheme)
+    late_links = materialize(map_groups(tiles, link_tile, _LINKS), "links")
+    unused = links.union(late_links) if all_links else late_links
+    if not unused.isEmpty():
+        components = connected_components(components.union(unused.drop("similarity")))
+    ends = {"doc_id": F.greatest("doc_id", "other_id"), "other_id": F.least("doc_id", "other_id")}
+    return NearDuplicates(
+        _with_component(described.select("doc_id", "n_shingles"), components),
+        links.union(late_links).withColumns(ends).distinct(),
+    )
 
 
 def keep_first_of_groups(docs: DataFrame, near_duplicates: NearDuplicates) -> DataFrame:
@@ -188,7 +201,7 @@ def _open_tiles(
     `column`. So the largest component is never compared with itself.
     """
     placed = _with_component(members, components)
-    weight = F.sum("n_shingles") * (2 * _TOKEN_BYTES / tile_bytes)
+    weight = F.sum(F.col("n_shingles") + _ROW_TOKENS) * (2 * _TOKEN_BYTES / tile_bytes)
     largest = F.max(F.struct("slices", "component_id"))
     n_rows = F.greatest(F.ceil(F.sum("slices") - largest["slices"]), F.lit(1))
     plans = (
@@ -241,8 +254,8 @@ class _Overlaps:
         return counts
 
 
-def _link_tile(tile: pa.Table, percent: int, n_classes: int) -> pa.Table:
-    """Verify the pairs that share a signature, and return one link for each merge of components."""
+def _link_tile(tile: pa.Table, percent: int, n_classes: int, all_links: bool) -> pa.Table:
+    """Verify the pairs that share a signature. Keep all links, or those that merge components."""
     sets = TokenSets.from_table(tile)
     names, signed = signatures(sets, percent, n_classes)
     common_signatures = _Overlaps(names, np.bincount(signed, minlength=len(tile)))
@@ -263,8 +276,9 @@ def _link_tile(tile: pa.Table, percent: int, n_classes: int) -> pa.Table:
         similar = are_similar(one, others, overlaps)
         for other, overlap in zip(others[similar], overlaps[similar]):
             if component[other] != component[one]:
-                component[component == component[other]] = component[one]
                 union = sets.sizes[one] + sets.sizes[other] - overlap
                 links.append((doc_ids[one], doc_ids[other], overlap / union))
+                if not all_links:
+                    component[component == component[other]] = component[one]
     found = np.array(links, [("doc_id", np.int64), ("other_id", np.int64), ("similarity", float)])
     return pa.table({name: np.ascontiguousarray(found[name]) for name in found.dtype.names})

@@ -75,7 +75,8 @@ def test_four_fifths_link_and_less_does_not(spark):
 
 
 @pytest.mark.parametrize(("width", "percent", "vocabulary"), [(5, 80, 5000), (1, 60, 45)])
-def test_drifting_copies_in_small_tiles(spark, width, percent, vocabulary):
+@pytest.mark.parametrize("all_links", [False, True])
+def test_drifting_copies_in_small_tiles(spark, width, percent, vocabulary, all_links):
     rng = random.Random(width)
     versions = [corpus.prose(rng, rng.randint(15, 90), vocabulary) for _ in range(12)]
     while len(versions) < 220:
@@ -85,11 +86,19 @@ def test_drifting_copies_in_small_tiles(spark, width, percent, vocabulary):
         versions.append(words[rng.randrange(2) :] + corpus.prose(rng, rng.randrange(3), vocabulary))
     docs = list(zip(rng.sample(range(-999, 999), len(versions)), map(" ".join, versions)))
     with settings(spark, NO_BROADCAST):
-        result = jaccard_join(corpus.documents(spark, docs), width, percent, (3, 12), 30_000)
+        given = corpus.documents(spark, docs)
+        result = jaccard_join(given, width, percent, all_links, (3, 12), block_bytes=100_000)
         assert sorted(result.documents.collect()) == brute_force(docs, width, percent)
     sets = {doc_id: shingles(text, width) for doc_id, text in docs}
-    for one, other, similarity in result.links.collect():
-        assert similarity == len(sets[one] & sets[other]) / len(sets[one] | sets[other])
+    similar = {
+        (one, other, len(sets[one] & sets[other]) / len(sets[one] | sets[other]))
+        for other, one in combinations(sorted(sets), 2)
+        if 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other])
+    }
+    links, copies = set(result.links.collect()), {one for one, _, value in similar if value == 1}
+    assert links <= similar
+    if all_links:
+        assert all(one in copies or other in copies for one, other, _ in similar - links)
 
 
 def test_large_groups_are_connected_with_few_links(spark):

@@ -60,7 +60,7 @@ def normalize_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_short_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalized paragraphs that have more than one piece."""
     normalized = normalize_paragraphs(spark, data_dir)
-    return paragraphs.drop_short_paragraphs(normalized, paragraphs.Cleaning())
+    return paragraphs.drop_short_paragraphs(normalized, paragraphs.Cleaning(frozenset()))
 
 
 def format_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,27 +148,32 @@ def _neighbourhoods(sets: DataFrame, block_bytes: int, scheme: dict[str, int]) -
     """Each set's `doc_id` and `n_shingles`, beside each `leader_id` of its signatures."""
     return (
         Blocks.of(sets, F.size("tokens") * _TOKEN_BYTES, block_bytes)
-        .with_first_holders(partial(_claim_signatures, **scheme), ["n_private", "leader_id"])
+        .with_first_holders(partial(_claim_signatures, **scheme), ["count", "leader_id"])
         .apply(partial(_follow_leaders, **scheme), "doc_id long, n_shingles long, leader_id long")
     )
 
 
 def _claim_signatures(block: pa.Table, percent: int, n_classes: int) -> Claims:
+    """Claim each signature with the set's private shingles, and its complement with all of them."""
     sets = TokenSets.from_table(block)
     names, signed = signatures(sets, percent, n_classes)
-    n_private, doc_ids = (sets.sizes - sets.n_shared)[signed], np.asarray(block["doc_id"])[signed]
-    order = np.lexsort((doc_ids, n_private))
-    return Claims(names[order], names[order], [n_private[order], doc_ids[order]])
+    keys = np.concatenate((names, ~names))
+    counts = np.concatenate(((sets.sizes - sets.n_shared)[signed], sets.sizes[signed]))
+    doc_ids = np.tile(np.asarray(block["doc_id"])[signed], 2)
+    order = np.lexsort((doc_ids, counts))
+    return Claims(keys[order], keys[order], [counts[order], doc_ids[order]])
 
 
 def _follow_leaders(block: pa.Table, leaders: Answers, percent: int, n_classes: int) -> pa.Table:
     sets = TokenSets.from_table(block)
     names, signed = signatures(sets, percent, n_classes)
     shared, leader = leaders.look_up(names)
+    _, smallest = leaders.look_up(~names)
     member = signed[shared]
     doc_ids, sizes = np.asarray(block["doc_id"])[member], sets.sizes[member]
-    # Every set with this signature adds at least the leader's private shingles to the union.
-    hopeful = 100 * sets.n_shared[member] >= percent * (sizes + leader["n_private"])
+    # No set with this signature adds fewer shingles than this to its union with the member.
+    added = np.maximum(leader["count"], smallest["count"] - sets.n_shared[member])
+    hopeful = 100 * sets.n_shared[member] >= percent * (sizes + added)
     pairs = pa.table({"doc_id": doc_ids, "n_shingles": sizes, "leader_id": leader["leader_id"]})
     pairs = pairs.filter(hopeful & (doc_ids != leader["leader_id"]))
     return pairs.group_by(pairs.column_names, use_threads=False).aggregate([])

@@ -21,7 +21,7 @@ from broadsheet.llm.arrays import from_lists, list_sums, runs, to_lists
 from broadsheet.llm.frames import map_groups
 from broadsheet.scratch import materialize
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 _KEY_BITS = 32
 _KEY_MASK = (1 << _KEY_BITS) - 1

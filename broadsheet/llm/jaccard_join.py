@@ -36,7 +36,7 @@ _TOKEN_BYTES = 8
 # Each set in a tile weighs this many tokens more, which bounds the number of very small ones.
 _ROW_TOKENS = 64
 # Signing and verifying need several working arrays for each token, so they take smaller blocks.
-_SET_BLOCK_SHARE = 4
+_SET_BLOCK_SHARE = 3
 _LINKS = "doc_id long, other_id long, similarity double"
 
 

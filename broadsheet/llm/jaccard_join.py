@@ -15,16 +15,15 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.errors import ConfigurationError
-from broadsheet.llm.arrays import list_sums, offsets_of, ranges
 from broadsheet.llm.blocks import BLOCK_BYTES, Answers, Blocks, Claims
 from broadsheet.llm.components import connected_components
 from broadsheet.llm.frames import ids_and_texts, map_groups, private_name
+from broadsheet.llm.overlaps import Overlaps
 from broadsheet.llm.prefix_signatures import TokenSets, signatures
 from broadsheet.llm.shingle_sets import shingle_sets
 from broadsheet.scratch import materialize
@@ -242,48 +241,28 @@ def _open_tiles(
     )
 
 
-class _Overlaps:
-    """Counts the values that one of several lists has in common with others."""
-
-    def __init__(self, values: np.ndarray, lengths: np.ndarray) -> None:
-        self._codes, distinct = pd.factorize(values)
-        self._lengths, self._offsets = lengths, offsets_of(lengths)
-        self._marks = np.zeros(len(distinct), bool)
-
-    def count(self, one: int, others: np.ndarray) -> np.ndarray:
-        own = self._codes[self._offsets[one] : self._offsets[one + 1]]
-        theirs = self._codes[ranges(self._offsets[others], self._lengths[others])]
-        self._marks[own] = True
-        counts = list_sums(self._marks[theirs], self._lengths[others])
-        self._marks[own] = False
-        return counts
-
-
 def _link_tile(tile: pa.Table, percent: int, n_classes: int, all_links: bool) -> pa.Table:
     """Verify the pairs that share a signature. Keep all links, or those that merge components."""
     sets = TokenSets.from_table(tile)
     names, signed = signatures(sets, percent, n_classes)
-    common_signatures = _Overlaps(names, np.bincount(signed, minlength=len(tile)))
-    common_tokens = _Overlaps(sets.tokens, sets.n_shared)
+    common_signatures = Overlaps(names, np.bincount(signed, minlength=len(tile)))
+    common_tokens = Overlaps(sets.tokens, sets.n_shared)
     doc_ids, component = np.asarray(tile["doc_id"]), np.asarray(tile["component_id"]).copy()
     in_row, unseen = (np.equal(tile["slice"], tile[side]) for side in ("row", "column"))
 
-    def are_similar(one: int, others: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
-        return 100 * overlaps >= percent * (sets.sizes[one] + sets.sizes[others] - overlaps)
-
     links = []
     for one in np.flatnonzero(in_row):
         unseen[one] = False
-        others = np.flatnonzero(unseen & (component != component[one]))
-        others = others[are_similar(one, others, sets.n_shared[others].clip(0, sets.n_shared[one]))]
-        others = others[common_signatures.count(one, others) > 0]
-        overlaps = common_tokens.count(one, others)
-        similar = are_similar(one, others, overlaps)
-        for other, overlap in zip(others[similar], overlaps[similar]):
-            if component[other] != component[one]:
-                union = sets.sizes[one] + sets.sizes[other] - overlap
-                links.append((doc_ids[one], doc_ids[other], overlap / union))
-                if not all_links:
-                    component[component == component[other]] = component[one]
+        is_candidate = unseen & (component != component[one]) & (common_signatures.of(one) > 0)
+        if not is_candidate.any():
+            continue
+        overlaps = common_tokens.of(one)
+        unions = sets.sizes[one] + sets.sizes - overlaps
+        similar = np.flatnonzero(is_candidate & (100 * overlaps >= percent * unions))
+        if not all_links:
+            reached, firsts = np.unique(component[similar], return_index=True)
+            similar = similar[firsts]
+            component[np.isin(component, reached)] = component[one]
+        links += [(doc_ids[one], doc_ids[at], overlaps[at] / unions[at]) for at in similar]
     found = np.array(links, [("doc_id", np.int64), ("other_id", np.int64), ("similarity", float)])
     return pa.table({name: np.ascontiguousarray(found[name]) for name in found.dtype.names})

@@ -12,6 +12,7 @@ from broadsheet.llm.blocks import text_blocks
 from broadsheet.llm.components import connected_components
 from broadsheet.llm.expressions import merge_spans, replace_spans
 from broadsheet.llm.frames import hash_sample
+from broadsheet.llm.overlaps import Overlaps
 from broadsheet.llm.words import Words, slices
 from tests.llm.corpus import ODD_TEXTS, documents, split_words
 from tests.support import table
@@ -30,6 +31,15 @@ def test_words_hash_alike_exactly_when_they_are_equal(texts):
     assert everything == [" ".join(split_words(text)) for text in texts]
 
 
+@settings(deadline=None)
+@given(st.lists(st.sets(st.integers(-4, 4)), max_size=12))
+def test_overlaps_are_the_sizes_of_intersections(sets):
+    values = np.array([value for members in sets for value in members], np.int64)
+    overlaps = Overlaps(values, np.array([len(members) for members in sets], np.int64))
+    for number, members in enumerate(sets):
+        assert overlaps.of(number).tolist() == [len(members & other) for other in sets]
+
+
 def test_slices_cover_every_row_once():
     texts = pa.array(ODD_TEXTS * 3)
     parts = list(slices(texts, 100_000))

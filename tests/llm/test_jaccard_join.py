@@ -110,6 +110,18 @@ def test_large_groups_are_connected_with_few_links(spark):
     assert result.links.count() < 4 * len(texts)
 
 
+def test_a_group_with_insertions_and_deletions_around_the_threshold(spark):
+    rng = random.Random(0)
+    template = corpus.prose(rng, 150)
+    versions = [list(template) for _ in range(500)]
+    for words in versions:
+        for at in rng.sample(range(140), rng.randint(1, 6)):
+            words[at : at + rng.randrange(2)] = corpus.prose(rng, rng.randrange(2), 20)
+    docs = corpus.numbered(map(" ".join, versions))
+    result = jaccard_join(corpus.documents(spark, docs), block_bytes=500_000)
+    assert sorted(result.documents.collect()) == brute_force(docs)
+
+
 def test_odd_rows(spark):
     docs = corpus.numbered([*corpus.ODD_TEXTS * 2, "A b", "a\tB", "b a", "a b a"])
     unusual = [(None, "a b"), (None, "a b"), (100, "twice"), (100, "twice"), (101, "twice")]

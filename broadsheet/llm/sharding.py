@@ -6,7 +6,7 @@ borders are constants of the plan: documents are shuffled once, and a repeated t
 rows. Only built-in functions are used.
 """
 
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,11 +33,18 @@ def assign_shards(docs: DataFrame, n_shards: int = 16) -> DataFrame:
     if n_shards < 1:
         raise ConfigurationError(f"There must be at least one shard, not {n_shards}.")
     entry = private_name("entry")
-    entries = docs.withColumn(entry, _entry())
+    entries = docs.withColumn(entry, _entry(copy=F.lit(0)))
     ledger = materialize(entries.select(entry), "shard-ledger")
     key, size = F.col(entry)["key"], F.col(entry)["size"]
 
     borders = _range_borders(ledger, key)
+    if any(one == other for one, other in pairwise(borders)):
+        # Identical rows fill a whole range. Only their position tells them apart, and that has to
+        # be stored to stay fixed.
+        numbered = docs.withColumn(entry, _entry(copy=F.monotonically_increasing_id()))
+        entries = materialize(numbered, "shard-entries")
+        ledger = entries.select(entry)
+        borders = _range_borders(ledger, key)
     in_range = _range_number(key, borders)
     bytes_before, rows_before = _range_offsets(ledger, in_range, size, len(borders) + 1)
     so_far = Window.partitionBy(in_range).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
@@ -59,9 +66,10 @@ def write_shards(docs: DataFrame, path: str, n_shards: int = 16) -> None:
     placed.write.partitionBy("shard").parquet(path)
 
 
-def _entry() -> Column:
+def _entry(copy: Column) -> Column:
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_SMALLEST_LONG))
-    key = F.struct(doc_id.alias("id"), F.xxhash64(text_or_empty()).alias("tie"))
+    tie = F.xxhash64(text_or_empty())
+    key = F.struct(doc_id.alias("id"), tie.alias("tie"), copy.cast("long").alias("copy"))
     size = F.octet_length(text_or_empty()).cast("long") + 1
     return F.struct(key.alias("key"), size.alias("size"))
 
@@ -69,14 +77,16 @@ def _entry() -> Column:
 def _range_borders(ledger: DataFrame, key: Column) -> list[dict]:
     """Keys that cut the rows into one range for each shuffle partition. They affect only speed."""
     sample_size = shuffle_partitions(ledger.sparkSession) * _SAMPLED_KEYS_PER_RANGE
-    sample = hash_sample(ledger.select(key.alias("key")), sample_size, F.xxhash64("key"))
+    # By a hash of the key alone, its copies would be drawn all together or not at all.
+    placed = ledger.select(key.alias("key"), F.monotonically_increasing_id().alias("position"))
+    sample = hash_sample(placed, sample_size, F.xxhash64("key", "position"))
     keys = sorted(row.key for row in sample.collect())
     return [border.asDict() for border in keys[::_SAMPLED_KEYS_PER_RANGE][1:]]
 
 
 def _range_number(key: Column, borders: list[dict]) -> Column:
     """How many borders are at or below the key, by binary search."""
-    table = constant(borders, "array<struct<id: long, tie: long>>")
+    table = constant(borders, "array<struct<id: long, tie: long, copy: long>>")
     steps = [1 << bit for bit in reversed(range(len(borders).bit_length()))]
 
     def advance(found: Column, step: Column) -> Column:

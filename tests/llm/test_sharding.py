@@ -48,6 +48,16 @@ def test_null_and_repeated_ids_get_their_own_slots_and_are_spread(spark):
     assert places == [(shard, slot) for shard in range(16) for slot in range(100)]
 
 
+def test_a_row_that_is_half_of_the_table_is_spread(spark):
+    docs = corpus.numbered(f"text {number:04}" for number in range(1600))
+    docs += [(700, "same text")] * 1600
+    with settings(spark, FIXED_PARTITIONS):
+        result = assign_shards(corpus.documents(spark, docs), 16)
+        assert largest_share(result.where("slot >= 0")) < 0.25
+        places = sorted((row.shard, row.slot, row.doc_id) for row in result.collect())
+    assert places == [(*divmod(row, 200), doc_id) for row, (doc_id, _) in enumerate(sorted(docs))]
+
+
 def test_empty_table(spark):
     assert assign_shards(corpus.documents(spark, [])).collect() == []
 

@@ -1,8 +1,8 @@
 """Find and remove the passages of a corpus that also stand in benchmark items.
 
 The hashes of the items' word windows are broadcast. Every window of every document probes them
-inside the scan, and a hit counts once its words are compared. Only hits and one row for each
-document are shuffled. Only built-in functions are used.
+inside the scan, and a hit counts once its words are compared. The hits are summed up by document
+and joined to a short row that each document leaves. Only built-in functions are used.
 """
 
 import math
@@ -54,9 +54,8 @@ def find_contamination(
     texts, widths = on_all_cores(ids_and_texts(docs)), widths or [window]
     part_of = F.pmod("hash", F.lit(n_parts))
     scans = [_scan(texts, windows.where(part_of == part), widths, part) for part in range(n_parts)]
-    if n_parts > 1:
-        scans = [materialize(scan, "benchmark-hits") for scan in scans]
-    return _per_document(reduce(DataFrame.unionByName, scans))
+    stored = [materialize(scan, "benchmark-hits") for scan in scans]
+    return _per_document(reduce(DataFrame.unionByName, stored))
 
 
 def drop_contaminated(docs: DataFrame, contamination: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def drop_contaminated(docs: DataFrame, contamination: DataFrame) -> DataFrame:
     key = private_name("key")
     hit = contamination.where(F.col("n_hit") > 0).select(_report_key().alias(key))
     keyed = docs.withColumn(key, _document_key())
-    return keyed.join(_lookup(hit), key, "anti").drop(key)
+    return keyed.join(_lookup(hit.distinct()), key, "anti").drop(key)
 
 
 def remove_contaminated_spans(docs: DataFrame, contamination: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def remove_contaminated_spans(docs: DataFrame, contamination: DataFrame) -> Data
         _report_key().alias(key), F.col("spans").alias(spans)
     )
     keyed = docs.withColumn(key, _document_key())
-    joined = keyed.join(_lookup(hit), key, "left")
+    joined = keyed.join(_lookup(hit.distinct()), key, "left")
     word_with_spacing = f"[{_SEPARATORS}]*+[^{_SEPARATORS}]++[{_SEPARATORS}]*+"
     pieces = F.regexp_extract_all("text", F.lit(word_with_spacing), 0)
     cut = F.when(F.col(spans).isNotNull(), replace_spans(pieces, F.col(spans), ""))
@@ -82,8 +81,8 @@ def remove_contaminated_spans(docs: DataFrame, contamination: DataFrame) -> Data
 
 
 def _lookup(hit: DataFrame) -> DataFrame:
-    """The hit documents, as a broadcast if they fit one, so that no text is shuffled."""
-    stored = materialize(hit.distinct(), "contaminated")
+    """The hit documents, as a broadcast if they fit one, or else for a join that splits skew."""
+    stored = materialize(hit, "contaminated")
     return stored.hint("broadcast" if fits_broadcast(stored) else "merge")
 
 
@@ -146,23 +145,24 @@ def _scan(texts: DataFrame, windows: DataFrame, widths: list[int], part: int) ->
     )
 
 
-def _per_document(hits: DataFrame) -> DataFrame:
-    covered = F.aggregate("spans", F.lit(0), lambda total, hit: total + hit["end"] - hit["start"])
-    return (
-        hits.groupBy("doc_id", "text_hash", "n_words")
-        .agg(
-            F.count_if("is_marker").alias("copies"),
-            F.collect_set("span").alias("spans"),
-            F.collect_set("item_ids").alias("item_ids"),
-        )
+def _per_document(scanned: DataFrame) -> DataFrame:
+    """Markers are joined and never grouped, so that no task gathers the copies of one row."""
+    key = _report_key().alias("key")
+    hits = (
+        scanned.where(F.col("span").isNotNull())
+        .groupBy(key)
+        .agg(F.collect_set("span").alias("spans"), F.collect_set("item_ids").alias("item_ids"))
         .withColumn("spans", merge_spans(F.col("spans")))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select(
-            "doc_id",
-            "text_hash",
-            "n_words",
-            covered.cast("long").alias("n_hit"),
-            "spans",
-            F.sort_array(F.array_distinct(F.flatten("item_ids"))).alias("item_ids"),
-        )
+        .withColumn("item_ids", F.sort_array(F.array_distinct(F.flatten("item_ids"))))
+    )
+    markers = scanned.where("is_marker").select(key, "doc_id", "text_hash", "n_words")
+    spans = F.coalesce("spans", F.array())
+    covered = F.aggregate(spans, F.lit(0), lambda total, hit: total + hit["end"] - hit["start"])
+    return markers.join(_lookup(hits), "key", "left").select(
+        "doc_id",
+        "text_hash",
+        "n_words",
+        covered.cast("long").alias("n_hit"),
+        spans.alias("spans"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
     )

@@ -14,7 +14,14 @@ from broadsheet.llm.decontamination import (
     remove_contaminated_spans,
 )
 from tests.llm import corpus
-from tests.support import sample_folder, table
+from tests.support import (
+    FIXED_PARTITIONS,
+    NO_BROADCAST,
+    largest_share,
+    sample_folder,
+    settings,
+    table,
+)
 
 
 def words_of(text):
@@ -62,6 +69,16 @@ def test_odd_rows(spark):
     assert_exact(spark, corpus.numbered(corpus.ODD_TEXTS) + docs, items)
 
 
+def test_copies_of_one_row_are_not_gathered(spark):
+    docs = corpus.numbered(["clean text"] * 500) + [(None, "a leaked item")] * 500
+    items = [(1, "leaked item")]
+    with settings(spark, FIXED_PARTITIONS):
+        given = corpus.documents(spark, docs).repartition(16)
+        assert largest_share(find_contamination(given, benchmark(spark, items))) <= 0.5
+    with settings(spark, NO_BROADCAST):
+        assert_exact(spark, docs, items)
+
+
 @pytest.mark.parametrize(("docs", "items"), [([], [(1, "a")]), ([(1, "a b"), (2, None)], [])])
 def test_empty_tables(spark, docs, items):
     assert_exact(spark, docs, items)

@@ -1,5 +1,6 @@
 """Groups of publications with a similar vocabulary, found without labels."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
@@ -7,11 +8,15 @@ from pyspark.sql import functions as F
 
 from broadsheet.errors import TrainingError
 from broadsheet.functions.vectors import sparse_layout, vector_indices, vector_values
+from broadsheet.models.centres import TOLERANCE, settle_centres, with_nearest
 from broadsheet.models.packing import store_vectors, task_count
 from broadsheet.operators.features import vector_entries
 from broadsheet.operators.profiles import summed_vectors, vector_length
 from broadsheet.scratch import checkpoint
 
+# MLlib collects all centres in every iteration. It goes on only until they add up to this much.
+_COLLECTED_BYTES = 48 << 20
+
 
 def cluster_series(
     counted: DataFrame, frequencies: DataFrame, k: int = 8, max_iterations: int = 500, seed: int = 0
@@ -37,19 +42,31 @@ def cluster_series(
         own_cluster = F.array_position(F.lit(known).cast("array<long>"), _fingerprint()) - 1
         return _with_distance(vectors.withColumn("cluster_no", own_cluster.cast("int")))
 
+    centre_bytes = 8 * k * frequencies.count()
+    opening = max(_COLLECTED_BYTES // centre_bytes, 1)
+    if opening >= max_iterations:
+        opening = max_iterations + 1
     # On sparse text, k-means|| seeds at outliers and leaves nearly all series in one cluster.
     estimator = KMeans(
         k=k,
         initMode="random",
-        maxIter=max_iterations + 1,
+        maxIter=opening,
+        tol=TOLERANCE,
         seed=seed,
         weightCol="copies",
         predictionCol="cluster_no",
     )
-    model = estimator.fit(distinct.coalesce(task_count(n_entries)))
-    if model.summary.numIter > max_iterations:
+    rows = distinct.coalesce(task_count(n_entries))
+    model = estimator.fit(rows)
+    if model.summary.numIter < opening:
+        return _with_distance(checkpoint(model.transform(vectors)))
+
+    rows = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    reached = np.column_stack(model.clusterCenters())
+    centres = settle_centres(rows, reached, max_iterations - opening)
+    if centres is None:
         raise TrainingError(f"The clusters did not settle in {max_iterations} iterations.")
-    return _with_distance(checkpoint(model.transform(vectors)))
+    return _with_distance(checkpoint(with_nearest(vectors, centres)))
 
 
 def _fingerprint() -> Column:

@@ -2,13 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from broadsheet.errors import TrainingError
+from broadsheet.models import clustering
 from broadsheet.models.clustering import cluster_series
 from broadsheet.models.topics import party_topics
 from broadsheet.operators.features import count_terms, document_frequencies
 from tests.models import brute_force
-from tests.support import table
+from tests.support import assert_same_rows, table
 
 
 def test_each_series_is_nearest_to_the_mean_of_its_own_cluster(counted, idf):
@@ -77,3 +79,21 @@ def test_a_subject_in_the_rarest_words_of_a_large_vocabulary_is_found(spark):
 def test_clusters_that_have_not_settled_are_an_error(counted):
     with pytest.raises(TrainingError, match="did not settle"):
         cluster_series(counted, document_frequencies(counted), max_iterations=1)
+
+
+def test_large_centres_settle_on_the_executors_into_the_same_clusters(counted, monkeypatch):
+    collected, fit = [], KMeans.fit
+
+    def counting_fit(estimator, rows):
+        model = fit(estimator, rows)
+        collected.append(model.summary.numIter)
+        return model
+
+    monkeypatch.setattr(KMeans, "fit", counting_fit)
+    frequencies = document_frequencies(counted)
+    expected = cluster_series(counted, frequencies).collect()
+    monkeypatch.setattr(clustering, "_COLLECTED_BYTES", 0)
+    assert_same_rows(cluster_series(counted, frequencies), expected)
+    assert collected[0] > 2 and collected[1] == 1
+    with pytest.raises(TrainingError, match="did not settle"):
+        cluster_series(counted, frequencies, max_iterations=collected[0] - 1)

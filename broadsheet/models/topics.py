@@ -1,12 +1,14 @@
 """The subjects of the cleaned paragraphs, and how much each party writes about them."""
 
-from pyspark.ml.clustering import LDA, LDAModel
+import numpy as np
+from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.vectors import vector_sum
 from broadsheet.labels import DEMOCRATIC, REPUBLICAN
+from broadsheet.models.dirichlet import LEARNING_OFFSET, fit_topics
 from broadsheet.models.packing import PackedFeatures, pack_features
 from broadsheet.operators.features import (
     count_terms,
@@ -48,27 +50,42 @@ def party_topics(
 
     weighted = with_features(worded, (rarity**2).clip(_LEAST_WEIGHT, 1))
     packed = pack_features(weighted, keep=["issue_label", "n_words"])
-    estimator = LDA(k=k, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
-    model = estimator.fit(packed.rows)
-    return _topic_shares(model, packed.rows, _top_words(model, packed, counted, words_per_topic))
+    likeliest, mixtures = _learn(packed, k, words_per_topic, passes, seed)
+    return _topic_shares(mixtures, _top_words(likeliest, packed, counted))
+
+
+def _learn(
+    packed: PackedFeatures, k: int, count: int, passes: int, seed: int
+) -> tuple[dict[int, list[int]], DataFrame]:
+    """Each topic's `count` likeliest positions, and the rows with their `mixture` of topics.
+
+    MLlib serves for as much text as one task takes. More is inferred in batches, by the same
+    method but from other random numbers.
+    """
+    if packed.tasks > 1:
+        batched = fit_topics(packed, k, passes, seed)
+        order = np.argsort(-batched.words, axis=1, kind="stable")[:, :count]
+        return dict(enumerate(order.tolist())), batched.with_mixture(packed.rows)
+    model = LDA(
+        k=k, maxIter=passes, subsamplingRate=1.0, learningOffset=LEARNING_OFFSET, seed=seed
+    ).fit(packed.rows)
+    likeliest = {topic.topic: topic.termIndices for topic in model.describeTopics(count).collect()}
+    mixture = vector_to_array("topicDistribution")
+    return likeliest, model.transform(packed.rows).withColumn("mixture", mixture)
 
 
 def _top_words(
-    model: LDAModel, packed: PackedFeatures, paragraphs: DataFrame, count: int
+    likeliest: dict[int, list[int]], packed: PackedFeatures, paragraphs: DataFrame
 ) -> dict[int, str]:
     """Each topic's likeliest buckets, named by the most frequent word of each."""
-    described = model.describeTopics(count).collect()
-    buckets = {topic.topic: packed.buckets[topic.termIndices].tolist() for topic in described}
+    buckets = {topic: packed.buckets[positions].tolist() for topic, positions in likeliest.items()}
     named = bucket_contents(paragraphs).where(F.col("bucket").isin(sum(buckets.values(), [])))
     names = dict(named.select("bucket", "top_word").collect())
     return {topic: " ".join(map(names.get, own)) for topic, own in buckets.items()}
 
 
-def _topic_shares(model: LDAModel, documents: DataFrame, top_words: dict[int, str]) -> DataFrame:
+def _topic_shares(mixtures: DataFrame, top_words: dict[int, str]) -> DataFrame:
     """Average the topic mixtures of all paragraphs, each weighted by its number of words."""
-    mixtures = model.transform(documents).select(
-        "issue_label", "n_words", vector_to_array("topicDistribution").alias("mixture")
-    )
 
     def share(topic: int, rows: Column) -> Column:
         n_words = F.when(rows, F.col("n_words"))

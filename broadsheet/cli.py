@@ -77,6 +77,7 @@ _OPTIONS = {
     "predictions": _path("Parquet table of scored paragraphs"),
     "labels": _path("series labels, as the dataset command writes them"),
     "output": _path("folder for the results"),
+    "compress": _switch("compress the CSV files with Zstandard"),
     "top-k": {"type": int, "default": 10, "help": "number of most partisan paragraphs"},
     "min-confidence": {"type": float, "default": MIN_CONFIDENCE, "help": "least probability"},
     "until": {"choices": list(resumable.STAGES), "default": "votes", "help": "last stage to run"},
@@ -186,7 +187,7 @@ def _score_vectors(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write a stored Parquet table as CSV, with its words and vectors."""
-    export_table(spark, args.table, args.output)
+    export_table(spark, args.table, args.output, args.compress)
 
 
 def _issue_report(spark: SparkSession, args: Namespace) -> None:
@@ -274,7 +275,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "score-issues": (_score_issues, [*_ISSUES, "model", "predictions", *_TEXT_RULES]),
     "rescore": (_rescore, ["predictions", "model", "output"]),
     "score-vectors": (_score_vectors, ["classifier", "master", "predictions"]),
-    "export": (_export, ["table", "output"]),
+    "export": (_export, ["table", "output", "compress"]),
     "issue-report": (_issue_report, ["predictions", "labels", "output", "top-k", "min-confidence"]),
     "series-report": (_series_report, ["predictions", "output"]),
     "score-archive": (_score_archive, [*_ARCHIVE, "model", "output", *_CLEANING, "until"]),

@@ -14,7 +14,7 @@ from broadsheet.scratch import materialize
 from broadsheet.session import run_together
 from broadsheet.sources.csv import write_csv
 from broadsheet.sources.inputs import RawArchive, stop_word_table
-from broadsheet.sources.parquet import write_table
+from broadsheet.sources.parquet import COMPRESSION, write_table
 
 
 @dataclass(frozen=True)
@@ -50,12 +50,14 @@ def build_dataset(
     require_apart(spark, archive.paths, astuple(output))
     labels = write_csv(label_catalog(archive.read_catalog(spark)), output.labels)
     paragraphs = with_side(clean_paragraphs(archive.read_issues(spark), labels, cleaning), split)
-    counted = materialize(features.with_term_counts(features.with_words(paragraphs)), "counted")
+    # The words are a second copy of the text, so only the master table stores them.
+    counted = features.count_terms(paragraphs, *paragraphs.columns)
+    counted = materialize(counted, "counted", COMPRESSION)
 
     documents = select_side(counted, TRAIN) if idf_from_train else counted
     frequencies = write_table(features.document_frequencies(documents), output.frequencies)
     idf = features.idf_weights(frequencies)
-    vectorized = features.with_features(counted, idf)
+    vectorized = features.with_features(features.with_words(counted), idf)
     master = write_table(vectorized.select(*schemas.MASTER.names), output.master)
 
     writes = [

@@ -6,10 +6,13 @@ from broadsheet.files import require_apart
 from broadsheet.sources.csv import write_csv
 
 
-def export_table(spark: SparkSession, table_path: str, output: str) -> DataFrame:
+def export_table(
+    spark: SparkSession, table_path: str, output: str, compress: bool = False
+) -> DataFrame:
     """Write a Parquet table as CSV, with words and whole vectors as JSON.
 
+    As plain text that is several times the table's size; `compress` writes Zstandard files instead.
     Replaces an earlier export, but never a stored table. Returns the rows as read back.
     """
     require_apart(spark, [table_path], [output])
-    return write_csv(spark.read.parquet(table_path), output)
+    return write_csv(spark.read.parquet(table_path), output, compress)

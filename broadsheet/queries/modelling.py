@@ -106,7 +106,7 @@ def export_run_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     training.write_predictions(master, tables.path("saved_model"), f"{run}/predictions")
 
     def export(stage: str) -> DataFrame:
-        rows = export_table(spark, f"{run}/{stage}", f"{exports}/{stage}")
+        rows = export_table(spark, f"{run}/{stage}", f"{exports}/{stage}", compress=True)
         return rows.withColumn("stage", F.lit(stage))
 
     stages = [partial(export, stage) for stage in ("master", "train", "test", "predictions")]

@@ -45,10 +45,10 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{folder.toString()}/{purpose}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute `rows` now, as a Parquet table. Unlike a checkpoint, it can be read by column."""
     path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -15,22 +15,27 @@ from broadsheet.sources.parquet import require_columns
 # Without the last option, a NUL character next to a quote gets lost.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _LINE_END = "\n"
+# Unlike Hadoop's codec of the same format, this one needs no native library on the cluster.
+_ZSTANDARD = {
+    "compression": "org.apache.parquet.hadoop.codec.ZstandardCodec",
+    "parquet.compression.codec.zstd.level": "6",
+}
 
 
 def _is_nested(field: T.StructField) -> bool:
     return not isinstance(field.dataType, T.AtomicType)
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
+def write_csv(rows: DataFrame, path: str, compress: bool = False) -> DataFrame:
     """Replace the folder of CSV files at `path`, and return its rows as stored.
 
-    Arrays and vectors are written as JSON.
+    Arrays and vectors are written as JSON. With `compress`, the files are in Zstandard format.
     """
     require_replaceable(rows, path, "csv")
     flat = rows.withColumns(
         {field.name: F.to_json(F.struct(field.name)) for field in rows.schema if _is_nested(field)}
     )
-    flat.write.options(**OUTPUT_OPTIONS).csv(
+    flat.write.options(**OUTPUT_OPTIONS, **(_ZSTANDARD if compress else {})).csv(
         path,
         mode="overwrite",
         lineSep=_LINE_END,

@@ -8,6 +8,9 @@ from broadsheet.errors import InputError
 from broadsheet.files import OUTPUT_OPTIONS, require_replaceable
 from broadsheet.operators.joins import lookup_join
 
+# Text takes about a third less room than under Spark's default.
+COMPRESSION = "zstd"
+
 _FILE_NAME = "_metadata.file_name"
 _TIMESTAMPS = {"timestamp", "timestamp_ntz"}
 
@@ -38,7 +41,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path`, and return it as stored."""
     require_replaceable(rows, path, "parquet")
-    rows.write.mode("overwrite").options(**OUTPUT_OPTIONS).parquet(path)
+    rows.write.mode("overwrite").options(**OUTPUT_OPTIONS).parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -9,12 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from broadsheet import schemas
 from broadsheet.errors import ConfigurationError, InputError
 from broadsheet.models.linear import LinearModel
 from broadsheet.operators.catalog import parse_catalog_lines
 from broadsheet.operators.features import BUCKETS, with_term_counts, with_words
+from broadsheet.plans.export import export_table
 from broadsheet.sources import inputs
 from broadsheet.sources.csv import write_csv
 from broadsheet.sources.model_table import load_model, save_model
@@ -47,6 +49,20 @@ def test_csv_gives_back_every_value(spark, tmp_path):
     assert sorted(map(repr, map(tuple, stored))) == sorted(map(repr, rows))
 
 
+def test_a_compressed_export_is_the_same_csv_in_far_less_room(spark, tmp_path):
+    texts = [(text,) for text in all_texts(AWKWARD_CHARACTERS + "\r\n")]
+    rows = with_term_counts(with_words(table(spark, "cleaned_paragraph string", texts)))
+    source, folder = f"{tmp_path}/table", tmp_path / "export"
+    stored = write_table(rows.withColumn("none", F.lit(None).cast("string")).coalesce(1), source)
+    export_table(spark, source, str(folder))
+    (plain,) = [part.read_bytes() for part in folder.glob("part-*")]
+
+    assert export_table(spark, source, str(folder), compress=True).collect() == stored.collect()
+    (part,) = folder.glob("part-*")
+    assert pa.input_stream(part, compression="zstd").read() == plain
+    assert part.stat().st_size < len(plain) / 4
+
+
 @pytest.mark.parametrize("always_quoted", [False, True])
 def test_well_formed_catalog_lines_give_back_their_fields(spark, always_quoted):
     def quote(field):

@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from broadsheet.scratch import checkpoint
 from broadsheet.session import shuffle_partitions
 
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
 # Hot keys are cut finer than a partition, so that a few slices landing together do no harm.
 _SLICES_PER_PARTITION = 4
+# A Bloom filter has at most this many words of 64 bits. More keys only make it less selective.
+_FILTER_WORDS = 1 << 18
 
 
 def lookup_join(
@@ -26,7 +29,8 @@ def lookup_join(
 
     The lookup is measured first. It is broadcast if it fits the session's
     `spark.sql.autoBroadcastJoinThreshold`; otherwise the join is salted. That evaluates the lookup
-    twice and may scan the keys of `rows`, so checkpoint a side that is costly to compute.
+    again and may scan `rows` again, so checkpoint a side that is costly to compute. Semi and anti
+    joins shuffle only the rows that pass a Bloom filter of the lookup's keys.
     """
     if match_nulls:
         key = F.struct(*on)
@@ -34,7 +38,27 @@ def lookup_join(
         return lookup_join(rows.withColumn("_key", key), keyed_lookup, ["_key"], how).drop("_key")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
+    # Equal keys of different types have different hashes.
+    if how not in ("semi", "anti") or rows.select(*on).dtypes != lookup.select(*on).dtypes:
+        return salted_join(rows, lookup, on, how)
+    candidates, unmatched = _sift(rows, lookup, on)
+    joined = salted_join(candidates, lookup, on, how)
+    return joined.unionByName(unmatched) if how == "anti" else joined
+
+
+def _sift(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the lookup, and those whose key is certainly not."""
+    hashed = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(hashed, 12), F.lit(_FILTER_WORDS))
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), distance.bitwiseAND(63).cast("int"))
+        for distance in (hashed, F.shiftright(hashed, 6))
+    )
+    bits = first.bitwiseOR(second)
+    words = checkpoint(lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    marked = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -89,20 +89,24 @@ class KeyedTable:
 
     def _current_rows(self, layers: Layers) -> DataFrame:
         """A key's rows are those of the last layer that mentions it."""
-        if not any(layers[1:]):
-            return self._scan(layers[0]).drop("_removal")
-        base, *changes = (
+        base, changes = self._scan(layers[0]), [files for files in layers[1:] if files]
+        if not changes:
+            return base.drop("_removal")
+        kept = lookup_join(base, self._changed_keys(changes), self.keys, "anti", match_nulls=True)
+        added = self._last_changes(changes).where(~F.col("_removal").eqNullSafe(True))
+        return kept.unionByName(added).select(*self.schema.names)
+
+    def _last_changes(self, changes: Layers) -> DataFrame:
+        if len(changes) == 1:
+            return self._scan(changes[0])
+        numbered = (
             self._scan(files).withColumn("_layer", F.lit(number))
-            for number, files in enumerate(layers)
+            for number, files in enumerate(changes)
         )
-        changed = reduce(DataFrame.union, changes)
+        changed = reduce(DataFrame.union, numbered)
         last_change = changed.groupBy(*self.keys).agg(F.max("_layer").alias("_last_layer"))
-        return (
-            lookup_join(base.union(changed), last_change, self.keys, "left", match_nulls=True)
-            .where(F.col("_layer") == F.zeroifnull("_last_layer"))
-            .where(~F.col("_removal").eqNullSafe(True))
-            .select(*self.schema.names)
-        )
+        dated = lookup_join(changed, last_change, self.keys, "left", match_nulls=True)
+        return dated.where(F.col("_layer") == F.col("_last_layer")).drop("_layer", "_last_layer")
 
     def _changed_keys(self, changes: Layers) -> DataFrame:
         return self._scan(list(chain(*changes))).select(*self.keys).distinct()

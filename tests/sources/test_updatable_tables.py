@@ -19,6 +19,7 @@ from tests.support import (
     file_stamps,
     physical_plan,
     settings,
+    shuffled_bytes,
     sql_rows,
     table,
 )
@@ -124,6 +125,20 @@ def test_too_many_changes_for_a_broadcast_shuffle_only_touched_files(spark, in_e
     assert last_branch.startswith("   +- FileScan") and "(7 paths)" in last_branch
 
 
+def test_changes_all_over_a_file_do_not_shuffle_its_other_rows(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), schemas.CATALOG, ("series",))
+    keys = spark.range(2000, numPartitions=1).select(F.col("id").cast("string").alias("series"))
+    digests = [F.sha2(F.concat("series", F.lit(f"/{n}")), 512) for n in range(8)]
+    stored.replace(keys.withColumn("contents", F.concat(*digests)))
+    stored.upsert(keys.where("series like '%00'").withColumn("contents", F.lit("new")))
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        whole, some = stored.read(), stored.read(keys.where("series like '10_'"))
+        assert max(shuffled_bytes(whole), shuffled_bytes(some)) < 2000 * 1024 / 10
+        for read, expected in [(whole, (2000, 19)), (some, (10, 1))]:
+            contents = [row.contents for row in read.collect()]
+            assert (len(contents), contents.count("new")) == expected
+
+
 def test_compaction_keeps_untouched_files_and_frees_the_rest(spark, in_eight_files, rows, tmp_path):
     before = set(in_eight_files.read().inputFiles())
     for key in ("3", "4"):

@@ -53,6 +53,17 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().simpleString()
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Compute the rows, and add up what their shuffles wrote. Adaptive planning must be off."""
+    rows.collect()
+    total, nodes = 0, [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        written = node.metrics().get("shuffleBytesWritten")
+        total += written.get().value() if written.isDefined() else 0
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+    return total
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the fullest partition holds."""
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]

@@ -11,10 +11,16 @@ from broadsheet.functions.scores import has_party_label
 from broadsheet.labels import LABEL_NAMES, PARTIES
 from broadsheet.models.linear import LinearModel
 from broadsheet.models.packing import PackedFeatures, pack_features
+from broadsheet.models.wide_softmax import fit_wide_softmax
+from broadsheet.operators.features import BUCKETS
 
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
 
+# MLlib's passes are quicker, but each collects a gradient: about 220 MB in all for this many
+# coefficients. More are fitted on the executors.
+MAX_COLLECTED_COEFFICIENTS = BUCKETS
+
 _BALLAST_VALUE = 1e9
 
 
@@ -49,10 +55,15 @@ def fit_all_labels(train: DataFrame, idf: np.ndarray) -> LinearModel:
 def _fit_softmax(packed: PackedFeatures, idf: np.ndarray, labels: tuple[float, ...]) -> LinearModel:
     """Softmax regression with an intercept, standardized features and no penalty."""
     position = F.array_position(F.lit(list(labels)), F.col("issue_label")) - 1
-    # For two labels "auto" fits one vector of log odds: the same model at half the cost.
-    estimator = LogisticRegression(family="auto", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    fitted = estimator.fit(packed.rows.withColumn("label", position).coalesce(packed.tasks))
-    return _linear_model(fitted, packed, idf, labels)
+    rows = packed.rows.withColumn("label", position).coalesce(packed.tasks)
+    # Two labels get one vector of log odds: the same model at half the cost.
+    vectors = 1 if len(labels) == 2 else len(labels)
+    if vectors * len(packed.buckets) > MAX_COLLECTED_COEFFICIENTS:
+        fitted = fit_wide_softmax(rows, len(labels), MAX_ITERATIONS, TOLERANCE)
+    else:
+        estimator = LogisticRegression(family="auto", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+        fitted = _coefficients(estimator.fit(rows))
+    return _linear_model(*fitted, packed, idf, labels)
 
 
 def fit_penalized(
@@ -76,7 +87,7 @@ def fit_penalized(
     fitted = estimator.fit(rows.coalesce(packed.tasks))
     if fitted.summary.totalIterations > max_iterations:
         raise TrainingError(f"Penalty {penalty} did not converge in {max_iterations} iterations.")
-    return _linear_model(fitted, packed, idf, PARTIES)
+    return _linear_model(*_coefficients(fitted), packed, idf, PARTIES)
 
 
 def _ballast(packed: PackedFeatures, penalty: float) -> DataFrame:
@@ -96,14 +107,18 @@ def _ballast(packed: PackedFeatures, penalty: float) -> DataFrame:
     )
 
 
+def _coefficients(fitted: LogisticRegressionModel) -> tuple[np.ndarray, np.ndarray]:
+    return fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
+
+
 def _linear_model(
-    fitted: LogisticRegressionModel,
+    coefficients: np.ndarray,
+    intercepts: np.ndarray,
     packed: PackedFeatures,
     idf: np.ndarray,
     labels: tuple[float, ...],
 ) -> LinearModel:
-    weights = packed.unpack(fitted.coefficientMatrix.toArray())
-    intercepts = fitted.interceptVector.toArray()
+    weights = packed.unpack(coefficients)
     if len(labels) == 2:
         return LinearModel.from_log_odds(idf, weights[0], intercepts[0], labels)
     return LinearModel(labels, idf, weights, intercepts)

@@ -30,10 +30,14 @@ def rows_per_label(rows: DataFrame) -> dict[float, int]:
     return dict(counts.collect())
 
 
-def fit_classifier(train: DataFrame, idf: np.ndarray, penalty: float = 0.0) -> LinearModel:
+def fit_classifier(
+    train: DataFrame, idf: np.ndarray, penalty: float = 0.0, n_models: int = 1
+) -> LinearModel:
     """Fit the two-party classifier on rows whose `features` were made with the weights `idf`.
 
     Rows with other labels are ignored. Raises TrainingError if a party has no rows.
+    A job that fits several unpenalized models gives their number as `n_models`, so that together
+    they collect no more gradients than one may.
     """
     parties = train.where(has_party_label())
     present = rows_per_label(parties)
@@ -41,7 +45,9 @@ def fit_classifier(train: DataFrame, idf: np.ndarray, penalty: float = 0.0) -> L
     if missing:
         raise TrainingError(f"The training rows lack label {' and '.join(missing)}.")
     packed = pack_features(parties)
-    return fit_penalized(packed, idf, penalty) if penalty else _fit_softmax(packed, idf, PARTIES)
+    if penalty:
+        return fit_penalized(packed, idf, penalty)
+    return _fit_softmax(packed, idf, PARTIES, n_models)
 
 
 def fit_all_labels(train: DataFrame, idf: np.ndarray) -> LinearModel:
@@ -52,13 +58,15 @@ def fit_all_labels(train: DataFrame, idf: np.ndarray) -> LinearModel:
     return _fit_softmax(pack_features(train), idf, labels)
 
 
-def _fit_softmax(packed: PackedFeatures, idf: np.ndarray, labels: tuple[float, ...]) -> LinearModel:
+def _fit_softmax(
+    packed: PackedFeatures, idf: np.ndarray, labels: tuple[float, ...], n_models: int = 1
+) -> LinearModel:
     """Softmax regression with an intercept, standardized features and no penalty."""
     position = F.array_position(F.lit(list(labels)), F.col("issue_label")) - 1
     rows = packed.rows.withColumn("label", position).coalesce(packed.tasks)
     # Two labels get one vector of log odds: the same model at half the cost.
     vectors = 1 if len(labels) == 2 else len(labels)
-    if vectors * len(packed.buckets) > MAX_COLLECTED_COEFFICIENTS:
+    if n_models * vectors * len(packed.buckets) > MAX_COLLECTED_COEFFICIENTS:
         fitted = fit_wide_softmax(rows, len(labels), MAX_ITERATIONS, TOLERANCE)
     else:
         estimator = LogisticRegression(family="auto", maxIter=MAX_ITERATIONS, tol=TOLERANCE)

@@ -35,7 +35,7 @@ def cross_validate(counted: DataFrame, folds: int = 5, split: Split = Split()) -
     def score_fold(number: int) -> DataFrame:
         train = rows.where(fold != number)
         idf = idf_weights(document_frequencies(train))
-        model = fit_classifier(with_features(train, idf), idf)
+        model = fit_classifier(with_features(train, idf), idf, n_models=folds)
         scored = model.score(rows.where(fold == number))
         return checkpoint(scored.select("fold", "issue_label", "prediction", "margin"))
 

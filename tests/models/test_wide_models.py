@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from broadsheet.models import wide_softmax
 from broadsheet.models.logistic import fit_all_labels
 from broadsheet.models.packing import pack_features
+from broadsheet.models.selection import cross_validate
 from broadsheet.operators.features import BUCKETS, count_terms, with_features
+from broadsheet.operators.splits import Split
 from tests.support import table
 
 
@@ -61,3 +63,21 @@ def test_without_any_word_the_executors_stop_where_mllib_does(spark):
     assert not weights.any()
     mllib = LogisticRegression(tol=1e-3).fit(rows)
     np.testing.assert_allclose(intercepts, mllib.interceptVector.toArray(), atol=1e-10)
+
+
+def test_five_folds_over_many_buckets_are_fitted_on_the_executors(spark, no_collected_gradients):
+    keys = table(spark, "series string", [(f"s{number}",) for number in range(40)])
+    one_per_fold = keys.groupBy(Split().fold(5)).agg(F.min("series")).collect()
+    labels = {"farm": [0.0, 0.0, 1.0], "rail": [0.0, 1.0, 1.0]}
+    rows = [
+        (series, label, many_words(stem))
+        for _, series in one_per_fold
+        for stem in labels
+        for label in labels[stem]
+    ]
+    paragraphs = table(spark, "series string, issue_label double, cleaned_paragraph string", rows)
+
+    folds = cross_validate(count_terms(paragraphs, "series", "issue_label"))
+
+    two_thirds = pytest.approx(2 / 3)
+    assert sorted(folds.collect()) == [(n, 24, 6, 1, two_thirds, two_thirds) for n in range(5)]

@@ -4,6 +4,7 @@ Word characters are Unicode letters, Unicode numbers and the underscore. Combini
 """
 
 from collections.abc import Collection
+from string import ascii_letters, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,9 +19,10 @@ StopWords = Collection[str] | Column
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 
 # The patterns match long stretches to keep rather than each thing to remove, and try ASCII before
-# the Unicode classes. That makes them markedly faster than the matching regexp_replace.
-_UNPUNCTUATED_RUN = r"(?:[\w ,]+|[\p{L}\p{N}]+)++"
-_RUN_BEFORE_SHORT_WORD = rf"((?:[ ,]+|[^ ,]{{{MIN_WORD_LENGTH},}})*+)[^ ,]*"
+# the Unicode classes. That makes them markedly faster than the matching regexp_replace. Java tests
+# listed characters in one lookup, but each range or class in a step of its own.
+_UNPUNCTUATED_RUN = rf"(?:[{ascii_letters}{digits}_ ,]+|[\p{{L}}\p{{N}}]+)++"
+_RUN_BEFORE_SHORT_WORD = rf"((?:[^ ,]{{{MIN_WORD_LENGTH},}}[ ,]*|[ ,]+)*+)[^ ,]*"
 
 
 def split_paragraphs(text: Column) -> Column:
@@ -28,9 +30,9 @@ def split_paragraphs(text: Column) -> Column:
     return F.split(text, PARAGRAPH_BREAK)
 
 
-def trim_white_space(text: Column) -> Column:
-    """Remove white space of any script from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def is_blank(text: Column) -> Column:
+    """Whether there is only white space, of any script. Stops at the first other character."""
+    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
 
 
 def strip_punctuation(text: Column) -> Column:
@@ -39,9 +41,13 @@ def strip_punctuation(text: Column) -> Column:
     return F.array_join(F.regexp_extract_all(one_line, F.lit(_UNPUNCTUATED_RUN), 0), " ")
 
 
+def _phrases(text: Column) -> Column:
+    return F.transform(F.split(text, ","), lambda phrase: F.trim(phrase))
+
+
 def close_up_commas(text: Column) -> Column:
     """Remove the spaces next to commas and at both ends."""
-    return F.array_join(F.transform(F.split(text, ","), lambda phrase: F.trim(phrase)), ",")
+    return F.array_join(_phrases(text), ",")
 
 
 def normalize_spacing(text: Column) -> Column:
@@ -78,7 +84,7 @@ def normalize(text: Column, stop_words: StopWords, any_case: bool = False) -> Co
     its neighbours into one piece, so "Which" and "party,which" both survive the stop word "which".
     """
     kept = drop_stop_words(long_words(text), stop_words, any_case)
-    return F.when(trim_white_space(text) == "", text).otherwise(F.lower(kept))
+    return F.when(is_blank(text), text).otherwise(F.lower(kept))
 
 
 def has_several_pieces(normalized: Column) -> Column:
@@ -88,8 +94,10 @@ def has_several_pieces(normalized: Column) -> Column:
 
 def format_phrases(normalized: Column) -> Column:
     """Write each non-empty comma-separated phrase followed by ", ", the last one too."""
-    phrases = F.array_remove(F.transform(F.split(normalized, ","), trim_white_space), "")
-    return F.array_join(F.concat(phrases, F.array(F.lit(""))), ", ")
+    phrases = F.array_remove(_phrases(normalized), "")
+    formatted = F.array_join(F.concat(phrases, F.array(F.lit(""))), ", ")
+    # Once normalized, only blank text has any white space other than spaces.
+    return F.when(is_blank(normalized), "").otherwise(formatted)
 
 
 def tokenize(cleaned: Column) -> Column:

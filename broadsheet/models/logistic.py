@@ -22,6 +22,8 @@ TOLERANCE = 1e-6
 MAX_COLLECTED_COEFFICIENTS = BUCKETS
 
 _BALLAST_VALUE = 1e9
+# MLlib sweeps the whole gradient once per block of rows, and by default a block is smaller than it.
+_BLOCK_MB = 16.0
 
 
 def rows_per_label(rows: DataFrame) -> dict[float, int]:
@@ -63,14 +65,17 @@ def _fit_softmax(
 ) -> LinearModel:
     """Softmax regression with an intercept, standardized features and no penalty."""
     position = F.array_position(F.lit(list(labels)), F.col("issue_label")) - 1
-    rows = packed.rows.withColumn("label", position).coalesce(packed.tasks)
+    rows = packed.rows.withColumn("label", position)
     # Two labels get one vector of log odds: the same model at half the cost.
     vectors = 1 if len(labels) == 2 else len(labels)
     if n_models * vectors * len(packed.buckets) > MAX_COLLECTED_COEFFICIENTS:
+        rows = rows.coalesce(packed.tasks)
         fitted = fit_wide_softmax(rows, len(labels), MAX_ITERATIONS, TOLERANCE)
     else:
-        estimator = LogisticRegression(family="auto", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-        fitted = _coefficients(estimator.fit(rows))
+        estimator = LogisticRegression(
+            family="auto", maxIter=MAX_ITERATIONS, tol=TOLERANCE, maxBlockSizeInMB=_BLOCK_MB
+        )
+        fitted = _coefficients(estimator.fit(rows.coalesce(packed.tasks_per_pass)))
     return _linear_model(*fitted, packed, idf, labels)
 
 
@@ -90,9 +95,10 @@ def fit_penalized(
         standardization=False,
         maxIter=max_iterations + 1,
         tol=TOLERANCE,
+        maxBlockSizeInMB=_BLOCK_MB,
     )
     rows = packed.rows.withColumn("row_weight", F.lit(1.0)).unionByName(_ballast(packed, penalty))
-    fitted = estimator.fit(rows.coalesce(packed.tasks))
+    fitted = estimator.fit(rows.coalesce(packed.tasks_per_pass))
     if fitted.summary.totalIterations > max_iterations:
         raise TrainingError(f"Penalty {penalty} did not converge in {max_iterations} iterations.")
     return _linear_model(*_coefficients(fitted), packed, idf, PARTIES)

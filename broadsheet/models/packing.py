@@ -20,6 +20,8 @@ from broadsheet.operators.features import BUCKETS, scale_vectors
 from broadsheet.scratch import scratch_path
 
 _MIN_ENTRIES_PER_TASK = 1_000_000
+# About 200 MB of cached rows.
+_MAX_ENTRIES_PER_TASK = 16_000_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -30,6 +32,16 @@ class PackedFeatures:
     buckets: np.ndarray
     tasks: int
 
+    @property
+    def tasks_per_pass(self) -> int:
+        """One task per core, and further whole waves of them only to keep each task's rows few.
+
+        Every task returns a dense gradient in every pass, so one task per stored file is costly.
+        """
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        waves = math.ceil(self.tasks * _MIN_ENTRIES_PER_TASK / (cores * _MAX_ENTRIES_PER_TASK))
+        return min(self.tasks, cores * waves)
+
     def unpack(self, coefficients: np.ndarray) -> np.ndarray:
         """Spread coefficients over all hash buckets again, with zeros for the unused ones."""
         weights = np.zeros((*coefficients.shape[:-1], BUCKETS))

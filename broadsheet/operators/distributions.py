@@ -19,6 +19,8 @@ DENSITY_POINTS = 200
 _TAYLOR_DEGREE = 24
 # Beyond this many bandwidths the kernel is zero in double precision.
 _KERNEL_REACH = 40
+# Points that are summed in one row. More mean fewer groups, but take longer to plan.
+_POINTS_PER_ROW = 8
 # The squares of values below this may underflow, so they are magnified by a power of two.
 _TINY = 1e-100
 _MAGNIFICATION = 2.0**600
@@ -81,21 +83,35 @@ def density(
     low, high, n, bandwidth = map(F.col, ["low", "high", "n", "bandwidth"])
     group = [*by, "low", "high", "n", "bandwidth"]
     cells = _cell_moments(rows, by, column)
-    x = low + F.col("point_no") * (high - low) / (points - 1)
-    distance = F.col("distance")
     moments = [F.col(f"moment_{k}") for k in reversed(range(_TAYLOR_DEGREE + 1))]
-    polynomial = reduce(lambda higher, moment: higher * distance + moment, moments)
-    kernels = F.when(F.abs(distance) < _KERNEL_REACH, F.exp(-distance * distance / 2) * polynomial)
+
+    def x(point_no: Column) -> Column:
+        return low + point_no * (high - low) / (points - 1)
+
+    def kernel_sum(distance: Column) -> Column:
+        polynomial = reduce(lambda higher, moment: higher * distance + moment, moments)
+        kernels = F.exp(-distance * distance / 2) * polynomial
+        return F.sum(F.when(F.abs(distance) < _KERNEL_REACH, kernels).otherwise(0.0))
+
+    first, point_no = F.col("first_point"), F.col("point_no")
+    firsts = F.sequence(F.lit(0), F.lit(points - 1), F.lit(_POINTS_PER_ROW))
+    distances = {
+        f"distance_{step}": (x(first + step) - F.col("centre")) / bandwidth
+        for step in range(_POINTS_PER_ROW)
+    }
     return (
         # With a group's few cells together, the much larger table of pairs is never shuffled.
         (cells.repartition(*by) if by else cells)
-        .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-        .withColumn("distance", (x - F.col("centre")) / bandwidth)
-        .groupBy(*group, "point_no")
-        .agg(F.sum(kernels.otherwise(0.0)).alias("kernels"))
+        .withColumn("first_point", F.explode(firsts))
+        .withColumns(distances)
+        .groupBy(*group, first)
+        .agg(F.array(*[kernel_sum(F.col(name)) for name in distances]).alias("sums"))
+        .select(*group, first, F.posexplode_outer("sums").alias("step", "kernels"))
+        .withColumn("point_no", first + F.col("step"))
+        .where(point_no < points)
         .withColumn("density", F.col("kernels") / (n * bandwidth * math.sqrt(2 * math.pi)))
         .withColumn("scaled_density", F.col("density") * n * (high - low) / bins)
-        .select(*by, "point_no", x.alias("x"), "density", "scaled_density")
+        .select(*by, "point_no", x(point_no).alias("x"), "density", "scaled_density")
     )
 
 

@@ -90,6 +90,21 @@ def test_very_long_paragraphs_are_cleaned_whole(spark, unit):
     assert normalized == [normalize_by_hand(paragraph)]
 
 
+def test_phrases_lose_white_space_of_every_script(spark):
+    paragraphs = [*ODD_PARAGRAPHS, text.WHITE_SPACE]
+    for space in text.WHITE_SPACE:
+        paragraphs += [space * 2, space.join(["", "gold", "coin", ",", ",", "free", "trade", ""])]
+
+    def format_by_hand(paragraph):
+        phrases = map(str.strip, normalize_by_hand(paragraph).split(","))
+        return "".join(f"{phrase}, " for phrase in phrases if phrase)
+
+    cleaned = evaluate(
+        spark, [*paragraphs, None], lambda p: text.format_phrases(text.normalize(p, STOP_WORDS))
+    )
+    assert cleaned == [*map(format_by_hand, paragraphs), None]
+
+
 def test_only_two_adjacent_line_feeds_break_a_paragraph(spark):
     pieces = evaluate(spark, ["a\n\n\nb\n\n\n\nc\r\n\r\nd\n\n", "", None], text.split_paragraphs)
     assert pieces == [["a", "\nb", "", "c\r\n\r\nd", ""], [""], None]

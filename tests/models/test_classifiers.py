@@ -2,13 +2,13 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.sql import functions as F
 
 from broadsheet.errors import TrainingError
 from broadsheet.functions.scores import has_party_label
 from broadsheet.labels import PARTIES
-from broadsheet.models import inspection
+from broadsheet.models import inspection, packing
 from broadsheet.models.bayes import fit_naive_bayes
 from broadsheet.models.linear import LinearModel, log_odds
 from broadsheet.models.logistic import fit_all_labels, fit_classifier
@@ -17,7 +17,7 @@ from broadsheet.operators.features import BUCKETS, count_terms, with_features
 from broadsheet.operators.metrics import evaluation_report
 from broadsheet.operators.splits import TEST, TRAIN, select_side
 from tests.models import brute_force
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, settings, table
 
 VOTE, PARTY = 49918, 184195
 
@@ -55,6 +55,41 @@ def test_packing_keeps_every_weight(counted, idf):
     assert sorted(stored) == sorted(expected)
 
 
+@pytest.mark.parametrize("penalty", [0.0, 0.1])
+def test_many_stored_splits_are_fitted_in_one_task_per_core(spark, monkeypatch, penalty):
+    cores = spark.sparkContext.defaultParallelism
+    votes, parties = F.col("id") % 3, F.col("id") % 5
+    paragraphs = spark.range(40 * cores, numPartitions=3 * cores).select(
+        (F.col("id") % 7 > 1 + votes).cast("double").alias("issue_label"),
+        F.concat(F.repeat(F.lit("vote "), votes), F.repeat(F.lit("party "), parties)).alias("text"),
+    )
+    counted = count_terms(paragraphs.withColumnRenamed("text", "cleaned_paragraph"), "issue_label")
+    in_one_task = fit(counted, np.ones(BUCKETS), penalty)
+    tasks, plain_fit = [], LogisticRegression.fit
+
+    def counting_fit(estimator, rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return plain_fit(estimator, rows)
+
+    monkeypatch.setattr(LogisticRegression, "fit", counting_fit)
+    monkeypatch.setattr(packing, "_MIN_ENTRIES_PER_TASK", 1)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        model = fit(counted, np.ones(BUCKETS), penalty)
+    assert tasks == [cores]
+    np.testing.assert_allclose(model.weights, in_one_task.weights, atol=1e-6)
+
+
+def test_a_pass_takes_more_waves_rather_than_ever_larger_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+
+    def tasks(n_entries):
+        packed = packing.PackedFeatures(spark.range(0), np.zeros(1), packing.task_count(n_entries))
+        return packed.tasks_per_pass
+
+    sizes = [0, 16_000_000 * cores, 160_000_001 * cores]
+    assert [tasks(size) for size in sizes] == [1, cores, 11 * cores]
+
+
 def test_the_classifier_reaches_the_unpenalized_optimum(spark):
     random = np.random.default_rng(5)
     counts = random.poisson(1.5, (400, 2))

@@ -56,6 +56,18 @@ def test_densities_equal_the_plain_sum_of_kernels(scores):
     assert_same_rows(distributions.density(scores, ["series"]), expected)
 
 
+@pytest.mark.parametrize("points", [2, 13])
+def test_a_density_has_exactly_the_points_asked_for(spark, points):
+    values = np.array([0.1, 0.4, 0.45, 0.9])
+    rows = table(spark, "democrat_probability double", [(value,) for value in values])
+    bandwidth = values.std(ddof=1) * len(values) ** -0.2
+    xs = np.linspace(values.min(), values.max(), points)
+    kernels = np.exp(-(((xs[:, None] - values) / bandwidth) ** 2) / 2)
+    densities = kernels.mean(axis=1) / (bandwidth * np.sqrt(2 * np.pi))
+    found = distributions.density(rows, points=points).select("point_no", "x", "density")
+    assert_same_rows(found, list(zip(range(points), xs, densities)))
+
+
 def test_estimated_quantiles_are_values_of_nearly_the_right_rank(scores):
     estimates = distributions.estimate_quantiles(scores, ["series"]).collect()
     assert len(estimates) == 5 * len(SAMPLES)
